@@ -1,0 +1,82 @@
+"""Replace an output in one step by publishing a new version of it.
+
+An output folder holds numbered versions such as ``v00000002_full_5f3a9c1e``. A version
+counts only once it has a ``_FINISHED`` marker, and the highest finished one is the output.
+Spark's overwrite mode would delete the old files before the new ones exist; this way a
+stopped job leaves the earlier output whole, and readers never see half of a new one.
+Each folder is meant to have one writer at a time.
+"""
+
+import re
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from beatledger.sources import files
+
+FINISHED_MARKER = "_FINISHED"
+
+_VERSION_NAME = re.compile(r"v(?P<number>\d{8})_(?P<label>[a-z0-9-]+)_[0-9a-f]{8}")
+
+
+@dataclass(frozen=True)
+class Version:
+    """One write of an output. The label is the writer's note on what it holds."""
+
+    number: int
+    label: str
+    path: str
+
+
+def all_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """Finished and unfinished versions, newest first."""
+    matches = map(_VERSION_NAME.fullmatch, sorted(files.entry_names(spark, folder), reverse=True))
+    return [
+        Version(int(match["number"]), match["label"], f"{folder}/{match[0]}")
+        for match in matches
+        if match
+    ]
+
+
+def finished_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
+    """Finished versions, newest first."""
+    for version in all_versions(spark, folder):
+        if files.exists(spark, f"{version.path}/{FINISHED_MARKER}"):
+            yield version
+
+
+def current_version(spark: SparkSession, folder: str) -> Version | None:
+    """The version that readers should use, if any write has finished."""
+    return next(finished_versions(spark, folder), None)
+
+
+def current_path(spark: SparkSession, folder: str) -> str:
+    """The path of the current version, to hand to ``spark.read``."""
+    version = current_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"Nothing has been published in {folder}")
+    return version.path
+
+
+def publish(
+    spark: SparkSession, folder: str, write: Callable[[str], None], label: str = "full"
+) -> str:
+    """Let ``write`` fill a new version, make that the current one and return its path."""
+    number = 1 + max((version.number for version in all_versions(spark, folder)), default=0)
+    name = f"v{number:08d}_{label}_{uuid.uuid4().hex[:8]}"
+    if not _VERSION_NAME.fullmatch(name):
+        raise ValueError(f"A label has only lower-case letters, digits and hyphens: {label!r}")
+    path = f"{folder}/{name}"
+    write(path)
+    files.create_marker(spark, f"{path}/{FINISHED_MARKER}")
+    return path
+
+
+def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None], label: str) -> str:
+    """Like ``publish``, but keep the current version if it already has this label."""
+    current = current_version(spark, folder)
+    if current and current.label == label:
+        return current.path
+    return publish(spark, folder, write, label)
