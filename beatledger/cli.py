@@ -13,7 +13,7 @@ from beatledger.sinks.tables import publish_table
 
 
 def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
         prog="beatledger",
         description=__doc__,

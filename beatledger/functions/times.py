@@ -32,11 +32,11 @@ def event_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE_SHAPE} {_CLOCK_SHAPE}\z"), _real_date(text))
 
 
-def event_time(text: Column) -> Column:
-    """The ``TIMESTAMP_NTZ`` of a valid ``M/d/yyyy h:mm:ss AM`` text; null for any other text.
+def written_clock(text: Column) -> Column:
+    """The seconds since midnight in a text that is known to be a valid time.
 
-    The clock fields lie at fixed byte offsets from the end of a valid text. Slicing them
-    out is faster than a date-time formatter.
+    The clock fields lie at fixed byte offsets from its end. Slicing them out is faster
+    than a date-time formatter.
     """
     raw = text.cast("binary")
 
@@ -45,8 +45,22 @@ def event_time(text: Column) -> Column:
 
     afternoon = F.substring(raw, -2, 1).cast("string").isin("P", "p")
     hour = two_digits(11) % 12 + F.when(afternoon, 12).otherwise(0)
-    seconds = hour * SECONDS_PER_HOUR + two_digits(8) * 60 + two_digits(5)
-    return event_date(text).cast("timestamp_ntz") + seconds.cast("interval second")
+    return hour * SECONDS_PER_HOUR + two_digits(8) * 60 + two_digits(5)
+
+
+def at_clock(day: Column, clock: Column) -> Column:
+    """The ``TIMESTAMP_NTZ`` that lies ``clock`` seconds after the day's midnight."""
+    return day.cast("timestamp_ntz") + clock.cast("interval second")
+
+
+def clock_of(ts: Column) -> Column:
+    """A timestamp's seconds since midnight, 0 to 86,399."""
+    return F.hour(ts) * SECONDS_PER_HOUR + F.minute(ts) * 60 + F.second(ts)
+
+
+def hour_of(clock: Column) -> Column:
+    """The hour, 0 to 23, of a number of seconds since midnight."""
+    return (clock / SECONDS_PER_HOUR).cast("int")
 
 
 def leading_date(text: Column) -> Column:
@@ -55,9 +69,9 @@ def leading_date(text: Column) -> Column:
     return F.when(written.rlike(rf"\A{_DATE_SHAPE}\z"), _real_date(written))
 
 
-def meridiem(ts: Column) -> Column:
+def meridiem(hour: Column) -> Column:
     """``AM`` or ``PM``."""
-    return F.when(F.hour(ts) < 12, "AM").when(ts.isNotNull(), "PM")
+    return F.when(hour < 12, "AM").when(hour >= 12, "PM")
 
 
 def hour_label(hour: Column) -> Column:
@@ -101,23 +115,14 @@ def weekdays_between(weekday: Column, first: Column, last: Column) -> Column:
     return F.floor((F.datediff(last, first) - wait) / 7) + 1
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
-
-
-def wall_seconds(ts: Column) -> Column:
+def wall_seconds(day: Column, clock: Column) -> Column:
     """Seconds since 1970 by the wall clock, on which every day has 24 hours."""
-    return (ts - _epoch()).cast("long")
+    return F.unix_date(day).cast("long") * SECONDS_PER_DAY + clock
 
 
 def from_wall_seconds(seconds: Column) -> Column:
-    """The inverse of ``wall_seconds``."""
-    return _epoch() + seconds.cast("interval second")
-
-
-def second_of_day(ts: Column) -> Column:
-    """Seconds since midnight, 0 to 86,399."""
-    return F.pmod(wall_seconds(ts), F.lit(SECONDS_PER_DAY)).cast("int")
+    """The ``TIMESTAMP_NTZ`` of a number of ``wall_seconds``."""
+    return at_clock(F.lit("1970-01-01"), seconds)
 
 
 def as_date(day: date | str) -> Column:

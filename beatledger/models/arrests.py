@@ -31,8 +31,8 @@ class ArrestModel:
 
 
 def _circumstances() -> dict[str, Column]:
-    ts = F.col("ts")
-    numbers = {"month": F.month(ts), "weekday": times.iso_weekday(ts), "hour": F.hour(ts)}
+    day = F.col("event_date")
+    numbers = {"month": F.month(day), "weekday": times.iso_weekday(day), "hour": F.col("hour")}
     return {"beat": F.col("beat"), **{name: n.cast("string") for name, n in numbers.items()}}
 
 
@@ -42,7 +42,7 @@ def _share(expected: Column | float, prior: int) -> Column:
 
 
 def learn_arrests(training: DataFrame) -> ArrestModel:
-    """Learn from rows of ``iucr, beat, ts`` and a known ``arrest``."""
+    """Learn from rows of ``iucr, beat, event_date, hour`` and a known ``arrest``."""
     circumstances = [value.alias(name) for name, value in _circumstances().items()]
     cells = materialize(
         training.unpivot(["iucr", "arrest"], circumstances, "factor", "value")

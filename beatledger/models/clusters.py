@@ -20,9 +20,10 @@ _MAX_STARTS = 20
 
 def hourly_profiles(incidents: DataFrame) -> DataFrame:
     """``beat, n, shares``: each beat's incidents and their 24 shares by clock hour."""
-    counts = count_by(timed(incidents), "beat", F.hour("ts").alias("period"))
-    hours = fill_gaps(counts, ["beat"], range(24)).rows.withColumn("n", array_total(F.col("counts")))
-    return hours.select("beat", "n", F.transform("counts", lambda n: n / F.col("n")).alias("shares"))
+    counts = count_by(timed(incidents), "beat", F.col("hour").alias("period"))
+    hours = fill_gaps(counts, ["beat"], range(24)).rows
+    shares = F.transform("counts", lambda count: count / F.col("n")).alias("shares")
+    return hours.withColumn("n", array_total(F.col("counts"))).select("beat", "n", shares)
 
 
 def _settled_clusters(points: DataFrame, k: int, seed: int) -> KMeansModel:

@@ -116,8 +116,9 @@ def cross_validate(
         return held_out.agg(rmse(F.col("n"), F.col("prediction"))).first()[0]
 
     trials = list(product(classes, candidates, range(folds)))
+    outcomes = concurrently(features.sparkSession, error, trials)
     errors: dict[tuple[int, ModelSpec], list[float]] = {}
-    for (violent, spec, _), found in zip(trials, concurrently(features.sparkSession, error, trials)):
+    for (violent, spec, _), found in zip(trials, outcomes):
         if found is not None:
             errors.setdefault((violent, spec), []).append(found)
     return {trial: sum(found) / len(found) for trial, found in errors.items()}

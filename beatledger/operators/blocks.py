@@ -1,18 +1,21 @@
 """Incidents on the same block: how many, how recently, and in which bursts.
 
-One block may hold a third of all incidents, so no window here spans a block's raw rows.
+One block may hold a third of all incidents, so no window here spans a busy block's rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.defaults import HOTSPOT_YEARS
 from beatledger.functions.times import SECONDS_PER_DAY, from_wall_seconds, wall_seconds
-from beatledger.operators.incidents import in_years
+from beatledger.operators.incidents import in_years, located, timed
+from beatledger.operators.joins import lookup_side
 from beatledger.operators.ranking import busiest_first, count_by, top_k
+from beatledger.runtime import materialize
 
+BUSY_BLOCK_ROWS = 10_000
 SLICE_SECONDS = 56 * SECONDS_PER_DAY
 
 
@@ -23,10 +26,26 @@ def busiest_blocks(
     return top_k(count_by(in_years(incidents, years), "block"), busiest_first("block"), k)
 
 
-def with_block_history(
-    events: DataFrame, window_seconds: int, slice_seconds: int = SLICE_SECONDS
-) -> DataFrame:
-    """Add ``gap_seconds`` since, and the number of ``recent``, strictly earlier events on the block.
+def _second() -> Column:
+    return wall_seconds(F.col("event_date"), F.col("clock"))
+
+
+def _with_history(moments: DataFrame, partition: Sequence[str], window_seconds: int) -> DataFrame:
+    """Add ``gap_seconds`` and ``recent`` to rows of ``second, n`` from their own partition.
+
+    Spark sums a sliding frame afresh for each row but keeps a growing one up to date, so
+    the recent events are counted as all earlier ones less the expired ones.
+    """
+    in_time = Window.partitionBy(*partition).orderBy("second")
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    expired = in_time.rangeBetween(Window.unboundedPreceding, -window_seconds - 1)
+    n_earlier, n_expired = (F.nvl(F.sum("n").over(frame), F.lit(0)) for frame in (earlier, expired))
+    gap = F.col("second") - F.max("second").over(earlier)
+    return moments.withColumns({"gap_seconds": gap, "recent": n_earlier - n_expired})
+
+
+def _sliced_history(events: DataFrame, window_seconds: int, slice_seconds: int) -> DataFrame:
+    """The history of events on blocks that are too busy for one task.
 
     Events are counted per block and second, and time is cut into slices, so a window
     partition has at most one row per second of a slice. It also borrows the seconds just
@@ -34,47 +53,60 @@ def with_block_history(
     """
     second = F.col("second")
     own_slice = F.floor(second / slice_seconds)
-    clocked = events.withColumn("second", wall_seconds(F.col("ts")))
     needed_in = F.sequence(own_slice, F.floor((second + window_seconds) / slice_seconds))
-    moments = count_by(clocked, "block", "second").withColumn("slice", F.explode(needed_in))
-
+    moments = count_by(events, "block", "second").withColumn("slice", F.explode(needed_in))
     last_earlier = F.lag("last").over(Window.partitionBy("block").orderBy("slice"))
     carried = (
-        clocked.groupBy("block", own_slice.alias("slice"))
+        events.groupBy("block", own_slice.alias("slice"))
         .agg(F.max(second).alias("last"))
         .select("block", last_earlier.alias("second"), F.lit(0).alias("n"), "slice")
         .where(second.isNotNull())
     )
+    history = _with_history(moments.unionByName(carried), ["block", "slice"], window_seconds)
+    return events.join(history.where(F.col("slice") == own_slice), ["block", "second"])
 
-    # Spark sums a sliding frame afresh for each row, but keeps a growing one up to date.
-    in_slice = Window.partitionBy("block", "slice").orderBy("second")
-    earlier = F.sum("n").over(in_slice.rangeBetween(Window.unboundedPreceding, -1))
-    expired = F.sum("n").over(in_slice.rangeBetween(Window.unboundedPreceding, -window_seconds - 1))
-    history = (
-        moments.unionByName(carried)
-        .withColumns(
-            {
-                "gap_seconds": second - F.lag("second").over(in_slice),
-                "recent": F.nvl(earlier, F.lit(0)) - F.nvl(expired, F.lit(0)),
-            }
-        )
-        .where(F.col("slice") == own_slice)
-        .select("block", from_wall_seconds(second).alias("ts"), "gap_seconds", "recent")
+
+def block_history(
+    incidents: DataFrame,
+    window_seconds: int,
+    busy_rows: int = BUSY_BLOCK_ROWS,
+    slice_seconds: int = SLICE_SECONDS,
+) -> DataFrame:
+    """``incident_id, block, ts, gap_seconds, recent``, once per incident with a block and a time.
+
+    ``gap_seconds`` have passed since the last strictly earlier incident on the block, and
+    ``recent`` counts those at most ``window_seconds`` earlier. A first pass over the block
+    column finds the blocks with more than ``busy_rows`` rows, which are split up. All others
+    need just one shuffle.
+    """
+    placed = located(incidents, "block")
+    busy = lookup_side(count_by(placed, "block").where(F.col("n") > busy_rows).select("block"))
+
+    def events(how: str) -> DataFrame:
+        chosen = timed(placed.join(busy, "block", how))
+        return chosen.select("incident_id", "block", _second().alias("second"))
+
+    quiet = events("left_anti").repartition("block").distinct().withColumn("n", F.lit(1))
+    crowded = materialize(events("left_semi").distinct())
+    history = _with_history(quiet, ["block"], window_seconds).unionByName(
+        _sliced_history(crowded, window_seconds, slice_seconds).drop("slice")
     )
-    return events.join(history, ["block", "ts"]).select(*events.columns, "gap_seconds", "recent")
+    ts = from_wall_seconds(F.col("second")).alias("ts")
+    return history.select("incident_id", "block", ts, "gap_seconds", "recent")
 
 
 def event_spans(events: DataFrame, gap_seconds: int) -> DataFrame:
-    """Shrink events to ``block, first_ts, last_ts, n``, one row per block and stretch of time.
+    """Shrink timed events to ``block, first_ts, last_ts, n`` per block and stretch of time.
 
     A stretch is as long as the gap that ends an episode, so its events all belong to one.
     """
-    stretch = F.floor(wall_seconds(F.col("ts")) / gap_seconds).alias("stretch")
-    return (
-        events.groupBy("block", stretch)
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
-        .drop("stretch")
+    stretch = F.floor(_second() / gap_seconds).alias("stretch")
+    spans = events.groupBy("block", stretch).agg(
+        from_wall_seconds(F.min(_second())).alias("first_ts"),
+        from_wall_seconds(F.max(_second())).alias("last_ts"),
+        F.count("*").alias("n"),
     )
+    return spans.drop("stretch")
 
 
 def episode_changes(known: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -88,24 +120,23 @@ def episode_changes(known: DataFrame, spans: DataFrame, gap_seconds: int) -> Dat
     pieces = touched.withColumn("is_new", F.lit(False)).unionByName(
         spans.withColumn("is_new", F.lit(True))
     )
-    in_time = Window.partitionBy("block").orderBy("first_ts", "is_new")
+    first, start, absorbed = F.col("first_ts"), F.col("start"), F.col("absorbed")
+    in_time = Window.partitionBy("block").orderBy(first, "is_new")
     reach = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = wall_seconds(F.col("first_ts")) - wall_seconds(reach) <= gap_seconds
-    labelled = pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("first_ts")))
-    is_absorbed = ~F.col("is_new") & (F.col("first_ts") != F.col("start"))
-    episodes = (
-        labelled.withColumn("start", F.max("opens").over(in_time))
-        .groupBy("block", "start")
+    continues = first <= reach + F.lit(gap_seconds).cast("interval second")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    loses_its_row = ~F.col("is_new") & (first != start)
+    roles = F.when(loses_its_row, F.lit([False, True])).otherwise(F.lit([False]))
+    return (
+        pieces.withColumn("opens", F.when(continues, None).otherwise(first))
+        .withColumn("start", F.max("opens").over(so_far))
+        .withColumn("absorbed", F.explode(roles))
+        .groupBy("block", F.when(absorbed, first).otherwise(start).alias("first_ts"), "absorbed")
         .agg(
             F.max("last_ts").alias("last_ts"),
             F.sum("n").alias("n"),
-            F.bool_or("is_new").alias("changed"),
-            F.collect_list(F.when(is_absorbed, F.col("first_ts"))).alias("old_starts"),
+            F.bool_or("is_new").alias("has_grown"),
         )
-        .where("changed")
-    )
-    return episodes.withColumn(
-        "first_ts", F.explode(F.array_append("old_starts", F.col("start")))
-    ).select(
-        "block", "first_ts", "last_ts", "n", (F.col("first_ts") != F.col("start")).alias("absorbed")
+        .where(F.col("has_grown") | absorbed)
+        .drop("has_grown")
     )

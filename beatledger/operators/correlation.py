@@ -166,7 +166,7 @@ def correlate_with_delay(series: Series, pairs: DataFrame, max_delay: int) -> Da
 def similar_series(
     series: Series, tolerance: float, tile_keys: int = tiles.SEARCH_TILE_KEYS
 ) -> DataFrame:
-    """``key, n, partner, corr``: for every short series, a partner within ``tolerance`` of its best.
+    """``key, n, partner, corr``: each short series with a partner that is nearly its best.
 
     Standardised series are points on a sphere, where r = 1 - distance ** 2 / 2. They are
     put on a grid so fine that any two in one cell have r >= 1 - tolerance, and a cell needs

@@ -20,8 +20,8 @@ def with_types(raw: DataFrame) -> DataFrame:
     present = dict(raw.dtypes)
     typed = {}
     if "date_text" in present:
-        typed["ts"] = times.event_time(F.col("date_text"))
         typed["event_date"] = times.event_date(F.col("date_text"))
+        typed["ts"] = times.at_clock(typed["event_date"], times.written_clock(F.col("date_text")))
     if "year_text" in present and "year" not in present:
         typed["year"] = fields.stored_year(F.col("year_text"))
     if present.get("arrest") == "string":
@@ -44,8 +44,13 @@ def dated(incidents: DataFrame) -> DataFrame:
 
 
 def timed(incidents: DataFrame) -> DataFrame:
-    """Incidents with a valid time, for analyses that need the time of day in ``ts``."""
-    return _having(incidents, "ts").withColumn("event_date", F.col("ts").cast("date"))
+    """Incidents with a valid time, with its ``clock`` in seconds since midnight and its ``hour``.
+
+    Analyses work on these plain numbers, as every operation on a timestamp is costly.
+    """
+    is_raw = "date_text" in incidents.columns
+    clock = times.written_clock(F.col("date_text")) if is_raw else times.clock_of(F.col("ts"))
+    return dated(incidents).withColumns({"clock": clock, "hour": times.hour_of(clock)})
 
 
 def with_stored_year(incidents: DataFrame) -> DataFrame:

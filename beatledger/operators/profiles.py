@@ -56,7 +56,7 @@ def arrests_per_weekday(incidents: DataFrame) -> DataFrame:
 
 def arrests_per_hour(incidents: DataFrame) -> DataFrame:
     """``hour, hour_label, arrests, days, avg_arrests``, averaged over dates."""
-    counts = count_by(timed(arrests_only(incidents)), F.hour("ts").alias("hour"), "event_date")
+    counts = count_by(timed(arrests_only(incidents)), "hour", "event_date")
     label = times.hour_label(F.col("hour"))
     figures = ("arrests", "days", "avg_arrests")
     return _chart(counts, "hour", figures).select("hour", label.alias("hour_label"), *figures)

@@ -2,8 +2,8 @@
 
 A record is one line of exactly 19 comma-separated fields. A field is either free of commas
 and double quotes, or wholly in double quotes with inner quotes doubled. Spark's CSV reader
-guesses its way through stray and unclosed quotes, so a pattern checks the line and cuts out
-the wanted fields in the same pass.
+guesses its way through stray and unclosed quotes, so here a pattern checks a line with
+quotes and cuts out the wanted fields in the same pass. A line without quotes is just split.
 """
 
 from collections.abc import Sequence
@@ -12,44 +12,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions import times
-from beatledger.functions.fields import is_blank, record_id
+from beatledger.functions.fields import empty_as_null, is_blank, record_id
 from beatledger.operators.columns import evaluated_once
 from beatledger.operators.joins import lookup_side
-from beatledger.schema import EXPORT_FIELDS
+from beatledger.schema import EXPORT_FIELDS, INCIDENT_FIELDS
 
 FAULTS = ("malformed", "bad_id", "bad_time")
 
 # The possessive loop keeps the matcher's stack flat on long notes with many quotes.
 _FIELD = r'"[^"\r\n]*(?:""[^"\r\n]*)*+"|[^,"\r\n]*'
+# An opening quote, or any other quote together with the one that it escapes.
+_QUOTING = r'"(?:(?<![^\n]")|("?))'
 _HEADER_STARTS = ("ID,Case Number,", '"ID","Case Number",')
 
 
 def _cut_out(line: Column, names: Sequence[str]) -> Column:
-    """The named fields, still quoted, each followed by a line break, which no record holds.
+    """The fields, still quoted, between line breaks, which no record holds.
 
-    A line that is no record comes back unchanged.
+    Fields that are not named are left empty. A line that is no record comes back unchanged.
     """
-    groups = [f"({_FIELD})" if name in names else f"(?:{_FIELD})" for name in EXPORT_FIELDS]
-    captured = [name for name in EXPORT_FIELDS if name in names]
-    replacement = "".join(f"${captured.index(name) + 1}\n" for name in names)
-    return F.regexp_replace(line, rf"\A{','.join(groups)}\z", replacement)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    wanted = [name for name in EXPORT_FIELDS if name in names]
+    groups = [f"({_FIELD})" if name in wanted else f"(?:{_FIELD})" for name in EXPORT_FIELDS]
+    copies = [f"${wanted.index(name) + 1}" if name in wanted else "" for name in EXPORT_FIELDS]
+    return F.regexp_replace(line, rf"\A{','.join(groups)}\z", "\n".join(copies))
 
 
 def with_fields(lines: DataFrame, names: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
     """Add ``is_record`` and the named fields of ``line_text``; empty fields are null."""
-    line = F.col("line_text")
-    cut = evaluated_once(lines, "_cut", _cut_out(line, names))
-    pieces = evaluated_once(cut, "_pieces", F.when(F.col("_cut") != line, F.split("_cut", "\n")))
-    return pieces.select(
-        *lines.columns,
-        F.col("_pieces").isNotNull().alias("is_record"),
-        *(_unquoted(F.get("_pieces", index)).alias(name) for index, name in enumerate(names)),
+    line, cut, values = F.col("line_text"), F.col("_cut"), F.col("_values")
+    needs_pattern = line.contains('"') | line.contains("\n") | line.contains("\r")
+    unquoted = F.when(cut.contains('"'), F.regexp_replace(cut, _QUOTING, "$1")).otherwise(cut)
+    parsed = evaluated_once(
+        evaluated_once(lines, "_cut", F.when(needs_pattern, _cut_out(line, names))),
+        "_values",
+        F.when(cut.isNull(), F.split(line, ",")).when(cut != line, F.split(unquoted, "\n")),
     )
+    is_record = F.array_size(values).eqNullSafe(len(EXPORT_FIELDS))
+    fields = [
+        F.when(is_record, empty_as_null(F.get(values, EXPORT_FIELDS.index(name)))).alias(name)
+        for name in names
+    ]
+    return parsed.select(*lines.columns, is_record.alias("is_record"), *fields)
+
+
+def possibly_in_years(lines: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Drop, without parsing them, the lines that cannot be records of the stored ``years``.
+
+    The year is the last field but one. Unless the last field is quoted, and so may hide
+    commas, it lies between a record's last two commas.
+    """
+    line = F.col("line_text")
+    written = F.substring_index(F.substring_index(line, ",", -2), ",", 1)
+    spellings = [f"{quote}{year:04d}{quote}" for year in years for quote in ("", '"')]
+    return lines.where(written.isin(spellings) | line.endswith('"'))
 
 
 def is_export_header(line: Column) -> Column:
@@ -64,9 +79,9 @@ def records_in(lines: DataFrame, names: Sequence[str] = EXPORT_FIELDS) -> DataFr
     return with_fields(body, names).where("is_record").drop("is_record")
 
 
-def incidents_in(lines: DataFrame) -> DataFrame:
-    """The records among the lines, laid out like the raw incident table."""
-    records = records_in(lines).select(*EXPORT_FIELDS)
+def incidents_in(lines: DataFrame, names: Sequence[str] = INCIDENT_FIELDS) -> DataFrame:
+    """The named fields of the records among the lines, with a numeric ``incident_id``."""
+    records = records_in(lines, names).select(*names)
     return records.withColumn("incident_id", record_id(F.col("incident_id")))
 
 
@@ -91,16 +106,17 @@ def without_headers(lines: DataFrame) -> DataFrame:
     return with_header_flag(lines).where(~F.col("is_header")).drop("is_header")
 
 
-def line_status(is_header: Column) -> Column:
+def line_status(is_header: Column, check_time: bool = True) -> Column:
     """``header``, ``blank``, one of ``FAULTS`` or ``ok``, whichever applies first.
 
     Needs the ``incident_id`` and ``date_text`` that ``with_fields`` adds.
     """
-    return (
+    status = (
         F.when(is_header, "header")
         .when(is_blank(F.col("line_text")), "blank")
         .when(~F.col("is_record"), "malformed")
         .when(record_id(F.col("incident_id")).isNull(), "bad_id")
-        .when(times.event_date(F.col("date_text")).isNull(), "bad_time")
-        .otherwise("ok")
     )
+    if check_time:
+        status = status.when(times.event_date(F.col("date_text")).isNull(), "bad_time")
+    return status.otherwise("ok")

@@ -24,20 +24,19 @@ def frequent_values(rows: DataFrame, name: str, min_share: float, max_error: flo
     """
     if not 0 < 2 * max_error <= min_share:
         raise ValueError("max_error must be positive and at most half of min_share")
-    tracked = math.ceil(_OVERCOUNT_FACTOR / max_error)
+    tracked, summary = F.lit(math.ceil(_OVERCOUNT_FACTOR / max_error)), F.col("summary")
     partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias("summary"),
+        F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias("summary"),
         F.count("*").alias("n"),
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked)).alias("summary"),
+    # Without a grouping key, an empty partition makes Spark's merge function fail.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", summary, tracked).alias("summary"),
         F.sum("n").alias("total"),
     )
-    estimates = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(tracked))
-    return (
-        merged.select(F.inline(estimates).alias(name, "approx_n"), "total")
-        .where(F.col("approx_n") / F.col("total") >= min_share)
-    )
+    estimates = F.inline(F.call_function("approx_top_k_estimate", summary, tracked))
+    listed = merged.select(estimates.alias(name, "approx_n"), "total")
+    return listed.where(F.col("approx_n") / F.col("total") >= min_share)
 
 
 def distinct_summaries(rows: DataFrame, groups: Sequence[str], name: str) -> DataFrame:

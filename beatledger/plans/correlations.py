@@ -36,7 +36,7 @@ def beat_correlations(
     k: int = 300,
 ) -> DataFrame:
     """Publish the pairs of beats whose yearly counts correlate most, from export lines."""
-    records = read_records(spark, source, "beat", "year_text")
+    records = read_records(spark, source, ["beat", "year_text"], years)
     ranking = correlation.most_correlated_beats(records, years, k)
     return publish_csv(ranking, job_folder(spark, output, "beat_correlations"))
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatledger.defaults import SEED
-from beatledger.functions.times import second_of_day
 from beatledger.operators import sketches
 from beatledger.operators.columns import every_combination
 from beatledger.operators.incidents import (
@@ -66,7 +65,7 @@ def approx_arrest_time_quantiles(
     shares = [percent / 100 for percent in percents]
     summary = arrests.groupBy("beat").agg(
         F.count("*").alias("arrests"),
-        F.percentile_approx(second_of_day(F.col("ts")), shares, accuracy).alias("points"),
+        F.percentile_approx("clock", shares, accuracy).alias("points"),
     )
     points = [F.col("points")[slot].alias(f"p{percent}") for slot, percent in enumerate(percents)]
     return summary.select("beat", "arrests", *points)

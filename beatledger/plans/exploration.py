@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from beatledger.defaults import CUTOFF, VIOLENT_CODES
 from beatledger.functions import times
-from beatledger.operators.incidents import with_class
-from beatledger.sources.tables import read_incidents, read_raw_incidents
+from beatledger.operators.incidents import with_class, with_types
+from beatledger.schema import EXPORT_FIELDS
+from beatledger.sources.tables import read_raw_incidents, scan_incidents
 
 YEARLY_SUMMARY = """
     SELECT
@@ -40,7 +41,8 @@ def sql_over_view(
     columns, and has ``arrest`` as a boolean. A statement can name it directly or as
     ``IDENTIFIER(:view)``.
     """
-    with_class(read_incidents(spark, source), codes).createOrReplaceTempView(view)
+    incidents = with_types(scan_incidents(spark, source, EXPORT_FIELDS))
+    with_class(incidents, codes).createOrReplaceTempView(view)
     return spark.sql(statement, args={"view": view})
 
 
@@ -50,9 +52,12 @@ def calendar_fields(spark: SparkSession, source: str, *, cutoff: date | str = CU
     The date fields need only a real date at the start of the text; the clock fields need
     a valid time as a whole.
     """
-    text, day, ts = F.col("date_text"), F.col("event_date"), F.col("ts")
+    text, day, hour = F.col("date_text"), F.col("event_date"), F.col("hour")
+    clock = F.when(times.event_date(text).isNotNull(), times.written_clock(text))
     parsed = read_raw_incidents(spark, source).select(
-        "incident_id", times.leading_date(text).alias("event_date"), times.event_time(text).alias("ts")
+        "incident_id",
+        times.leading_date(text).alias("event_date"),
+        times.hour_of(clock).alias("hour"),
     )
     return parsed.distinct().select(
         "incident_id",
@@ -64,7 +69,7 @@ def calendar_fields(spark: SparkSession, source: str, *, cutoff: date | str = CU
         times.week_start(day).alias("week_start"),
         times.iso_weekday(day).alias("weekday"),
         times.period(day, cutoff).alias("period"),
-        times.meridiem(ts).alias("meridiem"),
-        F.hour(ts).alias("hour"),
-        times.hour_label(F.hour(ts)).alias("hour_label"),
+        times.meridiem(hour).alias("meridiem"),
+        "hour",
+        times.hour_label(hour).alias("hour_label"),
     )

@@ -73,7 +73,8 @@ def comma_split_audit(spark: SparkSession, source: str) -> DataFrame:
 
     A quoted comma shifts all later fields, so reports made that way differ from these.
     """
-    parsed = records.with_fields(read_line_texts(spark, source), ["incident_id", *POSITIONAL_FIELDS])
+    lines = read_line_texts(spark, source)
+    parsed = records.with_fields(lines, ["incident_id", *POSITIONAL_FIELDS])
     body = parsed.where(F.col("is_record") & ~F.col("incident_id").eqNullSafe("ID"))
     both_readings = [
         F.struct(

@@ -223,6 +223,7 @@ def forecast_feature_importance(
         for feature, share in split_importances(fitted, model.lags).items()
     ]
     inputs = ["beat", *weekly.lag_names(model.lags)]
-    losses = evaluation.shuffled_errors(weekly.in_subset(features, "test"), models, inputs, model.seed)
+    held_out = weekly.in_subset(features, "test")
+    losses = evaluation.shuffled_errors(held_out, models, inputs, model.seed)
     gains = small_table(spark, shares, "violent INT, feature STRING, importance DOUBLE")
     return gains.join(losses, ["violent", "feature"], "left")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from beatledger.defaults import HOTSPOT_YEARS
 from beatledger.functions.times import SECONDS_PER_DAY
-from beatledger.operators.blocks import busiest_blocks, with_block_history
-from beatledger.operators.incidents import in_years, located, timed, with_stored_year
+from beatledger.operators.blocks import block_history, busiest_blocks
+from beatledger.operators.incidents import in_years, located, with_stored_year
 from beatledger.operators.joins import join_null_safe
 from beatledger.operators.ranking import (
     busiest_first,
@@ -32,7 +32,7 @@ def top_blocks(
     k: int = 10,
 ) -> DataFrame:
     """Publish the blocks with the most incidents in the given years, from export lines."""
-    ranking = busiest_blocks(read_records(spark, source, "block", "year_text"), years, k)
+    ranking = busiest_blocks(read_records(spark, source, ["block", "year_text"], years), years, k)
     return publish_csv(ranking, job_folder(spark, output, "top_blocks"))
 
 
@@ -110,7 +110,5 @@ def repeat_incidents(spark: SparkSession, source: str, *, days: int = 7) -> Data
     An incident counts once however often its row is repeated. Incidents at the same time
     do not precede each other.
     """
-    incidents = timed(located(read_incidents(spark, source), "block"))
-    events = incidents.select("incident_id", "block", "ts").distinct()
-    history = with_block_history(events, days * SECONDS_PER_DAY)
+    history = block_history(read_incidents(spark, source), days * SECONDS_PER_DAY)
     return history.withColumnRenamed("recent", f"prior_{days}d")

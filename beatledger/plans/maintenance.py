@@ -11,7 +11,13 @@ from beatledger.operators.incidents import with_types
 from beatledger.operators.ranking import count_by
 from beatledger.operators.weekly import WEEK_KEYS, WEEKLY_SCHEMA, in_weeks
 from beatledger.runtime import job_folder, materialize
-from beatledger.schema import ANALYSIS_FIELDS, TYPED_COLUMNS, BadInputError, require_columns
+from beatledger.schema import (
+    ANALYSIS_FIELDS,
+    INCIDENT_FIELDS,
+    TYPED_COLUMNS,
+    BadInputError,
+    require_columns,
+)
 from beatledger.sinks.tables import REMOVED, KeyedTable, write_incident_table
 from beatledger.sinks.versions import publish
 from beatledger.sources.tables import (
@@ -36,7 +42,7 @@ def load_incident_table(
     becomes null and drops no row, unless ``strict`` makes an invalid time an error.
     """
     raw = read_raw_incidents(spark, source)
-    require_columns(raw, ["incident_id", *ANALYSIS_FIELDS])
+    require_columns(raw, INCIDENT_FIELDS)
     typed = with_types(raw)
     if strict and (bad := typed.where(F.col("event_date").isNull()).first()):
         raise BadInputError(f"Incident {bad.incident_id} has no valid time: {bad.date_text!r}")
@@ -54,7 +60,7 @@ def merge_revisions(spark: SparkSession, source: str, output: str | None = None)
     folder = job_folder(spark, output, "merged_incidents")
     table = KeyedTable(spark, folder, _MERGED_SCHEMA, ["incident_id"])
     if not table.exists():
-        snapshot = read_raw_incidents(spark, source).select("incident_id", *ANALYSIS_FIELDS)
+        snapshot = read_raw_incidents(spark, source).select(*INCIDENT_FIELDS)
         unrevised = {"revision_id": F.lit(None).cast("long"), "withdrawn": F.lit(False)}
         table.replace(snapshot.distinct().withColumns(unrevised))
     latest = revisions.latest_revisions(read_table(spark, source, "incident_revisions"))

@@ -31,8 +31,8 @@ def arrest_likelihood(
     returned for comparison and plays no part in its probability.
     """
     decided = timed(read_incidents(spark, source).where(F.col("arrest").isNotNull()))
-    incidents = decided.select("incident_id", "iucr", "beat", "ts", "arrest").distinct()
-    is_scored = F.col("ts").cast("date") >= as_date(score_from)
-    model = learn_arrests(incidents.where(~is_scored))
-    scored = with_arrest_probability(incidents.where(is_scored), model)
+    once = decided.select("incident_id", "iucr", "beat", "event_date", "hour", "arrest").distinct()
+    is_scored = F.col("event_date") >= as_date(score_from)
+    model = learn_arrests(once.where(~is_scored))
+    scored = with_arrest_probability(once.where(is_scored), model)
     return scored.select("incident_id", "arrest", "probability")

@@ -28,7 +28,7 @@ def period_comparison(
     spark: SparkSession, source: str, output: str | None = None, *, cutoff: date | str = CUTOFF
 ) -> DataFrame:
     """Publish a t-test of annualised ward-month counts around the cutoff, from export lines."""
-    test = comparison.compare_periods(read_records(spark, source, "date_text", "ward"), cutoff)
+    test = comparison.compare_periods(read_records(spark, source, ["date_text", "ward"]), cutoff)
     return publish_figures(test, job_folder(spark, output, "period_comparison"), COMPARISON_LABELS)
 
 

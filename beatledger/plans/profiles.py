@@ -67,7 +67,7 @@ def weekday_hour_arrests(spark: SparkSession, source: str) -> DataFrame:
     weekday = times.iso_weekday(F.col("event_date"))
     observed = (
         timed(read_incidents(spark, source))
-        .groupBy(weekday.alias("weekday"), F.hour("ts").alias("hour"))
+        .groupBy(weekday.alias("weekday"), "hour")
         .agg(
             F.count("*").alias("n"),
             F.count_if("arrest").alias("arrests"),

@@ -19,7 +19,7 @@ from beatledger.operators.correlation import most_correlated_beats
 from beatledger.operators.incidents import with_types
 from beatledger.plans.periods import COMPARISON_LABELS
 from beatledger.runtime import concurrently, job_folder, materialize
-from beatledger.schema import ANALYSIS_FIELDS, require_columns
+from beatledger.schema import ANALYSIS_FIELDS, INCIDENT_FIELDS, require_columns
 from beatledger.sinks.reports import write_csv, write_figures
 from beatledger.sinks.tables import write_incident_table
 from beatledger.sinks.versions import publish_once
@@ -104,7 +104,7 @@ def run_all_reports(
         raise ValueError(f"Unknown reports: {', '.join(sorted(unknown))}")
     arguments = {name: _arguments(name, parameters.get(name, {})) for name in reports}
     raw = read_raw_incidents(spark, source)
-    require_columns(raw, ["incident_id", *ANALYSIS_FIELDS])
+    require_columns(raw, INCIDENT_FIELDS)
 
     root = job_folder(spark, output, "reports")
     state = files.fingerprint(spark, find_table(spark, source, "incidents") or source)

@@ -67,8 +67,8 @@ def field_quality_report(spark: SparkSession, source: str) -> DataFrame:
 
 def duplicate_reports(spark: SparkSession, source: str) -> DataFrame:
     """Cases that the analyses count more than once, through repeated rows or several records."""
-    incidents = with_types(read_raw_incidents(spark, source))
-    filed = incidents.where(~fields.is_blank(F.col("case_number")))
+    incidents = read_raw_incidents(spark, source, ["incident_id", "case_number", "date_text"])
+    filed = with_types(incidents).where(~fields.is_blank(F.col("case_number")))
     cases = (
         count_by(filed, "case_number", "incident_id", "ts")
         .groupBy("case_number")

@@ -21,7 +21,8 @@ def _written_date_part(index: int) -> Column:
 
 def written_months(spark: SparkSession, source: str) -> DataFrame:
     """Rows per month and year as the date text spells them, valid or not."""
-    month, year = _written_date_part(0).alias("month_part"), _written_date_part(2).alias("year_part")
+    month = _written_date_part(0).alias("month_part")
+    year = _written_date_part(2).alias("year_part")
     return count_by(read_raw_incidents(spark, source), month, year)
 
 
@@ -69,7 +70,7 @@ def weekday_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def hour_totals(spark: SparkSession, source: str) -> DataFrame:
     """Incidents per hour of the day, with the label under which the charts show it."""
-    counts = count_by(timed(read_incidents(spark, source)), F.hour("ts").alias("hour"))
+    counts = count_by(timed(read_incidents(spark, source)), "hour")
     return counts.select("hour", times.hour_label(F.col("hour")).alias("hour_label"), "n")
 
 

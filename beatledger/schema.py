@@ -29,6 +29,7 @@ EXPORT_FIELDS = (
 
 # The raw fields that the analyses depend on.
 ANALYSIS_FIELDS = ("date_text", "block", "iucr", "arrest", "beat", "ward", "year_text")
+INCIDENT_FIELDS = ("incident_id", *ANALYSIS_FIELDS)
 
 # An incident after typing.
 TYPED_COLUMNS = ("incident_id", "ts", "block", "iucr", "arrest", "beat", "ward", "year")

@@ -23,7 +23,8 @@ def write_export_files(lines: DataFrame, path: str, lines_per_part: int = LINES_
     parts = F.ceil(F.col("n_lines") / lines_per_part).cast("int")
     headers = lookup_side(file_headers(lines).withColumn("parts", parts))
     text, is_first = F.col("line_text"), F.col("line_id") == F.col("header_id")
-    own_part, all_parts = F.pmod(F.hash("line_id"), "parts"), F.sequence(F.lit(0), F.col("parts") - 1)
+    own_part = F.pmod(F.hash("line_id"), "parts")
+    all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
     written = (
         F.when(text.contains("\n") | text.contains("\r"), "")
         .when(is_first & text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text))

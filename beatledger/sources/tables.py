@@ -8,12 +8,14 @@ Every job takes a ``source``, which is one of:
 * the output folder of ``load_incident_table``, for jobs that work on typed incidents.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.operators.incidents import with_types
-from beatledger.operators.records import incidents_in, records_in
-from beatledger.schema import STORED_TABLE_SCHEMA
+from beatledger.operators.records import incidents_in, possibly_in_years, records_in
+from beatledger.schema import INCIDENT_FIELDS, STORED_TABLE_SCHEMA
 from beatledger.sinks.versions import current_version
 from beatledger.sources import files
 from beatledger.sources.exports import read_numbered_lines, scan_lines
@@ -51,15 +53,24 @@ def read_line_texts(spark: SparkSession, source: str) -> DataFrame:
     return lines.select("line_text")
 
 
-def read_records(spark: SparkSession, source: str, *fields: str) -> DataFrame:
-    """The given fields of every record among the export lines, with their typed columns."""
-    return with_types(records_in(read_line_texts(spark, source), fields))
+def read_records(
+    spark: SparkSession, source: str, fields: Sequence[str], years: Sequence[int] | None = None
+) -> DataFrame:
+    """Some fields of the records among the export lines, with their typed columns.
+
+    A caller that wants only certain stored ``years`` can name them, so that most lines of
+    other years are not parsed. It still has to filter the records itself.
+    """
+    lines = read_line_texts(spark, source)
+    return with_types(records_in(possibly_in_years(lines, years) if years else lines, fields))
 
 
-def read_raw_incidents(spark: SparkSession, source: str) -> DataFrame:
-    """Incidents with a numeric id and all other fields as text."""
+def read_raw_incidents(
+    spark: SparkSession, source: str, fields: Sequence[str] = INCIDENT_FIELDS
+) -> DataFrame:
+    """Incidents with a numeric id and all else as text. From exports, only ``fields`` are cut."""
     table = find_table(spark, source, "incidents")
-    return spark.read.parquet(table) if table else incidents_in(scan_lines(spark, source))
+    return spark.read.parquet(table) if table else incidents_in(scan_lines(spark, source), fields)
 
 
 def read_stored_incidents(spark: SparkSession, path: str) -> DataFrame:
@@ -68,10 +79,13 @@ def read_stored_incidents(spark: SparkSession, path: str) -> DataFrame:
     return stored.withColumn("event_date", F.col("ts").cast("date"))
 
 
-def scan_incidents(spark: SparkSession, source: str) -> DataFrame:
+def scan_incidents(
+    spark: SparkSession, source: str, fields: Sequence[str] = INCIDENT_FIELDS
+) -> DataFrame:
     """Incidents as the source holds them: typed if it has a stored table, else raw."""
-    stored = current_version(spark, f"{source.rstrip('/')}/{STORED_TABLE}")
-    return read_stored_incidents(spark, stored.path) if stored else read_raw_incidents(spark, source)
+    if stored := current_version(spark, f"{source.rstrip('/')}/{STORED_TABLE}"):
+        return read_stored_incidents(spark, stored.path)
+    return read_raw_incidents(spark, source, fields)
 
 
 def read_incidents(spark: SparkSession, source: str) -> DataFrame:

@@ -10,7 +10,7 @@ from beatledger.operators.columns import evaluated_once
 from beatledger.operators.incidents import dated, with_types
 from beatledger.operators.revisions import latest_revisions, not_yet_applied
 from beatledger.runtime import job_folder, materialize
-from beatledger.schema import ANALYSIS_FIELDS, TYPED_COLUMNS
+from beatledger.schema import INCIDENT_FIELDS, TYPED_COLUMNS
 from beatledger.sinks.tables import KeyedTable
 from beatledger.streaming.runner import Pace, for_each_batch, read_arrivals, run_stream
 
@@ -34,11 +34,11 @@ def stream_load_export(
     lines = read_arrivals(spark, source, "incident_lines", pace)
     status, text = F.col("status"), F.col("line_text")
     checked = evaluated_once(
-        records.with_fields(lines, ["incident_id", *ANALYSIS_FIELDS]),
+        records.with_fields(lines, INCIDENT_FIELDS),
         "status",
-        records.line_status(records.is_export_header(text)),
+        records.line_status(records.is_export_header(text), check_time=False),
     )
-    loadable = status.isin("ok", "bad_time")
+    loadable = status == "ok"
     routed = (
         with_types(checked.where(~status.isin("header", "blank")))
         .withColumn("incident_id", record_id(F.col("incident_id")))

@@ -18,7 +18,7 @@ from beatledger.operators.incidents import (
 from beatledger.operators.profiles import average_per_unit
 from beatledger.operators.ranking import busiest_first, count_by, top_k_per_group
 from beatledger.operators.weekly import WEEK_KEYS, WEEKLY_SCHEMA, in_weeks
-from beatledger.runtime import job_folder
+from beatledger.runtime import job_folder, materialize
 from beatledger.sinks.tables import REMOVED, KeyedTable
 from beatledger.streaming.runner import Pace, for_each_batch, read_arrivals
 
@@ -88,7 +88,7 @@ def stream_arrest_profiles(
     grows with the calendar and not with the incidents.
     """
     arrests = timed(arrests_only(_arriving_incidents(spark, source, pace)))
-    counts = count_by(arrests, "event_date", F.hour("ts").alias("hour"), "year_text")
+    counts = count_by(arrests, "event_date", "hour", "year_text")
     folder = job_folder(spark, output, "stream_arrest_profiles")
     table = KeyedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, ["profile", "bucket"])
     day = F.col("event_date")
@@ -122,14 +122,14 @@ def stream_block_episodes(
     also those still too small to report. A session window would instead send every row
     of a busy block to one task, and drop late rows at its watermark.
     """
-    events = timed(located(_arriving_incidents(spark, source, pace), "block")).select("block", "ts")
+    incidents = timed(located(_arriving_incidents(spark, source, pace), "block"))
     folder = job_folder(spark, output, "stream_block_episodes")
     table = KeyedTable(spark, f"{folder}/episodes", _EPISODE_SCHEMA, ["block", "first_ts"])
     gap = gap_hours * times.SECONDS_PER_HOUR
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        changes = episode_changes(table.read(), event_spans(batch, gap), gap)
+        changes = episode_changes(table.read(), materialize(event_spans(batch, gap)), gap)
         table.upsert(changes.withColumnRenamed("absorbed", REMOVED), batch_id)
 
-    for_each_batch(events, extend, folder, pace)
+    for_each_batch(incidents.select("block", "event_date", "clock"), extend, folder, pace)
     return table.read().where(F.col("n") >= min_incidents)

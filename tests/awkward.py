@@ -86,7 +86,7 @@ BAD_LINES = [
     "ID" + "," * 18,
     HEADER,
     HEADER.lower(),
-    "﻿" + HEADER,
+    "\ufeff" + HEADER,
 ]
 
 
@@ -127,7 +127,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             revision_id,
             draw.choice(["add", "add", "amend", "amend", "withdraw", "Withdraw"]),
             _incident(draw, 1 if draw.random() < 0.3 else draw.randrange(1_850, 2_100)),
-            datetime(2019, 3, 4) + timedelta(weeks=draw.randrange(20), seconds=draw.choice([-1, 0])),
+            datetime(2019, 3, 4) + timedelta(weeks=draw.randrange(20), seconds=draw.randint(-1, 0)),
         )
         for revision_id in range(500)
     ]
@@ -141,7 +141,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "incident_revisions": revisions,
         "incident_lines": line_rows(
             usual=[HEADER, *_lines(draw)],
-            marked=["﻿" + HEADER, *_lines(draw)],
+            marked=["\ufeff" + HEADER, *_lines(draw)],
             headless=[as_line(incident(1)), as_line(incident(2)), as_line(incident(1))],
             starts_blank=["", HEADER, as_line(incident(3)), ""],
             **{"odd name/é=*.csv": [HEADER]},

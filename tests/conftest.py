@@ -1,12 +1,14 @@
 """The shared session and data folders."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from beatledger.runtime import build_session
+from beatledger.sources import files
 from tests import awkward
-from tests.tables import write_tables
+from tests.tables import Stopped, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +60,25 @@ def like_a_cluster(settings):
     )
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which a write stops just short of finishing if its path holds a given text."""
+    create_marker = files.create_marker
+
+    @contextmanager
+    def stopping(text):
+        def fail_or_create(spark, path):
+            if text in path:
+                raise Stopped(path)
+            create_marker(spark, path)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "create_marker", fail_or_create)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from beatledger.crosscheck import equivalent_sql
 from beatledger.schema import EXPORT_FIELDS
 
 HEADER = (
@@ -35,6 +36,10 @@ SCHEMAS = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def written(moment: datetime) -> str:
     """A time as the exports write it."""
     marker = "AM" if moment.hour < 12 else "PM"
@@ -111,6 +116,11 @@ def run_sql(folder, statement) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def expected_rows(job, folder):
+    """What an exact job should return on a data folder, as a pandas frame."""
+    return run_sql(folder, equivalent_sql(job)).to_pandas()
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
