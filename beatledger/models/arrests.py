@@ -18,7 +18,8 @@ from beatledger.operators.joins import lookup_side
 from beatledger.runtime import materialize
 
 # Imagined incidents at the expected arrest share, which keep rare values near that share.
-_CODE_PRIOR = 10
+# Codes differ widely, so a few incidents are telling; circumstances differ little.
+_CODE_PRIOR = 2
 _CIRCUMSTANCE_PRIOR = 500
 
 

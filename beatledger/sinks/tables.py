@@ -93,7 +93,14 @@ class KeyedTable:
         numbered = changes.select(*self.schema.names, REMOVED, F.lit(len(live)).alias(_SEQUENCE))
         self._publish(numbered, "changes", batch_id)
         if len(live) >= self.max_pending:
-            self._publish(self.read(), "full", batch_id)
+            self.fold()
+
+    def fold(self) -> None:
+        """Write the current rows as a full version, so that readers need no join any more."""
+        live = self._live_versions()
+        if len(live) > 1:
+            label = live[0].label.replace("changes", "full")
+            publish(self.spark, self.folder, self.read().write.parquet, label)
 
     def superseded_paths(self) -> list[str]:
         """Versions that no new reader needs, for the cluster's retention job to clear away."""

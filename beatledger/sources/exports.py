@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from beatledger.operators.joins import lookup_side
 from beatledger.operators.records import with_fields, without_headers
+from beatledger.runtime import job_folder
 from beatledger.schema import EXPORT_FIELDS
+from beatledger.sinks.tables import publish_table
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,10 +31,11 @@ def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, file_name, line_text`` for every line, where ``line_id`` is its line number.
 
-    A first pass counts the lines in each split of each file. The second adds the lines of
-    earlier splits to a counter within the split, so no file is gathered into one task.
+    Each split of a file is counted by its own task and then shifted by the lines of the
+    splits before it. The lines are stored as a table in between: a second scan could split
+    the files differently if the cluster has gained or lost executors.
     """
-    lines = _placed_lines(spark, path)
+    lines = publish_table(_placed_lines(spark, path), job_folder(spark, None, "export_lines"))
     splits = lines.groupBy("file_name", "split").agg(
         F.count("*").alias("n_lines"), F.max("counter").alias("last_counter")
     )

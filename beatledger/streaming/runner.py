@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from beatledger.operators.records import incidents_in
+from beatledger.runtime import is_single_machine
 from beatledger.schema import INPUT_SCHEMAS
 from beatledger.sources import files
 from beatledger.sources.tables import find_table
 
 # Without a watermark, state grows with the input, so it belongs on disk and not on the heap.
-_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -66,11 +67,18 @@ def _as_stream_path(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open; a query copies them as it starts.
+
+    Adaptive execution cannot merge state partitions, and Spark's default of 200 is far too
+    many for a single machine.
+    """
+    wanted = dict(_STATE_ON_DISK)
+    if is_single_machine(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
@@ -81,7 +89,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a query that keeps its progress in ``folder``, until it catches up or is stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _state_settings(spark):
         query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
