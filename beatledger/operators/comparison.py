@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from beatledger.defaults import CUTOFF
 from beatledger.functions import stats, times
 from beatledger.operators.incidents import dated
+from beatledger.operators.joins import lookup_side
 from beatledger.operators.ranking import count_by, numbered, with_running_minimum
 from beatledger.runtime import materialize
 
@@ -199,19 +200,21 @@ def bootstrap_wards(rates: DataFrame, resamples: int, confidence: float, seed: i
     """``n_wards, mean_diff, ci_low, ci_high``: a percentile interval from redrawing whole wards.
 
     A ward is first reduced to the sum and number of its differences. Each resample then
-    draws one ward per ward, by position, and a join fetches what was drawn.
+    draws as many positions as there are wards, and a join fetches what was drawn.
     """
     sums = (
         rates.where(F.col("diff").isNotNull())
         .groupBy("ward")
         .agg(F.sum("diff").alias("total"), F.count("diff").alias("cells"))
     )
-    wards = numbered(sums, ["ward"])
+    wards = lookup_side(numbered(sums, ["ward"]))
     mean_diff = F.try_divide(F.sum("total"), F.sum("cells"))
     n_wards, observed = wards.agg(F.count("*"), mean_diff).first()
-    draws = wards.select(
-        "position", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample")
-    ).withColumn("position", stats.random_bucket(max(n_wards, 1), seed, "resample", "position") + 1)
+    choices = max(n_wards, 1)
+    draws = rates.sparkSession.range(n_wards * resamples).select(
+        F.floor(F.col("id") / choices).alias("resample"),
+        (stats.random_bucket(choices, seed, "id") + 1).alias("position"),
+    )
     means = draws.join(wards, "position").groupBy("resample").agg(mean_diff.alias("mean"))
     tail = (1 - confidence) / 2
     return means.agg(

@@ -160,7 +160,9 @@ def correlate_with_delay(series: Series, pairs: DataFrame, max_delay: int) -> Da
                 )
 
     schema = "key_a STRING, key_b STRING, delay INT, overlap BIGINT, corr DOUBLE"
-    return with_both_series(pairs, materialize(series.keyed())).mapInArrow(correlate, schema)
+    # Spark takes any array for a short one, and could broadcast the series by mistake.
+    keyed = materialize(series.keyed()).hint("merge")
+    return with_both_series(pairs, keyed).mapInArrow(correlate, schema)
 
 
 def similar_series(

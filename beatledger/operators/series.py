@@ -58,17 +58,29 @@ def yearly_series(incidents: DataFrame, key: str, years: Sequence[int]) -> Serie
     return Series(wide.select(key, counts.alias("counts")), [key], seen)
 
 
-def calendar_series(rows: DataFrame, keys: Sequence[str], period: Column) -> Series:
-    """Each key's rows per week or month number, from the first to the last of all the rows."""
+def count_by_period(
+    rows: DataFrame, keys: Sequence[str], period: Column
+) -> tuple[DataFrame, range]:
+    """``keys, period, n`` by week or month number, and the periods from the first to the last."""
     counts = materialize(count_by(rows, *keys, period.alias("period")))
     first, last = counts.agg(F.min("period"), F.max("period")).first()
-    return fill_gaps(counts, keys, range(0) if first is None else range(first, last + 1))
+    return counts, range(0) if first is None else range(first, last + 1)
+
+
+def calendar_series(rows: DataFrame, keys: Sequence[str], period: Column) -> Series:
+    """Each key's rows per week or month number, from the first to the last of all the rows."""
+    counts, periods = count_by_period(rows, keys, period)
+    return fill_gaps(counts, keys, periods)
+
+
+def gather(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with its ``observed`` pairs of ``period`` and ``n`` in time order."""
+    observed = F.sort_array(F.collect_list(F.struct("period", "n")))
+    return counts.groupBy(*keys).agg(observed.alias("observed"))
 
 
 def fill_gaps(counts: DataFrame, keys: Sequence[str], periods: range) -> Series:
     """Gather ``keys, period, n`` rows, all within ``periods``, with 0 for each missing one."""
-    observed = F.sort_array(F.collect_list(F.struct("period", "n")))
-    gathered = counts.groupBy(*keys).agg(observed.alias("observed"))
     cells, zero = F.col("observed"), F.lit(0).cast("long")
 
     def with_gap_before(cell: Column, index: Column) -> Column:
@@ -77,4 +89,4 @@ def fill_gaps(counts: DataFrame, keys: Sequence[str], periods: range) -> Series:
 
     final_gap = F.array_repeat(zero, periods.stop - 1 - F.element_at(cells, -1)["period"])
     filled = F.concat(F.flatten(F.transform(cells, with_gap_before)), final_gap)
-    return Series(gathered.select(*keys, filled.alias("counts")), keys, periods)
+    return Series(gather(counts, keys).select(*keys, filled.alias("counts")), keys, periods)

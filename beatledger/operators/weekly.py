@@ -14,8 +14,7 @@ from beatledger.functions import times
 from beatledger.functions.stats import added, random_bucket, settled
 from beatledger.operators.incidents import dated, located, with_class
 from beatledger.operators.ranking import CHUNK_ROWS, Order, count_by, numbered
-from beatledger.operators.series import Series, calendar_series
-from beatledger.runtime import materialize
+from beatledger.operators.series import Series, count_by_period, gather
 
 SERIES_KEYS = ("violent", "beat")
 WEEK_KEYS = (*SERIES_KEYS, "week_start")
@@ -23,6 +22,9 @@ WEEKLY_SCHEMA = "violent INT, beat STRING, week_start DATE, n BIGINT"
 
 _SPLIT_RESOLUTION = 1_000_000
 
+# An excess this small is floating-point noise, not a spike.
+_NOISE = 1e-9
+
 
 def lag_names(lags: int = LAGS) -> list[str]:
     """The names of the lag columns, newest first."""
@@ -51,10 +53,12 @@ def count_by_week_of_year(incidents: DataFrame, codes: Sequence[str] = VIOLENT_C
     return count_by(with_class(dated(incidents), codes), *SERIES_KEYS, year, week)
 
 
-def weekly_series(incidents: DataFrame, codes: Sequence[str] = VIOLENT_CODES) -> Series:
-    """Each class and beat's count in every week of the whole calendar."""
-    week = times.week_number(F.col("event_date"))
-    return calendar_series(in_weeks(incidents, codes), SERIES_KEYS, week)
+def count_by_week_number(
+    incidents: DataFrame, codes: Sequence[str] = VIOLENT_CODES
+) -> tuple[DataFrame, range]:
+    """``violent, beat, period, n`` by running week number, and the calendar that they span."""
+    classed = with_class(dated(located(incidents, "beat")), codes)
+    return count_by_period(classed, SERIES_KEYS, times.week_number(F.col("event_date")))
 
 
 def _lag_columns(window: WindowSpec, lags: int) -> dict[str, Column]:
@@ -124,48 +128,72 @@ def in_subset(rows: DataFrame, subset: str) -> DataFrame:
     return rows.where(F.col("subset") == subset)
 
 
-def spikes(counts: DataFrame, baseline_weeks: int, deviations: float, min_count: int) -> DataFrame:
-    """Weekly counts far above the ``base_mean`` and ``base_sd`` of the weeks before them.
+def spikes(
+    counts: DataFrame, calendar: range, baseline_weeks: int, deviations: float, min_count: int
+) -> DataFrame:
+    """Counts by week number that are far above the ``base_mean`` of the weeks before them.
 
     Quiet weeks add nothing to the baseline's sums and cannot be spikes, so they count
     towards its length without ever being filled in.
     """
-    weeks = materialize(counts.withColumn("week", times.week_number(F.col("week_start"))))
-    first_week = weeks.agg(F.min("week")).first()[0] or 0
-    baseline = Window.partitionBy(*SERIES_KEYS).orderBy("week").rangeBetween(-baseline_weeks, -1)
+    baseline = Window.partitionBy(*SERIES_KEYS).orderBy("period").rangeBetween(-baseline_weeks, -1)
     n = F.col("n").cast("double")
     total = F.nvl(F.sum(n).over(baseline), F.lit(0.0))
     squares = F.nvl(F.sum(n * n).over(baseline), F.lit(0.0))
     variance = (baseline_weeks * squares - total * total) / (baseline_weeks * (baseline_weeks - 1))
-    measured = weeks.withColumns(
+    measured = counts.withColumns(
         {"base_mean": total / baseline_weeks, "base_sd": F.sqrt(F.greatest(variance, F.lit(0.0)))}
     )
     excess = n - (F.col("base_mean") + deviations * F.col("base_sd"))
-    has_baseline = F.col("week") >= first_week + baseline_weeks
-    return measured.where(has_baseline & (n >= min_count) & (excess > 1e-9)).drop("week")
+    has_baseline = F.col("period") >= calendar.start + baseline_weeks
+    return (
+        measured.where(has_baseline & (n >= min_count) & (excess > _NOISE))
+        .withColumn("week_start", times.start_of_week_number(F.col("period")))
+        .select(*WEEK_KEYS, "n", "base_mean", "base_sd")
+    )
+
+
+def _smoothed(observed: Column, calendar: range, alpha: Column) -> Column:
+    """Smooth one series with one weight, giving a struct that sorts by its error.
+
+    In a quiet week the error is the level itself, which then shrinks by a fixed factor. A
+    run of such weeks is therefore a geometric series, and is skipped in one step.
+    """
+    kept = 1 - alpha
+
+    def state_at(week: Column, level: Column, squares: Column) -> Column:
+        return F.struct(week.alias("week"), level.alias("level"), squares.alias("squares"))
+
+    def just_before(week: Column | int, state: Column) -> tuple[Column, Column]:
+        level = state["level"] * F.pow(kept, week - state["week"] - 1)
+        missed = (F.pow(state["level"], 2) - F.pow(level, 2)) / (1 - kept * kept)
+        return level, state["squares"] + missed
+
+    def advance(state: Column, cell: Column) -> Column:
+        week, n = cell["period"], cell["n"].cast("double")
+        level, squares = just_before(week, state)
+        later = state_at(week, level + alpha * (n - level), squares + F.pow(n - level, 2))
+        return F.when(week == calendar.start, state_at(week, n, F.lit(0.0))).otherwise(later)
+
+    def summarise(state: Column) -> Column:
+        level, squares = just_before(calendar.stop, state)
+        rmse = F.sqrt(squares / max(len(calendar) - 1, 1))
+        return F.struct(
+            settled(rmse).alias("rank"),
+            alpha.alias("alpha"),
+            rmse.alias("rmse"),
+            settled(level).alias("forecast"),
+        )
+
+    start = state_at(F.lit(calendar.start), F.lit(0.0), F.lit(0.0))
+    return F.aggregate(observed, start, advance, summarise)
 
 
-def best_smoothing(series: Series, alphas: Sequence[float]) -> DataFrame:
+def best_smoothing(counts: DataFrame, calendar: range, alphas: Sequence[float]) -> DataFrame:
     """Per series, the exponential smoothing with the least error: ``alpha, rmse, forecast``."""
-    counts, n_errors = F.col("counts"), max(series.length - 1, 1)
-
-    def smoothed(alpha: Column) -> Column:
-        def advance(state: Column, n: Column) -> Column:
-            error = n - state["level"]
-            level, squares = state["level"] + alpha * error, state["squares"] + error * error
-            return F.struct(level.alias("level"), squares.alias("squares"))
-
-        def summarise(state: Column) -> Column:
-            rmse, forecast = F.sqrt(state["squares"] / n_errors), settled(state["level"])
-            return F.struct(
-                settled(rmse).alias("rank"),
-                alpha.alias("alpha"),
-                rmse.alias("rmse"),
-                forecast.alias("forecast"),
-            )
-
-        start = F.struct(counts[0].cast("double").alias("level"), F.lit(0.0).alias("squares"))
-        return F.aggregate(F.slice(counts, 2, n_errors), start, advance, summarise)
-
-    best = F.array_min(F.transform(F.lit([float(alpha) for alpha in alphas]), smoothed))
-    return series.rows.select(*series.keys, F.inline(F.array(best))).drop("rank")
+    if not all(0 < alpha <= 1 for alpha in alphas):
+        raise ValueError("A smoothing weight lies above 0 and is at most 1")
+    weights = F.lit([float(alpha) for alpha in alphas])
+    trials = F.transform(weights, lambda alpha: _smoothed(F.col("observed"), calendar, alpha))
+    best = F.inline(F.array(F.array_min(trials)))
+    return gather(counts, SERIES_KEYS).select(*SERIES_KEYS, best).drop("rank")

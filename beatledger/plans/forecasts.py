@@ -147,7 +147,8 @@ def smoothed_weekly_levels(
     alphas: Sequence[float] = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5),
 ) -> DataFrame:
     """Each beat's next weekly count by exponential smoothing, at the weight that fits it best."""
-    return weekly.best_smoothing(weekly.weekly_series(read_incidents(spark, source), codes), alphas)
+    counts, calendar = weekly.count_by_week_number(read_incidents(spark, source), codes)
+    return weekly.best_smoothing(counts, calendar, alphas)
 
 
 def forecast_backtest(

@@ -81,5 +81,5 @@ def weekly_spikes(
     min_count: int = 3,
 ) -> DataFrame:
     """Weeks in which a beat's count lies far above that of its own preceding weeks."""
-    counts = weekly.count_by_week(read_incidents(spark, source), codes)
-    return weekly.spikes(counts, baseline_weeks, deviations, min_count)
+    counts, calendar = weekly.count_by_week_number(read_incidents(spark, source), codes)
+    return weekly.spikes(counts, calendar, baseline_weeks, deviations, min_count)

@@ -9,9 +9,10 @@ from beatledger.operators import records
 from beatledger.operators.columns import evaluated_once
 from beatledger.operators.incidents import dated, with_types
 from beatledger.operators.revisions import latest_revisions, not_yet_applied
-from beatledger.runtime import job_folder, materialize
+from beatledger.runtime import job_folder
 from beatledger.schema import INCIDENT_FIELDS, TYPED_COLUMNS
 from beatledger.sinks.tables import KeyedTable
+from beatledger.streaming.repeats import once_per_id
 from beatledger.streaming.runner import Pace, for_each_batch, read_arrivals, run_stream
 
 _LATEST_SCHEMA = (
@@ -93,14 +94,12 @@ def stream_late_reports(
         dated(with_types(feed.where(F.col("change_kind") == "add")))
         .withColumns({"week_start": week, "is_late": is_late})
         .select("revision_id", "incident_id", "received_at", "event_date", "week_start", "is_late")
-        .dropDuplicates(["revision_id"])
     )
     folder = job_folder(spark, output, "stream_late_reports")
     late = KeyedTable(spark, f"{folder}/late", additions.drop("is_late").schema, ["revision_id"])
     weeks = KeyedTable(spark, f"{folder}/weeks", _TIMELINESS_SCHEMA, ["week_start"])
 
-    def tally(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch)
+    def tally(arrived: DataFrame, batch_id: int) -> None:
         late.upsert(arrived.where("is_late"), batch_id)
         singles = arrived.select(
             "week_start",
@@ -108,12 +107,13 @@ def stream_late_reports(
             F.col("is_late").cast("long").alias("n_late"),
             F.col("received_at").alias("last_received"),
         )
-        totals = singles.unionByName(weeks.read()).groupBy("week_start").agg(
+        parts = singles.unionByName(weeks.read())
+        totals = parts.groupBy("week_start").agg(
             F.sum("n_on_time").alias("n_on_time"),
             F.sum("n_late").alias("n_late"),
             F.max("last_received").alias("last_received"),
         )
         weeks.replace(totals, batch_id)
 
-    for_each_batch(additions, tally, folder, pace, mode="append")
+    for_each_batch(additions, once_per_id(spark, tally, "revision_id", folder), folder, pace)
     return weeks.read()

@@ -20,6 +20,7 @@ from beatledger.operators.ranking import busiest_first, count_by, top_k_per_grou
 from beatledger.operators.weekly import WEEK_KEYS, WEEKLY_SCHEMA, in_weeks
 from beatledger.runtime import job_folder, materialize
 from beatledger.sinks.tables import REMOVED, KeyedTable
+from beatledger.streaming.repeats import once_per_id
 from beatledger.streaming.runner import Pace, for_each_batch, read_arrivals
 
 _RANKING_SCHEMA = "year INT, position INT, block STRING, n BIGINT"
@@ -39,16 +40,18 @@ def stream_weekly_counts(
     codes: Sequence[str] = VIOLENT_CODES,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the weekly counts per class and beat current, counting each incident only once.
-
-    Each batch upserts the new totals of the cells that it changed, so a replay does no harm.
-    """
+    """Keep the weekly counts per class and beat current, counting each incident only once."""
     placed = in_weeks(_arriving_incidents(spark, source, pace), codes)
-    each_once = placed.select("incident_id", *WEEK_KEYS).dropDuplicates(["incident_id"])
     folder = job_folder(spark, output, "stream_weekly_counts")
     table = KeyedTable(spark, f"{folder}/counts", WEEKLY_SCHEMA, WEEK_KEYS)
-    counts = count_by(each_once, *WEEK_KEYS)
-    for_each_batch(counts, lambda changed, _: table.upsert(changed), folder, pace)
+
+    def add(incidents: DataFrame, batch_id: int) -> None:
+        stored = table.read().withColumnRenamed("n", "so_far")
+        cells = count_by(incidents, *WEEK_KEYS).join(stored, table.keys, "left").fillna(0)
+        table.upsert(cells.withColumn("n", F.col("so_far") + F.col("n")), batch_id)
+
+    add_unseen = once_per_id(spark, add, "incident_id", folder)
+    for_each_batch(placed.select("incident_id", *WEEK_KEYS), add_unseen, folder, pace)
     return table.read()
 
 

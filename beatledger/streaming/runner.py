@@ -14,6 +14,8 @@ from beatledger.schema import INPUT_SCHEMAS
 from beatledger.sources import files
 from beatledger.sources.tables import find_table
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # Without a watermark, state grows with the input, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -99,7 +101,7 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace:
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: BatchHandler,
     folder: str,
     pace: Pace,
     mode: str = "update",

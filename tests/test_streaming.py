@@ -60,6 +60,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_data, tmp_pa
         (intake.stream_latest_revisions, "latest"),
         (intake.stream_late_reports, "weeks"),
         (monitors.stream_weekly_counts, "counts"),
+        (monitors.stream_weekly_counts, "seen_ids"),
         (monitors.stream_top_blocks, "ranking"),
         (monitors.stream_arrest_profiles, "profiles"),
         (monitors.stream_block_episodes, "episodes"),
@@ -78,6 +79,14 @@ def test_an_inbox_without_files(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+def test_ids_of_any_size_count_once(spark, tmp_path):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 127, 2**40, 2**63 - 1]
+    for delivery in (ids[::2], ids[1::3] * 2, ids, ids):
+        deliver(tmp_path, "incidents", map(incident, delivery))
+    counts = monitors.stream_weekly_counts(spark, str(tmp_path), pace=ONE_BY_ONE)
+    assert [row.n for row in counts.collect()] == [len(ids)]
+
+
 def test_a_late_incident_joins_two_episodes(spark, tmp_path):
     def episodes(*moments):
         deliver(tmp_path, "incidents", [incident(1, moment) for moment in moments])
