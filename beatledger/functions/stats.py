@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from beatledger.defaults import DECIMALS
 
+_DRAW_RESOLUTION = 1_000_000
+
 
 def settled(value: Column) -> Column:
     """The value at the precision at which statistics are compared."""
@@ -22,6 +24,11 @@ def random_bucket(buckets: Column | int, seed: int, *keys: Column | str) -> Colu
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(buckets))
 
 
+def random_share(seed: int, *keys: Column | str) -> Column:
+    """Like ``random_bucket``, but a fraction from 0 up to 1."""
+    return random_bucket(_DRAW_RESOLUTION, seed, *keys) / _DRAW_RESOLUTION
+
+
 def squared_deviations(value: Column) -> Column:
     """Aggregate: the sum of squared deviations from the mean, exactly 0 for equal values."""
     spread = F.var_pop(value) * F.count(value)

@@ -49,7 +49,8 @@ def _sliced_history(events: DataFrame, window_seconds: int, slice_seconds: int)
 
     Events are counted per block and second, and time is cut into slices, so a window
     partition has at most one row per second of a slice. It also borrows the seconds just
-    before the slice, and the block's last earlier second however long ago that was.
+    before the slice, and the block's last earlier second however long ago that was. If
+    one second holds very many events, adaptive execution splits it in the final join.
     """
     second = F.col("second")
     own_slice = F.floor(second / slice_seconds)
@@ -63,7 +64,8 @@ def _sliced_history(events: DataFrame, window_seconds: int, slice_seconds: int)
         .where(second.isNotNull())
     )
     history = _with_history(moments.unionByName(carried), ["block", "slice"], window_seconds)
-    return events.join(history.where(F.col("slice") == own_slice), ["block", "second"])
+    own_moments = history.where(F.col("slice") == own_slice).drop("slice")
+    return events.join(own_moments.hint("merge"), ["block", "second"])
 
 
 def block_history(
@@ -89,7 +91,7 @@ def block_history(
     quiet = events("left_anti").repartition("block").distinct().withColumn("n", F.lit(1))
     crowded = materialize(events("left_semi").distinct())
     history = _with_history(quiet, ["block"], window_seconds).unionByName(
-        _sliced_history(crowded, window_seconds, slice_seconds).drop("slice")
+        _sliced_history(crowded, window_seconds, slice_seconds)
     )
     ts = from_wall_seconds(F.col("second")).alias("ts")
     return history.select("incident_id", "block", ts, "gap_seconds", "recent")

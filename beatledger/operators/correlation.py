@@ -133,7 +133,7 @@ def correlate_within(series: Series, group: Column) -> DataFrame:
     shapes = _shapes(series).withColumn("group", group)
     matched = (F.col("group_a") == F.col("group_b")) & (F.col("key_a") < F.col("key_b"))
     corr = _pearson(F.col("unit_a"), F.col("unit_b"), series.length)
-    pairs = _side(shapes, "a").join(_side(shapes, "b"), matched)
+    pairs = _side(shapes, "a").join(_side(shapes, "b").hint("merge"), matched)
     return pairs.select(F.col("group_a").alias("group"), "key_a", "key_b", "n_a", "n_b", corr)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatledger.defaults import LAGS, SEED, TRAIN_SHARE, VIOLENT_CODES
 from beatledger.functions import times
-from beatledger.functions.stats import added, random_bucket, settled
+from beatledger.functions.stats import added, random_share, settled
 from beatledger.operators.incidents import dated, located, with_class
 from beatledger.operators.ranking import CHUNK_ROWS, Order, count_by, numbered
 from beatledger.operators.series import Series, count_by_period, gather
@@ -20,8 +20,6 @@ SERIES_KEYS = ("violent", "beat")
 WEEK_KEYS = (*SERIES_KEYS, "week_start")
 WEEKLY_SCHEMA = "violent INT, beat STRING, week_start DATE, n BIGINT"
 
-_SPLIT_RESOLUTION = 1_000_000
-
 # An excess this small is floating-point noise, not a spike.
 _NOISE = 1e-9
 
@@ -119,7 +117,7 @@ def with_lags_across_beats(
 
 def with_subset(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``subset``, ``train`` or ``test``, drawn from the seed and the row's key alone."""
-    draw = random_bucket(_SPLIT_RESOLUTION, seed, *WEEK_KEYS) / _SPLIT_RESOLUTION
+    draw = random_share(seed, *WEEK_KEYS)
     return rows.withColumn("subset", F.when(draw < train_share, "train").otherwise("test"))
 
 

@@ -6,18 +6,11 @@ from pyspark.sql import functions as F
 from beatledger.defaults import SEED
 from beatledger.operators import sketches
 from beatledger.operators.columns import every_combination
-from beatledger.operators.incidents import (
-    arrests_only,
-    dated,
-    located,
-    timed,
-    with_stored_year,
-    with_types,
-)
+from beatledger.operators.incidents import arrests_only, dated, located, timed, with_stored_year
 from beatledger.operators.ranking import count_by
 from beatledger.runtime import job_folder
 from beatledger.sinks.tables import publish_table
-from beatledger.sources.tables import read_incidents, scan_incidents
+from beatledger.sources.tables import read_incidents, sample_incidents
 
 
 def approx_heavy_blocks(
@@ -74,12 +67,8 @@ def approx_arrest_time_quantiles(
 def sampled_monthly_shares(
     spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = SEED
 ) -> DataFrame:
-    """Preview each month's share of the incidents from a sample, with its standard error.
-
-    Rows are drawn before their dates are parsed, which is where the saving lies, and copies
-    of a row are drawn independently. A seed repeats its sample on the same input splits.
-    """
-    sample = dated(with_types(scan_incidents(spark, source).sample(float(fraction), seed)))
+    """Preview each month's share of the incidents from a sample, with its standard error."""
+    sample = dated(sample_incidents(spark, source, fraction, seed))
     counts = count_by(sample, F.month("event_date").alias("month"))
     months = every_combination(spark, month=range(1, 13))
     drawn = months.join(F.broadcast(counts), "month", "left").fillna(0)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.functions.stats import random_share
 from beatledger.operators.incidents import with_types
 from beatledger.operators.records import incidents_in, possibly_in_years, records_in
 from beatledger.schema import INCIDENT_FIELDS, STORED_TABLE_SCHEMA
@@ -91,3 +92,17 @@ def scan_incidents(
 def read_incidents(spark: SparkSession, source: str) -> DataFrame:
     """Typed incidents from any kind of source."""
     return with_types(scan_incidents(spark, source))
+
+
+def sample_incidents(spark: SparkSession, source: str, fraction: float, seed: int) -> DataFrame:
+    """Typed incidents, each row drawn with the given chance before its time is parsed.
+
+    In Parquet a row's draw follows from its place in its file, so copies of a row are drawn
+    independently and any cluster draws the same sample. Text files do not number their rows;
+    there a seed repeats its sample only as long as Spark splits the files in the same way.
+    """
+    rows = scan_incidents(spark, source)
+    if "row_index" not in rows.select("_metadata.*").columns:
+        return with_types(rows.sample(float(fraction), seed))
+    draw = random_share(seed, "incident_id", "_metadata.file_name", "_metadata.row_index")
+    return with_types(rows.where(draw < fraction))

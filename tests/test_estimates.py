@@ -9,7 +9,8 @@ from beatledger.operators import sketches
 from beatledger.plans import estimates
 from beatledger.plans.maintenance import load_incident_table
 from beatledger.sinks.versions import current_path
-from tests.tables import assert_rows, expected_rows
+from beatledger.sources.tables import sample_incidents
+from tests.tables import as_line, assert_rows, expected_rows, incident, write_tables
 
 
 @pytest.fixture(params=["data", "awkward_data", "empty_data"])
@@ -95,3 +96,17 @@ def test_sampled_shares(spark, folder, incidents):
         assert share == sample_n / drawn
         assert std_error == pytest.approx(math.sqrt(share * (1 - share) / drawn))
         assert abs(share - (months == month).mean()) <= 2.5 / math.sqrt(drawn)
+
+
+def test_a_sample_does_not_depend_on_how_files_are_split(spark, settings, awkward_data):
+    first = estimates.sampled_monthly_shares(spark, awkward_data).collect()
+    settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"})
+    assert_rows(estimates.sampled_monthly_shares(spark, awkward_data), first)
+
+
+def test_copies_of_a_row_are_drawn_independently_from_any_source(spark, tmp_path):
+    raw = write_tables(tmp_path / "raw", incidents=[incident(1)] * 3_000)
+    load_incident_table(spark, raw, f"{tmp_path}/stored")
+    (tmp_path / "export.csv").write_text("\n".join([as_line(incident(1))] * 3_000))
+    for name in ("raw", "stored", "export.csv"):
+        assert 220 < sample_incidents(spark, f"{tmp_path}/{name}", 0.1, seed=1).count() < 380

@@ -7,6 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from beatledger.jobs import JOBS
 from beatledger.plans.maintenance import load_incident_table
+from tests.tables import incident, write_tables
 
 ONE_SCAN_JOBS = """
     monthly_average arrests_by_month arrests_by_weekday arrests_by_hour seasonal_index
@@ -66,3 +67,16 @@ def test_years_are_filtered_in_the_scan(spark, plans, small_data, tmp_path):
 
 def test_leaders_are_cut_down_before_the_shuffle(plans, small_data):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plans("top_blocks_per_ward", small_data))
+
+
+def test_a_second_with_very_many_incidents_is_split_among_tasks(plans, settings, tmp_path):
+    settings(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+    folder = write_tables(tmp_path, incidents=map(incident, range(12_000)))
+    assert "SortMergeJoin(skew=true)" in plans("repeat_incidents", folder)
