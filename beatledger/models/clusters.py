@@ -27,9 +27,10 @@ def hourly_profiles(incidents: DataFrame) -> DataFrame:
 
 
 def _settled_clusters(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    """Run k-means until nothing moves, starting afresh if a cluster ends up empty."""
+    """Run k-means until nothing moves, seeding more thoroughly if a cluster ends up empty."""
     for start in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed + start, tol=1e-12, maxIter=_MAX_ITERATIONS).fit(points)
+        seeding = {"seed": seed + start, "initSteps": 2 + start}
+        model = KMeans(k=k, tol=1e-12, maxIter=_MAX_ITERATIONS, **seeding).fit(points)
         summary = model.summary
         if summary.numIter < _MAX_ITERATIONS and all(summary.clusterSizes):
             return model

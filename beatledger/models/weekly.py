@@ -11,13 +11,13 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger import files
 from beatledger.defaults import LAGS, SEED
 from beatledger.models.encoding import CLASSES, of_class
 from beatledger.operators.ranking import busiest_first, count_by
 from beatledger.operators.weekly import WEEK_KEYS, lag_names
 from beatledger.runtime import concurrently
-from beatledger.sinks.versions import current_path, publish
-from beatledger.sources import files
+from beatledger.versions import current_path, publish
 
 # Beats that a model tells apart, which bounds its size. Any rarer ones are still learned
 # from and scored, in the category of unseen beats.

@@ -11,9 +11,9 @@ from beatledger.runtime import job_folder, materialize
 from beatledger.schema import EXPORT_FIELDS, BadInputError
 from beatledger.sinks.exports import write_export_files
 from beatledger.sinks.tables import publish_table
-from beatledger.sinks.versions import publish
 from beatledger.sources.exports import read_export_folder
 from beatledger.sources.tables import find_table, read_line_texts, read_lines
+from beatledger.versions import publish
 
 # The fields that earlier reports picked out of a line by counting commas.
 POSITIONAL_FIELDS = ("date_text", "block", "beat", "ward", "year_text")

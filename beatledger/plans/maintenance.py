@@ -11,26 +11,11 @@ from beatledger.operators.incidents import with_types
 from beatledger.operators.ranking import count_by
 from beatledger.operators.weekly import WEEK_KEYS, WEEKLY_SCHEMA, in_weeks
 from beatledger.runtime import job_folder, materialize
-from beatledger.schema import (
-    ANALYSIS_FIELDS,
-    INCIDENT_FIELDS,
-    TYPED_COLUMNS,
-    BadInputError,
-    require_columns,
-)
+from beatledger.schema import INCIDENT_FIELDS, TYPED_COLUMNS, BadInputError, require_columns
 from beatledger.sinks.tables import REMOVED, KeyedTable, write_incident_table
-from beatledger.sinks.versions import publish
-from beatledger.sources.tables import (
-    STORED_TABLE,
-    read_incidents,
-    read_raw_incidents,
-    read_stored_incidents,
-    read_table,
-)
-
-_MERGED_SCHEMA = "incident_id BIGINT, revision_id BIGINT, withdrawn BOOLEAN, " + ", ".join(
-    f"{name} STRING" for name in ANALYSIS_FIELDS
-)
+from beatledger.sources import stored
+from beatledger.sources.tables import read_incidents, read_raw_incidents, read_table
+from beatledger.versions import publish
 
 
 def load_incident_table(
@@ -38,34 +23,35 @@ def load_incident_table(
 ) -> DataFrame:
     """Type the raw incidents once and store them by year; return the table as read back.
 
-    Other jobs can then take ``output`` as their source and skip the parsing. A bad value
-    becomes null and drops no row, unless ``strict`` makes an invalid time an error.
+    Other jobs can then take the table's folder as their source and skip the parsing. A bad
+    value becomes null and drops no row, unless ``strict`` makes an invalid time an error.
     """
     raw = read_raw_incidents(spark, source)
     require_columns(raw, INCIDENT_FIELDS)
     typed = with_types(raw)
     if strict and (bad := typed.where(F.col("event_date").isNull()).first()):
         raise BadInputError(f"Incident {bad.incident_id} has no valid time: {bad.date_text!r}")
-    folder = job_folder(spark, output, STORED_TABLE)
-    version = publish(spark, folder, lambda path: write_incident_table(typed, path))
-    return read_stored_incidents(spark, version).select(*TYPED_COLUMNS)
+    folder = job_folder(spark, output, stored.LOADED_TABLE)
+    publish(spark, folder, lambda path: write_incident_table(typed, path))
+    return stored.read_loaded(spark, folder).select(*TYPED_COLUMNS)
 
 
 def merge_revisions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the feed of revisions into a stored copy of the incidents; return the live ones.
 
     The snapshot is stored on the first run. After that only revised records are written,
-    and feeds may come in any order or more than once.
+    and feeds may come in any order or more than once. Other jobs can take the table's
+    folder as their source.
     """
-    folder = job_folder(spark, output, "merged_incidents")
-    table = KeyedTable(spark, folder, _MERGED_SCHEMA, ["incident_id"])
+    folder = job_folder(spark, output, stored.MERGED_TABLE)
+    table = stored.merged_table(spark, folder)
     if not table.exists():
         snapshot = read_raw_incidents(spark, source).select(*INCIDENT_FIELDS)
         unrevised = {"revision_id": F.lit(None).cast("long"), "withdrawn": F.lit(False)}
         table.replace(snapshot.distinct().withColumns(unrevised))
     latest = revisions.latest_revisions(read_table(spark, source, "incident_revisions"))
     table.upsert(revisions.not_yet_applied(latest, table.read()))
-    return table.read().where(~F.col("withdrawn")).drop("withdrawn")
+    return stored.read_merged(spark, folder)
 
 
 def refresh_weekly_counts(

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger import files
 from beatledger.functions.fields import empty_as_null
 from beatledger.operators import profiles
 from beatledger.operators.blocks import busiest_blocks
@@ -22,14 +23,9 @@ from beatledger.runtime import concurrently, job_folder, materialize
 from beatledger.schema import ANALYSIS_FIELDS, INCIDENT_FIELDS, require_columns
 from beatledger.sinks.reports import write_csv, write_figures
 from beatledger.sinks.tables import write_incident_table
-from beatledger.sinks.versions import publish_once
-from beatledger.sources import files
-from beatledger.sources.tables import (
-    STORED_TABLE,
-    find_table,
-    read_raw_incidents,
-    read_stored_incidents,
-)
+from beatledger.sources import stored
+from beatledger.sources.tables import find_table, read_raw_incidents
+from beatledger.versions import publish_once
 
 FIGURES_SCHEMA = "report STRING, position INT, label STRING, value DOUBLE"
 
@@ -110,8 +106,9 @@ def run_all_reports(
     state = files.fingerprint(spark, find_table(spark, source, "incidents") or source)
     records = raw.withColumns({name: empty_as_null(F.col(name)) for name in ANALYSIS_FIELDS})
     load = partial(write_incident_table, with_types(records))
-    table = publish_once(spark, f"{root}/{STORED_TABLE}", load, _digest(state))
-    incidents = read_stored_incidents(spark, table)
+    table = f"{root}/{stored.LOADED_TABLE}"
+    publish_once(spark, table, load, _digest(state))
+    incidents = stored.read_loaded(spark, table)
 
     def write(name: str, path: str) -> None:
         report = REPORTS[name]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatledger.runtime import materialize
-from beatledger.sinks.versions import current_path, publish
+from beatledger.versions import current_path, publish
 
 # Standard CSV: inner quotes are doubled, and spaces belong to the value.
 CSV_DIALECT = {

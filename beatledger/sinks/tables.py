@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from beatledger.operators.joins import join_null_safe
 from beatledger.operators.ranking import latest_per_key
 from beatledger.schema import TYPED_COLUMNS
-from beatledger.sinks.versions import Version, all_versions, finished_versions, publish
+from beatledger.versions import Version, all_versions, finished_versions, publish
 
 REMOVED = "_removed"
 _SEQUENCE = "_sequence"

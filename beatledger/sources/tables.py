@@ -5,23 +5,25 @@ Every job takes a ``source``, which is one of:
 * a data folder that holds tables named ``incidents.parquet``, ``beats.parquet`` and so on;
 * the path of the job's main Parquet table;
 * a file, folder or wildcard pattern of CSV exports;
-* the output folder of ``load_incident_table``, for jobs that work on typed incidents.
+* the folder of a table in ``beatledger.sources.stored``, for jobs on typed incidents.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from beatledger import files
 from beatledger.functions.stats import random_share
 from beatledger.operators.incidents import with_types
 from beatledger.operators.records import incidents_in, possibly_in_years, records_in
-from beatledger.schema import INCIDENT_FIELDS, STORED_TABLE_SCHEMA
-from beatledger.sinks.versions import current_version
-from beatledger.sources import files
+from beatledger.schema import INCIDENT_FIELDS
+from beatledger.sources import stored
 from beatledger.sources.exports import read_numbered_lines, scan_lines
 
-STORED_TABLE = "incident_table"
+
+def _stored_reader(source: str) -> Callable[[SparkSession, str], DataFrame] | None:
+    return stored.READERS.get(PurePosixPath(source).name)
 
 
 def find_table(spark: SparkSession, source: str, name: str) -> str | None:
@@ -31,8 +33,9 @@ def find_table(spark: SparkSession, source: str, name: str) -> str | None:
         return f"{source}/{name}.parquet"
     if source.endswith(".parquet") or files.exists(spark, f"{source}/part-*.parquet"):
         return source
-    if files.exists(spark, f"{source}/{{*.parquet,{STORED_TABLE}}}"):
-        raise FileNotFoundError(f"{source} holds tables, but not {name}.parquet")
+    other_tables = ",".join(["*.parquet", *stored.READERS])
+    if _stored_reader(source) or files.exists(spark, f"{source}/{{{other_tables}}}"):
+        raise FileNotFoundError(f"{source} holds other tables, but not {name}.parquet")
     return None
 
 
@@ -74,19 +77,12 @@ def read_raw_incidents(
     return spark.read.parquet(table) if table else incidents_in(scan_lines(spark, source), fields)
 
 
-def read_stored_incidents(spark: SparkSession, path: str) -> DataFrame:
-    """One version of the typed table that ``load_incident_table`` writes."""
-    stored = spark.read.schema(STORED_TABLE_SCHEMA).parquet(path)
-    return stored.withColumn("event_date", F.col("ts").cast("date"))
-
-
 def scan_incidents(
     spark: SparkSession, source: str, fields: Sequence[str] = INCIDENT_FIELDS
 ) -> DataFrame:
-    """Incidents as the source holds them: typed if it has a stored table, else raw."""
-    if stored := current_version(spark, f"{source.rstrip('/')}/{STORED_TABLE}"):
-        return read_stored_incidents(spark, stored.path)
-    return read_raw_incidents(spark, source, fields)
+    """Incidents as the source holds them, which may be raw or typed."""
+    read_stored = _stored_reader(source)
+    return read_stored(spark, source) if read_stored else read_raw_incidents(spark, source, fields)
 
 
 def read_incidents(spark: SparkSession, source: str) -> DataFrame:
@@ -97,12 +93,13 @@ def read_incidents(spark: SparkSession, source: str) -> DataFrame:
 def sample_incidents(spark: SparkSession, source: str, fraction: float, seed: int) -> DataFrame:
     """Typed incidents, each row drawn with the given chance before its time is parsed.
 
-    In Parquet a row's draw follows from its place in its file, so copies of a row are drawn
-    independently and any cluster draws the same sample. Text files do not number their rows;
-    there a seed repeats its sample only as long as Spark splits the files in the same way.
+    In a plain Parquet table a row's draw follows from its place in its file, so copies of a
+    row are drawn independently and any cluster draws the same sample. Other sources do not
+    number their rows; there a seed repeats its sample while the partitioning stays the same.
     """
     rows = scan_incidents(spark, source)
-    if "row_index" not in rows.select("_metadata.*").columns:
+    reader = _stored_reader(source)
+    if reader is stored.read_merged or not (reader or find_table(spark, source, "incidents")):
         return with_types(rows.sample(float(fraction), seed))
     draw = random_share(seed, "incident_id", "_metadata.file_name", "_metadata.row_index")
     return with_types(rows.where(draw < fraction))

@@ -12,6 +12,7 @@ from beatledger.operators.revisions import latest_revisions, not_yet_applied
 from beatledger.runtime import job_folder
 from beatledger.schema import INCIDENT_FIELDS, TYPED_COLUMNS
 from beatledger.sinks.tables import KeyedTable
+from beatledger.sources import stored
 from beatledger.streaming.repeats import once_per_id
 from beatledger.streaming.runner import Pace, for_each_batch, read_arrivals, run_stream
 
@@ -30,7 +31,7 @@ def stream_load_export(
     Records with a usable id go to ``lines/outcome=loaded``, divided by year; a bad time
     only becomes null. Other lines, except headers and blanks, go with their text and reason
     to ``lines/outcome=quarantine``. One sink commits both, so a line is parsed once and
-    ends up in exactly one of them.
+    ends up in exactly one of them. Other jobs can take the table's folder as their source.
     """
     lines = read_arrivals(spark, source, "incident_lines", pace)
     status, text = F.col("status"), F.col("line_text")
@@ -53,11 +54,10 @@ def stream_load_export(
             F.when(~loadable, text).alias("line_text"),
         )
     )
-    folder = job_folder(spark, output, "stream_load_export")
+    folder = job_folder(spark, output, stored.STREAMED_TABLE)
     sink = routed.writeStream.format("parquet").option("path", f"{folder}/lines")
     run_stream(spark, sink.partitionBy("outcome", "year"), folder, pace)
-    stored = spark.read.schema(routed.schema).parquet(f"{folder}/lines")
-    return stored.where(F.col("outcome") == "loaded").select("line_id", *TYPED_COLUMNS)
+    return stored.read_streamed(spark, folder).select("line_id", *TYPED_COLUMNS)
 
 
 def stream_latest_revisions(

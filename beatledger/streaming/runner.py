@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from beatledger import files
 from beatledger.operators.records import incidents_in
 from beatledger.runtime import is_single_machine
 from beatledger.schema import INPUT_SCHEMAS
-from beatledger.sources import files
 from beatledger.sources.tables import find_table
 
 BatchHandler = Callable[[DataFrame, int], None]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from beatledger.sources import files
+from beatledger import files
 
 FINISHED_MARKER = "_FINISHED"
 

@@ -5,8 +5,8 @@ from contextlib import contextmanager
 
 import pytest
 
+from beatledger import files
 from beatledger.runtime import build_session
-from beatledger.sources import files
 from tests import awkward
 from tests.tables import Stopped, write_tables
 

@@ -8,7 +8,7 @@ from beatledger.cli import job_arguments, main
 from beatledger.jobs import JOBS
 from beatledger.models.weekly import ModelSpec
 from beatledger.runtime import SHARED_FOLDER_SETTING, job_folder, shared_folder
-from beatledger.sinks.versions import current_path
+from beatledger.versions import current_path
 
 
 def test_a_job_runs_with_parameters_and_prints_its_result(spark, small_data, tmp_path, capsys):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from beatledger.operators import sketches
 from beatledger.plans import estimates
 from beatledger.plans.maintenance import load_incident_table
-from beatledger.sinks.versions import current_path
 from beatledger.sources.tables import sample_incidents
+from beatledger.versions import current_path
 from tests.tables import as_line, assert_rows, expected_rows, incident, write_tables
 
 
@@ -106,7 +106,7 @@ def test_a_sample_does_not_depend_on_how_files_are_split(spark, settings, awkwar
 
 def test_copies_of_a_row_are_drawn_independently_from_any_source(spark, tmp_path):
     raw = write_tables(tmp_path / "raw", incidents=[incident(1)] * 3_000)
-    load_incident_table(spark, raw, f"{tmp_path}/stored")
+    load_incident_table(spark, raw, str(tmp_path))
     (tmp_path / "export.csv").write_text("\n".join([as_line(incident(1))] * 3_000))
-    for name in ("raw", "stored", "export.csv"):
+    for name in ("raw", "incident_table", "export.csv"):
         assert 220 < sample_incidents(spark, f"{tmp_path}/{name}", 0.1, seed=1).count() < 380

@@ -15,9 +15,9 @@ from beatledger.plans.features import weekly_counts
 from beatledger.plans.periods import ward_month_rates
 from beatledger.schema import EXPORT_FIELDS, BadInputError
 from beatledger.sinks.exports import write_export_files
-from beatledger.sinks.versions import current_path
 from beatledger.sources.exports import read_export_folder, read_numbered_lines
 from beatledger.sources.tables import read_lines
+from beatledger.versions import current_path
 from tests.tables import HEADER, as_line, assert_rows, deliver, expected_rows, incident
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatledger.models.weekly import ModelSpec, load_models
 from beatledger.plans import features, forecasts, stages
-from beatledger.sinks.versions import current_path
+from beatledger.versions import current_path
 from tests.tables import assert_rows, deliver, expected_rows, incident, tuples, write_tables
 
 KEYS = ["violent", "beat", "week_start"]

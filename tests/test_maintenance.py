@@ -12,7 +12,7 @@ from beatledger.plans.maintenance import load_incident_table, merge_revisions, r
 from beatledger.plans.publishing import run_all_reports
 from beatledger.schema import BadInputError, MissingColumnError
 from beatledger.sinks.tables import KeyedTable
-from beatledger.sinks.versions import current_path, current_version
+from beatledger.versions import current_path, current_version
 from tests.tables import (
     Stopped,
     assert_rows,
@@ -30,7 +30,7 @@ from tests.tables import (
 def stored_table(spark, awkward_data, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("stored"))
     load_incident_table(spark, awkward_data, output)
-    return output
+    return f"{output}/incident_table"
 
 
 @pytest.mark.parametrize(
@@ -49,7 +49,7 @@ def test_loading_again_replaces_the_table(spark, tmp_path, stop_at):
     load_incident_table(spark, old, output)
     with stop_at("incident_table"), pytest.raises(Stopped):
         load_incident_table(spark, new, output)
-    assert JOBS["event_times"](spark, output).count() == 1
+    assert JOBS["event_times"](spark, f"{output}/incident_table").count() == 1
     loaded = load_incident_table(spark, new, output)
     assert_rows(loaded.select("incident_id", "year"), [(2, 2018), (3, None)])
     assert len(list(Path(current_path(spark, f"{output}/incident_table")).glob("year=*"))) == 2
@@ -87,6 +87,24 @@ def test_feeds_merge_in_any_order_and_after_a_stop(spark, awkward_data, tmp_path
             assert_same_table(merged, run_sql(awkward_data, equivalent_sql(merge_revisions)))
 
 
+def test_analyses_read_the_merged_table(spark, tmp_path):
+    feed = [revision(1, "withdraw", incident(1)), revision(2, "amend", incident(2, block="NEW"))]
+    folder = write_tables(tmp_path, incidents=[incident(1), incident(2)], incident_revisions=feed)
+    merged = f"{folder}/merged_incidents"
+    with pytest.raises(FileNotFoundError):
+        JOBS["block_counts"](spark, merged)
+    merge_revisions(spark, folder, folder)
+    assert JOBS["block_counts"](spark, merged).collect() == [("NEW", 1)]
+    shares = JOBS["sampled_monthly_shares"](spark, merged, fraction=1)
+    assert shares.where("sample_n > 0").collect() == [(6, 1, 1.0, 0.0)]
+
+
+def test_a_maintained_table_is_not_mistaken_for_exports(spark, stored_table):
+    for source in (stored_table, str(Path(stored_table).parent)):
+        with pytest.raises(FileNotFoundError, match="other tables"):
+            JOBS["top_blocks"](spark, source)
+
+
 def test_refreshing_moves_counts_and_can_be_repeated(spark, tmp_path):
     first, second = date(2018, 6, 4), date(2018, 6, 11)
     folder = write_tables(

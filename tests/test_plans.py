@@ -62,7 +62,8 @@ def test_a_time_is_checked_only_once(plans, small_data, name):
 def test_years_are_filtered_in_the_scan(spark, plans, small_data, tmp_path):
     assert re.search(r"PushedFilters: \[[^\n]*In\(year_text", plans("rising_blocks", small_data))
     load_incident_table(spark, small_data, str(tmp_path))
-    assert re.search(r"PartitionFilters: \[year#\d+ IN", plans("rising_blocks", str(tmp_path)))
+    from_stored = plans("rising_blocks", f"{tmp_path}/incident_table")
+    assert re.search(r"PartitionFilters: \[year#\d+ IN", from_stored)
 
 
 def test_leaders_are_cut_down_before_the_shuffle(plans, small_data):

@@ -9,7 +9,7 @@ from beatledger.operators.columns import small_table
 from beatledger.plans import correlations, forecasts, hotspots, periods, profiles, trends
 from beatledger.sinks import reports
 from beatledger.sinks.tables import REMOVED, KeyedTable
-from beatledger.sinks.versions import current_path, current_version, publish
+from beatledger.versions import current_path, current_version, publish
 from tests.tables import assert_rows, incident, write_tables
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from beatledger.crosscheck import equivalent_sql
+from beatledger.plans.tallies import hour_totals
 from beatledger.sinks.tables import KeyedTable
 from beatledger.streaming import intake, monitors
 from beatledger.streaming.runner import Pace
@@ -34,9 +35,9 @@ INPUTS = {
 ONE_BY_ONE = Pace(files_per_batch=1)
 
 
-def forget_last_commit(folder):
+def forget_last_commit(output):
     """Leave a stream as if it had stopped after writing a batch but before recording that."""
-    commits = Path(folder, "progress", "commits")
+    (commits,) = Path(output).glob("*/progress/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink()
@@ -50,7 +51,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_data, tmp_pa
         for delivery in deliveries:
             deliver(inbox, INPUTS[job], delivery)
         job(spark, inbox, output, pace=ONE_BY_ONE)
-        forget_last_commit(f"{output}/{job.__name__}")
+        forget_last_commit(output)
     assert_same_table(job(spark, inbox, output), run_sql(awkward_data, equivalent_sql(job)))
 
 
@@ -124,7 +125,8 @@ def test_export_files_are_loaded_and_bad_lines_quarantined(spark, tmp_path):
     (inbox / "export.csv").write_text("\n".join(lines))
     loaded = intake.stream_load_export(spark, str(inbox), output)
     assert loaded.select("incident_id", "year").collect() == [(7, 2018)]
-    stored = spark.read.parquet(f"{output}/stream_load_export/lines")
+    assert hour_totals(spark, f"{output}/streamed_incidents").collect() == [(10, 10, 1)]
+    stored = spark.read.parquet(f"{output}/streamed_incidents/lines")
     quarantine = stored.where("outcome = 'quarantine'")
     assert_rows(quarantine.select("reason", "line_text"), zip(["malformed", "bad_id"], lines[-2:]))
 
