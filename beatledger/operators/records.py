@@ -15,7 +15,7 @@ from beatledger.functions import times
 from beatledger.functions.fields import empty_as_null, is_blank, record_id
 from beatledger.operators.columns import evaluated_once
 from beatledger.operators.joins import lookup_side
-from beatledger.schema import EXPORT_FIELDS, INCIDENT_FIELDS
+from beatledger.schema import EXPORT_FIELDS
 
 FAULTS = ("malformed", "bad_id", "bad_time")
 
@@ -79,9 +79,10 @@ def records_in(lines: DataFrame, names: Sequence[str] = EXPORT_FIELDS) -> DataFr
     return with_fields(body, names).where("is_record").drop("is_record")
 
 
-def incidents_in(lines: DataFrame, names: Sequence[str] = INCIDENT_FIELDS) -> DataFrame:
-    """The named fields of the records among the lines, with a numeric ``incident_id``."""
-    records = records_in(lines, names).select(*names)
+def with_numeric_id(records: DataFrame) -> DataFrame:
+    """Turn the text of ``incident_id``, if there is one, into a number; null if it is none."""
+    if "incident_id" not in records.columns:
+        return records
     return records.withColumn("incident_id", record_id(F.col("incident_id")))
 
 

@@ -4,28 +4,29 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-# The fields of an export record, in file order. All of them are text.
-EXPORT_FIELDS = (
-    "incident_id",
-    "case_number",
-    "date_text",
-    "block",
-    "iucr",
-    "primary_type",
-    "description",
-    "location_description",
-    "arrest",
-    "domestic",
-    "beat",
-    "district",
-    "ward",
-    "community_area",
-    "class_code",
-    "x_coordinate",
-    "y_coordinate",
-    "year_text",
-    "updated_on",
-)
+# The fields of a standard export, in file order, with their titles in its header. All are text.
+EXPORT_TITLES = {
+    "incident_id": "ID",
+    "case_number": "Case Number",
+    "date_text": "Date",
+    "block": "Block",
+    "iucr": "IUCR",
+    "primary_type": "Primary Type",
+    "description": "Description",
+    "location_description": "Location Description",
+    "arrest": "Arrest",
+    "domestic": "Domestic",
+    "beat": "Beat",
+    "district": "District",
+    "ward": "Ward",
+    "community_area": "Community Area",
+    "class_code": "Class Code",
+    "x_coordinate": "X Coordinate",
+    "y_coordinate": "Y Coordinate",
+    "year_text": "Year",
+    "updated_on": "Updated On",
+}
+EXPORT_FIELDS = tuple(EXPORT_TITLES)
 
 # The raw fields that the analyses depend on.
 ANALYSIS_FIELDS = ("date_text", "block", "iucr", "arrest", "beat", "ward", "year_text")

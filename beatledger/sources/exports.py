@@ -1,4 +1,6 @@
-"""Export files read as lines of text."""
+"""Export files, read as lines of text or by the titles in their header."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from beatledger.operators.joins import lookup_side
 from beatledger.operators.records import with_fields, without_headers
 from beatledger.runtime import job_folder
-from beatledger.schema import EXPORT_FIELDS
+from beatledger.schema import EXPORT_FIELDS, EXPORT_TITLES
 from beatledger.sinks.tables import publish_table
 
 
@@ -50,3 +52,23 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """The records of header CSV files as 19 text columns, whatever the headers call them."""
     lines = _placed_lines(spark, path).withColumn("line_id", F.struct("split", "counter"))
     return with_fields(without_headers(lines)).where("is_record").select(*EXPORT_FIELDS)
+
+
+def read_other_layout(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame | None:
+    """Those of ``fields`` that a header with more, fewer or reordered columns has a title for.
+
+    None if the files have the standard header, or none with known titles. Without a fixed
+    layout to hold a line against, Spark's lenient CSV reader is used: a short line gives
+    nulls. It fails if the files' headers differ, rather than mixing up their columns.
+    """
+    rows = spark.read.csv(
+        path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
+    )
+    header = [title.lower() for title in rows.columns]
+    titles = {name: title.lower() for name, title in EXPORT_TITLES.items()}
+    present = [name for name in fields if titles[name] in header]
+    if not present or header == list(titles.values()):
+        return None
+    picked = rows.select(*(F.col(titles[name]).alias(name) for name in present))
+    as_titles = F.array([F.lower(name) for name in present])
+    return picked.where(as_titles != F.lit([titles[name] for name in present]))

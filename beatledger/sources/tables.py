@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from beatledger import files
 from beatledger.functions.stats import random_share
 from beatledger.operators.incidents import with_types
-from beatledger.operators.records import incidents_in, possibly_in_years, records_in
+from beatledger.operators.records import possibly_in_years, records_in, with_numeric_id
 from beatledger.schema import INCIDENT_FIELDS
 from beatledger.sources import stored
-from beatledger.sources.exports import read_numbered_lines, scan_lines
+from beatledger.sources.exports import read_numbered_lines, read_other_layout, scan_lines
 
 
 def _stored_reader(source: str) -> Callable[[SparkSession, str], DataFrame] | None:
@@ -57,6 +57,17 @@ def read_line_texts(spark: SparkSession, source: str) -> DataFrame:
     return lines.select("line_text")
 
 
+def _read_fields(
+    spark: SparkSession, source: str, fields: Sequence[str], years: Sequence[int] | None = None
+) -> DataFrame:
+    is_table = find_table(spark, source, "incident_lines")
+    by_title = None if is_table else read_other_layout(spark, source, fields)
+    if by_title is not None:
+        return by_title
+    lines = read_line_texts(spark, source)
+    return records_in(possibly_in_years(lines, years) if years else lines, fields).select(*fields)
+
+
 def read_records(
     spark: SparkSession, source: str, fields: Sequence[str], years: Sequence[int] | None = None
 ) -> DataFrame:
@@ -65,16 +76,16 @@ def read_records(
     A caller that wants only certain stored ``years`` can name them, so that most lines of
     other years are not parsed. It still has to filter the records itself.
     """
-    lines = read_line_texts(spark, source)
-    return with_types(records_in(possibly_in_years(lines, years) if years else lines, fields))
+    return with_types(_read_fields(spark, source, fields, years))
 
 
 def read_raw_incidents(
     spark: SparkSession, source: str, fields: Sequence[str] = INCIDENT_FIELDS
 ) -> DataFrame:
     """Incidents with a numeric id and all else as text. From exports, only ``fields`` are cut."""
-    table = find_table(spark, source, "incidents")
-    return spark.read.parquet(table) if table else incidents_in(scan_lines(spark, source), fields)
+    if table := find_table(spark, source, "incidents"):
+        return spark.read.parquet(table)
+    return with_numeric_id(_read_fields(spark, source, fields))
 
 
 def scan_incidents(

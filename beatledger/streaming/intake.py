@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.functions.fields import record_id
 from beatledger.functions.times import week_start
 from beatledger.operators import records
 from beatledger.operators.columns import evaluated_once
@@ -41,18 +40,15 @@ def stream_load_export(
         records.line_status(records.is_export_header(text), check_time=False),
     )
     loadable = status == "ok"
-    routed = (
-        with_types(checked.where(~status.isin("header", "blank")))
-        .withColumn("incident_id", record_id(F.col("incident_id")))
-        .select(
-            "file_name",
-            "line_id",
-            *TYPED_COLUMNS,
-            "year_text",
-            F.when(loadable, "loaded").otherwise("quarantine").alias("outcome"),
-            F.when(~loadable, status).alias("reason"),
-            F.when(~loadable, text).alias("line_text"),
-        )
+    body = checked.where(~status.isin("header", "blank"))
+    routed = with_types(records.with_numeric_id(body)).select(
+        "file_name",
+        "line_id",
+        *TYPED_COLUMNS,
+        "year_text",
+        F.when(loadable, "loaded").otherwise("quarantine").alias("outcome"),
+        F.when(~loadable, status).alias("reason"),
+        F.when(~loadable, text).alias("line_text"),
     )
     folder = job_folder(spark, output, stored.STREAMED_TABLE)
     sink = routed.writeStream.format("parquet").option("path", f"{folder}/lines")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from beatledger import files
-from beatledger.operators.records import incidents_in
+from beatledger.operators.records import records_in, with_numeric_id
 from beatledger.runtime import is_single_machine
-from beatledger.schema import INPUT_SCHEMAS
+from beatledger.schema import INCIDENT_FIELDS, INPUT_SCHEMAS
 from beatledger.sources.tables import find_table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -56,7 +56,7 @@ def read_arrivals(spark: SparkSession, source: str, name: str, pace: Pace) -> Da
     if name == "incident_lines":
         return lines
     if name == "incidents":
-        return incidents_in(lines)
+        return with_numeric_id(records_in(lines, INCIDENT_FIELDS))
     raise FileNotFoundError(f"{source} holds no {name}.parquet")
 
 

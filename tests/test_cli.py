@@ -39,7 +39,7 @@ def test_an_unknown_parameter_is_refused(capsys):
 
 def test_outputs_default_to_new_folders_on_shared_storage(spark):
     first, second = (job_folder(spark, None, "report") for _ in range(2))
-    assert first != second and first.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
+    assert first != second and first.startswith(shared_folder(spark))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

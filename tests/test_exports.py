@@ -8,17 +8,29 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from beatledger.crosscheck import equivalent_sql
 from beatledger.operators import records
 from beatledger.operators.columns import small_table
 from beatledger.plans import exports, hotspots, profiles
 from beatledger.plans.features import weekly_counts
+from beatledger.plans.maintenance import load_incident_table
 from beatledger.plans.periods import ward_month_rates
-from beatledger.schema import EXPORT_FIELDS, BadInputError
+from beatledger.plans.stages import leading_blocks
+from beatledger.schema import EXPORT_FIELDS, EXPORT_TITLES, BadInputError, MissingColumnError
 from beatledger.sinks.exports import write_export_files
 from beatledger.sources.exports import read_export_folder, read_numbered_lines
 from beatledger.sources.tables import read_lines
 from beatledger.versions import current_path
-from tests.tables import HEADER, as_line, assert_rows, deliver, expected_rows, incident
+from tests.tables import (
+    HEADER,
+    as_line,
+    assert_rows,
+    deliver,
+    expected_rows,
+    incident,
+    read_rows,
+    run_sql,
+)
 
 
 def parse_by_hand(line):
@@ -133,6 +145,33 @@ def test_a_source_may_be_a_folder_a_file_or_a_pattern(spark, export_folder, name
     assert sum(row.n for row in weekly_counts(spark, export_folder + name).collect()) == n_records
 
 
+@pytest.mark.parametrize(
+    "titles",
+    [
+        [*EXPORT_TITLES.values(), "Latitude", "Longitude", "Location"],
+        [*EXPORT_TITLES.values()][:18],
+        ["year", "ward", "beat", "arrest", "notes", "iucr", "block", "date"],
+    ],
+)
+def test_exports_with_other_columns_are_read_by_title(spark, small_data, tmp_path, titles):
+    names = {title.lower(): name for name, title in EXPORT_TITLES.items()}
+    with open(tmp_path / "export.csv", "w", encoding="utf-8", newline="") as file:
+        rows = [
+            [row.get(names.get(title.lower()), "(1, 2)") for title in titles]
+            for row in read_rows(small_data, "incidents")
+        ]
+        csv.writer(file).writerows([titles, *rows[:9], titles, *rows[9:]])
+    for job in (profiles.arrests_by_month, hotspots.block_ranking, weekly_counts, ward_month_rates):
+        assert_rows(job(spark, str(tmp_path)), run_sql(small_data, equivalent_sql(job)))
+    assert_rows(hotspots.top_blocks(spark, str(tmp_path)), leading_blocks(spark, small_data))
+
+
+def test_an_export_without_a_needed_title_is_refused(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("ID,Date,Block,IUCR,Arrest,Year\n1,,,,,")
+    with pytest.raises(MissingColumnError, match="beat, ward"):
+        load_incident_table(spark, str(tmp_path))
+
+
 def test_a_data_folder_without_the_table_is_not_read_as_text(spark, tmp_path):
     deliver(tmp_path, "beats", [{"beat": "0111"}])
     with pytest.raises(FileNotFoundError, match="incidents.parquet"):
