@@ -4,8 +4,9 @@ Every function reads its feature rows several times, so pass them in materialize
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import product
+from dataclasses import replace
+from functools import partial, reduce
+from statistics import fmean
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,12 @@ from beatledger.models.encoding import of_class
 from beatledger.models.weekly import (
     ClassModels,
     ModelSpec,
-    fit_model,
     fit_per_class,
+    training_set,
     with_prediction,
 )
 from beatledger.operators.weekly import SERIES_KEYS, WEEK_KEYS, lag_mean
-from beatledger.runtime import concurrently
+from beatledger.runtime import concurrently, materialize
 
 _ROWS_PER_SHUFFLE_GROUP = 10_000
 
@@ -104,24 +105,28 @@ def cross_validate(
     seed: int,
 ) -> dict[tuple[int, ModelSpec], float]:
     """The mean held-out RMSE of each class and candidate, over folds that all of them share."""
-    fold_of_row = random_bucket(folds, seed, *WEEK_KEYS)
+    spark, fold_of_row = features.sparkSession, random_bucket(folds, seed, *WEEK_KEYS)
 
-    def error(trial: tuple[int, ModelSpec, int]) -> float | None:
-        violent, spec, fold = trial
+    def fold_errors(violent: int, fold: int) -> list[float]:
         rows = of_class(features, violent)
-        model = fit_model(rows.where(fold_of_row != fold), spec)
-        if model is None:
-            return None
-        held_out = model.transform(rows.where(fold_of_row == fold))
-        return held_out.agg(rmse(F.col("n"), F.col("prediction"))).first()[0]
-
-    trials = list(product(classes, candidates, range(folds)))
-    outcomes = concurrently(features.sparkSession, error, trials)
-    errors: dict[tuple[int, ModelSpec], list[float]] = {}
-    for (violent, spec, _), found in zip(trials, outcomes):
-        if found is not None:
-            errors.setdefault((violent, spec), []).append(found)
-    return {trial: sum(found) / len(found) for trial, found in errors.items()}
+        training = training_set(rows.where(fold_of_row != fold))
+        held_out = rows.where(fold_of_row == fold)
+        if training is None or held_out.isEmpty():
+            return []
+        shared = replace(training, rows=materialize(training.rows))
+        error = rmse(F.col("n"), F.col("prediction"))
+        models = concurrently(spark, shared.fit, candidates)
+        return [model.transform(held_out).agg(error).first()[0] for model in models]
+
+    def mean_errors(violent: int) -> list[float]:
+        per_fold = concurrently(spark, partial(fold_errors, violent), range(folds))
+        return [fmean(errors) for errors in zip(*filter(None, per_fold))]
+
+    return {
+        (violent, spec): error
+        for violent, errors in zip(classes, concurrently(spark, mean_errors, classes))
+        for spec, error in zip(candidates, errors)
+    }
 
 
 def shuffled_errors(

@@ -1,7 +1,7 @@
 """Tree ensembles that learn a beat's weekly count from the beat and its earlier counts."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -55,27 +55,44 @@ class ModelSpec:
         raise ValueError(f"A model is a 'forest' or 'boosted', not {self.kind!r}")
 
 
-def fit_model(training: DataFrame, spec: ModelSpec) -> PipelineModel | None:
-    """Fit the beat encoding and the ensemble on one class's feature rows; None without rows.
+@dataclass(frozen=True)
+class TrainingSet:
+    """One class's feature rows, laid out for fitting, and the beats that get a category."""
+
+    rows: DataFrame
+    beats: Sequence[str]
+
+    def fit(self, spec: ModelSpec) -> PipelineModel:
+        """The beat encoding and the fitted ensemble as one model."""
+        stages = [StringIndexerModel.from_labels(self.beats, "beat", "index", handleInvalid="keep")]
+        if spec.one_hot:
+            stages.append(OneHotEncoder(inputCol="index", outputCol="one_hot", dropLast=False))
+        inputs = [stages[-1].getOutputCol(), *lag_names(spec.lags)]
+        stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
+        return Pipeline(stages=[*stages, spec.learner(len(self.beats) + 1)]).fit(self.rows)
+
+
+def training_set(rows: DataFrame) -> TrainingSet | None:
+    """Prepare one class's feature rows for any number of fits; None if there are no rows.
 
     Trees draw their samples by partition and row order. Both are derived from the rows
     alone here, so a seed gives the same model on any cluster and after any task retry.
     """
-    n_rows = training.count()
+    frequent = count_by(rows, "beat").orderBy(*busiest_first("beat")).take(MAX_BEAT_CATEGORIES)
+    is_every_beat = len(frequent) < MAX_BEAT_CATEGORIES
+    n_rows = sum(row.n for row in frequent) if is_every_beat else rows.count()
     if not n_rows:
         return None
+    spread = rows.repartition(math.ceil(n_rows / _ROWS_PER_TASK), *WEEK_KEYS)
     # The learner refuses more categories than rows, and one category is for unseen beats.
-    room = min(MAX_BEAT_CATEGORIES, n_rows - 1)
-    frequent = count_by(training, "beat").orderBy(*busiest_first("beat")).take(room)
-    beats = [row.beat for row in frequent]
-    stages = [StringIndexerModel.from_labels(beats, "beat", "beat_index", handleInvalid="keep")]
-    if spec.one_hot:
-        stages.append(OneHotEncoder(inputCol="beat_index", outputCol="beat_vector", dropLast=False))
-    inputs = [stages[-1].getOutputCol(), *lag_names(spec.lags)]
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(spec.learner(len(beats) + 1))
-    spread = training.repartition(math.ceil(n_rows / _ROWS_PER_TASK), *WEEK_KEYS)
-    return Pipeline(stages=stages).fit(spread.sortWithinPartitions(*WEEK_KEYS))
+    beats = [row.beat for row in frequent[: n_rows - 1]]
+    return TrainingSet(spread.sortWithinPartitions(*WEEK_KEYS), beats)
+
+
+def fit_model(rows: DataFrame, spec: ModelSpec) -> PipelineModel | None:
+    """Fit one model on one class's feature rows; None if there are no rows."""
+    training = training_set(rows)
+    return training.fit(spec) if training else None
 
 
 def fit_per_class(training: DataFrame, spec: ModelSpec) -> ClassModels:
