@@ -118,8 +118,7 @@ def episode_changes(known: DataFrame, spans: DataFrame, gap_seconds: int) -> Dat
     grown episode, and one marked ``absorbed`` for each known one that no longer starts
     an episode.
     """
-    touched = known.join(spans.select("block").distinct(), "block", "left_semi")
-    pieces = touched.withColumn("is_new", F.lit(False)).unionByName(
+    pieces = known.withColumn("is_new", F.lit(False)).unionByName(
         spans.withColumn("is_new", F.lit(True))
     )
     first, start, absorbed = F.col("first_ts"), F.col("start"), F.col("absorbed")

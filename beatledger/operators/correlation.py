@@ -15,6 +15,7 @@ from beatledger.functions.stats import added, settled
 from beatledger.operators import tiles
 from beatledger.operators.components import connected_components
 from beatledger.operators.incidents import on_numbered_beats
+from beatledger.operators.joins import lookup_side
 from beatledger.operators.ranking import Order, top_k, top_k_per_group
 from beatledger.operators.series import Series, yearly_series
 from beatledger.operators.tiles import count_matrix, settled_values, unit_rows
@@ -180,7 +181,7 @@ def similar_series(
     cell = F.array([F.floor(F.col("unit")[slot] / width) for slot in range(series.length)])
     shapes = materialize(_shapes(series).withColumn("cell", cell.cast("string")))
     member = F.struct("key", "unit")
-    cells = materialize(
+    cells = lookup_side(
         shapes.groupBy("cell").agg(F.min(member).alias("first"), F.max(member).alias("last"))
     )
     first, last = F.col("first"), F.col("last")

@@ -10,18 +10,20 @@ from beatledger.runtime import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+_CELL_OVERHEAD_BYTES = 16
+
 
 def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute a flat lookup table and mark it for broadcast if it measures small enough.
+    """Compute a lookup table and mark it for broadcast if it measures small enough.
 
     Spark cannot estimate the size of an aggregate, and would start to shuffle the large
     side before finding out. Above ``max_bytes`` the join does shuffle, and adaptive
     execution splits the partitions of hot keys.
     """
     stored = materialize(rows)
-    texts = [name for name, kind in stored.dtypes if kind == "string"]
-    text_bytes = added([F.nvl(F.octet_length(name), F.lit(0)) for name in texts])
-    size = stored.agg(F.sum(text_bytes + 16 * len(stored.columns))).first()[0] or 0
+    texts = [F.col(name).cast("string") for name in stored.columns]
+    cell_bytes = [F.nvl(F.octet_length(text), F.lit(0)) + _CELL_OVERHEAD_BYTES for text in texts]
+    size = stored.agg(F.sum(added(cell_bytes))).first()[0] or 0
     return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
 
 

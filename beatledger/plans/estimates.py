@@ -47,7 +47,7 @@ def approx_distinct_blocks(
 
 
 def approx_arrest_time_quantiles(
-    spark: SparkSession, source: str, *, accuracy: int = 1_000
+    spark: SparkSession, source: str, *, accuracy: int = 400
 ) -> DataFrame:
     """The seconds after midnight that split each beat's arrests into quarters.
 

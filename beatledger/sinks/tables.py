@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatledger.operators.joins import join_null_safe
+from beatledger.operators.joins import join_null_safe, lookup_side
 from beatledger.operators.ranking import latest_per_key
 from beatledger.schema import TYPED_COLUMNS
 from beatledger.versions import Version, all_versions, finished_versions, publish
@@ -75,6 +75,15 @@ class KeyedTable:
         untouched = join_null_safe(base, changes.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(REMOVED)).select(base.columns))
 
+    def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows that share a value of ``column`` with ``rows``.
+
+        For a small batch this is a filter on the scan, so the table is not shuffled.
+        """
+        if not self.exists():
+            return self.read()
+        return self.read().join(lookup_side(rows.select(column).distinct()), column, "left_semi")
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         if not self._has_taken(batch_id):

@@ -64,7 +64,8 @@ def stream_latest_revisions(
     table = KeyedTable(spark, f"{folder}/latest", _LATEST_SCHEMA, ["incident_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(with_types(not_yet_applied(latest_revisions(batch), table.read())), batch_id)
+        known = table.read_matching(batch, "incident_id")
+        table.upsert(with_types(not_yet_applied(latest_revisions(batch), known)), batch_id)
 
     for_each_batch(read_arrivals(spark, source, "incident_revisions", pace), merge, folder, pace)
     return table.read()

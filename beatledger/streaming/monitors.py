@@ -131,7 +131,8 @@ def stream_block_episodes(
     gap = gap_hours * times.SECONDS_PER_HOUR
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        changes = episode_changes(table.read(), materialize(event_spans(batch, gap)), gap)
+        spans = materialize(event_spans(batch, gap))
+        changes = episode_changes(table.read_matching(spans, "block"), spans, gap)
         table.upsert(changes.withColumnRenamed("absorbed", REMOVED), batch_id)
 
     for_each_batch(incidents.select("block", "event_date", "clock"), extend, folder, pace)

@@ -8,21 +8,18 @@ so far are stored as bit masks, one for each run of 64 ids.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.operators.joins import lookup_side
 from beatledger.runtime import materialize
 from beatledger.sinks.tables import KeyedTable
 from beatledger.streaming.runner import BatchHandler
 
 
-def _unseen(arrived: DataFrame, masks: DataFrame) -> DataFrame:
+def _unseen(arrived: DataFrame, seen: KeyedTable) -> DataFrame:
     """The arrived rows whose ``bit`` is not set, with the ``mask`` of their ``run`` so far.
 
-    The stored masks are narrowed to the batch's runs first, by a range that lets the scan
-    skip old files and then by a semi join, so that they are not all shuffled for each batch.
+    As ids mostly rise over time, the batch's range of runs lets the scan skip old files.
     """
     lowest, highest = arrived.agg(F.min("run"), F.max("run")).first()
-    runs = lookup_side(arrived.select("run").distinct())
-    relevant = masks.where(F.col("run").between(lowest, highest)).join(runs, "run", "left_semi")
+    relevant = seen.read_matching(arrived, "run").where(F.col("run").between(lowest, highest))
     checked = arrived.join(relevant, "run", "left").fillna({"mask": 0})
     return materialize(checked.where(F.col("mask").bitwiseAND(F.col("bit")) == 0))
 
@@ -45,7 +42,7 @@ def once_per_id(
     def handle_unseen(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch.distinct()).withColumns(address)
         if seen.exists():
-            unseen = _unseen(arrived, seen.read())
+            unseen = _unseen(arrived, seen)
         else:
             unseen = arrived.withColumn("mask", F.lit(0))
         handle(unseen.select(batch.columns), batch_id)
