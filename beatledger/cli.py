@@ -31,6 +31,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the job, as JSON or plain text; may be repeated",
     )
+    parser.add_argument(
+        "--save",
+        action="store_true",
+        help="also save the returned table, which a job that publishes nothing always does",
+    )
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     return parser
 
@@ -57,21 +62,23 @@ def job_arguments(job: Callable, settings: Sequence[str]) -> dict[str, Any]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. One that publishes nothing itself has its result saved as Parquet."""
+    """Run one job. A saved result goes to ``<output>/results/<job>`` as Parquet."""
     parser = _parser()
     options = parser.parse_args(argv)
     job = JOBS[options.job]
+    if options.save and not options.output:
+        parser.error("--save needs --output")
     try:
         arguments = job_arguments(job, options.settings)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
 
     spark = build_session(f"beatledger {options.job}")
-    if "output" in inspect.signature(job).parameters:
-        result = job(spark, options.source, options.output, **arguments)
-    else:
-        result = job(spark, options.source, **arguments)
-        if options.output:
-            result = publish_table(result, job_folder(spark, options.output, options.job))
+    publishes = "output" in inspect.signature(job).parameters
+    if publishes:
+        arguments["output"] = options.output
+    result = job(spark, options.source, **arguments)
+    if options.output and (options.save or not publishes):
+        result = publish_table(result, job_folder(spark, options.output, f"results/{options.job}"))
     if options.show:
         result.show(options.show, truncate=False)

@@ -41,15 +41,15 @@ STORED_TABLE_SCHEMA = (
     "beat STRING, ward STRING, year_text STRING, year INT"
 )
 
-_RECORD_TEXTS = ", ".join(f"{name} STRING" for name in EXPORT_FIELDS[1:])
+ANALYSIS_SCHEMA = ", ".join(f"{name} STRING" for name in ANALYSIS_FIELDS)
 
-# The tables that arrive from outside. A stream needs their schema before any file exists.
+# What streams read of the tables that arrive. They need a schema before any file exists.
 INPUT_SCHEMAS = {
-    "incidents": f"incident_id BIGINT, {_RECORD_TEXTS}",
+    "incidents": f"incident_id BIGINT, {ANALYSIS_SCHEMA}",
     "incident_lines": "line_id BIGINT, file_name STRING, line_text STRING",
     "incident_revisions": (
         "revision_id BIGINT, change_kind STRING, received_at TIMESTAMP_NTZ, "
-        f"incident_id BIGINT, {_RECORD_TEXTS}"
+        f"incident_id BIGINT, {ANALYSIS_SCHEMA}"
     ),
 }
 
@@ -59,7 +59,7 @@ class MissingColumnError(ValueError):
 
 
 class BadInputError(ValueError):
-    """A job in strict mode met a value or line that it would otherwise set aside."""
+    """The input has the wrong layout, or a bad value or line that strict mode refuses."""
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:

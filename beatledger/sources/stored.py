@@ -7,7 +7,7 @@ source of other jobs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.schema import ANALYSIS_FIELDS, STORED_TABLE_SCHEMA
+from beatledger.schema import ANALYSIS_SCHEMA, STORED_TABLE_SCHEMA
 from beatledger.sinks.tables import KeyedTable
 from beatledger.versions import current_path
 
@@ -15,9 +15,7 @@ LOADED_TABLE = "incident_table"
 MERGED_TABLE = "merged_incidents"
 STREAMED_TABLE = "streamed_incidents"
 
-_MERGED_SCHEMA = "incident_id BIGINT, revision_id BIGINT, withdrawn BOOLEAN, " + ", ".join(
-    f"{name} STRING" for name in ANALYSIS_FIELDS
-)
+_MERGED_SCHEMA = f"incident_id BIGINT, revision_id BIGINT, withdrawn BOOLEAN, {ANALYSIS_SCHEMA}"
 
 
 def _read_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -31,7 +31,7 @@ def find_table(spark: SparkSession, source: str, name: str) -> str | None:
     source = source.rstrip("/")
     if files.exists(spark, f"{source}/{name}.parquet"):
         return f"{source}/{name}.parquet"
-    if source.endswith(".parquet") or files.exists(spark, f"{source}/part-*.parquet"):
+    if source.endswith(".parquet") or files.exists(spark, f"{source}/{{part-*,*=*/*}}.parquet"):
         return source
     other_tables = ",".join(["*.parquet", *stored.READERS])
     if _stored_reader(source) or files.exists(spark, f"{source}/{{{other_tables}}}"):

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from beatledger import files
 from beatledger.operators.records import records_in, with_numeric_id
 from beatledger.runtime import is_single_machine
-from beatledger.schema import INCIDENT_FIELDS, INPUT_SCHEMAS
+from beatledger.schema import INCIDENT_FIELDS, INPUT_SCHEMAS, BadInputError, require_columns
+from beatledger.sources.exports import read_other_layout
 from beatledger.sources.tables import find_table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -40,14 +41,19 @@ class Pace:
 def read_arrivals(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFrame:
     """The input table ``name`` as a stream of its Parquet files, or of CSV export files.
 
-    A stream cannot number the lines of export files, so their ``line_id`` is null.
+    A stream cannot number the lines of export files, so their ``line_id`` is null. The files
+    that are there already are checked first, as a wrong layout would just yield no rows.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark would otherwise ignore a file that is a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
-    table = find_table(spark, source, name)
-    if table:
-        return reader.schema(INPUT_SCHEMAS[name]).parquet(_as_stream_path(spark, table))
+    if table := find_table(spark, source, name):
+        stream = reader.schema(INPUT_SCHEMAS[name]).parquet(_as_stream_path(spark, table))
+        if _has_files(spark, table):
+            require_columns(spark.read.parquet(table), stream.columns)
+        return stream
+    if name == "incident_revisions":
+        raise FileNotFoundError(f"{source} holds no {name}.parquet")
     lines = reader.text(_as_stream_path(spark, source), recursiveFileLookup=True).select(
         F.lit(None).cast("long").alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
@@ -55,9 +61,13 @@ def read_arrivals(spark: SparkSession, source: str, name: str, pace: Pace) -> Da
     )
     if name == "incident_lines":
         return lines
-    if name == "incidents":
-        return with_numeric_id(records_in(lines, INCIDENT_FIELDS))
-    raise FileNotFoundError(f"{source} holds no {name}.parquet")
+    if _has_files(spark, source) and read_other_layout(spark, source, INCIDENT_FIELDS) is not None:
+        raise BadInputError(f"Streams need exports with the standard header, unlike {source}")
+    return with_numeric_id(records_in(lines, INCIDENT_FIELDS))
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    return files.is_file(spark, path) or files.exists(spark, f"{path}/[!._]*.*")
 
 
 def _as_stream_path(spark: SparkSession, path: str) -> str:

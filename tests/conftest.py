@@ -3,6 +3,7 @@
 import os
 from contextlib import contextmanager
 
+import hypothesis
 import pytest
 
 from beatledger import files
@@ -10,6 +11,16 @@ from beatledger.runtime import build_session
 from tests import awkward
 from tests.tables import Stopped, write_tables
 
+# Each example is a Spark job over many drawn rows, so examples are few, large and slow.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -17,12 +17,14 @@ def test_a_job_runs_with_parameters_and_prints_its_result(spark, small_data, tmp
     main(["sql_over_view", small_data, *options])
     n_rows = spark.read.parquet(f"{small_data}/incidents.parquet").count()
     assert f"|{n_rows}" in capsys.readouterr().out
-    assert spark.read.parquet(current_path(spark, f"{tmp_path}/sql_over_view")).first() == (n_rows,)
+    saved = spark.read.parquet(current_path(spark, f"{tmp_path}/results/sql_over_view"))
+    assert saved.collect() == [(n_rows,)]
 
 
 def test_a_job_that_publishes_gets_the_output_folder(spark, small_data, tmp_path):
     options = ["--output", str(tmp_path), "--set", "k=2", "--set", "years=[2003]"]
-    main(["top_blocks", small_data, *options])
+    main(["top_blocks", small_data, "--save", *options])
+    assert spark.read.parquet(current_path(spark, f"{tmp_path}/results/top_blocks")).count() == 2
     assert spark.read.csv(current_path(spark, f"{tmp_path}/top_blocks"), header=True).count() == 2
 
 

@@ -5,7 +5,7 @@ import gzip
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from beatledger.crosscheck import equivalent_sql
@@ -60,7 +60,6 @@ def parse(spark, lines):
     return [row[2:] if row.is_record else None for row in rows.collect()]
 
 
-@settings(max_examples=10, deadline=None, database=None)
 @given(pieces=st.lists(st.text('"""",,a \\$', max_size=7), min_size=50, max_size=80))
 def test_lines_parse_like_by_hand(spark, pieces):
     lines = [
@@ -178,6 +177,13 @@ def test_a_data_folder_without_the_table_is_not_read_as_text(spark, tmp_path):
         profiles.monthly_average(spark, str(tmp_path))
 
 
+def test_a_partitioned_table_is_not_read_as_text(spark, small_data, tmp_path):
+    table = str(tmp_path / "by_district")
+    incidents = spark.read.parquet(f"{small_data}/incidents.parquet")
+    incidents.write.partitionBy("district").parquet(table)
+    assert_rows(leading_blocks(spark, table), leading_blocks(spark, small_data))
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     for name, length in [("long.txt", 3_000), ("short.txt", 5)]:

@@ -5,7 +5,7 @@ import re
 from datetime import date, datetime, timedelta
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -55,7 +55,6 @@ def test_times_stay_as_written_in_any_zone(spark, settings, zone):
     assert parsed(spark, texts) == [parse_by_hand(text) for text in texts]
 
 
-@settings(max_examples=10, deadline=None, database=None)
 @given(texts=st.lists(nearly_valid_times(), min_size=50, max_size=100))
 def test_damaged_times_parse_like_by_hand(spark, texts):
     assert parsed(spark, texts) == [parse_by_hand(text) for text in texts]

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from beatledger.crosscheck import equivalent_sql
 from beatledger.plans.tallies import hour_totals
+from beatledger.schema import BadInputError, MissingColumnError
 from beatledger.sinks.tables import KeyedTable
 from beatledger.streaming import intake, monitors
 from beatledger.streaming.runner import Pace
@@ -138,6 +139,14 @@ def test_a_monitor_counts_every_record_of_arriving_export_files(spark, tmp_path)
     assert leaders.collect() == [(2018, 1, "001XX N OAK ST", 2)]
 
 
+def test_input_with_the_wrong_layout_is_refused(spark, small_data, tmp_path):
+    with pytest.raises(MissingColumnError, match="date_text"):
+        monitors.stream_top_blocks(spark, f"{small_data}/beats.parquet")
+    (tmp_path / "export.csv").write_text(f"{HEADER},Latitude\n")
+    with pytest.raises(BadInputError, match="standard header"):
+        monitors.stream_top_blocks(spark, str(tmp_path))
+
+
 def test_the_session_keeps_its_settings(spark, small_data):
     before = spark.conf.getAll
     monitors.stream_top_blocks(spark, small_data)
