@@ -10,7 +10,7 @@ WITH counts AS (
     CROSS JOIN (SELECT DISTINCT year FROM counts)
     LEFT JOIN counts USING (beat, year)
 ), pairs AS (
-    SELECT a.beat AS beat_a, b.beat AS beat_b, round(nullif(corr(a.n, b.n), 'NaN'), 9) AS corr
+    SELECT a.beat AS beat_a, b.beat AS beat_b, round(nullif(corr(a.n, b.n), 'NaN'), 9) + 0 AS corr
     FROM filled a
     JOIN filled b ON a.year = b.year AND a.beat < b.beat
     GROUP BY ALL

@@ -4,7 +4,7 @@ SELECT
     beat_b AS follower,
     lag_weeks::INT AS lag_weeks,
     count(b.n) AS n_weeks,
-    round(nullif(corr(a.n, b.n), 'NaN'), 9) AS corr
+    round(nullif(corr(a.n, b.n), 'NaN'), 9) + 0 AS corr
 FROM neighbours
 CROSS JOIN range(1, 6) AS lags(lag_weeks)
 JOIN beat_weeks a ON a.beat = beat_a

@@ -15,7 +15,7 @@ SELECT
     b.block AS block_b,
     sum(a.n)::BIGINT AS n_a,
     sum(b.n)::BIGINT AS n_b,
-    round(corr(a.n, b.n), 9) AS corr
+    round(corr(a.n, b.n), 9) + 0 AS corr
 FROM filled a
 JOIN filled b ON a.street = b.street AND a.year_text = b.year_text AND a.block < b.block
 GROUP BY ALL

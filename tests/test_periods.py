@@ -51,6 +51,13 @@ def test_constant_rates_give_no_statistic(spark, like_a_cluster, tmp_path):
     assert {row[3:] for row in periods.ward_period_tests(spark, folder).collect()} == {(None,) * 3}
 
 
+def test_tiny_p_values_keep_their_digits(spark, data):
+    expected = expected_rows(periods.cutoff_scan, data).set_index("cutoff")["p"]
+    assert expected.min() < 1e-9
+    found = dict(periods.cutoff_scan(spark, data).select("cutoff", "p").collect())
+    assert found == pytest.approx(expected.to_dict(), rel=1e-8, abs=0)
+
+
 def test_a_scanned_cutoff_equals_the_single_test(spark, awkward_data):
     scanned = periods.cutoff_scan(spark, awkward_data).where("cutoff = '2015-04-30'").drop("cutoff")
     single = comparison.compare_periods(read_incidents(spark, awkward_data), "2015-04-30")
