@@ -9,7 +9,7 @@ import pytest
 from beatledger import files
 from beatledger.runtime import build_session
 from tests import awkward
-from tests.tables import Stopped, write_tables
+from tests.tables import CLUSTER_LIKE_SETTINGS, Stopped, write_tables
 
 # Each example is a Spark job over many drawn rows, so examples are few, large and slow.
 hypothesis.settings.register_profile(
@@ -60,14 +60,7 @@ def settings(spark):
 
 @pytest.fixture
 def like_a_cluster(settings):
-    """Keep small data spread over partitions and joined by shuffling, as large data would be."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+    settings(CLUSTER_LIKE_SETTINGS)
 
 
 @pytest.fixture

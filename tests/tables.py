@@ -19,6 +19,13 @@ HEADER = (
     "Updated On"
 )
 
+# Keep small data spread over partitions and joined by shuffling, as large data would be.
+CLUSTER_LIKE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 _TEXT = pa.string()
 _RECORD = [("incident_id", pa.int64()), *((name, _TEXT) for name in EXPORT_FIELDS[1:])]
 SCHEMAS = {
