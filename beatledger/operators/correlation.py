@@ -76,7 +76,7 @@ def linked_groups(series: Series, threshold: float, tile_keys: int = tiles.TILE_
         .groupBy("key")
         .agg(F.min("lowest").alias("group_id"), F.sum("n_links").alias("n_links"))
     )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sizes = lookup_side(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return members.join(sizes, "group_id").select("key", "group_id", "group_size", "n_links")
 
 
@@ -175,7 +175,8 @@ def similar_series(
     put on a grid so fine that any two in one cell have r >= 1 - tolerance, and a cell needs
     to remember only two members to give each of them a partner. Series that are alone in
     their cell are searched exactly. There are no more of those than cells, whatever the
-    number of series, so the work grows in step with the input.
+    number of series, so the work grows in step with the input. Each further period
+    multiplies the cells, so this suits a handful of years and not a long history.
     """
     width = math.sqrt(2 * tolerance / max(series.length, 1))
     cell = F.array([F.floor(F.col("unit")[slot] / width) for slot in range(series.length)])

@@ -176,7 +176,7 @@ def period_years(spark: SparkSession, source: str, *, cutoff: date | str = CUTOF
 
 
 def annual_rates(spark: SparkSession, source: str, *, cutoff: date | str = CUTOFF) -> DataFrame:
-    """The two samples of the test, with one rate per period, ward and month."""
+    """The two samples that are compared, with one annual rate per period, ward and month."""
     rates = comparison.paired_rates(read_incidents(spark, source), cutoff)
     periods = [F.col("rate_before").alias("before"), F.col("rate_after").alias("after")]
     return rates.unpivot(["ward", "month"], periods, "period", "rate").dropna(subset="rate")
@@ -188,17 +188,17 @@ def rate_difference(spark: SparkSession, source: str, *, cutoff: date | str = CU
 
 
 def period_statistic(spark: SparkSession, source: str, *, cutoff: date | str = CUTOFF) -> DataFrame:
-    """The t statistic of the incident table, with its sample sizes and degrees of freedom."""
+    """The before-and-after t statistic, with its sample sizes and degrees of freedom."""
     return comparison.compare_periods(read_incidents(spark, source), cutoff).drop("mean_diff", "p")
 
 
 def period_p_value(spark: SparkSession, source: str, *, cutoff: date | str = CUTOFF) -> DataFrame:
-    """The two-sided p-value of that statistic."""
+    """The two-sided p-value of the before-and-after test on the incident table."""
     return comparison.compare_periods(read_incidents(spark, source), cutoff).select("p")
 
 
 def published_figures(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The test's figures as a reader of the published text report gets them."""
+    """The before-and-after figures as a reader of the published text report gets them."""
     folder = job_folder(spark, output, "period_figures")
     test = comparison.compare_periods(read_incidents(spark, source))
     reports.publish_figures(test, folder, COMPARISON_LABELS)
@@ -219,7 +219,7 @@ def incident_classes(
 def incidents_of_class(
     spark: SparkSession, source: str, *, codes: Sequence[str] = VIOLENT_CODES, violent: int = 1
 ) -> DataFrame:
-    """The incidents that one of the two models is about."""
+    """The incidents of one class, by default the violent ones."""
     return encoding.of_class(incident_classes(spark, source, codes=codes), violent)
 
 
