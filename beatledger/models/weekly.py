@@ -35,6 +35,7 @@ class ModelSpec:
 
     By default a tree splits the beats into any two sets in one step. With ``one_hot`` it
     can single out only one beat per split, which is slower and usually less accurate.
+    With ``quiet_weeks``, weeks without incidents are learned as 0 instead of stepped over.
     """
 
     kind: str = "forest"
@@ -42,6 +43,7 @@ class ModelSpec:
     max_depth: int = 5
     lags: int = LAGS
     one_hot: bool = False
+    quiet_weeks: bool = False
     seed: int = SEED
 
     def learner(self, categories: int) -> Estimator:

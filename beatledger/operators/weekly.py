@@ -14,7 +14,7 @@ from beatledger.functions import times
 from beatledger.functions.stats import added, random_share, settled
 from beatledger.operators.incidents import dated, located, with_class
 from beatledger.operators.ranking import CHUNK_ROWS, Order, count_by, numbered
-from beatledger.operators.series import Series, count_by_period, gather
+from beatledger.operators.series import Series, count_by_period, fill_gaps, gather
 
 SERIES_KEYS = ("violent", "beat")
 WEEK_KEYS = (*SERIES_KEYS, "week_start")
@@ -70,10 +70,19 @@ def with_lags(counts: DataFrame, lags: int = LAGS) -> DataFrame:
 
 
 def feature_rows(
-    incidents: DataFrame, codes: Sequence[str] = VIOLENT_CODES, lags: int = LAGS
+    incidents: DataFrame,
+    codes: Sequence[str] = VIOLENT_CODES,
+    lags: int = LAGS,
+    quiet_weeks: bool = False,
 ) -> DataFrame:
-    """Weekly counts that have all their lags. Weeks without incidents are stepped over."""
-    return with_lags(count_by_week(incidents, codes), lags).dropna()
+    """Weekly counts that have all their lags.
+
+    Weeks without incidents are stepped over, or with ``quiet_weeks`` counted as 0.
+    """
+    if not quiet_weeks:
+        return with_lags(count_by_week(incidents, codes), lags).dropna()
+    counts, calendar = count_by_week_number(incidents, codes)
+    return calendar_feature_rows(fill_gaps(counts, SERIES_KEYS, calendar), lags)
 
 
 def calendar_feature_rows(series: Series, lags: int = LAGS) -> DataFrame:

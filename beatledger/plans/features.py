@@ -15,7 +15,6 @@ from beatledger.functions.times import as_date
 from beatledger.models import encoding
 from beatledger.operators import weekly
 from beatledger.operators.incidents import located
-from beatledger.operators.series import fill_gaps
 from beatledger.runtime import job_folder, materialize
 from beatledger.sinks.tables import publish_table
 from beatledger.sources.tables import read_incidents
@@ -42,8 +41,7 @@ def dense_weekly_features(
     spark: SparkSession, source: str, *, codes: Sequence[str] = VIOLENT_CODES, lags: int = LAGS
 ) -> DataFrame:
     """Feature rows with quiet weeks as 0, so that each lag is a true calendar week."""
-    counts, calendar = weekly.count_by_week_number(read_incidents(spark, source), codes)
-    return weekly.calendar_feature_rows(fill_gaps(counts, weekly.SERIES_KEYS, calendar), lags)
+    return weekly.feature_rows(read_incidents(spark, source), codes, lags, quiet_weeks=True)
 
 
 def lag_features_global(

@@ -35,12 +35,20 @@ def _class_name() -> Column:
     return F.when(F.col("violent") == 1, "Violent incidents").otherwise("Other incidents")
 
 
+def _stored_features(
+    spark: SparkSession, source: str, codes: Sequence[str], model: ModelSpec
+) -> DataFrame:
+    """The model's feature rows, stored so that fitting never rereads the incidents."""
+    incidents = read_incidents(spark, source)
+    return materialize(weekly.feature_rows(incidents, codes, model.lags, model.quiet_weeks))
+
+
 def split_features(
     spark: SparkSession, source: str, codes: Sequence[str], train_share: float, model: ModelSpec
 ) -> DataFrame:
-    """Feature rows with their ``subset``, stored so that fitting never rereads the incidents."""
-    features = weekly.feature_rows(read_incidents(spark, source), codes, model.lags)
-    return materialize(weekly.with_subset(features, train_share, model.seed))
+    """The model's stored feature rows with their ``subset``."""
+    features = _stored_features(spark, source, codes, model)
+    return weekly.with_subset(features, train_share, model.seed)
 
 
 def weekly_forecast(
@@ -95,7 +103,7 @@ def next_week_forecast(
 ) -> DataFrame:
     """Publish each class and beat's forecast for the week after the last complete one.
 
-    Quiet weeks count as 0, and what has been seen of the target week is not learned from.
+    Quiet weeks always count as 0, and what there is of the target week is not learned from.
     Every target week has its own folder, so a rerun replaces that week alone.
     """
     counts = materialize(
@@ -160,7 +168,7 @@ def forecast_backtest(
     model: ModelSpec = ModelSpec(),
 ) -> DataFrame:
     """The weekly models' error in years after those they learned from, beside plain guesses."""
-    features = materialize(weekly.feature_rows(read_incidents(spark, source), codes, model.lags))
+    features = _stored_features(spark, source, codes, model)
     return evaluation.backtest(features, test_years, model)
 
 
@@ -181,7 +189,7 @@ def forecast_tuning(
     A winner is refitted on all of its class's rows. Classes with fewer than ``min_rows``
     feature rows are left out, as their folds would say nothing.
     """
-    features = materialize(weekly.feature_rows(read_incidents(spark, source), codes, model.lags))
+    features = _stored_features(spark, source, codes, model)
     sizes = features.groupBy("violent").agg(F.count("*"), F.stddev_pop("n")).collect()
     classes = {violent: (n_rows, sd) for violent, n_rows, sd in sizes if n_rows >= min_rows}
     specs = [replace(model, kind=kind, max_depth=depth) for kind, depth in product(kinds, depths)]

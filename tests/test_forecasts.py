@@ -75,6 +75,16 @@ def test_a_clear_signal_is_learned(spark, steady_data, one_hot):
     assert row.r2 > 0.9 and row.rmse < row.beat_rmse < row.mean_rmse
 
 
+def test_quiet_weeks_can_be_learned_as_zero(spark, tmp_path):
+    folder = write_tables(tmp_path, incidents=steady_weeks([2], range(0, 101, 2)))
+    skipping, filling = (
+        forecasts.weekly_forecast(spark, folder, model=ModelSpec(quiet_weeks=quiet)).first()
+        for quiet in (False, True)
+    )
+    assert (skipping.n_rows, skipping.r2) == (46, None)
+    assert filling.n_rows == 96 and filling.r2 > 0.9
+
+
 def test_reported_accuracy_follows_from_the_saved_models(spark, request, data):
     predictions = forecasts.weekly_predictions(spark, data).toPandas()
     request.getfixturevalue("like_a_cluster")
