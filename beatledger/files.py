@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``; PySpark has no wrapper for them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -12,19 +12,19 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, matches any file or folder."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(location)]
@@ -32,7 +32,7 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once also on an object store."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location, False).close()
 
 
