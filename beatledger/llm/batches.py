@@ -14,7 +14,7 @@ from beatledger.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 _OUTPUT_BYTES = 4 << 20
-_ROW_OVERHEAD_BYTES = 256
+_ROW_OVERHEAD_BYTES = 128
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,8 +37,9 @@ def bounded_slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut non-null texts into runs of whole texts within ``max_bytes``."""
-    return bounded_slices(raw_bytes(texts)[0], max_bytes)
+    """Cut non-null texts into runs within ``max_bytes``, where even an empty one takes room."""
+    offsets = raw_bytes(texts)[0]
+    return bounded_slices(offsets + _ROW_OVERHEAD_BYTES * np.arange(len(offsets)), max_bytes)
 
 
 def flat_words(split: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
