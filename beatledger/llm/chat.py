@@ -21,7 +21,7 @@ _TURNS = """conv_id long, turn long, role string, learned boolean, text string,
     attachments array<struct<kind: string, uri: string, n_tokens: long, offset: long>>,
     n_tokens long"""
 _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long,
-    loss_sha256 string, formatted_chars long, n_tokens long"""
+    loss_sha256 string, formatted_chars long"""
 
 
 def text_parts(text: str | Column = "text") -> Column:
@@ -97,8 +97,8 @@ def format_conversations(
 def _digests(segments: Iterator[tuple]) -> Iterator[tuple]:
     for conv_id, conversation in groupby(segments, itemgetter(0)):
         said, learned = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = n_chars = n_tokens = 0
-        for _, text, loss_spans, segment_tokens in conversation:
+        n_turns = loss_chars = n_chars = 0
+        for _, text, loss_spans in conversation:
             for role, content in read_turns(text):
                 said.update(f"{role}\n{content}\n".encode())
                 n_turns += 1
@@ -106,8 +106,7 @@ def _digests(segments: Iterator[tuple]) -> Iterator[tuple]:
             learned.update(masked.encode())
             loss_chars += len(masked)
             n_chars += len(text)
-            n_tokens += segment_tokens
-        yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), n_chars, n_tokens
+        yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), n_chars
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:
@@ -115,11 +114,11 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns`` and ``turns_sha256`` over each parsed role and content, both ended
     by a line break; ``loss_chars`` and ``loss_sha256`` over the unescaped text under the mask;
-    ``formatted_chars`` and ``n_tokens``. A digest is sequential by nature, so a conversation's
-    segments stream through one task, one at a time.
+    and ``formatted_chars``. A digest is sequential by nature, so a conversation's segments
+    stream through one task, one at a time.
     """
     ordered = formatted.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("segment")
     )
-    segments = ordered.select("conv_id", "text", "loss_spans", "n_tokens")
+    segments = ordered.select("conv_id", "text", "loss_spans")
     return stream_rows(segments, _digests, _DIGESTS)

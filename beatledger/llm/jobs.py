@@ -1,11 +1,15 @@
 """Each operator applied to the whole tables of a data folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.llm.contamination import find_leaks
+from beatledger.llm.jaccard import jaccard_classes
+from beatledger.llm.language import fit_languages, identify_languages
 from beatledger.llm.lengths import length_histogram
 from beatledger.llm.mixing import mix_sources
+from beatledger.llm.quality import MIN_SCORE, fit_quality, score_quality
+from beatledger.llm.repeats import find_repeats
 from beatledger.llm.search import quantized, top_inner_products
 from beatledger.llm.warc import index_archives, read_archives, write_archives
 from beatledger.runtime import job_folder
@@ -16,6 +20,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of a document's id as text leaves this remainder; false for null."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every 50th id, the five other embeddings with the highest quantised inner product."""
     embeddings = read_table(spark, folder, "embeddings")
@@ -23,6 +32,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of copies, linked at 85% similarity of four-word shingles."""
+    classes = jaccard_classes(read_table(spark, folder, "documents"), width=4, threshold=0.85)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive the pages, and describe each one as it is read back from the archives.
 
@@ -35,11 +50,40 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     return captures
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, with a third of them held out of the training."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(1, 3)
+    predicted = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """A mixture as large as the corpus, in which no source dominates or repeats too often."""
     return mix_sources(read_table(spark, folder, "documents"))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, with a fifth of the labels held out."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
+    model = fit_quality(documents, read_table(spark, folder, "labels").where(~held_out))
+    accepted = (F.col("score") >= MIN_SCORE).cast("int")
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", accepted.alias("predicted")
+    )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all repeated strings of 200 bytes are removed."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return find_repeats(read_table(spark, folder, "documents"), length=200).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """How long the documents are in tokens, and what each length would keep as a limit."""
     return length_histogram(read_table(spark, folder, "documents"))
