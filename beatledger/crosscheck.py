@@ -6,9 +6,11 @@ statement. A job's statement is ``sql/<job name>.sql`` beside the job's module.
 ``$two_sided_p`` stands for the shared expression of that name.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
@@ -28,8 +30,7 @@ def _shared_tables(statement: str) -> dict[str, str]:
 
 def equivalent_sql(job: Callable) -> str | None:
     """One statement over the input tables that gives the job's default result, if it has one."""
-    package = job.__module__.rpartition(".")[0]
-    source = files(package).joinpath(f"sql/{job.__name__}.sql")
+    source = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not source.is_file():
         return None
     statement = source.read_text().replace("$two_sided_p", f"(\n{_shared('two_sided_p')})")
