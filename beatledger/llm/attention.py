@@ -119,7 +119,8 @@ def fit_attention(
     for step in range(1, steps + 1) if bags else ():
         chosen = random.integers(len(bags), size=_BAGS_PER_STEP)
         features = np.concatenate([bags[index] for index in chosen])
-        rate = _LEARNING_RATE * (1 - step / (steps + 1)) * (1 - slow**step) ** 0.5 / (1 - fast**step)
+        bias_correction = (1 - slow**step) ** 0.5 / (1 - fast**step)
+        rate = _LEARNING_RATE * (1 - step / (steps + 1)) * bias_correction
         for name, gradient in model.gradients(sizes[chosen], features, labels[chosen]).items():
             gradient += _WEIGHT_DECAY * model.weights[name]
             means[name] = fast * means[name] + (1 - fast) * gradient

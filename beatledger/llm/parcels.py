@@ -38,8 +38,9 @@ def deal(
     fields = [np.ascontiguousarray(c, "<i8").view(np.uint8).reshape(-1, 8) for c in columns]
     records = np.hstack([field[:, :width] for field, width in zip(fields, widths, strict=True)])
     cuts = run_offsets(narrow[order])
-    buffers = [(cuts * sum(widths)).astype(np.int32), records.take(order, axis=0).ravel()]
-    payloads = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *map(pa.py_buffer, buffers)])
+    offsets = pa.py_buffer((cuts * sum(widths)).astype(np.int32))
+    data = pa.py_buffer(records.take(order, axis=0).ravel())
+    payloads = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, data])
     senders = np.full(len(payloads), sender)
     return pa.record_batch([receivers[order[cuts[:-1]]], senders, payloads], schema=_SCHEMA)
 

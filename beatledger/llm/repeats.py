@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from beatledger.llm.anchors import COPIED, candidate_passages
-from beatledger.llm.arrays import merged_ranges, offsets_of, pack, places_within, unpack
+from beatledger.llm.arrays import merged_ranges, pack, places_within, unpack
 from beatledger.llm.batches import each_row, raw_bytes
 from beatledger.llm.documents import KEY_TYPE, key_array, keyed, unwrapped
 from beatledger.llm.scratch import Scratch
@@ -82,7 +82,8 @@ def _repeated_ranges(
     texts = keyed(documents).select("key", F.col("row.text").cast("binary").alias("text"))
     size = F.col("end") - F.col("start")
     content = F.substring("text", (F.col("start") + 1).cast("int"), size.cast("int"))
-    excerpts = texts.join(sortable, "key").select("part", "key.*", "start", content.alias("content"))
+    located = texts.join(sortable, "key")
+    excerpts = located.select("part", "key.*", "start", content.alias("content"))
     passages = scratch.store(excerpts.sortWithinPartitions("part"))
 
     def sort_part(part: Row) -> DataFrame:

@@ -43,7 +43,7 @@ BLOCKS = "block long, packed binary"
 
 _DIRECT_SORT_DEPTH = 8
 _POSITION_WIDTH = 4
-_FINGERPRINT_WIDTH = 8
+_PREFIX_WIDTH = 8
 _SAMPLES_PER_BUCKET = 64
 _MIN_SAMPLED_BLOCKS = 4
 _BLOCKS_PER_SAMPLED_BLOCK = 256
@@ -252,7 +252,7 @@ class SuffixSort:
         self, level: _Level, ranks: DataFrame, records: Callable[..., Columns], extra: list[int]
     ) -> tuple[DataFrame, list[int], Columns]:
         """Merge records on their way to the buckets, their widths, and splitters with blocks."""
-        blocks = level.blocks.join(ranks.withColumnRenamed("packed", "ranks").hint("merge"), "block")
+        blocks = level.blocks.join(ranks.toDF("block", "ranks").hint("merge"), "block")
         widths = [_POSITION_WIDTH, *[level.symbol_width] * 2, *[self._rank_width] * 2, *extra]
 
         def eligible(block: int, *content: np.ndarray) -> Columns:
@@ -282,7 +282,7 @@ class SuffixSort:
             return [*records, prefixes.view(np.int64)]
 
         ranks = self._sample_ranks(level)
-        parcels, widths, splitters = self._merging(level, ranks, with_prefixes, [_FINGERPRINT_WIDTH])
+        parcels, widths, splitters = self._merging(level, ranks, with_prefixes, [_PREFIX_WIDTH])
         borders = [splitters[-1], splitters[0], splitters[-2]]
 
         def compare(bucket: int, senders: np.ndarray, *records: np.ndarray) -> pa.RecordBatch:

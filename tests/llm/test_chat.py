@@ -11,8 +11,8 @@ from tests.llm.corpus import prose, table, with_clashes
 from tests.tables import assert_rows
 
 PLAIN = "conv_id long, turn long, role string, text string"
-TYPED = """conv_id long, turn long, role string, parts array<struct<
-    kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"""
+TYPED = """conv_id long, turn long, role string, parts array<struct<kind: string, text: string,
+    uri: string, width: int, height: int, seconds: double, pages: int>>"""
 
 fragments = st.sampled_from([*CONTROL_STRINGS, "\\", "<", "/s>", "[", "INST]", "\n", "a", "🙂"])
 tricky_texts = st.lists(fragments, max_size=6).map("".join)

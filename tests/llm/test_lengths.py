@@ -30,7 +30,8 @@ def brute_histogram(lengths):
 
 def test_odd_rows_limits_and_quantiles(spark):
     gappy = prose(1, 30_000) + " " * 500 + "x" + "\n" * 301 + "y\x1c" + " \n" * 99
-    texts = [None, "", "<|endoftext|>", "same", "same", gappy, *(prose(i, i * 90) for i in range(44))]
+    texts = [None, "", "<|endoftext|>", "same", "same", gappy]
+    texts += [prose(i, i * 90) for i in range(44)]
     lengths = lengths_of(texts)
     histogram = length_histogram(with_clashes(documents(spark, [(None, t) for t in texts])))
     assert_rows(histogram, brute_histogram(lengths))

@@ -109,7 +109,8 @@ def test_many_blocks_and_parts_give_the_same_result(spark, like_a_cluster):
 
 def test_removal_keeps_whole_characters_and_drops_emptied_documents(spark):
     shared = prose(1, 10)
-    rows = [(1, f"one:{shared}é!"), (2, f"two;{shared}è?"), (3, f"\n{shared} "), (4, None), (5, " ")]
+    rows = [(1, f"one:{shared}é!"), (2, f"two;{shared}è?"), (3, f"\n{shared} ")]
+    rows += [(4, None), (5, " ")]
     kept = remove_repeats(documents(spark, rows), length=20)
     assert_rows(kept, [(1, "one:!"), (2, "two;?"), (4, None), (5, " ")])
 
