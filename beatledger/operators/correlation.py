@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -166,6 +165,11 @@ def correlate_with_delay(series: Series, pairs: DataFrame, max_delay: int) -> Da
     return with_both_series(pairs, keyed).mapInArrow(correlate, schema)
 
 
+def _grid_cell(length: int, width: float) -> Column:
+    """The cell of a grid in which a standardised series lies."""
+    return F.array([F.floor(F.col("unit")[slot] / width) for slot in range(length)]).cast("string")
+
+
 def similar_series(
     series: Series, tolerance: float, tile_keys: int = tiles.SEARCH_TILE_KEYS
 ) -> DataFrame:
@@ -173,14 +177,13 @@ def similar_series(
 
     Standardised series are points on a sphere, where r = 1 - distance ** 2 / 2. They are
     put on a grid so fine that any two in one cell have r >= 1 - tolerance, and a cell needs
-    to remember only two members to give each of them a partner. Series that are alone in
-    their cell are searched exactly. There are no more of those than cells, whatever the
-    number of series, so the work grows in step with the input. Each further period
-    multiplies the cells, so this suits a handful of years and not a long history.
+    to remember only two members to give each of them a partner. A series that is alone in
+    its cell searches one delegate of each occupied cell of a grid twice as fine. So the grids,
+    not the number of series, bound both the searchers and their candidates. Each further
+    period multiplies the cells, so this suits a handful of years and not a long history.
     """
     width = math.sqrt(2 * tolerance / max(series.length, 1))
-    cell = F.array([F.floor(F.col("unit")[slot] / width) for slot in range(series.length)])
-    shapes = materialize(_shapes(series).withColumn("cell", cell.cast("string")))
+    shapes = materialize(_shapes(series).withColumn("cell", _grid_cell(series.length, width)))
     member = F.struct("key", "unit")
     cells = lookup_side(
         shapes.groupBy("cell").agg(F.min(member).alias("first"), F.max(member).alias("last"))
@@ -194,10 +197,13 @@ def similar_series(
         "key", "n", mate["key"].alias("partner"), corr
     )
 
-    candidates = Series(series.varying().keyed(), ["key"], series.periods)
-    lone_keys = cells.where(alone).select(first["key"].alias("key"))
-    probes = replace(candidates, rows=materialize(candidates.rows.join(lone_keys, "key")))
-    found = tiles.nearest_per_tile(probes, candidates, tile_keys)
+    def series_of(keys: DataFrame) -> Series:
+        rows = materialize(series.keyed().join(keys, "key", "semi"))
+        return Series(rows, ["key"], series.periods)
+
+    probes = series_of(cells.where(alone).select(first["key"].alias("key")))
+    delegates = shapes.groupBy(_grid_cell(series.length, width / 2)).agg(F.min("key").alias("key"))
+    found = tiles.nearest_per_tile(probes, series_of(delegates), tile_keys)
     best = top_k_per_group(found, ["key_a"], strongest_first(), 1).select(
         F.col("key_a").alias("key"), F.col("key_b").alias("partner"), "corr"
     )

@@ -1,8 +1,8 @@
-"""Joins on keys that may be null, and on lookups whose size is not known in advance."""
+"""Joins on keys that may be null or hot, and on lookups whose size is not known in advance."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.stats import added
@@ -11,6 +11,19 @@ from beatledger.runtime import materialize
 MAX_BROADCAST_BYTES = 64 << 20
 
 _CELL_OVERHEAD_BYTES = 16
+_SALTS = 64
+
+
+def table_bytes(rows: DataFrame) -> Column:
+    """An aggregate that gives a generous measure of the rows' size."""
+    texts = [F.col(name).cast("string") for name in rows.columns]
+    cell_bytes = [F.nvl(F.octet_length(text), F.lit(0)) + _CELL_OVERHEAD_BYTES for text in texts]
+    return F.coalesce(F.sum(added(cell_bytes)), F.lit(0))
+
+
+def sized_side(stored: DataFrame, n_bytes: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table of measured size for broadcast, or else for a shuffled join."""
+    return F.broadcast(stored) if n_bytes <= max_bytes else stored.hint("merge")
 
 
 def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -21,10 +34,7 @@ def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFr
     execution splits the partitions of hot keys.
     """
     stored = materialize(rows)
-    texts = [F.col(name).cast("string") for name in stored.columns]
-    cell_bytes = [F.nvl(F.octet_length(text), F.lit(0)) + _CELL_OVERHEAD_BYTES for text in texts]
-    size = stored.agg(F.sum(added(cell_bytes))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
+    return sized_side(stored, stored.agg(table_bytes(stored)).first()[0], max_bytes)
 
 
 def join_null_safe(
@@ -34,3 +44,22 @@ def join_null_safe(
     aliases = {key: f"_other_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+
+
+def salt(row_id: str) -> Column:
+    """The ``salt`` that spreads the rows of a hot join key over 64 tasks."""
+    return F.pmod(F.hash(row_id), F.lit(_SALTS)).alias("salt")
+
+
+def salts_in_use(row_salt: Column) -> Column:
+    """An aggregate, ``salts``, that notes a key's non-null salts as the bits of one number."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), row_salt)).alias("salts")
+
+
+def once_per_salt(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every ``salt`` among its ``salts``, so that quiet keys stay single."""
+    salts = F.col("salts")
+    every = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda at: F.getbit(salts, at) == 1)
+    only = F.array(F.bit_count(salts - 1))
+    listed = F.when((salts > 0) & (F.bit_count(salts) == 1), only).when(salts.isNotNull(), every)
+    return rows.withColumn("salt", F.explode(listed)).drop("salts")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatledger.operators.joins import lookup_side
 from beatledger.runtime import materialize
 
 # Consecutive positions that one window partition holds.
@@ -68,7 +69,7 @@ def with_shares(ranked: DataFrame) -> DataFrame:
     """Add ``share`` and ``cumulative_share`` of ``n`` to rows numbered by descending ``n``.
 
     The running sum is taken over distinct counts, not over rows. Counts that add up to N
-    have at most ``sqrt(2 * N)`` distinct values, which bounds the window and the broadcast.
+    have at most ``sqrt(2 * N)`` distinct values, which bounds the window.
     """
     levels = ranked.groupBy("n").agg(F.sum("n").alias("held"), F.max("position").alias("last"))
     downwards = Window.orderBy(F.desc("n"))
@@ -77,7 +78,7 @@ def with_shares(ranked: DataFrame) -> DataFrame:
         {"through": F.sum("held").over(downwards), "total": F.sum("held").over(overall)}
     )
     running = F.col("through") - (F.col("last") - F.col("position")) * F.col("n")
-    return ranked.join(F.broadcast(sums), "n").select(
+    return ranked.join(lookup_side(sums), "n").select(
         *ranked.columns,
         (F.col("n") / F.col("total")).alias("share"),
         (running / F.col("total")).alias("cumulative_share"),

@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from beatledger.operators import correlation
+from beatledger.operators import correlation, tiles
 from beatledger.operators.columns import small_table
 from beatledger.operators.components import connected_components
 from beatledger.operators.series import Series
@@ -115,6 +115,21 @@ def test_every_block_gets_a_nearly_best_partner(spark, request, tables):
     assert_nearly_best(correlations.approx_similar_blocks(spark, folder).collect(), counts, 0.02)
 
 
+def test_a_lone_series_searches_cells_and_not_their_members(spark, monkeypatch):
+    searched, search = [], tiles.nearest_per_tile
+
+    def noted(probes, candidates, tile_keys):
+        searched.append(candidates.rows.count())
+        return search(probes, candidates, tile_keys)
+
+    monkeypatch.setattr(tiles, "nearest_per_tile", noted)
+    counts = {f"crowd {n}": [1_000 + n % 3, 2_000 + n % 5, 4_000 + n % 7] for n in range(300)}
+    counts["lone"] = [9, 1, 2]
+    found = correlation.similar_series(as_series(spark, counts), 0.02).collect()
+    assert_nearly_best(found, counts, 0.02)
+    assert searched == [2]
+
+
 def test_a_block_without_any_other_has_no_partner(spark, empty_data):
     lonely = as_series(spark, {"varies": [1, 2, 4], "constant": [3, 3, 3]})
     assert correlation.similar_series(lonely, 0.02).isEmpty()
