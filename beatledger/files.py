@@ -1,4 +1,6 @@
-"""Folder listings and marker files on any file system that Spark can reach."""
+"""Folder listings, markers and notes on any file system that Spark can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None if it lies in a remote store."""
+    system, location = locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = locate(spark, folder)
@@ -36,6 +45,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def fingerprint(spark: SparkSession, path: str) -> int:
     """A number that changes when a file under ``path`` is added, removed or rewritten.
 

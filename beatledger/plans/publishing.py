@@ -1,8 +1,6 @@
 """Publish the standard reports in one run that can be stopped and started again."""
 
-import hashlib
 import inspect
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +23,7 @@ from beatledger.sinks.reports import write_csv, write_figures
 from beatledger.sinks.tables import write_incident_table
 from beatledger.sources import stored
 from beatledger.sources.tables import find_table, read_raw_incidents
-from beatledger.versions import publish_once
+from beatledger.versions import label_of, publish_once
 
 FIGURES_SCHEMA = "report STRING, position INT, label STRING, value DOUBLE"
 
@@ -70,10 +68,6 @@ REPORTS = {
 }
 
 
-def _digest(*facts: Any) -> str:
-    return hashlib.sha256(json.dumps(facts, sort_keys=True, default=str).encode()).hexdigest()[:16]
-
-
 def _arguments(name: str, given: Mapping[str, Any]) -> dict[str, Any]:
     """A report's parameters with the defaults filled in; raises if one is unknown."""
     bound = inspect.signature(REPORTS[name].compute).bind_partial(**given)
@@ -107,7 +101,7 @@ def run_all_reports(
     records = raw.withColumns({name: empty_as_null(F.col(name)) for name in ANALYSIS_FIELDS})
     load = partial(write_incident_table, with_types(records))
     table = f"{root}/{stored.LOADED_TABLE}"
-    publish_once(spark, table, load, _digest(state))
+    publish_once(spark, table, load, label_of(state))
     incidents = stored.read_loaded(spark, table)
 
     def write(name: str, path: str) -> None:
@@ -118,7 +112,7 @@ def run_all_reports(
         figures.withColumn("report", F.lit(name)).write.parquet(f"{path}/figures")
 
     def published(name: str) -> str:
-        label = _digest(state, arguments[name])
+        label = label_of(state, arguments[name])
         return publish_once(spark, f"{root}/{name}", partial(write, name), label) + "/figures"
 
     return spark.read.schema(FIGURES_SCHEMA).parquet(*concurrently(spark, published, arguments))

@@ -1,15 +1,20 @@
 """The session, the cluster's shared working folder and concurrent Spark actions."""
 
+import os
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from beatledger import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
 
@@ -41,6 +46,23 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@cache
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a ``file:`` folder unless the executors see a file that is made in it here."""
+    mount = files.local_path(spark, folder)
+    if mount is None:
+        return
+    probe = f"probe-{uuid.uuid4().hex}"
+    files.create_marker(spark, f"{folder}/{probe}")
+
+    def if_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch for batch in batches if not os.path.exists(f"{mount}/{probe}"))
+
+    cores = spark.sparkContext.defaultParallelism
+    if spark.range(cores, numPartitions=cores).mapInArrow(if_unseen, "id long").count():
+        raise RuntimeError(f"{SHARED_FOLDER_SETTING} is {folder}, which the executors cannot see")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
 
@@ -49,6 +71,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
+        if not is_single_machine(spark):
+            _require_shared(spark, folder)
         return folder
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
@@ -69,6 +93,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """A scan that keeps its present division of the files, without storing any row.
+
+    Spark divides files afresh for each query, and differently once a cluster has grown or
+    shrunk. A lost partition is simply read again.
+    """
+    spark, planned = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
+
+
 def job_folder(spark: SparkSession, output: str | None, name: str) -> str:
     """The folder ``name`` under ``output``, or under a new shared folder if there is none."""
     root = output or f"{shared_folder(spark)}/beatledger-{uuid.uuid4().hex}"

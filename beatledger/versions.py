@@ -7,6 +7,8 @@ stopped job leaves the earlier output whole, and readers never see half of a new
 Each folder is meant to have one writer at a time.
 """
 
+import hashlib
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -74,6 +76,11 @@ def publish(
     return path
 
 
+def label_of(*facts: object) -> str:
+    """A label that changes with any of the facts from which an output is made."""
+    return hashlib.sha256(json.dumps(facts, sort_keys=True, default=str).encode()).hexdigest()[:16]
+
+
 def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None], label: str) -> str:
     """Like ``publish``, but keep the current version if it already has this label."""
     current = current_version(spark, folder)
