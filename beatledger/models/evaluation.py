@@ -114,9 +114,12 @@ def cross_validate(
         if training is None or held_out.isEmpty():
             return []
         shared = replace(training, rows=materialize(training.rows))
-        error = rmse(F.col("n"), F.col("prediction"))
-        models = concurrently(spark, shared.fit, candidates)
-        return [model.transform(held_out).agg(error).first()[0] for model in models]
+        scored = training.codes.applied(held_out)
+        names = [f"prediction_{number}" for number in range(len(candidates))]
+        for name, model in zip(names, concurrently(spark, shared.fit, candidates)):
+            prediction = F.col("prediction").alias(name)
+            scored = model.pipeline.transform(scored).select(*scored.columns, prediction)
+        return list(scored.agg(*(rmse(F.col("n"), F.col(name)) for name in names)).first())
 
     def mean_errors(violent: int) -> list[float]:
         per_fold = concurrently(spark, partial(fold_errors, violent), range(folds))

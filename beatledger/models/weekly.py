@@ -1,12 +1,12 @@
 """Tree ensembles that learn a beat's weekly count from the beat and its earlier counts."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +14,22 @@ from pyspark.sql import functions as F
 from beatledger import files
 from beatledger.defaults import LAGS, SEED
 from beatledger.models.encoding import CLASSES, of_class
-from beatledger.operators.ranking import busiest_first, count_by
+from beatledger.operators.joins import sized_side, table_bytes
+from beatledger.operators.ranking import numbered
 from beatledger.operators.weekly import WEEK_KEYS, lag_names
-from beatledger.runtime import concurrently
+from beatledger.runtime import concurrently, materialize
 from beatledger.versions import current_path, publish
 
-# Beats that a model tells apart, which bounds its size. Any rarer ones are still learned
-# from and scored, in the category of unseen beats.
-MAX_BEAT_CATEGORIES = 4_096
-
 _ROWS_PER_TASK = 25_000
-_MIN_BINS = 32
-
-ClassModels = Mapping[int, PipelineModel]
+_SPLIT_CANDIDATES = 256
 
 
 @dataclass(frozen=True)
 class ModelSpec:
     """What to fit: a random ``forest`` or ``boosted`` trees.
 
-    By default a tree splits the beats into any two sets in one step. With ``one_hot`` it
-    can single out only one beat per split, which is slower and usually less accurate.
+    By default a tree parts the quieter beats from the busier ones in one step. With ``one_hot``
+    it can single out only one beat per split, which is slower and usually less accurate.
     With ``quiet_weeks``, weeks without incidents are learned as 0 instead of stepped over.
     """
 
@@ -46,32 +41,101 @@ class ModelSpec:
     quiet_weeks: bool = False
     seed: int = SEED
 
-    def learner(self, categories: int) -> Estimator:
-        """The unfitted ensemble, with room for this many beat categories."""
-        bins = _MIN_BINS if self.one_hot else max(categories, _MIN_BINS)
-        shared = {"labelCol": "n", "maxDepth": self.max_depth, "maxBins": bins, "seed": self.seed}
+    def learner(self) -> Estimator:
+        """The unfitted ensemble."""
+        shared = {"labelCol": "n", "maxDepth": self.max_depth, "maxBins": _SPLIT_CANDIDATES}
         if self.kind == "forest":
-            return RandomForestRegressor(numTrees=self.trees, **shared)
+            return RandomForestRegressor(numTrees=self.trees, seed=self.seed, **shared)
         if self.kind == "boosted":
-            return GBTRegressor(maxIter=self.trees, **shared)
+            return GBTRegressor(maxIter=self.trees, seed=self.seed, **shared)
         raise ValueError(f"A model is a 'forest' or 'boosted', not {self.kind!r}")
 
 
+@dataclass(frozen=True)
+class BeatCodes:
+    """A code of its own for every training beat: its rank by mean count, from 0.
+
+    For squared error, the best division of categories is a cut in that order, so the trees need
+    no room per category. The codes are a table that is joined to the rows, so the number of
+    beats has no limit. An unseen beat is given the training rows' average code.
+    """
+
+    table: DataFrame
+    n_beats: int
+    n_rows: int
+    average_code: float | None
+
+    @classmethod
+    def learn(cls, rows: DataFrame) -> "BeatCodes":
+        """The codes of one class's training rows."""
+        means = rows.groupBy("beat").agg(F.count("*").alias("n_rows"), F.avg("n").alias("mean"))
+        code = (F.col("position") - 1).alias("code")
+        return cls.of(materialize(numbered(means, ["mean", "beat"]).select("beat", code, "n_rows")))
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> "BeatCodes":
+        """The codes in a stored table of ``beat, code, n_rows``."""
+        n_rows = F.coalesce(F.sum("n_rows"), F.lit(0))
+        average = F.try_divide(F.sum(F.col("code").cast("double") * F.col("n_rows")), n_rows)
+        n_bytes, *summary = stored.agg(table_bytes(stored), F.count("*"), n_rows, average).first()
+        return cls(sized_side(stored, n_bytes), *summary)
+
+    def applied(self, rows: DataFrame) -> DataFrame:
+        """Add the beat's ``code`` and its one-hot ``slot``; unseen beats share the last slot."""
+        categories = {"ml_attr": {"type": "nominal", "num_vals": self.n_beats + 1}}
+        return rows.join(self.table.select("beat", "code"), "beat", "left").select(
+            *rows.columns,
+            F.coalesce("code", F.lit(self.average_code)).alias("code"),
+            F.coalesce("code", F.lit(self.n_beats)).alias("slot", metadata=categories),
+        )
+
+
+@dataclass(frozen=True)
+class WeeklyModel:
+    """A beat encoding, and the pipeline that was fitted on rows with its codes."""
+
+    codes: BeatCodes
+    pipeline: PipelineModel
+
+    @property
+    def ensemble(self) -> Model:
+        """The fitted trees."""
+        return self.pipeline.stages[-1]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add each feature row's ``prediction``."""
+        return self.pipeline.transform(self.codes.applied(rows)).select(*rows.columns, "prediction")
+
+    def save(self, path: str) -> None:
+        """Write the encoding and the pipeline side by side."""
+        self.codes.table.write.parquet(f"{path}/beat_codes")
+        self.pipeline.save(f"{path}/pipeline")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "WeeklyModel":
+        """The model that ``save`` wrote."""
+        codes = BeatCodes.of(spark.read.parquet(f"{path}/beat_codes"))
+        return cls(codes, PipelineModel.load(f"{path}/pipeline"))
+
+
+ClassModels = Mapping[int, WeeklyModel]
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """One class's feature rows, laid out for fitting, and the beats that get a category."""
+    """One class's feature rows with their beat codes, laid out for fitting."""
 
     rows: DataFrame
-    beats: Sequence[str]
+    codes: BeatCodes
 
-    def fit(self, spec: ModelSpec) -> PipelineModel:
-        """The beat encoding and the fitted ensemble as one model."""
-        stages = [StringIndexerModel.from_labels(self.beats, "beat", "index", handleInvalid="keep")]
+    def fit(self, spec: ModelSpec) -> WeeklyModel:
+        """Fit one ensemble."""
+        stages = []
         if spec.one_hot:
-            stages.append(OneHotEncoder(inputCol="index", outputCol="one_hot", dropLast=False))
-        inputs = [stages[-1].getOutputCol(), *lag_names(spec.lags)]
-        stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-        return Pipeline(stages=[*stages, spec.learner(len(self.beats) + 1)]).fit(self.rows)
+            stages.append(OneHotEncoder(inputCol="slot", outputCol="one_hot", dropLast=False))
+        inputs = ["one_hot" if spec.one_hot else "code", *lag_names(spec.lags)]
+        stages += [VectorAssembler(inputCols=inputs, outputCol="features"), spec.learner()]
+        return WeeklyModel(self.codes, Pipeline(stages=stages).fit(self.rows))
 
 
 def training_set(rows: DataFrame) -> TrainingSet | None:
@@ -80,18 +144,14 @@ def training_set(rows: DataFrame) -> TrainingSet | None:
     Trees draw their samples by partition and row order. Both are derived from the rows
     alone here, so a seed gives the same model on any cluster and after any task retry.
     """
-    frequent = count_by(rows, "beat").orderBy(*busiest_first("beat")).take(MAX_BEAT_CATEGORIES)
-    is_every_beat = len(frequent) < MAX_BEAT_CATEGORIES
-    n_rows = sum(row.n for row in frequent) if is_every_beat else rows.count()
-    if not n_rows:
+    codes = BeatCodes.learn(rows)
+    if not codes.n_rows:
         return None
-    spread = rows.repartition(math.ceil(n_rows / _ROWS_PER_TASK), *WEEK_KEYS)
-    # The learner refuses more categories than rows, and one category is for unseen beats.
-    beats = [row.beat for row in frequent[: n_rows - 1]]
-    return TrainingSet(spread.sortWithinPartitions(*WEEK_KEYS), beats)
+    spread = codes.applied(rows).repartition(math.ceil(codes.n_rows / _ROWS_PER_TASK), *WEEK_KEYS)
+    return TrainingSet(spread.sortWithinPartitions(*WEEK_KEYS), codes)
 
 
-def fit_model(rows: DataFrame, spec: ModelSpec) -> PipelineModel | None:
+def fit_model(rows: DataFrame, spec: ModelSpec) -> WeeklyModel | None:
     """Fit one model on one class's feature rows; None if there are no rows."""
     training = training_set(rows)
     return training.fit(spec) if training else None
@@ -112,14 +172,14 @@ def with_prediction(rows: DataFrame, models: ClassModels) -> DataFrame:
         own = of_class(rows, violent)
         if violent not in models:
             return own.withColumn("prediction", F.lit(None).cast("double"))
-        return models[violent].transform(own).select(*rows.columns, "prediction")
+        return models[violent].transform(own)
 
     return reduce(DataFrame.unionByName, map(scored, CLASSES))
 
 
-def split_importances(model: PipelineModel, lags: int) -> dict[str, float]:
+def split_importances(model: WeeklyModel, lags: int) -> dict[str, float]:
     """Each input's share of the variance that the model's splits remove."""
-    shares = model.stages[-1].featureImportances.toArray().tolist()
+    shares = model.ensemble.featureImportances.toArray().tolist()
     return {"beat": sum(shares[:-lags]), **dict(zip(lag_names(lags), shares[-lags:]))}
 
 
@@ -137,4 +197,4 @@ def load_models(spark: SparkSession, folder: str) -> ClassModels:
     version = current_path(spark, folder)
     paths = {violent: f"{version}/class_{violent}" for violent in CLASSES}
     saved = {violent: path for violent, path in paths.items() if files.exists(spark, path)}
-    return dict(zip(saved, concurrently(spark, PipelineModel.load, saved.values())))
+    return dict(zip(saved, concurrently(spark, partial(WeeklyModel.load, spark), saved.values())))

@@ -3,11 +3,12 @@
 import math
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from beatledger.models.weekly import ModelSpec, load_models
+from beatledger.models.weekly import ModelSpec, fit_per_class, load_models, save_models
 from beatledger.plans import features, forecasts, stages
 from beatledger.versions import current_path
 from tests.tables import assert_rows, deliver, expected_rows, incident, tuples, write_tables
@@ -29,6 +30,16 @@ def steady_weeks(beats, weeks, **fields):
     ]
 
 
+def noisy_weeks(n_beats, n_weeks):
+    """Random weekly counts around a level that differs from beat to beat."""
+    counts = np.random.default_rng(0).poisson(2 + np.arange(n_beats) % 4, (n_weeks, n_beats))
+    return [
+        incident(hash((beat, week, n)), MONDAY + timedelta(6, weeks=week), beat=str(beat))
+        for (week, beat), count in np.ndenumerate(counts)
+        for n in range(count)
+    ]
+
+
 def rmse(errors):
     return math.sqrt((errors**2).mean())
 
@@ -132,6 +143,30 @@ def test_one_feature_row_per_beat(spark, tmp_path, beats, train_share):
         assert math.isfinite(row.prediction) if train_share else row.prediction is None
 
 
+def test_each_of_thousands_of_beats_keeps_its_own_code(spark, tmp_path):
+    # Only the beat tells the count here, and the rarest beats are the busy ones.
+    rows = spark.range(10_000).selectExpr(
+        "0 AS violent",
+        "string(id % 5500) AS beat",
+        "date_from_unix_date(int(id)) AS week_start",
+        "if(id % 5500 < 5000, 1, 9) AS n",
+        "1 AS lag_1",
+    )
+    save_models(spark, fit_per_class(rows, ModelSpec(trees=1, lags=1)), str(tmp_path))
+    model = load_models(spark, str(tmp_path))[0]
+    assert model.codes.applied(rows).select("code").distinct().count() == 5_500
+    assert model.transform(rows).where("abs(prediction - n) > 0.5").count() < 100
+
+
+def test_tuning_and_next_week_meet_their_bounds(spark, tmp_path):
+    folder = write_tables(tmp_path, incidents=noisy_weeks(n_beats=50, n_weeks=125))
+    forecast = forecasts.next_week_forecast(spark, folder).toPandas()
+    assert len(forecast) >= 30 and forecast["recent_mean"].sum() >= 100
+    assert forecast["prediction"].corr(forecast["recent_mean"]) >= 0.5
+    chosen = forecasts.forecast_tuning(spark, folder).where("chosen").first()
+    assert chosen.n_rows >= 5_000 and chosen.cv_rmse <= 1.02 * chosen.sd
+
+
 def test_next_week_ignores_the_unfinished_week_and_keeps_other_weeks(spark, tmp_path):
     folder = write_tables(tmp_path / "data", incidents=steady_weeks([1, 4], range(30)))
     output = str(tmp_path / "output")
@@ -197,7 +232,7 @@ def test_tuning_saves_the_best_candidate_of_each_large_enough_class(spark, tmp_p
     (chosen,) = [row for row in trials if row.chosen]
     assert chosen.cv_rmse == min(row.cv_rmse for row in trials) < 0.2 * chosen.sd
     (saved,) = load_models(spark, f"{folder}/tuned_models").values()
-    assert saved.stages[-1].getMaxDepth() == chosen.max_depth == 4
+    assert saved.ensemble.getMaxDepth() == chosen.max_depth == 4
 
 
 def test_importance_finds_the_lag_that_matters(spark, tmp_path):
