@@ -1,21 +1,23 @@
 """Turn export lines into records, and tell what is wrong with the lines that are none.
 
-A record is one line of exactly 19 comma-separated fields. A field is either free of commas
-and double quotes, or wholly in double quotes with inner quotes doubled. Spark's CSV reader
-guesses its way through stray and unclosed quotes, so here a pattern checks a line with
-quotes and cuts out the wanted fields in the same pass. A line without quotes is just split.
+A record is one line with as many comma-separated fields as its layout has. A field is either
+free of commas and double quotes, or wholly in double quotes with inner quotes doubled. Spark's
+CSV reader guesses its way through stray and unclosed quotes, so here a pattern checks a line
+with quotes and cuts out the wanted fields in the same pass. A line without quotes is just split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions import times
 from beatledger.functions.fields import empty_as_null, is_blank, record_id
+from beatledger.layouts import STANDARD_LAYOUT, Layout
 from beatledger.operators.columns import evaluated_once
 from beatledger.operators.joins import lookup_side
-from beatledger.schema import EXPORT_FIELDS
+from beatledger.runtime import materialize
+from beatledger.schema import EXPORT_FIELDS, require_names
 
 FAULTS = ("malformed", "bad_id", "bad_time")
 
@@ -23,40 +25,77 @@ FAULTS = ("malformed", "bad_id", "bad_time")
 _FIELD = r'"[^"\r\n]*(?:""[^"\r\n]*)*+"|[^,"\r\n]*'
 # An opening quote, or any other quote together with the one that it escapes.
 _QUOTING = r'"(?:(?<![^\n]")|("?))'
-_HEADER_STARTS = ("ID,Case Number,", '"ID","Case Number",')
 
 
-def _cut_out(line: Column, names: Sequence[str]) -> Column:
+def _cut_out(line: Column, width: int, positions: Sequence[int]) -> Column:
     """The fields, still quoted, between line breaks, which no record holds.
 
-    Fields that are not named are left empty. A line that is no record comes back unchanged.
+    Fields at other positions are left empty. A line that is no record comes back unchanged.
     """
-    wanted = [name for name in EXPORT_FIELDS if name in names]
-    groups = [f"({_FIELD})" if name in wanted else f"(?:{_FIELD})" for name in EXPORT_FIELDS]
-    copies = [f"${wanted.index(name) + 1}" if name in wanted else "" for name in EXPORT_FIELDS]
+    wanted = sorted(set(positions))
+    groups = [f"({_FIELD})" if at in wanted else f"(?:{_FIELD})" for at in range(width)]
+    copies = [f"${wanted.index(at) + 1}" if at in wanted else "" for at in range(width)]
     return F.regexp_replace(line, rf"\A{','.join(groups)}\z", "\n".join(copies))
 
 
-def with_fields(lines: DataFrame, names: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
+def _needs_pattern(line: Column) -> Column:
+    return line.contains('"') | line.contains("\n") | line.contains("\r")
+
+
+def _unquoted(cut: Column) -> Column:
+    plain = F.when(cut.contains('"'), F.regexp_replace(cut, _QUOTING, "$1")).otherwise(cut)
+    return F.split(plain, "\n")
+
+
+def field_values(line: Column) -> Column:
+    """All fields of a line of any width as an array; null if the line is malformed."""
+    well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    cut = F.regexp_replace(line, rf"\G({_FIELD}),", "$1\n")
+    return F.when(~_needs_pattern(line), F.split(line, ",")).when(well_formed, _unquoted(cut))
+
+
+def with_fields(
+    lines: DataFrame, names: Sequence[str] = EXPORT_FIELDS, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """Add ``is_record`` and the named fields of ``line_text``; empty fields are null."""
+    require_names(layout.names, names)
     line, cut, values = F.col("line_text"), F.col("_cut"), F.col("_values")
-    needs_pattern = line.contains('"') | line.contains("\n") | line.contains("\r")
-    unquoted = F.when(cut.contains('"'), F.regexp_replace(cut, _QUOTING, "$1")).otherwise(cut)
-    parsed = evaluated_once(
-        evaluated_once(lines, "_cut", F.when(needs_pattern, _cut_out(line, names))),
-        "_values",
-        F.when(cut.isNull(), F.split(line, ",")).when(cut != line, F.split(unquoted, "\n")),
-    )
-    is_record = F.array_size(values).eqNullSafe(len(EXPORT_FIELDS))
+    width, positions = len(layout.names), [layout.names.index(name) for name in names]
+    if width == 1:
+        parsed = evaluated_once(lines, "_values", field_values(line))
+    else:
+        cutting = F.when(_needs_pattern(line), _cut_out(line, width, positions))
+        split = F.when(cut.isNull(), F.split(line, ",")).when(cut != line, _unquoted(cut))
+        parsed = evaluated_once(evaluated_once(lines, "_cut", cutting), "_values", split)
+    is_record = F.array_size(values).eqNullSafe(width)
     fields = [
-        F.when(is_record, empty_as_null(F.get(values, EXPORT_FIELDS.index(name)))).alias(name)
-        for name in names
+        F.when(is_record, empty_as_null(F.get(values, position))).alias(name)
+        for name, position in zip(names, positions)
     ]
     return parsed.select(*lines.columns, is_record.alias("is_record"), *fields)
 
 
+def with_positions(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:
+    """Add ``n_fields``, the struct ``fields`` at the given positions from 0, and a ``reason``.
+
+    Lines may have any width. The reason is ``malformed`` or ``too_short`` where a line cannot
+    supply all the fields, and null otherwise.
+    """
+    if min(positions.values(), default=-1) < 0:
+        raise ValueError("Name at least one field, and count the positions from 0")
+    n_fields = F.array_size("_values")
+    fields = [empty_as_null(F.get("_values", at)).alias(name) for name, at in positions.items()]
+    too_short = n_fields <= max(positions.values())
+    return evaluated_once(lines, "_values", field_values(F.col("line_text"))).select(
+        *lines.columns,
+        n_fields.alias("n_fields"),
+        F.struct(fields).alias("fields"),
+        F.when(n_fields.isNull(), "malformed").when(too_short, "too_short").alias("reason"),
+    )
+
+
 def possibly_in_years(lines: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Drop, without parsing them, the lines that cannot be records of the stored ``years``.
+    """Drop, without parsing them, the standard lines that cannot be of the stored ``years``.
 
     The year is the last field but one. Unless the last field is quoted, and so may hide
     commas, it lies between a record's last two commas.
@@ -67,16 +106,12 @@ def possibly_in_years(lines: DataFrame, years: Sequence[int]) -> DataFrame:
     return lines.where(written.isin(spellings) | line.endswith('"'))
 
 
-def is_export_header(line: Column) -> Column:
-    """Whether the line opens with the export's column titles, wherever in a file it stands."""
-    plain, quoted = _HEADER_STARTS
-    return line.startswith(plain) | line.startswith(quoted)
-
-
-def records_in(lines: DataFrame, names: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
+def records_in(
+    lines: DataFrame, names: Sequence[str] = EXPORT_FIELDS, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """The lines that are records other than the header, with the named fields added."""
-    body = lines.where(~is_export_header(F.col("line_text")))
-    return with_fields(body, names).where("is_record").drop("is_record")
+    body = lines.where(~layout.is_header(F.col("line_text")))
+    return with_fields(body, names, layout).where("is_record").drop("is_record")
 
 
 def with_numeric_id(records: DataFrame) -> DataFrame:
@@ -87,24 +122,38 @@ def with_numeric_id(records: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's size and first line, as ``file_name, n_lines, header_id, header``."""
-    return lines.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"),
-        F.min("line_id").alias("header_id"),
-        F.min_by("line_text", "line_id").alias("header"),
-    )
+    """``file_name, header``: the line with the lowest id in each file.
 
+    The ids are found first and their lines are then fetched, so no other text is sorted.
+    """
+    lowest = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")))
+    fetched = materialize(lines.join(lookup_side(lowest.select("line_id").distinct()), "line_id"))
+    firsts = fetched.join(lowest, ["file_name", "line_id"])
+    return firsts.select("file_name", F.col("line_text").alias("header"))
 
-def with_header_flag(lines: DataFrame) -> DataFrame:
-    """Add ``is_header``: whether the line equals the first line of its file."""
-    headers = lookup_side(file_headers(lines).select("file_name", "header"))
-    is_header = F.col("line_text") == F.col("header")
-    return lines.join(headers, "file_name").select(*lines.columns, is_header.alias("is_header"))
 
+def with_header_flag(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Add ``is_header``: whether the line equals the first line of its file.
 
-def without_headers(lines: DataFrame) -> DataFrame:
+    Files are many but their headers are few. Only lines that equal one of those texts are
+    ever joined by file, and none are if all files agree. ``headers`` spares finding them.
+    """
+    headers = materialize((headers or file_headers(lines)).select("file_name", "header"))
+    marked = headers.toDF("file_name", "line_text").withColumn("_hit", F.lit(True))
+    texts = lookup_side(marked.drop("file_name").distinct())
+    if texts.count() <= 1:
+        flagged = lines.join(texts, "line_text", "left")
+    else:
+        suspects = materialize(lines.join(texts, "line_text", "left_semi"))
+        flagged = suspects.join(marked, ["file_name", "line_text"], "left").unionByName(
+            lines.join(texts, "line_text", "left_anti"), allowMissingColumns=True
+        )
+    return flagged.select(*lines.columns, F.isnotnull("_hit").alias("is_header"))
+
+
+def without_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Drop each file's first line and all of its repeats in that file."""
-    return with_header_flag(lines).where(~F.col("is_header")).drop("is_header")
+    return with_header_flag(lines, headers).where(~F.col("is_header")).drop("is_header")
 
 
 def line_status(is_header: Column, check_time: bool = True) -> Column:

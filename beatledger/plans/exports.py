@@ -1,9 +1,12 @@
 """Read and check raw export files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.functions.fields import empty_as_null
+from beatledger.functions.fields import empty_as_null, is_blank
+from beatledger.layouts import STANDARD_HEADER, Layout
 from beatledger.operators import records
 from beatledger.operators.columns import evaluated_once, every_combination
 from beatledger.operators.ranking import count_by
@@ -11,12 +14,13 @@ from beatledger.runtime import job_folder, materialize
 from beatledger.schema import EXPORT_FIELDS, BadInputError
 from beatledger.sinks.exports import write_export_files
 from beatledger.sinks.tables import publish_table
-from beatledger.sources.exports import read_export_folder
+from beatledger.sources.exports import read_export_folder, read_titled_lines
 from beatledger.sources.tables import find_table, read_line_texts, read_lines
 from beatledger.versions import publish
 
 # The fields that earlier reports picked out of a line by counting commas.
 POSITIONAL_FIELDS = ("date_text", "block", "beat", "ward", "year_text")
+STANDARD_POSITIONS = {name: EXPORT_FIELDS.index(name) for name in POSITIONAL_FIELDS}
 
 
 def export_files(spark: SparkSession, source: str, output: str | None = None) -> str:
@@ -36,16 +40,68 @@ def scan_export_csv(spark: SparkSession, source: str, output: str | None = None)
     return read_export_folder(spark, export_files(spark, source, output))
 
 
+def scan_titled_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Read header CSV files of any width into text columns that are named by their titles.
+
+    Headers, wherever they repeat, and lines that do not fit their file's header are left out.
+    """
+    lines = read_titled_lines(spark, export_files(spark, source, output))
+    return lines.where("reason is null").select("record.*")
+
+
+def _quarantine(lines: DataFrame, folder: str, *columns: str) -> None:
+    faulty = lines.where(F.isnotnull("reason") & ~is_blank(F.col("line_text")))
+    entries = faulty.select("file_name", *columns, "reason", "line_text")
+    publish_table(entries, f"{folder}/quarantine")
+
+
+def load_mixed_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store exports that differ in width and column order as one table of text, and return it.
+
+    Equal titles form one column, which is null for files that lack it. The columns of the
+    widest header come first. Lines that are malformed or not as wide as their file's header go
+    to a quarantine beside the table.
+    """
+    lines = read_titled_lines(spark, export_files(spark, source, output))
+    folder = job_folder(spark, output, "mixed_exports")
+    _quarantine(lines, folder)
+    return publish_table(lines.where("reason is null").select("record.*"), f"{folder}/records")
+
+
+def extract_export_fields(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    positions: Mapping[str, int] = STANDARD_POSITIONS,
+) -> DataFrame:
+    """Pick fields out of export lines of any width, by names and positions counted from 0.
+
+    Gives ``line_id``, the line's ``n_fields`` and the named fields. Lines that are malformed or too
+    short, other than headers and blank ones, are published as a quarantine.
+    """
+    body = records.without_headers(read_lines(spark, source, unique_ids=True))
+    lines = records.with_positions(body, positions)
+    _quarantine(lines, job_folder(spark, output, "extracted_fields"), "line_id")
+    return lines.where("reason is null").select("line_id", "n_fields", "fields.*")
+
+
 def validate_export_files(
-    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    strict: bool = False,
+    header: str = STANDARD_HEADER,
 ) -> DataFrame:
     """Count each file's good and faulty lines, and publish the faulty ones as a quarantine.
 
-    With ``strict``, a faulty line then raises ``BadInputError``, which names the first one.
+    ``header`` declares the layout that the lines should have. With ``strict``, a faulty line
+    then raises ``BadInputError``, which names the first one.
     """
     lines = records.with_header_flag(read_lines(spark, source))
     checked = evaluated_once(
-        records.with_fields(lines, ["incident_id", "date_text"]),
+        records.with_fields(lines, ["incident_id", "date_text"], Layout.of(header)),
         "status",
         records.line_status(F.col("is_header")),
     )

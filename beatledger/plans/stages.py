@@ -3,7 +3,7 @@
 Each is made by the same operators as the report it belongs to.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from beatledger.operators import comparison, correlation, incidents, records, we
 from beatledger.operators.blocks import busiest_blocks
 from beatledger.operators.columns import small_table
 from beatledger.operators.ranking import count_by, numbered
-from beatledger.plans.exports import POSITIONAL_FIELDS, export_files
+from beatledger.plans.exports import STANDARD_POSITIONS, export_files
 from beatledger.plans.forecasts import split_features
 from beatledger.plans.periods import COMPARISON_LABELS
 from beatledger.runtime import job_folder, materialize
@@ -39,10 +39,12 @@ def lines_without_headers(spark: SparkSession, source: str) -> DataFrame:
     return records.without_headers(read_lines(spark, source))
 
 
-def positional_fields(spark: SparkSession, source: str) -> DataFrame:
-    """The fields that the line-based reports pick from each record."""
-    picked = records.records_in(read_lines(spark, source), POSITIONAL_FIELDS)
-    return picked.select("file_name", "line_id", *POSITIONAL_FIELDS)
+def positional_fields(
+    spark: SparkSession, source: str, *, positions: Mapping[str, int] = STANDARD_POSITIONS
+) -> DataFrame:
+    """The fields at the given positions, from 0, of each line that has them, with its place."""
+    lines = records.with_positions(records.without_headers(read_lines(spark, source)), positions)
+    return lines.where("reason is null").select("file_name", "line_id", "fields.*")
 
 
 def event_times(spark: SparkSession, source: str) -> DataFrame:
@@ -256,8 +258,8 @@ def forest_shapes(spark: SparkSession, source: str, *, model: ModelSpec = ModelS
     features = split_features(spark, source, VIOLENT_CODES, TRAIN_SHARE, model)
     shapes = []
     for violent, fitted in fit_per_class(weekly.in_subset(features, "train"), model).items():
-        indexer, *_, trees = fitted.stages
-        shapes.append((violent, len(indexer.labels), len(trees.treeWeights), trees.totalNumNodes))
+        trees = fitted.ensemble
+        shapes.append((violent, fitted.codes.n_beats, len(trees.treeWeights), trees.totalNumNodes))
     return small_table(spark, shapes, "violent INT, n_beats INT, n_trees INT, n_nodes INT")
 
 

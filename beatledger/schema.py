@@ -1,6 +1,6 @@
 """Layouts of the incident data, and the errors raised when input does not fit them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -62,9 +62,13 @@ class BadInputError(ValueError):
     """The input has the wrong layout, or a bad value or line that strict mode refuses."""
 
 
-def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
-    """Raise ``MissingColumnError``, naming every one of ``names`` that ``rows`` lacks."""
-    present = set(rows.columns)
+def require_names(present: Collection[str | None], names: Iterable[str]) -> None:
+    """Raise ``MissingColumnError``, naming every one of ``names`` that is not ``present``."""
     missing = [name for name in names if name not in present]
     if missing:
         raise MissingColumnError(f"The input lacks the columns: {', '.join(missing)}")
+
+
+def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Raise ``MissingColumnError`` unless ``rows`` has all these columns."""
+    require_names(rows.columns, names)

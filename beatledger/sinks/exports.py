@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.operators.joins import lookup_side
-from beatledger.operators.records import file_headers
 
 LINES_PER_PART = 500_000
 
@@ -20,8 +19,9 @@ def write_export_files(lines: DataFrame, path: str, lines_per_part: int = LINES_
     own right. A text with a line break inside is no record; it is written as a blank line,
     because its pieces could pass for records.
     """
-    parts = F.ceil(F.col("n_lines") / lines_per_part).cast("int")
-    headers = lookup_side(file_headers(lines).withColumn("parts", parts))
+    file = F.xxhash64("file_name").alias("file")
+    parts = F.ceil(F.count("*") / lines_per_part).cast("int").alias("parts")
+    sizes = lookup_side(lines.groupBy(file).agg(parts, F.min("line_id").alias("header_id")))
     text, is_first = F.col("line_text"), F.col("line_id") == F.col("header_id")
     own_part = F.pmod(F.hash("line_id"), "parts")
     all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
@@ -30,8 +30,8 @@ def write_export_files(lines: DataFrame, path: str, lines_per_part: int = LINES_
         .when(is_first & text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text))
         .otherwise(text)
     )
-    placed = lines.join(headers, "file_name").select(
-        F.md5("file_name").alias("file"),
+    placed = lines.select("*", file).join(sizes, "file").select(
+        "file",
         F.explode(F.when(is_first, all_parts).otherwise(F.array(own_part))).alias("part"),
         "line_id",
         written.alias("value"),

@@ -1,15 +1,22 @@
-"""Export files, read as lines of text or by the titles in their header."""
+"""Export files, read as lines of text or by the titles in their headers."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beatledger.functions.fields import empty_as_null, is_blank
+from beatledger.layouts import KNOWN_TITLES, STANDARD_HEADER, Layout
+from beatledger.operators import records
+from beatledger.operators.columns import evaluated_once
 from beatledger.operators.joins import lookup_side
-from beatledger.operators.records import with_fields, without_headers
-from beatledger.runtime import job_folder
-from beatledger.schema import EXPORT_FIELDS, EXPORT_TITLES
-from beatledger.sinks.tables import publish_table
+from beatledger.runtime import materialize, with_fixed_partitions
+from beatledger.schema import EXPORT_FIELDS, BadInputError
+
+MAX_HEADERS = 256
+
+_MIN_KNOWN_TITLES = 2
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -20,55 +27,155 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
 
 
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their file, the offset of their split and a counter that rises within it."""
-    return scan_lines(spark, path).select(
+def with_places(scanned: DataFrame) -> DataFrame:
+    """``file_name, split, line_text`` for scanned lines, where a split is known by its offset."""
+    return scanned.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("counter"),
         "line_text",
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id, file_name, line_text`` for every line, where ``line_id`` is its line number.
+def with_line_numbers(placed: DataFrame, **scopes: Sequence[str]) -> DataFrame:
+    """Number the lines from 1 by file and place, once per ``name=columns to restart at``.
 
-    Each split of a file is counted by its own task and then shifted by the lines of the
-    splits before it. The lines are stored as a table in between: a second scan could split
-    the files differently if the cluster has gained or lost executors.
+    Each split is counted by its own task and then shifted by the lines of the splits before
+    it, so only one row per split is ever sorted. The lines must keep their partitions.
     """
-    lines = publish_table(_placed_lines(spark, path), job_folder(spark, None, "export_lines"))
+    split = F.xxhash64("file_name", "split").alias("_split")
+    lines = placed.withColumn("_counter", F.monotonically_increasing_id())
     splits = lines.groupBy("file_name", "split").agg(
-        F.count("*").alias("n_lines"), F.max("counter").alias("last_counter")
+        F.count("*").alias("n_lines"), F.max("_counter").alias("last_counter")
     )
-    last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line - F.col("last_counter")).alias("shift"))
-    return lines.join(lookup_side(shifts), ["file_name", "split"]).select(
-        (F.col("counter") + F.col("shift")).alias("line_id"), "file_name", "line_text"
+
+    def shift(name: str) -> Column:
+        in_order = Window.partitionBy(*scopes[name]).orderBy("file_name", "split")
+        return (F.sum("n_lines").over(in_order) - F.col("last_counter")).alias(name)
+
+    shifts = lookup_side(splits.select(split, *map(shift, scopes)))
+    numbers = [(F.col("_counter") + F.col(name)).alias(name) for name in scopes]
+    shifted = lines.select("*", split).join(shifts, "_split")
+    return shifted.select(*numbers, "file_name", "line_text")
+
+
+def read_numbered_lines(spark: SparkSession, path: str, across_files: bool = False) -> DataFrame:
+    """``line_id, file_name, line_text``, with the lines numbered in their file or across all."""
+    # The lines pass as bytes, which leaves any invalid UTF-8 in them as it is.
+    text = F.col("line_text")
+    raw = with_places(scan_lines(spark, path)).withColumn("line_text", text.cast("binary"))
+    placed = with_fixed_partitions(raw).withColumn("line_text", text.cast("string"))
+    return with_line_numbers(placed, line_id=[] if across_files else ["file_name"])
+
+
+def first_lines(placed: DataFrame) -> DataFrame:
+    """``file_name, header``: the first line of each file."""
+    opening = placed.where("split = 0").withColumn("counter", F.monotonically_increasing_id())
+    # Beside a collecting aggregate, Spark keeps the texts in a hash map instead of sorting them.
+    per_file = opening.groupBy(F.xxhash64("file_name")).agg(
+        F.collect_set("file_name")[0].alias("file_name"),
+        F.min_by("line_text", "counter").alias("header"),
     )
+    return per_file.select("file_name", "header")
+
+
+def has_known_titles(line: Column) -> Column:
+    """Whether the line is the header of some layout of the incident fields."""
+    known = F.array_intersect(records.field_values(F.lower(line)), F.lit(list(KNOWN_TITLES)))
+    return F.array_size(known) >= _MIN_KNOWN_TITLES
+
+
+def _by_header(lines: DataFrame, headers: DataFrame) -> tuple[list[Row], DataFrame]:
+    """Each distinct ``header`` with its ``titles``, widest first, and the lines with its ``index``.
+
+    Every header adds to the query's plan, so a source with too many is refused.
+    """
+    headers = materialize(headers)
+    titles = records.field_values(F.col("header")).alias("titles")
+    distinct = headers.groupBy("header").agg(F.min("file_name").alias("file")).select("*", titles)
+    found = distinct.orderBy(F.array_size("titles").desc(), "header").take(MAX_HEADERS + 1)
+    if len(found) > MAX_HEADERS:
+        raise BadInputError(f"Over {MAX_HEADERS} different headers, among them {found[-1].file}'s")
+    if len(found) <= 1:
+        return found, lines.withColumn("index", F.lit(0))
+    file = F.xxhash64("file_name").alias("_file")
+    index = F.array_position(F.lit([row.header for row in found]), F.col("header")) - 1
+    indexes = lookup_side(headers.select(file, index.cast("int").alias("index")))
+    return found, lines.select("*", file).join(indexes, "_file").drop("_file")
 
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """The records of header CSV files as 19 text columns, whatever the headers call them."""
-    lines = _placed_lines(spark, path).withColumn("line_id", F.struct("split", "counter"))
-    return with_fields(without_headers(lines)).where("is_record").select(*EXPORT_FIELDS)
+    lines = with_places(scan_lines(spark, path))
+    body = records.without_headers(lines.drop("split"), first_lines(lines))
+    return records.with_fields(body).where("is_record").select(*EXPORT_FIELDS)
+
+
+def read_export_fields(
+    spark: SparkSession, path: str, fields: Sequence[str], years: Sequence[int] | None = None
+) -> DataFrame:
+    """The records of all files, each file read strictly by its own header.
+
+    A file without a header has the standard layout. A field that some file lacks is not
+    returned, so a job that needs it fails instead of missing that file's values.
+    """
+    lines, header = with_places(scan_lines(spark, path)), F.col("header")
+    recognised = F.when(has_known_titles(header), header).otherwise(STANDARD_HEADER)
+    found, indexed = _by_header(lines, first_lines(lines).withColumn("header", recognised))
+    layouts = list(map(Layout.of, [row.header for row in found] or [STANDARD_HEADER]))
+    common = [name for name in fields if all(name in layout.names for layout in layouts)]
+
+    def read(index: int, layout: Layout) -> DataFrame:
+        own = indexed.where(F.col("index") == index).select("line_text")
+        if years and layout.names == EXPORT_FIELDS:
+            own = records.possibly_in_years(own, years)
+        return records.records_in(own, common, layout).select(*common)
+
+    return reduce(DataFrame.union, (read(*numbered) for numbered in enumerate(layouts)))
+
+
+def _title_keys(titles: Sequence[str]) -> list[tuple[str, int]]:
+    """Each title with the number of times that the header has already used it."""
+    return [(title, titles[:position].count(title)) for position, title in enumerate(titles)]
+
+
+def _column_names(titles: Sequence[str]) -> list[str]:
+    """The titles, with underscores added to those that a table could not tell apart."""
+    names: dict[str, str] = {}
+    for name in titles:
+        while not name or name.lower() in names:
+            name += "_"
+        names[name.lower()] = name
+    return list(names.values())
 
 
-def read_other_layout(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame | None:
-    """Those of ``fields`` that a header with more, fewer or reordered columns has a title for.
+def read_titled_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_text, reason, record`` for header CSV files of any widths and titles.
 
-    None if the files have the standard header, or none with known titles. Without a fixed
-    layout to hold a line against, Spark's lenient CSV reader is used: a short line gives
-    nulls. It fails if the files' headers differ, rather than mixing up their columns.
+    ``record`` has a text field for every title in the folder, null where a file lacks it.
+    ``reason`` is null for a record, and else ``malformed``, ``wrong_width`` or, if the file's
+    header is itself malformed, ``bad_header``. Headers and blank lines are left out.
     """
-    rows = spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
+    lines = with_places(scan_lines(spark, path))
+    found, indexed = _by_header(lines, first_lines(lines))
+    if not found:
+        raise BadInputError(f"{path} holds no file with a header")
+    layouts = [_title_keys(row.titles or []) for row in found]
+    columns = list(dict.fromkeys(key for layout in layouts for key in layout)) or [("", 0)]
+
+    def per_header(choices: list) -> Column:
+        return F.get(F.array(*map(F.lit, choices)), "index")
+
+    def field(key: tuple[str, int], name: str) -> Column:
+        position = per_header([layout.index(key) if key in layout else -1 for layout in layouts])
+        return empty_as_null(F.get("values", position)).alias(name)
+
+    text, width = F.col("line_text"), per_header(list(map(len, layouts)))
+    body = indexed.where((text != per_header([row.header for row in found])) & ~is_blank(text))
+    reason = (
+        F.when(width == 0, "bad_header")
+        .when(F.isnull("values"), "malformed")
+        .when(F.array_size("values") != width, "wrong_width")
     )
-    header = [title.lower() for title in rows.columns]
-    titles = {name: title.lower() for name, title in EXPORT_TITLES.items()}
-    present = [name for name in fields if titles[name] in header]
-    if not present or header == list(titles.values()):
-        return None
-    picked = rows.select(*(F.col(titles[name]).alias(name) for name in present))
-    as_titles = F.array([F.lower(name) for name in present])
-    return picked.where(as_titles != F.lit([titles[name] for name in present]))
+    record = F.struct(*map(field, columns, _column_names([title for title, _ in columns])))
+    parsed = evaluated_once(body, "values", records.field_values(text))
+    return parsed.select("file_name", text, reason.alias("reason"), record.alias("record"))

@@ -19,7 +19,7 @@ from beatledger.operators.incidents import with_types
 from beatledger.operators.records import possibly_in_years, records_in, with_numeric_id
 from beatledger.schema import INCIDENT_FIELDS
 from beatledger.sources import stored
-from beatledger.sources.exports import read_numbered_lines, read_other_layout, scan_lines
+from beatledger.sources.exports import read_export_fields, read_numbered_lines, scan_lines
 
 
 def _stored_reader(source: str) -> Callable[[SparkSession, str], DataFrame] | None:
@@ -44,10 +44,13 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Export lines as ``line_id, file_name, line_text``."""
+def read_lines(spark: SparkSession, source: str, unique_ids: bool = False) -> DataFrame:
+    """Export lines as ``line_id, file_name, line_text``.
+
+    Files are numbered each from 1 or, with ``unique_ids``, one after the other by name.
+    """
     table = find_table(spark, source, "incident_lines")
-    return spark.read.parquet(table) if table else read_numbered_lines(spark, source)
+    return spark.read.parquet(table) if table else read_numbered_lines(spark, source, unique_ids)
 
 
 def read_line_texts(spark: SparkSession, source: str) -> DataFrame:
@@ -60,10 +63,8 @@ def read_line_texts(spark: SparkSession, source: str) -> DataFrame:
 def _read_fields(
     spark: SparkSession, source: str, fields: Sequence[str], years: Sequence[int] | None = None
 ) -> DataFrame:
-    is_table = find_table(spark, source, "incident_lines")
-    by_title = None if is_table else read_other_layout(spark, source, fields)
-    if by_title is not None:
-        return by_title
+    if not find_table(spark, source, "incident_lines"):
+        return read_export_fields(spark, source, fields, years)
     lines = read_line_texts(spark, source)
     return records_in(possibly_in_years(lines, years) if years else lines, fields).select(*fields)
 

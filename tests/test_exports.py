@@ -7,14 +7,16 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from beatledger.crosscheck import equivalent_sql
 from beatledger.operators import records
 from beatledger.operators.columns import small_table
-from beatledger.plans import exports, hotspots, profiles
+from beatledger.plans import correlations, exports, hotspots, profiles
 from beatledger.plans.features import weekly_counts
 from beatledger.plans.maintenance import load_incident_table
-from beatledger.plans.periods import ward_month_rates
+from beatledger.plans.periods import period_comparison, ward_month_rates
 from beatledger.plans.stages import leading_blocks
 from beatledger.schema import EXPORT_FIELDS, EXPORT_TITLES, BadInputError, MissingColumnError
 from beatledger.sinks.exports import write_export_files
@@ -33,7 +35,7 @@ from tests.tables import (
 )
 
 
-def parse_by_hand(line):
+def parse_by_hand(line, width=19):
     """The fields of a record, read character by character; None for any other line."""
     fields, state = [""], "start"
     for char in line:
@@ -51,7 +53,7 @@ def parse_by_hand(line):
             return None
         else:
             fields[-1], state = fields[-1] + char, "bare"
-    is_record = state != "quoted" and len(fields) == 19
+    is_record = state != "quoted" and width in (None, len(fields))
     return tuple(text or None for text in fields) if is_record else None
 
 
@@ -71,6 +73,16 @@ def test_lines_parse_like_by_hand(spark, pieces):
     assert parse(spark, lines) == [parse_by_hand(line) for line in lines]
 
 
+@given(lines=st.lists(st.text('"""",,,a \\$\n', max_size=9), min_size=200, max_size=300))
+def test_lines_of_any_width_parse_like_by_hand(spark, lines):
+    lines = [*lines, '"a""",' * 30_000]
+    rows = small_table(spark, [(line,) for line in lines], "line STRING")
+    found = [row[0] for row in rows.select(records.field_values(F.col("line"))).collect()]
+    assert [values and tuple(text or None for text in values) for values in found] == [
+        parse_by_hand(line, width=None) for line in lines
+    ]
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_fields_survive_whole(spark, quoting):
     texts = ['"', '""', '",', " a ", "\\", "$1", " \x85\x00", "\U0001d400", '",x"' * 50_000]
@@ -188,7 +200,10 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, settings, tmp_path
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     for name, length in [("long.txt", 3_000), ("short.txt", 5)]:
         (tmp_path / name).write_text("\n".join(str(number + 1) for number in range(length)))
-    lines = read_numbered_lines(spark, str(tmp_path)).collect()
+    numbered = read_numbered_lines(spark, str(tmp_path))
+    # A cluster that has been resized would now divide the files differently.
+    settings({"spark.sql.files.maxPartitionBytes": "1700"})
+    lines = numbered.collect()
     assert len(lines) == 3_005
     assert all(str(line.line_id) == line.line_text for line in lines)
 
@@ -218,3 +233,74 @@ def test_strict_validation_names_the_first_faulty_line(spark, export_folder):
         exports.validate_export_files(spark, export_folder, strict=True)
     clean = exports.validate_export_files(spark, f"{export_folder}/*.gz", strict=True)
     assert_rows(clean.drop("file_name"), [("header", 1, 1), ("ok", 4, 2)])
+
+
+@pytest.mark.parametrize(
+    "job", [hotspots.top_blocks, correlations.beat_correlations, period_comparison]
+)
+def test_dirty_lines_count_alike_from_the_table_and_under_any_titles(spark, data, tmp_path, job):
+    lines = [row["line_text"] for row in read_rows(data, "incident_lines")]
+    headers = {"standard": [HEADER], "renamed": [HEADER.replace("Class Code", "Kind")], "none": []}
+    for start, (name, header) in enumerate(headers.items()):
+        (tmp_path / f"{name}.csv").write_text("\n".join(header + lines[start::3]), "utf-8")
+    assert_rows(job(spark, str(tmp_path)), run_sql(data, equivalent_sql(job)))
+
+
+def test_a_folder_of_mixed_layouts_is_read_whole_or_refused(spark, tmp_path):
+    line = as_line(incident(1))
+    (tmp_path / "standard.csv").write_text("\n".join([HEADER, *[line] * 100, f"{line},extra"]))
+    (tmp_path / "wide.csv").write_text("\n".join([f"Note,{HEADER}", *[f"x,{line}"] * 50, line]))
+    assert hotspots.top_blocks(spark, str(tmp_path)).collect() == [(1, "001XX N OAK ST", 150)]
+
+    (tmp_path / "narrow.csv").write_text("ID,Date\n1,06/04/2018 10:00:00 AM")
+    assert profiles.monthly_average(spark, str(tmp_path)).first()[-1] == 151
+    with pytest.raises(AnalysisException, match="year_text"):
+        hotspots.top_blocks(spark, str(tmp_path))
+
+
+def test_a_wider_export_is_scanned_and_validated_whole(spark, tmp_path):
+    header, line = f"{HEADER},Latitude,Longitude,Location", as_line(incident(1))
+    (tmp_path / "wide.csv").write_text("\n".join([header, f'{line},1,2,"(1, 2)"'] * 2 + [line]))
+    scanned = exports.scan_titled_csv(spark, str(tmp_path))
+    assert scanned.columns == header.split(",")
+    assert scanned.select("ID", "Location").collect() == [("1", "(1, 2)")] * 2
+    checked = exports.validate_export_files(spark, str(tmp_path), header=header).drop("file_name")
+    assert_rows(checked, [("header", 2, 1), ("ok", 2, 2), ("malformed", 1, 5)])
+
+
+def test_mixed_exports_keep_every_column_and_quarantine_the_rest(spark, tmp_path):
+    files = {
+        "a.csv": ["x,y.z,X", '1,"2,""",', "x,y.z,X", " ", "1,2", '1,2",3'],
+        "b.csv": ['w,"x"', "4,5", "4,5"],
+        "c.csv": ["w", '"6"'],
+        "d.csv": ['"w', "7"],
+        "e.csv": [],
+    }
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, lines in files.items():
+        (inbox / name).write_text("\n".join(lines))
+    loaded = exports.load_mixed_exports(spark, str(inbox), str(tmp_path))
+    assert loaded.columns == ["x", "y.z", "X_", "w"]
+    assert_rows(
+        loaded, [("1", '2,"', None, None), *[("5", None, None, "4")] * 2, (None, None, None, "6")]
+    )
+    quarantine = spark.read.parquet(current_path(spark, f"{tmp_path}/mixed_exports/quarantine"))
+    assert sorted((Path(row[0]).name, *row[1:]) for row in quarantine.collect()) == [
+        ("a.csv", "malformed", '1,2",3'),
+        ("a.csv", "wrong_width", "1,2"),
+        ("d.csv", "bad_header", "7"),
+    ]
+
+
+def test_fields_are_picked_by_the_callers_positions(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text('h,h,h\n"a,b",c,d\nh,h,h\n\ne,f\ng",h,i')
+    (inbox / "b.csv").write_text("other\nh,h,h\nj,k,,l")
+    picked = exports.extract_export_fields(
+        spark, str(inbox), str(tmp_path), positions={"reason": 2, "first": 0}
+    )
+    assert_rows(picked, [(2, 3, "d", "a,b"), (8, 3, "h", "h"), (9, 4, None, "j")])
+    quarantine = spark.read.parquet(current_path(spark, f"{tmp_path}/extracted_fields/quarantine"))
+    assert_rows(quarantine.drop("file_name"), [(5, "too_short", "e,f"), (6, "malformed", 'g",h,i')])
