@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from beatledger.defaults import HOTSPOT_YEARS
 from beatledger.functions.times import SECONDS_PER_DAY, from_wall_seconds, wall_seconds
 from beatledger.operators.incidents import in_years, located, timed
-from beatledger.operators.joins import lookup_side
+from beatledger.operators.joins import lookup_side, once_per_salt, salt, salts_in_use
 from beatledger.operators.ranking import busiest_first, count_by, top_k
 from beatledger.runtime import materialize
 
@@ -49,13 +49,17 @@ def _sliced_history(events: DataFrame, window_seconds: int, slice_seconds: int)
 
     Events are counted per block and second, and time is cut into slices, so a window
     partition has at most one row per second of a slice. It also borrows the seconds just
-    before the slice, and the block's last earlier second however long ago that was. If
-    one second holds very many events, adaptive execution splits it in the final join.
+    before the slice, and the block's last earlier second however long ago that was. The
+    final join is salted, since one second, such as a midnight, may hold very many events.
     """
     second = F.col("second")
     own_slice = F.floor(second / slice_seconds)
     needed_in = F.sequence(own_slice, F.floor((second + window_seconds) / slice_seconds))
-    moments = count_by(events, "block", "second").withColumn("slice", F.explode(needed_in))
+    salted = events.select("*", salt("incident_id"))
+    counts = salted.groupBy("block", "second").agg(
+        F.count("*").alias("n"), salts_in_use(F.col("salt"))
+    )
+    moments = counts.withColumn("slice", F.explode(needed_in))
     last_earlier = F.lag("last").over(Window.partitionBy("block").orderBy("slice"))
     carried = (
         events.groupBy("block", own_slice.alias("slice"))
@@ -63,9 +67,10 @@ def _sliced_history(events: DataFrame, window_seconds: int, slice_seconds: int)
         .select("block", last_earlier.alias("second"), F.lit(0).alias("n"), "slice")
         .where(second.isNotNull())
     )
-    history = _with_history(moments.unionByName(carried), ["block", "slice"], window_seconds)
-    own_moments = history.where(F.col("slice") == own_slice).drop("slice")
-    return events.join(own_moments.hint("merge"), ["block", "second"])
+    timeline = moments.unionByName(carried, allowMissingColumns=True)
+    history = _with_history(timeline, ["block", "slice"], window_seconds)
+    own_moments = once_per_salt(history.where(F.col("slice") == own_slice).drop("slice"))
+    return salted.join(own_moments.hint("merge"), ["block", "second", "salt"]).drop("salt")
 
 
 def block_history(
@@ -115,29 +120,27 @@ def episode_changes(known: DataFrame, spans: DataFrame, gap_seconds: int) -> Dat
     """Join new spans to the known episodes of their blocks, and return what that changes.
 
     Both inputs are ``block, first_ts, last_ts, n``. The result has a row for each new or
-    grown episode, and one marked ``absorbed`` for each known one that no longer starts
-    an episode.
+    grown episode, and one marked ``absorbed`` for each known one whose extent is no more.
     """
     pieces = known.withColumn("is_new", F.lit(False)).unionByName(
         spans.withColumn("is_new", F.lit(True))
     )
-    first, start, absorbed = F.col("first_ts"), F.col("start"), F.col("absorbed")
+    first, last = F.col("first_ts"), F.col("last_ts")
     in_time = Window.partitionBy("block").orderBy(first, "is_new")
-    reach = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = first <= reach + F.lit(gap_seconds).cast("interval second")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    loses_its_row = ~F.col("is_new") & (first != start)
-    roles = F.when(loses_its_row, F.lit([False, True])).otherwise(F.lit([False]))
-    return (
+    episodes = (
         pieces.withColumn("opens", F.when(continues, None).otherwise(first))
         .withColumn("start", F.max("opens").over(so_far))
-        .withColumn("absorbed", F.explode(roles))
-        .groupBy("block", F.when(absorbed, first).otherwise(start).alias("first_ts"), "absorbed")
+        .groupBy("block", "start")
         .agg(
-            F.max("last_ts").alias("last_ts"),
+            F.struct(F.min(first).alias("first_ts"), F.max(last).alias("last_ts")).alias("whole"),
+            F.collect_list(F.when(~F.col("is_new"), F.struct(first, last))).alias("former"),
             F.sum("n").alias("n"),
             F.bool_or("is_new").alias("has_grown"),
         )
-        .where(F.col("has_grown") | absorbed)
-        .drop("has_grown")
     )
+    extents = F.explode(F.array_union(F.array("whole"), "former"))
+    listed = episodes.where("has_grown").withColumn("extent", extents)
+    return listed.select("block", "extent.*", "n", F.expr("extent != whole").alias("absorbed"))

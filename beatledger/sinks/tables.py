@@ -1,18 +1,9 @@
 """Parquet tables for other jobs to read."""
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from beatledger.operators.joins import join_null_safe, lookup_side
-from beatledger.operators.ranking import latest_per_key
 from beatledger.schema import TYPED_COLUMNS
-from beatledger.versions import Version, all_versions, finished_versions, publish
-
-REMOVED = "_removed"
-_SEQUENCE = "_sequence"
+from beatledger.versions import publish
 
 
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -24,113 +15,7 @@ def publish_table(rows: DataFrame, folder: str) -> DataFrame:
 def write_incident_table(incidents: DataFrame, path: str) -> None:
     """Write typed incidents with one folder per stored year, and one for a null year.
 
-    There is no shuffle by year, which would hand a whole year to a single task.
-    """
-    incidents.select(*TYPED_COLUMNS, "year_text").write.partitionBy("year").parquet(path)
-
-
-class KeyedTable:
-    """A Parquet table with one row per key, changed by upserts that apply whole or not at all.
-
-    An upsert publishes only the changed rows, so its cost follows the change and not the
-    table. Reading lays the changes over the last full version. After ``max_pending``
-    upserts they are folded into a new full version.
-
-    A write may carry the id of a streaming batch. The table ignores a batch that it has
-    already taken, which makes a replay after a restart harmless.
+    Rebalancing gathers a small year into one file and still splits a large one among tasks.
     """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        max_pending: int = 30,
-    ) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = list(keys)
-        self.max_pending = max_pending
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._live_versions())
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
-        reader = self.spark.read.schema(self.schema)
-        live = self._live_versions()
-        if not live:
-            return reader.parquet()
-        *pending, full = live
-        base = reader.parquet(full.path)
-        if not pending:
-            return base
-        layout = StructType(list(self.schema)).add(REMOVED, "boolean").add(_SEQUENCE, "integer")
-        changes = self.spark.read.schema(layout).parquet(*(version.path for version in pending))
-        if len(pending) > 1:
-            changes = latest_per_key(changes, self.keys, _SEQUENCE)
-        untouched = join_null_safe(base, changes.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(REMOVED)).select(base.columns))
-
-    def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows that share a value of ``column`` with ``rows``.
-
-        For a small batch this is a filter on the scan, so the table is not shuffled.
-        """
-        if not self.exists():
-            return self.read()
-        return self.read().join(lookup_side(rows.select(column).distinct()), column, "left_semi")
-
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        if not self._has_taken(batch_id):
-            self._publish(rows.select(self.schema.names), "full", batch_id)
-
-    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or replace one row per key, or remove it where the ``REMOVED`` column is true."""
-        if self._has_taken(batch_id):
-            return
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        live = self._live_versions()
-        if not live:
-            self.replace(changes.where(~F.col(REMOVED)), batch_id)
-            return
-        numbered = changes.select(*self.schema.names, REMOVED, F.lit(len(live)).alias(_SEQUENCE))
-        self._publish(numbered, "changes", batch_id)
-        if len(live) >= self.max_pending:
-            self.fold()
-
-    def fold(self) -> None:
-        """Write the current rows as a full version, so that readers need no join any more."""
-        live = self._live_versions()
-        if len(live) > 1:
-            label = live[0].label.replace("changes", "full")
-            publish(self.spark, self.folder, self.read().write.parquet, label)
-
-    def superseded_paths(self) -> list[str]:
-        """Versions that no new reader needs, for the cluster's retention job to clear away."""
-        oldest_needed = min((version.number for version in self._live_versions()), default=0)
-        versions = all_versions(self.spark, self.folder)
-        return [version.path for version in versions if version.number < oldest_needed]
-
-    def _live_versions(self) -> list[Version]:
-        """The pending changes, newest first, followed by the full version beneath them."""
-        live = []
-        for version in finished_versions(self.spark, self.folder):
-            live.append(version)
-            if version.label.startswith("full"):
-                break
-        return live
-
-    def _has_taken(self, batch_id: int | None) -> bool:
-        if batch_id is None:
-            return False
-        return any(version.label.endswith(f"-{batch_id}") for version in self._live_versions()[:1])
-
-    def _publish(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        label = kind if batch_id is None else f"{kind}-{batch_id}"
-        publish(self.spark, self.folder, rows.write.parquet, label)
+    rows = incidents.select(*TYPED_COLUMNS, "year_text").hint("rebalance", "year")
+    rows.write.partitionBy("year").parquet(path)

@@ -8,36 +8,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.schema import ANALYSIS_SCHEMA, STORED_TABLE_SCHEMA
-from beatledger.sinks.tables import KeyedTable
-from beatledger.versions import current_path
+from beatledger.sinks.keyed import KeyedTable, id_range
+from beatledger.versions import current_path, finished_versions
 
 LOADED_TABLE = "incident_table"
 MERGED_TABLE = "merged_incidents"
+REPAIRED_TABLE = "repaired_incidents"
 STREAMED_TABLE = "streamed_incidents"
 
 _MERGED_SCHEMA = f"incident_id BIGINT, revision_id BIGINT, withdrawn BOOLEAN, {ANALYSIS_SCHEMA}"
 
 
-def _read_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(path)
+def _with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_date", F.col("ts").cast("date"))
 
 
 def read_loaded(spark: SparkSession, folder: str) -> DataFrame:
     """The typed incidents that ``load_incident_table`` last wrote."""
-    return _read_typed(spark, current_path(spark, folder), STORED_TABLE_SCHEMA)
+    return _with_date(spark.read.schema(STORED_TABLE_SCHEMA).parquet(current_path(spark, folder)))
+
+
+def read_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw incidents as ``repair_incidents`` last wrote them."""
+    return spark.read.parquet(current_path(spark, folder))
+
+
+def _streamed_lines(spark: SparkSession, folder: str, outcome: str, schema: str) -> DataFrame:
+    """One outcome of all finished batches, each of which is a version of its own."""
+    batches = [version.path for version in finished_versions(spark, f"{folder}/lines")]
+    reader = spark.read.schema(f"line_id BIGINT, outcome STRING, {schema}")
+    lines = reader.option("ignoreInvalidPartitionPaths", True).parquet(*batches)
+    return lines.where(F.col("outcome") == outcome).drop("outcome")
 
 
 def read_streamed(spark: SparkSession, folder: str) -> DataFrame:
     """The typed incidents that ``stream_load_export`` has committed so far."""
-    schema = f"line_id BIGINT, outcome STRING, {STORED_TABLE_SCHEMA}"
-    lines = _read_typed(spark, f"{folder}/lines", schema)
-    return lines.where(F.col("outcome") == "loaded").drop("outcome")
+    return _with_date(_streamed_lines(spark, folder, "loaded", STORED_TABLE_SCHEMA))
+
+
+def read_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that ``stream_load_export`` has set aside so far."""
+    schema = "file_name STRING, line_number BIGINT, reason STRING, line_text STRING"
+    return _streamed_lines(spark, folder, "quarantine", schema).drop("year")
 
 
 def merged_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``merge_revisions`` maintains, in which withdrawn incidents keep a row."""
-    return KeyedTable(spark, folder, _MERGED_SCHEMA, ["incident_id"])
+    by_id = id_range(F.col("incident_id"))
+    return KeyedTable(spark, folder, _MERGED_SCHEMA, ["incident_id"], by_id)
 
 
 def read_merged(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,4 +66,9 @@ def read_merged(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().where(~F.col("withdrawn")).drop("withdrawn")
 
 
-READERS = {LOADED_TABLE: read_loaded, MERGED_TABLE: read_merged, STREAMED_TABLE: read_streamed}
+READERS = {
+    LOADED_TABLE: read_loaded,
+    MERGED_TABLE: read_merged,
+    REPAIRED_TABLE: read_repaired,
+    STREAMED_TABLE: read_streamed,
+}

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.functions.times import week_start
+from beatledger.layouts import STANDARD_HEADER, Layout
 from beatledger.operators import records
 from beatledger.operators.columns import evaluated_once
 from beatledger.operators.incidents import dated, with_types
 from beatledger.operators.revisions import latest_revisions, not_yet_applied
 from beatledger.runtime import job_folder
 from beatledger.schema import INCIDENT_FIELDS, TYPED_COLUMNS
-from beatledger.sinks.tables import KeyedTable
+from beatledger.sinks.keyed import KeyedTable, id_range
 from beatledger.sources import stored
+from beatledger.sources.exports import with_line_numbers
 from beatledger.streaming.repeats import once_per_id
-from beatledger.streaming.runner import Pace, for_each_batch, read_arrivals, run_stream
+from beatledger.streaming.runner import Pace, for_each_batch, read_arrivals
+from beatledger.versions import publish_once
 
+_LINE_IDS_PER_BATCH = 10**11
 _LATEST_SCHEMA = (
     "incident_id BIGINT, revision_id BIGINT, withdrawn BOOLEAN, ts TIMESTAMP_NTZ, block STRING, "
     "iucr STRING, arrest BOOLEAN, beat STRING, ward STRING"
@@ -22,37 +26,63 @@ _LATEST_SCHEMA = (
 _TIMELINESS_SCHEMA = "week_start DATE, n_on_time BIGINT, n_late BIGINT, last_received TIMESTAMP_NTZ"
 
 
-def stream_load_export(
-    spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()
-) -> DataFrame:
-    """Load export lines into a typed table as they arrive, and set bad lines aside.
-
-    Records with a usable id go to ``lines/outcome=loaded``, divided by year; a bad time
-    only becomes null. Other lines, except headers and blanks, go with their text and reason
-    to ``lines/outcome=quarantine``. One sink commits both, so a line is parsed once and
-    ends up in exactly one of them. Other jobs can take the table's folder as their source.
-    """
-    lines = read_arrivals(spark, source, "incident_lines", pace)
+def _routed(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Each line but headers and blanks, typed, with its ``outcome``."""
     status, text = F.col("status"), F.col("line_text")
     checked = evaluated_once(
-        records.with_fields(lines, INCIDENT_FIELDS),
+        records.with_fields(lines, INCIDENT_FIELDS, layout),
         "status",
-        records.line_status(records.is_export_header(text), check_time=False),
+        records.line_status(layout.is_header(text), check_time=False),
     )
     loadable = status == "ok"
     body = checked.where(~status.isin("header", "blank"))
-    routed = with_types(records.with_numeric_id(body)).select(
+    return with_types(records.with_numeric_id(body)).select(
         "file_name",
         "line_id",
+        "line_number",
         *TYPED_COLUMNS,
         "year_text",
         F.when(loadable, "loaded").otherwise("quarantine").alias("outcome"),
         F.when(~loadable, status).alias("reason"),
         F.when(~loadable, text).alias("line_text"),
     )
+
+
+def _identified(lines: DataFrame, batch_id: int) -> DataFrame:
+    """A batch with ``line_id`` and ``line_number``. Only lines of files have to be numbered.
+
+    A replayed batch has the same files, so its lines get the same ids again.
+    """
+    if "line_id" in lines.columns:
+        return lines.withColumn("line_number", F.lit(None).cast("long"))
+    numbered = with_line_numbers(lines, line_id=[], line_number=["file_name"])
+    return numbered.withColumn("line_id", F.col("line_id") + batch_id * _LINE_IDS_PER_BATCH)
+
+
+def stream_load_export(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    header: str = STANDARD_HEADER,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Load export lines into a typed table as they arrive, and set bad lines aside.
+
+    Records in the layout of ``header`` that have a usable id are loaded, divided by year; a bad
+    time only becomes null. Other lines, except whole headers and blanks, are quarantined with
+    their text and reason. One write commits both, so a line is parsed once and ends up in
+    exactly one of them. Other jobs can take the table's folder as their source.
+    """
     folder = job_folder(spark, output, stored.STREAMED_TABLE)
-    sink = routed.writeStream.format("parquet").option("path", f"{folder}/lines")
-    run_stream(spark, sink.partitionBy("outcome", "year"), folder, pace)
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        routed = _routed(_identified(lines, batch_id), Layout.of(header))
+        write = routed.write.partitionBy("outcome", "year").parquet
+        publish_once(spark, f"{folder}/lines", write, f"batch-{batch_id}")
+
+    arrivals = read_arrivals(spark, source, "incident_lines", pace, header)
+    for_each_batch(arrivals, append, folder, pace)
     return stored.read_streamed(spark, folder).select("line_id", *TYPED_COLUMNS)
 
 
@@ -61,10 +91,11 @@ def stream_latest_revisions(
 ) -> DataFrame:
     """Keep each revised incident's newest version, from a feed out of order and with repeats."""
     folder = job_folder(spark, output, "stream_latest_revisions")
-    table = KeyedTable(spark, f"{folder}/latest", _LATEST_SCHEMA, ["incident_id"])
+    by_id = id_range(F.col("incident_id"))
+    table = KeyedTable(spark, f"{folder}/latest", _LATEST_SCHEMA, ["incident_id"], by_id)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        known = table.read_matching(batch, "incident_id")
+        known = table.read_matching(batch)
         table.upsert(with_types(not_yet_applied(latest_revisions(batch), known)), batch_id)
 
     for_each_batch(read_arrivals(spark, source, "incident_revisions", pace), merge, folder, pace)
@@ -93,7 +124,8 @@ def stream_late_reports(
         .select("revision_id", "incident_id", "received_at", "event_date", "week_start", "is_late")
     )
     folder = job_folder(spark, output, "stream_late_reports")
-    late = KeyedTable(spark, f"{folder}/late", additions.drop("is_late").schema, ["revision_id"])
+    layout, by_id = additions.drop("is_late").schema, id_range(F.col("revision_id"))
+    late = KeyedTable(spark, f"{folder}/late", layout, ["revision_id"], by_id)
     weeks = KeyedTable(spark, f"{folder}/weeks", _TIMELINESS_SCHEMA, ["week_start"])
 
     def tally(arrived: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beatledger.defaults import VIOLENT_CODES
 from beatledger.functions import times
+from beatledger.layouts import STANDARD_HEADER
 from beatledger.operators.blocks import episode_changes, event_spans
 from beatledger.operators.incidents import (
     arrests_only,
@@ -15,21 +16,23 @@ from beatledger.operators.incidents import (
     with_stored_year,
     with_types,
 )
+from beatledger.operators.joins import lookup_side
 from beatledger.operators.profiles import average_per_unit
 from beatledger.operators.ranking import busiest_first, count_by, top_k_per_group
 from beatledger.operators.weekly import WEEK_KEYS, WEEKLY_SCHEMA, in_weeks
 from beatledger.runtime import job_folder, materialize
-from beatledger.sinks.tables import REMOVED, KeyedTable
+from beatledger.sinks.keyed import REMOVED, KeyedTable
 from beatledger.streaming.repeats import once_per_id
 from beatledger.streaming.runner import Pace, for_each_batch, read_arrivals
 
 _RANKING_SCHEMA = "year INT, position INT, block STRING, n BIGINT"
 _PROFILE_SCHEMA = "profile STRING, bucket INT, arrests BIGINT, units BIGINT, avg_arrests DOUBLE"
 _EPISODE_SCHEMA = "block STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, n BIGINT"
+_ACROSS_YEARS = 0
 
 
-def _arriving_incidents(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    return with_types(read_arrivals(spark, source, "incidents", pace))
+def _arriving_incidents(spark: SparkSession, source: str, pace: Pace, header: str) -> DataFrame:
+    return with_types(read_arrivals(spark, source, "incidents", pace, header))
 
 
 def stream_weekly_counts(
@@ -38,16 +41,18 @@ def stream_weekly_counts(
     output: str | None = None,
     *,
     codes: Sequence[str] = VIOLENT_CODES,
+    header: str = STANDARD_HEADER,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the weekly counts per class and beat current, counting each incident only once."""
-    placed = in_weeks(_arriving_incidents(spark, source, pace), codes)
+    placed = in_weeks(_arriving_incidents(spark, source, pace, header), codes)
     folder = job_folder(spark, output, "stream_weekly_counts")
-    table = KeyedTable(spark, f"{folder}/counts", WEEKLY_SCHEMA, WEEK_KEYS)
+    table = KeyedTable(spark, f"{folder}/counts", WEEKLY_SCHEMA, WEEK_KEYS, F.year("week_start"))
 
     def add(incidents: DataFrame, batch_id: int) -> None:
-        stored = table.read().withColumnRenamed("n", "so_far")
-        cells = count_by(incidents, *WEEK_KEYS).join(stored, table.keys, "left").fillna(0)
+        counts = count_by(incidents, *WEEK_KEYS)
+        stored = table.read_matching(counts).withColumnRenamed("n", "so_far")
+        cells = counts.join(stored, table.keys, "left").fillna(0)
         table.upsert(cells.withColumn("n", F.col("so_far") + F.col("n")), batch_id)
 
     add_unseen = once_per_id(spark, add, "incident_id", folder)
@@ -56,14 +61,21 @@ def stream_weekly_counts(
 
 
 def stream_top_blocks(
-    spark: SparkSession, source: str, output: str | None = None, *, k: int = 10, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    k: int = 10,
+    header: str = STANDARD_HEADER,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each stored year's busiest blocks current.
 
     Counts only grow, so a block that leads now either led before or has just changed. Only
     those are ranked again after a batch, while the stream's state keeps every exact count.
     """
-    counts = count_by(with_stored_year(_arriving_incidents(spark, source, pace)), "year", "block")
+    incidents = _arriving_incidents(spark, source, pace, header)
+    counts = count_by(with_stored_year(incidents), "year", "block")
     folder = job_folder(spark, output, "stream_top_blocks")
     ranking = KeyedTable(spark, f"{folder}/ranking", _RANKING_SCHEMA, ["year", "position"])
 
@@ -83,14 +95,19 @@ def _profile_cell(profile: str, bucket: Column, unit: Column) -> Column:
 
 
 def stream_arrest_profiles(
-    spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    header: str = STANDARD_HEADER,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the monthly, weekday and hourly averages of arrests current from one stream.
 
     The state is one count per date, hour and stored year, from which all three follow. It
     grows with the calendar and not with the incidents.
     """
-    arrests = timed(arrests_only(_arriving_incidents(spark, source, pace)))
+    arrests = timed(arrests_only(_arriving_incidents(spark, source, pace, header)))
     counts = count_by(arrests, "event_date", "hour", "year_text")
     folder = job_folder(spark, output, "stream_arrest_profiles")
     table = KeyedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, ["profile", "bucket"])
@@ -110,6 +127,34 @@ def stream_arrest_profiles(
     return table.read()
 
 
+def _episode_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Episodes by year and in order of time; the few that span a new year have a part to share."""
+    year = F.year("first_ts")
+    part = F.when(year == F.year("last_ts"), year).otherwise(_ACROSS_YEARS)
+    return KeyedTable(spark, folder, _EPISODE_SCHEMA, ["first_ts", "last_ts", "block"], part)
+
+
+def _within_reach(table: KeyedTable, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored episodes that lie no further than the gap from their block's new spans."""
+    if not table.exists():
+        return table.read()
+    gap = F.lit(gap_seconds).cast("interval second")
+    since, until = F.col("first_ts") - gap, F.col("last_ts") + gap
+    extent = F.min(since).alias("since"), F.max(until).alias("until")
+    reach = lookup_side(spans.groupBy("block").agg(*extent))
+    dated = spans.withColumn("year", F.explode(F.sequence(F.year(since), F.year(until))))
+    days = [F.unix_date(moment.cast("date")) for moment in extent]
+    years, *bounds = dated.agg(F.collect_set("year"), days[0], days[1] + 1).first()
+    start, end = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in bounds)
+
+    def nearby(episodes: DataFrame) -> DataFrame:
+        first, last = F.col("first_ts"), F.col("last_ts")
+        recent = episodes.where((last >= start) & (first < end)).join(reach, "block")
+        return recent.where((last >= F.col("since")) & (first <= F.col("until")))
+
+    return table.read({_ACROSS_YEARS, *years}, nearby)
+
+
 def stream_block_episodes(
     spark: SparkSession,
     source: str,
@@ -117,6 +162,7 @@ def stream_block_episodes(
     *,
     gap_hours: int = 24,
     min_incidents: int = 3,
+    header: str = STANDARD_HEADER,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Detect bursts: runs of incidents on one block with at most ``gap_hours`` between them.
@@ -125,14 +171,14 @@ def stream_block_episodes(
     also those still too small to report. A session window would instead send every row
     of a busy block to one task, and drop late rows at its watermark.
     """
-    incidents = timed(located(_arriving_incidents(spark, source, pace), "block"))
+    incidents = timed(located(_arriving_incidents(spark, source, pace, header), "block"))
     folder = job_folder(spark, output, "stream_block_episodes")
-    table = KeyedTable(spark, f"{folder}/episodes", _EPISODE_SCHEMA, ["block", "first_ts"])
+    table = _episode_table(spark, f"{folder}/episodes")
     gap = gap_hours * times.SECONDS_PER_HOUR
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         spans = materialize(event_spans(batch, gap))
-        changes = episode_changes(table.read_matching(spans, "block"), spans, gap)
+        changes = episode_changes(_within_reach(table, spans, gap), spans, gap)
         table.upsert(changes.withColumnRenamed("absorbed", REMOVED), batch_id)
 
     for_each_batch(incidents.select("block", "event_date", "clock"), extend, folder, pace)

@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.runtime import materialize
-from beatledger.sinks.tables import KeyedTable
+from beatledger.sinks.keyed import KeyedTable, id_range
 from beatledger.streaming.runner import BatchHandler
+from beatledger.versions import publish_once
 
+_RUN_BITS = 6
 
-def _unseen(arrived: DataFrame, seen: KeyedTable) -> DataFrame:
-    """The arrived rows whose ``bit`` is not set, with the ``mask`` of their ``run`` so far.
 
-    As ids mostly rise over time, the batch's range of runs lets the scan skip old files.
-    """
-    lowest, highest = arrived.agg(F.min("run"), F.max("run")).first()
-    relevant = seen.read_matching(arrived, "run").where(F.col("run").between(lowest, highest))
-    checked = arrived.join(relevant, "run", "left").fillna({"mask": 0})
+def _unseen(arrived: DataFrame, seen: KeyedTable) -> DataFrame:
+    """The arrived rows whose ``bit`` is not set, with the ``mask`` of their ``run`` so far."""
+    checked = arrived.join(seen.read_matching(arrived), "run", "left").fillna({"mask": 0})
     return materialize(checked.where(F.col("mask").bitwiseAND(F.col("bit")) == 0))
 
 
@@ -30,17 +28,24 @@ def once_per_id(
     """Wrap ``handle`` so that it gets each id in one batch only, and there just once.
 
     Rows with the same id must be copies. Ids are recorded after ``handle`` has returned,
-    so a batch that was stopped halfway brings it the same rows again.
+    so a batch that was stopped halfway brings it the same rows again. A row without an id
+    cannot be told from its repeats; it is set aside in ``without_id``, one version per batch.
     """
-    seen = KeyedTable(spark, f"{folder}/seen_ids", "run BIGINT, mask BIGINT", ["run"])
-    place = F.col(id_column).bitwiseAND(63).cast("int")
+    by_id = id_range(F.shiftleft("run", _RUN_BITS))
+    seen = KeyedTable(spark, f"{folder}/seen_ids", "run BIGINT, mask BIGINT", ["run"], by_id)
+    place = F.col(id_column).bitwiseAND(2**_RUN_BITS - 1).cast("int")
     address = {
-        "run": F.shiftright(id_column, 6),
+        "run": F.shiftright(id_column, _RUN_BITS),
         "bit": F.call_function("shiftleft", F.lit(1).cast("long"), place),
     }
 
     def handle_unseen(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct()).withColumns(address)
+        distinct = materialize(batch.distinct())
+        unidentified = distinct.where(F.isnull(id_column))
+        if unidentified.count():
+            write = unidentified.write.parquet
+            publish_once(spark, f"{folder}/without_id", write, f"batch-{batch_id}")
+        arrived = distinct.where(F.isnotnull(id_column)).withColumns(address)
         if seen.exists():
             unseen = _unseen(arrived, seen)
         else:

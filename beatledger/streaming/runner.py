@@ -1,22 +1,33 @@
 """Open file streams and run streaming queries."""
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from beatledger import files
-from beatledger.operators.records import records_in, with_numeric_id
+from beatledger.layouts import KNOWN_TITLES, STANDARD_HEADER, Layout
+from beatledger.operators.records import field_values, records_in, with_numeric_id
 from beatledger.runtime import is_single_machine
-from beatledger.schema import INCIDENT_FIELDS, INPUT_SCHEMAS, BadInputError, require_columns
-from beatledger.sources.exports import read_other_layout
+from beatledger.schema import (
+    INCIDENT_FIELDS,
+    INPUT_SCHEMAS,
+    BadInputError,
+    require_columns,
+    require_names,
+)
+from beatledger.sources.exports import has_known_titles, with_places
 from beatledger.sources.tables import find_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_FOREIGN_HEADER = "The header is not the declared or standard header in "
+
 # Without a watermark, state grows with the input, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,11 +49,13 @@ class Pace:
     interval: str | None = None
 
 
-def read_arrivals(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, source: str, name: str, pace: Pace, header: str = STANDARD_HEADER
+) -> DataFrame:
     """The input table ``name`` as a stream of its Parquet files, or of CSV export files.
 
-    A stream cannot number the lines of export files, so their ``line_id`` is null. The files
-    that are there already are checked first, as a wrong layout would just yield no rows.
+    Lines of files come with their ``split`` in place of a ``line_id``, as only a batch can be
+    numbered. Incidents are read from files by the declared ``header``.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark would otherwise ignore a file that is a week older than the newest one seen.
@@ -54,16 +67,35 @@ def read_arrivals(spark: SparkSession, source: str, name: str, pace: Pace) -> Da
         return stream
     if name == "incident_revisions":
         raise FileNotFoundError(f"{source} holds no {name}.parquet")
-    lines = reader.text(_as_stream_path(spark, source), recursiveFileLookup=True).select(
-        F.lit(None).cast("long").alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+    text = reader.text(_as_stream_path(spark, source), recursiveFileLookup=True)
+    layout = Layout.of(header)
+    lines = _in_layout(with_places(text.withColumnRenamed("value", "line_text")), layout)
     if name == "incident_lines":
         return lines
-    if _has_files(spark, source) and read_other_layout(spark, source, INCIDENT_FIELDS) is not None:
-        raise BadInputError(f"Streams need exports with the standard header, unlike {source}")
-    return with_numeric_id(records_in(lines, INCIDENT_FIELDS))
+    return with_numeric_id(records_in(lines, INCIDENT_FIELDS, layout))
+
+
+def _in_layout(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines, with a check that stops the stream at the header of another layout.
+
+    Such a file may arrive at any time, and all its records would be dropped or misread. A
+    header that is merely cut short or renames a title passes like any other line.
+    """
+    require_names(layout.names, INCIDENT_FIELDS)
+    text = F.col("line_text")
+    needed = {title: name for title, name in KNOWN_TITLES.items() if name in INCIDENT_FIELDS}
+    proper_places = F.map_from_arrays(
+        F.lit(list(needed)), F.lit(list(map(layout.names.index, needed.values())))
+    )
+    titles = field_values(F.lower(text))
+    in_place = F.transform(titles, lambda title, at: proper_places[title] == at)
+    is_complete = F.size(F.array_compact(in_place)) == len(INCIDENT_FIELDS)
+    has_other_width = is_complete & (F.size(in_place) != len(layout.names))
+    is_foreign = has_known_titles(text) & (F.array_contains(in_place, False) | has_other_width)
+    complaint = F.raise_error(F.concat(F.lit(_FOREIGN_HEADER), "file_name"))
+    # A header has no field that starts with a digit, which spares records the parsing.
+    is_data = text.rlike(r'(?:\A|,)"?\d')
+    return lines.where(F.when(is_data, True).when(is_foreign, complaint).otherwise(True))
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
@@ -98,13 +130,17 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
+def _run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a query that keeps its progress in ``folder``, until it catches up or is stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _state_settings(spark):
         query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
+    except StreamingQueryException as error:
+        if refusal := re.search(rf"{_FOREIGN_HEADER}\w+:\S+", str(error)):
+            raise BadInputError(refusal[0]) from error
+        raise
     finally:
         query.stop()
 
@@ -118,4 +154,4 @@ def for_each_batch(
 ) -> None:
     """Hand each batch and its id to ``handle``, which may see the last one again after a stop."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    run_stream(stream.sparkSession, writer, folder, pace)
+    _run_stream(stream.sparkSession, writer, folder, pace)

@@ -4,11 +4,12 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from beatledger.operators.columns import small_table
 from beatledger.plans import correlations, forecasts, hotspots, periods, profiles, trends
 from beatledger.sinks import reports
-from beatledger.sinks.tables import REMOVED, KeyedTable
+from beatledger.sinks.keyed import REMOVED, KeyedTable
 from beatledger.versions import current_path, current_version, publish
 from tests.tables import assert_rows, incident, write_tables
 
@@ -111,7 +112,9 @@ class TestKeyedTable:
             table.upsert(changes(step))
             expected = {key: n for key, n in (expected | step).items() if n is not None}
             assert_rows(table.read(), expected.items())
-        assert len(table.superseded_paths()) == 8
+        assert [Path(path).name[:9] for path in table.superseded_paths()] == [
+            f"v{number:08d}" for number in (4, 3, 2, 1)
+        ]
         in_use = table.read().inputFiles()
         assert not any(path in name for path in table.superseded_paths() for name in in_use)
 
@@ -127,3 +130,14 @@ class TestKeyedTable:
             table.upsert(changes({"a": -1}), batch_id)
             table.replace(changes({"a": -2}), batch_id)
             assert table.read().collect() == [("a", batch_id)]
+
+    def test_only_the_touched_part_is_folded(self, spark, tmp_path, changes):
+        table = KeyedTable(spark, str(tmp_path), "key STRING, n INT", ["key"], F.length("key"), 1)
+        table.replace(changes({"a": 0, "b": 0, "cc": 0, "ddd": 0}))
+        table.upsert(changes({"a": 1, "ddd": 1}))
+        untouched = table.read([2, 3]).inputFiles()
+        table.upsert(changes({"a": 2}))
+        assert table.read([2, 3]).inputFiles() == untouched
+        assert len(table.read([1]).inputFiles()) == 1
+        table.upsert(changes({"ddd": None}))
+        assert_rows(table.read(), [("a", 2), ("b", 0), ("cc", 0)])

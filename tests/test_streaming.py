@@ -5,15 +5,18 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from beatledger.crosscheck import equivalent_sql
 from beatledger.plans.tallies import hour_totals
 from beatledger.schema import BadInputError, MissingColumnError
-from beatledger.sinks.tables import KeyedTable
+from beatledger.sinks.keyed import KeyedTable
+from beatledger.sources.stored import read_stream_quarantine
 from beatledger.streaming import intake, monitors
-from beatledger.streaming.runner import Pace
+from beatledger.streaming.runner import Pace, for_each_batch
 from tests.tables import (
     HEADER,
+    Stopped,
     as_line,
     assert_rows,
     assert_same_table,
@@ -59,6 +62,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_data, tmp_pa
 @pytest.mark.parametrize(
     ("job", "table"),
     [
+        (intake.stream_load_export, "lines"),
         (intake.stream_latest_revisions, "latest"),
         (intake.stream_late_reports, "weeks"),
         (monitors.stream_weekly_counts, "counts"),
@@ -119,17 +123,93 @@ def test_late_revisions_are_kept_aside(spark, tmp_path):
 
 
 def test_export_files_are_loaded_and_bad_lines_quarantined(spark, tmp_path):
-    # The last two lines are broken on purpose.
-    lines = [HEADER, as_line(incident(7)), "", HEADER, "7,cut", as_line(incident("x7"))]
+    # The last four lines are broken on purpose.
+    record = as_line(incident(7))
+    broken = ["7,cut", HEADER[:40], HEADER + record, as_line(incident("x7"))]
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
-    (inbox / "export.csv").write_text("\n".join(lines))
+    (inbox / "export.csv").write_text("\n".join([HEADER, record, "", HEADER, *broken]))
     loaded = intake.stream_load_export(spark, str(inbox), output)
     assert loaded.select("incident_id", "year").collect() == [(7, 2018)]
     assert hour_totals(spark, f"{output}/streamed_incidents").collect() == [(10, 10, 1)]
-    stored = spark.read.parquet(f"{output}/streamed_incidents/lines")
-    quarantine = stored.where("outcome = 'quarantine'")
-    assert_rows(quarantine.select("reason", "line_text"), zip(["malformed", "bad_id"], lines[-2:]))
+    quarantine = read_stream_quarantine(spark, f"{output}/streamed_incidents")
+    assert_rows(
+        quarantine.select("line_number", "reason", "line_text"),
+        zip(range(5, 9), ["malformed"] * 3 + ["bad_id"], broken),
+    )
+
+
+def test_lines_of_files_get_unique_ids_that_a_replay_repeats(spark, settings, stop_at, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4000"})
+    header, inbox = f"Note,{HEADER}", tmp_path / "inbox"
+    inbox.mkdir()
+
+    def load(output):
+        return intake.stream_load_export(spark, str(inbox), str(tmp_path / output), header=header)
+
+    for names in ("ab", "c"):
+        for name in names:
+            lines = [f"x,{as_line(incident(n, block=name))}" for n in range(100)]
+            (inbox / f"{name}.csv").write_text("\n".join([header, *lines]))
+        with stop_at("stopped"), pytest.raises(StreamingQueryException, match="Stopped"):
+            load("stopped")
+        undisturbed, resumed = load("undisturbed"), load("stopped")
+    assert resumed.select("line_id").dropna().distinct().count() == 300
+    assert_rows(resumed, undisturbed)
+
+
+@pytest.mark.parametrize("pace", [Pace(), ONE_BY_ONE])
+def test_unreadable_ids_are_set_aside_in_any_batching(spark, tmp_path, pace):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(2):
+        lines = [HEADER, as_line(incident(number)), as_line(incident("?", beat=f"9{number}"))]
+        (inbox / f"{number}.csv").write_text("\n".join(lines))
+    counts = monitors.stream_weekly_counts(spark, str(inbox), str(tmp_path), pace=pace)
+    assert counts.select("beat", "n").collect() == [("0111", 2)]
+    aside = spark.read.parquet(*map(str, tmp_path.glob("*/without_id/v*")))
+    assert_rows(aside.select("beat"), [("90",), ("91",)])
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (monitors.stream_weekly_counts, {("counts", "part=2012"), ("seen_ids", "part=2")}),
+        (monitors.stream_block_episodes, {("episodes", "part=2012")}),
+        (intake.stream_latest_revisions, {("latest", "part=2")}),
+        (intake.stream_late_reports, {("weeks", "part=0"), ("seen_ids", "part=2")}),
+    ],
+)
+def test_one_new_row_opens_only_its_own_parts(spark, tmp_path, monkeypatch, job, expected):
+    def run(*rows):
+        feed = [revision(row["incident_id"], "add", row) for row in rows]
+        deliver(tmp_path, INPUTS[job], rows if INPUTS[job] == "incidents" else feed)
+        job(spark, str(tmp_path), str(tmp_path / "output"))
+
+    run(*(incident(step << 22, f"{2010 + step}-06-01") for step in range(10)))
+    reads, parquet = [], DataFrameReader.parquet
+
+    def noted(reader, *paths):
+        reads.append({(Path(path).parts[-3], Path(path).name) for path in paths if "part=" in path})
+        return parquet(reader, *paths)
+
+    def without_reading_the_result(*arguments):
+        for_each_batch(*arguments)
+        raise Stopped
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noted)
+    monkeypatch.setattr(f"{job.__module__}.for_each_batch", without_reading_the_result)
+    with pytest.raises(Stopped):
+        run(incident((2 << 22) + 1, "2012-06-01"))
+    assert set().union(*reads) == expected
+
+
+def test_an_episode_grows_across_the_new_year(spark, tmp_path):
+    moments = ["2017-12-31 20:00", "2018-01-01 10:00", "2018-01-02 10:00", "2018-01-01 12:00"]
+    for moment in moments:
+        deliver(tmp_path, "incidents", [incident(1, moment)])
+    episodes = monitors.stream_block_episodes(spark, str(tmp_path), pace=ONE_BY_ONE)
+    assert_rows(episodes.drop("block"), [(datetime(2017, 12, 31, 20), datetime(2018, 1, 2, 10), 4)])
 
 
 def test_a_monitor_counts_every_record_of_arriving_export_files(spark, tmp_path):
