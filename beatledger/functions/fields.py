@@ -62,10 +62,11 @@ def street_of(block: Column) -> Column:
     return F.when(has_block_number(block), empty_as_null(F.substr(block, F.lit(7))))
 
 
-def normal_block(block: Column) -> Column:
-    """The block in upper case, without outer spaces and with single inner ones.
+def upper_case(text: Column) -> Column:
+    """The text in upper case. The root Unicode collation keeps the JVM's locale out of it."""
+    return F.upper(F.collate(text, "UNICODE")).cast("binary").cast("string")
+
 
-    The root Unicode collation keeps the JVM's locale out of the change of case.
-    """
-    tidy = F.regexp_replace(F.trim(block), " +", " ")
-    return F.upper(F.collate(tidy, "UNICODE")).cast("binary").cast("string")
+def normal_block(block: Column) -> Column:
+    """The block in upper case, without outer spaces and with single inner ones."""
+    return upper_case(F.regexp_replace(F.trim(block), " +", " "))

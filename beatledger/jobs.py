@@ -48,7 +48,9 @@ _MODULES = (
 
 
 def _is_job(function: Callable) -> bool:
-    """Whether a function makes a DataFrame from nothing but a session and a source."""
+    """Whether a public function makes a DataFrame from nothing but a session and a source."""
+    if function.__name__.startswith("_"):
+        return False
     signature = inspect.signature(function)
     required = [name for name, part in signature.parameters.items() if part.default is part.empty]
     return required == ["spark", "source"] and signature.return_annotation is DataFrame

@@ -6,7 +6,7 @@ one with the highest ``revision_id`` counts, whenever and however often it arriv
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.defaults import VIOLENT_CODES
@@ -50,3 +50,42 @@ def weekly_corrections(
     leaving = before.select("incident_id", *WEEK_KEYS, F.lit(-1).alias("change")).distinct()
     entering = after.select("incident_id", *WEEK_KEYS, F.lit(1).alias("change"))
     return leaving.unionByName(entering).groupBy(*WEEK_KEYS).agg(F.sum("change").alias("change"))
+
+
+def _row_digest(names: Sequence[str]) -> Column:
+    """A hash of a row. Spark's hash passes over nulls, so their places are hashed too."""
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A text that changes with the rows, but not with their order or their files."""
+    digest = _row_digest(rows.columns).cast("decimal(20, 0)")
+    return str(rows.agg(F.sum(digest)).first()[0])
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per incident that differs: ``change``, ``changed_fields`` and the new record.
+
+    The change is ``add``, ``amend`` or ``withdraw``. Fields are compared exactly, and two nulls
+    are equal. Most incidents do not change, so the snapshots first meet as ids and digests,
+    and only the records that differ are shuffled whole.
+    """
+    fields = [name for name in new.columns if name != "incident_id"]
+
+    def paired(value: Column, sides: Sequence[DataFrame]) -> DataFrame:
+        before, after = (
+            rows.select("incident_id", value.alias(name)).distinct()
+            for rows, name in zip(sides, ["old", "new"])
+        )
+        return before.join(after, "incident_id", "full").where("not old <=> new")
+
+    differing = lookup_side(paired(_row_digest(fields), [old, new]).select("incident_id"))
+    suspects = [rows.join(differing, "incident_id", "left_semi") for rows in (old, new)]
+    change = F.when(F.isnull("old"), "add").when(F.isnull("new"), "withdraw").otherwise("amend")
+    names = [F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in fields]
+    return paired(F.struct(fields), suspects).select(
+        "incident_id",
+        change.alias("change"),
+        F.when(change == "amend", F.concat_ws(",", *names)).alias("changed_fields"),
+        "new.*",
+    )

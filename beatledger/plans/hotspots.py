@@ -1,4 +1,4 @@
-"""Where incidents gather: rankings of blocks. Years are stored years, not event years."""
+"""Where incidents gather: rankings of blocks and areas. Years are stored, not event years."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from beatledger.defaults import HOTSPOT_YEARS
 from beatledger.functions.times import SECONDS_PER_DAY
+from beatledger.operators.areas import hot_areas
 from beatledger.operators.blocks import block_history, busiest_blocks
-from beatledger.operators.incidents import in_years, located, with_stored_year
+from beatledger.operators.incidents import in_years, located, with_stored_year, with_types
 from beatledger.operators.joins import join_null_safe
 from beatledger.operators.ranking import (
     busiest_first,
@@ -19,8 +20,10 @@ from beatledger.operators.ranking import (
     with_shares,
 )
 from beatledger.runtime import job_folder, materialize
+from beatledger.schema import require_columns
 from beatledger.sinks.reports import publish_csv
-from beatledger.sources.tables import read_incidents, read_records
+from beatledger.sinks.tables import publish_table
+from beatledger.sources.tables import read_incidents, read_records, scan_incidents
 
 
 def top_blocks(
@@ -112,3 +115,25 @@ def repeat_incidents(spark: SparkSession, source: str, *, days: int = 7) -> Data
     """
     history = block_history(read_incidents(spark, source), days * SECONDS_PER_DAY)
     return history.withColumnRenamed("recent", f"prior_{days}d")
+
+
+def hotspot_areas(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Sequence[int] = HOTSPOT_YEARS,
+    cell_feet: int = 1_000,
+    factor: float = 2.0,
+) -> DataFrame:
+    """Rank the contiguous map areas where incidents concentrate, across blocks and beats.
+
+    An area is named by its lowest cell, and ``share`` is its part of all incidents that have
+    coordinates. The hot cells are published with their area's position, for drawing a map.
+    """
+    fields = ["block", "year_text", "x_coordinate", "y_coordinate"]
+    incidents = scan_incidents(spark, source, fields)
+    require_columns(incidents, fields)
+    areas, cells = hot_areas(in_years(with_types(incidents), years), cell_feet, factor)
+    publish_table(cells, job_folder(spark, output, "hotspot_cells"))
+    return areas

@@ -5,17 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger import files
 from beatledger.defaults import VIOLENT_CODES
-from beatledger.operators import revisions
+from beatledger.operators import repairs, revisions
 from beatledger.operators.incidents import with_types
 from beatledger.operators.ranking import count_by
 from beatledger.operators.weekly import WEEK_KEYS, WEEKLY_SCHEMA, in_weeks
 from beatledger.runtime import job_folder, materialize
-from beatledger.schema import INCIDENT_FIELDS, TYPED_COLUMNS, BadInputError, require_columns
-from beatledger.sinks.tables import REMOVED, KeyedTable, write_incident_table
+from beatledger.schema import (
+    ANALYSIS_FIELDS,
+    EXPORT_FIELDS,
+    INCIDENT_FIELDS,
+    TYPED_COLUMNS,
+    BadInputError,
+    require_columns,
+)
+from beatledger.sinks.keyed import REMOVED, KeyedTable
+from beatledger.sinks.tables import publish_table, write_incident_table
 from beatledger.sources import stored
-from beatledger.sources.tables import read_incidents, read_raw_incidents, read_table
-from beatledger.versions import publish
+from beatledger.sources.tables import find_table, read_incidents, read_raw_incidents, read_table
+from beatledger.versions import label_of, publish
 
 
 def load_incident_table(
@@ -36,21 +45,69 @@ def load_incident_table(
     return stored.read_loaded(spark, folder).select(*TYPED_COLUMNS)
 
 
+def _whole_records(spark: SparkSession, source: str) -> DataFrame:
+    """All fields of the raw incidents, for jobs that tell incidents apart by their ids."""
+    raw = read_raw_incidents(spark, source, EXPORT_FIELDS)
+    require_columns(raw, EXPORT_FIELDS)
+    return raw.select(*EXPORT_FIELDS).where(F.isnotnull("incident_id"))
+
+
+def repair_incidents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Mend misspelt blocks, codes and beats, fill in wards, and store the result with a log.
+
+    Each incident is returned once with its repaired fields and, if its ward was borrowed, the
+    ``donor_id``. Other jobs can take the table's folder as their source. The log, in
+    ``repair_log``, has the incident, field, old and new value of every change.
+    """
+    codes, beats = (read_table(spark, source, name) for name in ("offence_codes", "beats"))
+    repaired = repairs.repaired(_whole_records(spark, source), codes, beats)
+    table = publish_table(repaired, job_folder(spark, output, stored.REPAIRED_TABLE))
+    log = table.select("incident_id", F.inline("repairs"))
+    publish_table(log, job_folder(spark, output, "repair_log"))
+    return table.select("incident_id", *repairs.REPAIRED_FIELDS, "donor_id")
+
+
+def compare_snapshots(
+    spark: SparkSession, source: str, output: str | None = None, *, previous: str | None = None
+) -> DataFrame:
+    """Publish the incidents that were added, amended or withdrawn since the ``previous`` source.
+
+    This stands in for a feed of revisions where only full exports arrive. The published
+    table has each new record whole. Without a previous snapshot, everything is an addition.
+    """
+    new = _whole_records(spark, source)
+    old = _whole_records(spark, previous) if previous else new.limit(0)
+    folder = job_folder(spark, output, "snapshot_changes")
+    changes = publish_table(revisions.snapshot_changes(old, new), folder)
+    return changes.select("incident_id", "change", "changed_fields", *ANALYSIS_FIELDS)
+
+
+def _snapshot_listing(spark: SparkSession, source: str) -> str:
+    return label_of(files.fingerprint(spark, find_table(spark, source, "incidents") or source))
+
+
 def merge_revisions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the feed of revisions into a stored copy of the incidents; return the live ones.
 
-    The snapshot is stored on the first run. After that only revised records are written,
-    and feeds may come in any order or more than once. Other jobs can take the table's
-    folder as their source.
+    The snapshot is stored on the first run. After that only revised records are read and
+    written, and feeds may come in any order or more than once. A snapshot with other rows
+    starts the table afresh; its rows are only looked at if its files have changed. Other jobs
+    can take the table's folder as their source.
     """
     folder = job_folder(spark, output, stored.MERGED_TABLE)
     table = stored.merged_table(spark, folder)
-    if not table.exists():
-        snapshot = read_raw_incidents(spark, source).select(*INCIDENT_FIELDS)
-        unrevised = {"revision_id": F.lit(None).cast("long"), "withdrawn": F.lit(False)}
-        table.replace(snapshot.distinct().withColumns(unrevised))
     latest = revisions.latest_revisions(read_table(spark, source, "incident_revisions"))
-    table.upsert(revisions.not_yet_applied(latest, table.read()))
+    snapshot = read_raw_incidents(spark, source).select(*INCIDENT_FIELDS)
+    stored_listing, _, stored_content = (table.origin() or "").partition(" ")
+    listing = _snapshot_listing(spark, source)
+    content = stored_content if listing == stored_listing else revisions.content_digest(snapshot)
+    origin = f"{listing} {content}"
+    if content == stored_content:
+        latest = revisions.not_yet_applied(latest, table.read_matching(latest))
+    else:
+        unrevised = {"revision_id": F.lit(None).cast("long"), "withdrawn": F.lit(False)}
+        table.replace(snapshot.distinct().withColumns(unrevised), origin=origin)
+    table.upsert(latest, origin=origin)
     return stored.read_merged(spark, folder)
 
 
@@ -65,17 +122,20 @@ def refresh_weekly_counts(
 
     The first run counts the snapshot, each incident once, and keeps that as the baseline.
     Corrections are always added to the baseline and never to their own result, so the job
-    can be repeated, also after the feed has grown.
+    can be repeated, also after the feed has grown. New snapshot files or other ``codes`` get
+    a new baseline.
     """
     incidents = read_incidents(spark, source)
     folder = job_folder(spark, output, "weekly_counts")
     baseline, current = (
-        KeyedTable(spark, f"{folder}/{name}", WEEKLY_SCHEMA, WEEK_KEYS)
+        KeyedTable(spark, f"{folder}/{name}", WEEKLY_SCHEMA, WEEK_KEYS, F.year("week_start"))
         for name in ("baseline", "current")
     )
-    if not current.exists():
+    origin = label_of(_snapshot_listing(spark, source), sorted(set(codes)))
+    if baseline.origin() != origin:
         each_once = in_weeks(incidents, codes).select("incident_id", *WEEK_KEYS).distinct()
-        baseline.replace(count_by(each_once, *WEEK_KEYS))
+        baseline.replace(count_by(each_once, *WEEK_KEYS), origin=origin)
+    if not current.exists():
         current.replace(baseline.read())
 
     feed = read_table(spark, source, "incident_revisions")

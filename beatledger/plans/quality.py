@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beatledger.functions import fields, times
 from beatledger.operators.columns import every_combination
 from beatledger.operators.incidents import located, with_types
+from beatledger.operators.joins import lookup_side
 from beatledger.operators.ranking import count_by
 from beatledger.schema import ANALYSIS_FIELDS
 from beatledger.sources.tables import read_incidents, read_raw_incidents, read_table
@@ -66,11 +67,15 @@ def field_quality_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_reports(spark: SparkSession, source: str) -> DataFrame:
-    """Cases that the analyses count more than once, through repeated rows or several records."""
+    """Cases that the analyses count more than once, through repeated rows or several records.
+
+    Few cases do, so the case numbers are counted first and only those cases are detailed.
+    """
     incidents = read_raw_incidents(spark, source, ["incident_id", "case_number", "date_text"])
     filed = with_types(incidents).where(~fields.is_blank(F.col("case_number")))
-    cases = (
-        count_by(filed, "case_number", "incident_id", "ts")
+    repeated = lookup_side(count_by(filed, "case_number").where("n > 1").drop("n"))
+    return (
+        count_by(filed.join(repeated, "case_number", "semi"), "case_number", "incident_id", "ts")
         .groupBy("case_number")
         .agg(
             F.sum("n").alias("n_rows"),
@@ -80,7 +85,6 @@ def duplicate_reports(spark: SparkSession, source: str) -> DataFrame:
             F.min("ts").alias("first_ts"),
         )
     )
-    return cases.where(F.col("n_rows") > 1)
 
 
 def block_spellings(spark: SparkSession, source: str) -> DataFrame:

@@ -8,10 +8,16 @@ import pytest
 from beatledger.crosscheck import equivalent_sql
 from beatledger.jobs import JOBS
 from beatledger.operators.weekly import WEEK_KEYS, WEEKLY_SCHEMA
-from beatledger.plans.maintenance import load_incident_table, merge_revisions, refresh_weekly_counts
+from beatledger.plans.maintenance import (
+    compare_snapshots,
+    load_incident_table,
+    merge_revisions,
+    refresh_weekly_counts,
+    repair_incidents,
+)
 from beatledger.plans.publishing import run_all_reports
 from beatledger.schema import BadInputError, MissingColumnError
-from beatledger.sinks.tables import KeyedTable
+from beatledger.sinks.keyed import KeyedTable
 from beatledger.versions import current_path, current_version
 from tests.tables import (
     Stopped,
@@ -123,6 +129,85 @@ def test_refreshing_moves_counts_and_can_be_repeated(spark, tmp_path):
     assert_rows(stored.read(), [(0, "0111", first, 1), (0, "0111", second, 1)])
 
 
+def test_a_new_snapshot_or_new_codes_get_a_new_baseline(spark, tmp_path):
+    monday, feed = date(2018, 6, 4), [revision(1, "withdraw", incident(1))]
+    old = write_tables(tmp_path / "old", incidents=[incident(9, beat="9")], incident_revisions=feed)
+    new = write_tables(tmp_path / "new", incidents=map(incident, [1, 2]), incident_revisions=feed)
+    output = str(tmp_path / "output")
+    stored = KeyedTable(spark, f"{output}/weekly_counts/current", WEEKLY_SCHEMA, WEEK_KEYS)
+    refresh_weekly_counts(spark, old, output)
+    for violent, options in enumerate([{}, {"codes": ["9001"]}]):
+        changed = refresh_weekly_counts(spark, new, output, **options)
+        assert_rows(changed, [(violent, "0111", monday, 2, 1)])
+        assert_rows(stored.read(), [(violent, "0111", monday, 1)])
+
+    merge_revisions(spark, old, output)
+    assert merge_revisions(spark, new, output).select("incident_id").collect() == [(2,)]
+
+
+def test_snapshots_are_compared_field_by_field(spark, tmp_path):
+    before = [incident(1), incident(1), incident(2), incident(3, district="x"), incident(4)]
+    after = [incident(1), incident(3, community_area="x"), incident(4, description=""), incident(5)]
+    old = write_tables(tmp_path / "old", incidents=before)
+    new = write_tables(tmp_path / "new", incidents=after * 2)
+    changes = compare_snapshots(spark, new, str(tmp_path), previous=old)
+    assert_rows(
+        changes.select("incident_id", "change", "changed_fields", "beat"),
+        [
+            (2, "withdraw", None, None),
+            (3, "amend", "district,community_area", "0111"),
+            (4, "amend", "description", "0111"),
+            (5, "add", None, "0111"),
+        ],
+    )
+    written = spark.read.parquet(current_path(spark, f"{tmp_path}/snapshot_changes"))
+    records = written.where("change != 'withdraw'").drop("change", "changed_fields")
+    expected = spark.read.parquet(f"{new}/incidents.parquet").where("incident_id > 1").distinct()
+    assert_rows(records, expected)
+    assert compare_snapshots(spark, new, previous=new).isEmpty()
+    assert {row.change for row in compare_snapshots(spark, new).collect()} == {"add"}
+
+
+def test_repairs_are_stored_and_logged(spark, tmp_path):
+    rows = [
+        incident(1, "2018-01-03", block="A ST", ward="07"),
+        incident(2, "2018-01-01", block="A ST", ward="50"),
+        *[incident(3, "2018-01-02", block=" a  st", iucr="31a ", beat="111", ward="51")] * 2,
+        incident(4, "2001-01-01", block="A ST", ward=None),
+        incident(5, block="A ST", date_text="never", iucr="x", ward="0"),
+        incident(6, block="  ", ward=None),
+    ]
+    folder = write_tables(
+        tmp_path, incidents=rows, offence_codes=[{"iucr": "031A"}], beats=[{"beat": "0111"}]
+    )
+    assert_rows(
+        repair_incidents(spark, folder, folder),
+        [
+            (1, "A ST", "9001", "0111", "7", None),
+            (2, "A ST", "9001", "0111", "50", None),
+            (3, "A ST", "031A", "0111", "7", 1),
+            (4, "A ST", "9001", "0111", "50", 2),
+            (5, "A ST", "x", "0111", None, None),
+            (6, None, "9001", "0111", None, None),
+        ],
+    )
+    assert_rows(
+        spark.read.parquet(current_path(spark, f"{folder}/repair_log")),
+        [
+            (1, "ward", "07", "7"),
+            (3, "block", " a  st", "A ST"),
+            (3, "iucr", "31a ", "031A"),
+            (3, "beat", "111", "0111"),
+            (3, "ward", "51", "7"),
+            (4, "ward", None, "50"),
+            (5, "ward", "0", None),
+            (6, "block", "  ", None),
+        ],
+    )
+    counts = JOBS["block_counts"](spark, f"{folder}/repaired_incidents")
+    assert_rows(counts, [("A ST", 4), (None, 1)])
+
+
 def test_a_restarted_run_redoes_only_what_is_unfinished(spark, small_data, tmp_path, stop_at):
     def versions():
         steps = (tmp_path / "reports").iterdir()

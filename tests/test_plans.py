@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from beatledger.jobs import JOBS
+from beatledger.operators import joins
 from beatledger.plans.maintenance import load_incident_table
-from tests.tables import incident, write_tables
+from tests.tables import HEADER, as_line, incident, write_tables
 
 ONE_SCAN_JOBS = """
     monthly_average arrests_by_month arrests_by_weekday arrests_by_hour seasonal_index
@@ -18,8 +20,9 @@ ONE_SCAN_JOBS = """
     approx_similar_blocks period_comparison ward_month_rates paired_period_test ward_period_tests
     cutoff_scan period_bootstrap lag_features_by_beat lag_features_global dense_weekly_features
     encode_features weekly_forecast smoothed_weekly_levels beat_profile_clusters comma_split_audit
-    field_quality_report duplicate_reports block_spellings approx_heavy_blocks
+    field_quality_report hotspot_areas block_spellings approx_heavy_blocks
 """.split()
+SCAN_OF_ALL_LINES = r"FileScan text|Scan ExistingRDD\[file_name#\d+,split#\d+L,line_text"
 
 
 @pytest.fixture
@@ -70,14 +73,33 @@ def test_leaders_are_cut_down_before_the_shuffle(plans, small_data):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plans("top_blocks_per_ward", small_data))
 
 
-def test_a_second_with_very_many_incidents_is_split_among_tasks(plans, settings, tmp_path):
-    settings(
-        {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        }
-    )
+def test_a_second_with_very_many_incidents_is_split_among_tasks(spark, like_a_cluster, tmp_path):
     folder = write_tables(tmp_path, incidents=map(incident, range(12_000)))
-    assert "SortMergeJoin(skew=true)" in plans("repeat_incidents", folder)
+    tasks = JOBS["repeat_incidents"](spark, folder).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 12_000 and max(sizes) < 4_500
+
+
+def test_only_repeated_cases_are_detailed(plans, small_data):
+    plan = plans("duplicate_reports", small_data)
+    first, second = re.findall(r"/incidents\.parquet.*ReadSchema: struct<(.*)>", plan)
+    assert first == "case_number:string" and second.count(":") == 3
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
+@pytest.mark.parametrize("n_headers", [1, 2])
+def test_headers_go_without_a_sort_or_shuffle_of_all_lines(plans, monkeypatch, tmp_path, n_headers):
+    for number in range(12):
+        header = HEADER + " " * (number % n_headers)
+        (tmp_path / f"{number}.csv").write_text(f"{header}\n{as_line(incident(number))}")
+    # Room for the distinct headers, but not for one per file.
+    monkeypatch.setattr(joins.lookup_side, "__defaults__", (1_000,))
+    for name in ("scan_export_csv", "lines_without_headers"):
+        plan = plans(name, str(tmp_path))
+        steps = re.sub(r"(?m)^[ :+\-*()\d]*", "", plan).splitlines()
+        scans = [at for at, step in enumerate(steps) if re.match(SCAN_OF_ALL_LINES, step)]
+        assert scans
+        for at in scans:
+            consumer = next(s for s in reversed(steps[:at]) if not re.match("Project|Filter", s))
+            assert re.match("BroadcastHashJoin|(Object)?HashAggregate", consumer)
