@@ -7,7 +7,7 @@ It shortens chains geometrically and never increases the number of edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.operators.joins import lookup_side
+from beatledger.operators.joins import join_salted
 from beatledger.runtime import materialize
 
 
@@ -23,8 +23,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's higher neighbours at its lowest one. One root may have most edges."""
-    onward = lookup_side(_lowest_neighbours(edges).withColumnRenamed("node", "root"))
-    joined = edges.join(onward, "root", "left")
+    onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
+    joined = join_salted(edges, onward, "root", "node", "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

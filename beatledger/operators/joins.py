@@ -63,3 +63,12 @@ def once_per_salt(rows: DataFrame) -> DataFrame:
     only = F.array(F.bit_count(salts - 1))
     listed = F.when((salts > 0) & (F.bit_count(salts) == 1), only).when(salts.isNotNull(), every)
     return rows.withColumn("salt", F.explode(listed)).drop("salts")
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join without a broadcast, in which one ``key`` may hold most rows."""
+    salted = rows.select("*", salt(row_id))
+    wanted = salted.groupBy(key).agg(salts_in_use(F.col("salt")))
+    return salted.join(once_per_salt(wanted.join(lookup, key)), [key, "salt"], how).drop("salt")
