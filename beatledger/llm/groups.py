@@ -29,6 +29,12 @@ def with_group_values(
     return rows.join(partial.withColumns(whole), [key, "salt"])
 
 
+def join_by_salt(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join that spreads a hot ``key`` by copying its lookup rows to each ``salt``."""
+    copies = rows.select(key, "salt").distinct().join(lookup, key)
+    return rows.join(copies, [key, "salt"])
+
+
 def with_running_totals(
     rows: DataFrame, values: Sequence[str], keys: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.llm.documents import MISSING_ID, exact_threshold, keyed, unwrapped
-from beatledger.llm.groups import salt_of, with_group_values
+from beatledger.llm.groups import join_by_salt, salt_of, with_group_values
 from beatledger.llm.prefix_tree import PrefixTree
 from beatledger.llm.scratch import Scratch
 from beatledger.llm.shingles import ordered_sets
@@ -172,7 +172,7 @@ class _Join:
         if roots is not None:
             nodes = nodes.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
         keys = self._sets.select("key", "size", "digest").distinct()
-        linkable = keys.join(nodes, "digest").withColumn("salt", salt_of("key"))
+        linkable = join_by_salt(keys.withColumn("salt", salt_of("key")), nodes, "digest")
         led = with_group_values(linkable, "node", first=(F.min, "key"))
         alone = keys.where("digest is null").withColumn("first", F.col("key"))
         both = led.unionByName(alone, allowMissingColumns=True)
