@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,16 +16,30 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may hold megabytes, so row groups are kept small and measured from the first row on.
 _PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
+
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Have Spark free a query's shuffle files when it ends, not at some later collection.
+
+    The setting lasts while any thread is writing. A session that has its own keeps that.
+    """
+    with _writers_lock:
+        is_ours = spark in _writers or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _writers[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        with _writers_lock:
+            if is_ours:
+                _writers[spark] -= 1
+            if is_ours and not _writers[spark]:
+                del _writers[spark]
+                spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 class Scratch:
