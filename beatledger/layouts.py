@@ -16,9 +16,8 @@ KNOWN_TITLES = {
 }
 
 
-def _spellings(title: str) -> str:
-    quoted = '"' + title.replace('"', '""') + '"'
-    return f"(?:{re.escape(title)}|{re.escape(quoted)})"
+def _quoted(title: str) -> str:
+    return '"' + title.replace('"', '""') + '"'
 
 
 @dataclass(frozen=True)
@@ -43,7 +42,10 @@ class Layout:
 
     def is_header(self, line: Column) -> Column:
         """Whether the whole line is these titles, quoted or not, after any byte order mark."""
-        return line.rlike(rf"\A\ufeff?{','.join(map(_spellings, self.titles))}\z")
+        fields = [f"(?:{re.escape(title)}|{re.escape(_quoted(title))})" for title in self.titles]
+        # Looking at the end first spares nearly every record the pattern.
+        ends_alike = line.endswith(self.titles[-1]) | line.endswith(_quoted(self.titles[-1]))
+        return ends_alike & line.rlike(rf"\A\ufeff?{','.join(fields)}\z")
 
 
 STANDARD_LAYOUT = Layout.of(STANDARD_HEADER)

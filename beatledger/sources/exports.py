@@ -115,20 +115,26 @@ def read_export_fields(
 ) -> DataFrame:
     """The records of all files, each file read strictly by its own header.
 
-    A file without a header has the standard layout. A field that some file lacks is not
-    returned, so a job that needs it fails instead of missing that file's values.
+    A file without a header has the standard layout. A field that no file has is not returned.
+    One that only some files lack fails the job that uses it, with the name of such a file.
     """
     lines, header = with_places(scan_lines(spark, path)), F.col("header")
     recognised = F.when(has_known_titles(header), header).otherwise(STANDARD_HEADER)
     found, indexed = _by_header(lines, first_lines(lines).withColumn("header", recognised))
     layouts = list(map(Layout.of, [row.header for row in found] or [STANDARD_HEADER]))
-    common = [name for name in fields if all(name in layout.names for layout in layouts)]
+    offered = [name for name in fields if any(name in layout.names for layout in layouts)]
 
     def read(index: int, layout: Layout) -> DataFrame:
         own = indexed.where(F.col("index") == index).select("line_text")
         if years and layout.names == EXPORT_FIELDS:
             own = records.possibly_in_years(own, years)
-        return records.records_in(own, common, layout).select(*common)
+        lacking = {
+            name: F.raise_error(f"{found[index].file} lacks the column {name}").cast("string")
+            for name in offered
+            if name not in layout.names
+        }
+        present = [name for name in offered if name not in lacking]
+        return records.records_in(own, present, layout).withColumns(lacking).select(*offered)
 
     return reduce(DataFrame.union, (read(*numbered) for numbered in enumerate(layouts)))
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from beatledger.crosscheck import equivalent_sql
@@ -254,7 +254,7 @@ def test_a_folder_of_mixed_layouts_is_read_whole_or_refused(spark, tmp_path):
 
     (tmp_path / "narrow.csv").write_text("ID,Date\n1,06/04/2018 10:00:00 AM")
     assert profiles.monthly_average(spark, str(tmp_path)).first()[-1] == 151
-    with pytest.raises(AnalysisException, match="year_text"):
+    with pytest.raises(SparkRuntimeException, match="narrow.csv lacks the column year_text"):
         hotspots.top_blocks(spark, str(tmp_path))
 
 
