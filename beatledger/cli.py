@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from beatledger.jobs import JOBS
@@ -12,15 +12,15 @@ from beatledger.runtime import build_session, job_folder
 from beatledger.sinks.tables import publish_table
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="beatledger",
         description=__doc__,
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
+    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs listed below")
     parser.add_argument("source", help="a data folder, a Parquet table or CSV exports")
     parser.add_argument("--output", help="the folder under which to publish the results")
     parser.add_argument(
@@ -61,11 +61,11 @@ def job_arguments(job: Callable, settings: Sequence[str]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job. A saved result goes to ``<output>/results/<job>`` as Parquet."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = parser.parse_args(argv)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     if options.save and not options.output:
         parser.error("--save needs --output")
     try:
