@@ -4,7 +4,7 @@ Equal sets are joined once. Two sets can only link if their prefixes, the rarest
 meet. Each set is stored in one tree of bounded size, together with sets whose prefixes meet
 its own, and it is sent as a probe only to trees that hold such a set.
 
-Classes need far fewer comparisons than pairs do. A first round joins each tree with itself and
+Classes need far fewer comparisons than pairs do. A first pass joins each tree with itself and
 its neighbour. The second looks only at sets that are still in different classes, with the
 smaller class probing. So a huge group of near copies costs time in proportion to its size.
 """

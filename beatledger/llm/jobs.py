@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.llm.chat import format_conversations, text_parts
 from beatledger.llm.contamination import find_leaks
 from beatledger.llm.jaccard import jaccard_classes
 from beatledger.llm.language import fit_languages, identify_languages
@@ -25,6 +26,12 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations as training texts with their loss masks and token counts."""
+    turns = read_table(spark, folder, "conversations")
+    return format_conversations(turns.withColumn("parts", text_parts()))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every 50th id, the five other embeddings with the highest quantised inner product."""
     embeddings = read_table(spark, folder, "embeddings")
@@ -63,7 +70,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict, with a fifth of the labels held out."""
+    """Each document's quality score and prediction, with a fifth of the labels held out."""
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
     model = fit_quality(documents, read_table(spark, folder, "labels").where(~held_out))
     accepted = (F.col("score") >= MIN_SCORE).cast("int")
@@ -93,3 +100,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of a document and a benchmark item that it contains."""
     documents = read_table(spark, folder, "documents")
     return find_leaks(documents, read_table(spark, folder, "benchmark"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_quality,
+        near_duplicate_classes,
+        repeated_bytes,
+        benchmark_leaks,
+        source_mixture,
+        document_languages,
+        token_lengths,
+        formatted_conversations,
+        archived_pages,
+        nearest_embeddings,
+    )
+}

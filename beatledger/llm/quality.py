@@ -29,10 +29,10 @@ def _training_sample(
 ) -> DataFrame:
     """``draw, label, text`` of labelled documents, taken in a seeded order until a bound is met."""
     marked = labels.where(F.col("quality").isin(0, 1))
-    verdicts = marked.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    targets = marked.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     rows = keyed(documents)
     sizes = rows.select("key", "row.doc_id", F.octet_length("row.text").alias("size"))
-    eligible = sizes.where(F.col("size").between(1, max_bytes)).distinct().join(verdicts, "doc_id")
+    eligible = sizes.where(F.col("size").between(1, max_bytes)).distinct().join(targets, "doc_id")
     drawn = eligible.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
     chosen = (
         drawn.orderBy("draw")

@@ -1,10 +1,12 @@
-"""The jobs whose results SQL can state, against their statements."""
+"""The jobs against their SQL statements, and from the command line."""
 
 import pytest
 
+from beatledger.cli import main
 from beatledger.llm import jobs
+from beatledger.versions import current_path
 from tests.llm.corpus import stated_result
-from tests.tables import assert_same_table
+from tests.tables import assert_same_table, read_rows
 
 
 @pytest.mark.parametrize(
@@ -18,3 +20,10 @@ from tests.tables import assert_same_table
 )
 def test_job_equals_its_statement(spark, data, job):
     assert_same_table(job(spark, data), stated_result(job, data))
+
+
+def test_the_command_line_saves_a_result(spark, small_data, tmp_path):
+    main(["formatted_conversations", small_data, "--output", str(tmp_path)], jobs.JOBS)
+    saved = spark.read.parquet(current_path(spark, f"{tmp_path}/results/formatted_conversations"))
+    n_turns = sum(row.n_turns for row in saved.collect())
+    assert n_turns == len(read_rows(small_data, "conversations"))

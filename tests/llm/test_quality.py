@@ -94,5 +94,5 @@ def test_held_out_accuracy(spark, data):
     found = document_quality(spark, data).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)
     for label in (0, 1):
-        verdicts = [r.predicted for r in found if r.held_out and truth.get(r.doc_id) == label]
-        assert np.mean(np.equal(verdicts, label)) > 0.9
+        guesses = [r.predicted for r in found if r.held_out and truth.get(r.doc_id) == label]
+        assert np.mean(np.equal(guesses, label)) > 0.9
