@@ -119,15 +119,11 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return whole.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _measures(vectors: DataFrame) -> list[int]:
-    """The number of vectors, their greatest length and their greatest magnitude."""
-    count, width, low, high = vectors.agg(
-        F.count("*"),
-        F.max(F.size("vector")),
-        F.min(F.array_min("vector")),
-        F.max(F.array_max("vector")),
-    ).first()
-    return [max(count, 1), width or 1, max(-(low or 0), high or 0)]
+def _measures(vectors: DataFrame) -> tuple[int, int, float]:
+    """The number of vectors, their greatest length and their greatest Euclidean norm."""
+    norm = F.aggregate("vector", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
+    count, width, largest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
+    return max(count, 1), width or 1, largest or 0.0
 
 
 def _ranked(scored: DataFrame, k: int, *lists: str) -> DataFrame:
@@ -205,8 +201,8 @@ def top_inner_products(
     numbered = _one_per_id(candidates).withColumn("copy", copy)
     candidates = scratch.store(numbered.where(F.col("copy") <= k + 1).drop("copy"))
 
-    counts, widths, magnitudes = zip(_measures(queries), _measures(candidates))
-    highest_score = math.prod(magnitudes) * max(widths)
+    counts, widths, norms = zip(_measures(queries), _measures(candidates))
+    highest_score = math.prod(norms)
     if highest_score >= 2**62:
         raise ValueError("The inner products of these vectors may not fit 64 bits")
     # Floating-point products are much faster, and exact while every sum is below 2 ** 53.
