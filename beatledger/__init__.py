@@ -5,4 +5,4 @@ They are built from the DataFrame operators in ``beatledger.operators`` and the
 expressions in ``beatledger.functions``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -26,12 +26,14 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start or join a session. Sizing is left to the cluster's own configuration.
 
     The jobs rely on adaptive execution to merge small shuffle partitions and to split
-    the partition of a hot join key.
+    the partition of a hot join key. Streams and iterations repeat more small steps than
+    Spark keeps compiled by default.
     """
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
