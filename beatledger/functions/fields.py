@@ -63,10 +63,14 @@ def street_of(block: Column) -> Column:
 
 
 def upper_case(text: Column) -> Column:
-    """The text in upper case. The root Unicode collation keeps the JVM's locale out of it."""
-    return F.upper(F.collate(text, "UNICODE")).cast("binary").cast("string")
+    """The text in upper case. The root Unicode collation keeps the JVM's locale out of it.
+
+    That is slow, so it is spared the many texts that have no character from ``a`` on.
+    """
+    converted = F.upper(F.collate(text, "UNICODE")).cast("binary").cast("string")
+    return F.when(text.rlike("[^ -`]"), converted).otherwise(text)
 
 
 def normal_block(block: Column) -> Column:
     """The block in upper case, without outer spaces and with single inner ones."""
-    return upper_case(F.regexp_replace(F.trim(block), " +", " "))
+    return F.regexp_replace(F.trim(upper_case(block)), "  +", " ")

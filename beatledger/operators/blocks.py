@@ -130,17 +130,22 @@ def episode_changes(known: DataFrame, spans: DataFrame, gap_seconds: int) -> Dat
     reach = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = first <= reach + F.lit(gap_seconds).cast("interval second")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start, is_known, is_inner = F.col("start"), ~F.col("is_new"), F.col("is_inner")
+    # A known episode that no longer opens one counts towards the whole and also on its own.
+    roles = F.when(is_known & (first != start), F.lit([False, True])).otherwise(F.lit([False]))
     episodes = (
         pieces.withColumn("opens", F.when(continues, None).otherwise(first))
         .withColumn("start", F.max("opens").over(so_far))
-        .groupBy("block", "start")
+        .withColumn("is_inner", F.explode(roles))
+        .groupBy("block", F.when(is_inner, first).otherwise(start).alias("first_ts"), is_inner)
         .agg(
-            F.struct(F.min(first).alias("first_ts"), F.max(last).alias("last_ts")).alias("whole"),
-            F.collect_list(F.when(~F.col("is_new"), F.struct(first, last))).alias("former"),
+            F.max(last).alias("end"),
+            F.max(F.when(is_known & (first == start), last)).alias("former_end"),
             F.sum("n").alias("n"),
             F.bool_or("is_new").alias("has_grown"),
         )
     )
-    extents = F.explode(F.array_union(F.array("whole"), "former"))
-    listed = episodes.where("has_grown").withColumn("extent", extents)
-    return listed.select("block", "extent.*", "n", F.expr("extent != whole").alias("absorbed"))
+    end = F.col("end")
+    ends = F.when(F.col("former_end") != end, F.array(end, "former_end")).otherwise(F.array(end))
+    changed = episodes.where(F.col("has_grown") | is_inner).withColumn("last_ts", F.explode(ends))
+    return changed.select("block", first, last, "n", (is_inner | (last != end)).alias("absorbed"))

@@ -11,7 +11,7 @@ from beatledger.runtime import materialize
 MAX_BROADCAST_BYTES = 64 << 20
 
 _CELL_OVERHEAD_BYTES = 16
-_SALTS = 64
+_SALTS = 63
 
 
 def table_bytes(rows: DataFrame) -> Column:
@@ -47,7 +47,7 @@ def join_null_safe(
 
 
 def salt(row_id: str) -> Column:
-    """The ``salt`` that spreads the rows of a hot join key over 64 tasks."""
+    """The ``salt`` that spreads the rows of a hot join key over some sixty tasks."""
     return F.pmod(F.hash(row_id), F.lit(_SALTS)).alias("salt")
 
 
@@ -59,10 +59,10 @@ def salts_in_use(row_salt: Column) -> Column:
 def once_per_salt(rows: DataFrame) -> DataFrame:
     """A copy of each row for every ``salt`` among its ``salts``, so that quiet keys stay single."""
     salts = F.col("salts")
-    every = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda at: F.getbit(salts, at) == 1)
-    only = F.array(F.bit_count(salts - 1))
-    listed = F.when((salts > 0) & (F.bit_count(salts) == 1), only).when(salts.isNotNull(), every)
-    return rows.withColumn("salt", F.explode(listed)).drop("salts")
+    lowest = F.bit_count(salts.bitwiseXOR(salts - 1)) - 1
+    highest = F.when(F.bit_count(salts) == 1, lowest).otherwise(_SALTS - 1)
+    copies = rows.withColumn("salt", F.explode(F.sequence(lowest, highest)))
+    return copies.where(F.getbit(salts, "salt") == 1).drop("salts")
 
 
 def join_salted(

@@ -9,6 +9,7 @@ from beatledger.operators.blocks import SLICE_SECONDS
 from beatledger.operators.columns import evaluated_once
 from beatledger.operators.incidents import located, timed, with_types
 from beatledger.operators.joins import lookup_side, once_per_salt, salt, salts_in_use
+from beatledger.operators.ranking import top_k_per_group
 from beatledger.runtime import materialize
 
 REPAIRED_FIELDS = ("block", "iucr", "beat", "ward")
@@ -17,7 +18,8 @@ _CODE_LENGTH = 4
 
 
 def _tidy_block() -> Column:
-    return F.nullif(fields.normal_block(F.col("block")), F.lit(""))
+    block = F.col("block")
+    return F.when(~fields.is_blank(block), fields.normal_block(block))
 
 
 def _sound_ward() -> Column:
@@ -69,7 +71,8 @@ def _nearest_donors(moments: DataFrame, slice_seconds: int) -> DataFrame:
         terms = F.struct(distance, donor["id"].alias("id"), donor["ward"].alias("ward"))
         return F.when(donor.isNotNull(), terms)
 
-    offered = sliced.join(handed.where("needs > 0"), ["block", "slice"]).withColumns(sides)
+    needed = handed.where("needs > 0").select("block", "slice", *sides)
+    offered = sliced.join(needed, ["block", "slice"]).withColumns(sides)
     return offered.withColumn("nearest", F.least(offer(F.col("before")), offer(F.col("after"))))
 
 
@@ -104,7 +107,8 @@ def repaired(incidents: DataFrame, offence_codes: DataFrame, beats: DataFrame) -
     Blocks are tidied in case and spacing, and codes and beats are respelled where that makes
     them known. A sound ward loses its padding, and any other is borrowed or becomes null.
     """
-    once = incidents.distinct().withColumn("_old", F.struct(*REPAIRED_FIELDS))
+    single = top_k_per_group(incidents, ["incident_id"], ["incident_id"], 1)
+    once = single.withColumn("_old", F.struct(*REPAIRED_FIELDS))
     ward = F.coalesce(_sound_ward(), "donor_ward").cast("string")
     located_anew = once.join(borrowed_wards(incidents), "incident_id", "left").withColumns(
         {"block": _tidy_block(), "ward": ward}
