@@ -1,8 +1,8 @@
 """A lossless reduction of a corpus to the passages that a search for repeats must sort.
 
-A window's anchor is its half-length substring with the smallest fingerprint, so equal windows
-have equal anchors. Consecutive windows with the same anchor form a piece. Counting anchors and
-pieces over the whole corpus then shows what can stay out of the suffix sort:
+A window's anchor is, of its substrings two thirds as long, that with the smallest fingerprint, so
+equal windows have equal anchors. Consecutive windows with the same anchor form a piece. Counting
+anchors and pieces over the whole corpus then shows what can stay out of the suffix sort:
 
 - all but one copy of a piece, whose windows are known to be repeated;
 - a piece whose anchor no other piece has, since none of its windows can meet a new partner.
@@ -35,7 +35,8 @@ COPIED = -1
 
 _PASSAGES = f"key {KEY_TYPE}, start long, end long, part long"
 _WINDOWS_AT_ONCE = 1 << 16
-_PIECES_PER_BLOCK = 80_000
+_PIECES_PER_BLOCK = 100_000
+_MAX_BLOCK_BYTES = 8 << 20
 _BLOCKS_PER_OWNER = 2
 _QUESTION_WIDTHS = (8, 4)
 _ANSWER_WIDTH = 6
@@ -52,7 +53,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _pieces(offsets: np.ndarray, data: np.ndarray, length: int) -> Iterator[list[np.ndarray]]:
     """The start, end, anchor and fingerprint of the pieces, a cache-sized stretch at a time."""
-    size = (length + 1) // 2
+    size = length - length // 3
     yield [np.zeros(0, np.int64)] * 4
     for base in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         stretch = data[base : base + _WINDOWS_AT_ONCE + length - 1]
@@ -122,7 +123,8 @@ def candidate_passages(documents: DataFrame, length: int, part_bytes: int) -> Da
     divided by anchor into one part per ``part_bytes`` of corpus; equal windows share a part.
     """
     n_bytes = max(1, text_bytes(documents))
-    block_bytes = _PIECES_PER_BLOCK * min(math.ceil(length / 4), 100)
+    # The anchor changes about six times over the length of a window.
+    block_bytes = min(_PIECES_PER_BLOCK * math.ceil(length / 6), _MAX_BLOCK_BYTES)
     n_owners = math.ceil(n_bytes / block_bytes / _BLOCKS_PER_OWNER)
     question = partial(_question, length, n_owners, math.ceil(n_bytes / part_bytes))
     questions = map_text_blocks(documents, question, PARCELS, block_bytes)

@@ -43,7 +43,7 @@ def _located(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     """The ranges of documents that the marked windows of each block cover."""
     for origins, marks in each_row(batches):
         offsets, ids, hashes, starts = unpack(origins)
-        windows = np.sort(unpack(marks)[0])
+        [windows] = unpack(marks)
         passages = np.searchsorted(offsets, windows, "right") - 1
         first, last = merged_ranges(passages, windows, windows + length)
         passages = passages[first]

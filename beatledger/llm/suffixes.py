@@ -71,16 +71,20 @@ def _triples(symbols: np.ndarray, wanted: np.ndarray) -> Columns:
     return _following(symbols, _sampled_positions(len(symbols)), 3)
 
 
-def _merge_records(
-    symbols: np.ndarray, wanted: np.ndarray, ranked: np.ndarray, ranks: np.ndarray
-) -> Columns:
+def _leaned_on(wanted: np.ndarray) -> np.ndarray:
+    """Which sampled suffixes lie at most two steps after a wanted one."""
+    flags = np.pad(wanted.astype(bool), (2, 1))
+    return (flags[2:] | flags[1:-1] | flags[:-2])[_sampled_positions(len(wanted))]
+
+
+def _merge_records(symbols: np.ndarray, wanted: np.ndarray, ranks: np.ndarray) -> Columns:
     """Per wanted suffix: its position, two symbols and the next two sampled suffixes' ranks.
 
     That is enough to compare any two suffixes, since both reach sampled positions after the
     same number of at most two steps.
     """
     rank_at = np.zeros(len(symbols) + 3, np.int64)
-    rank_at[_sampled_positions(len(symbols))[ranked]] = ranks
+    rank_at[_sampled_positions(len(symbols))[_leaned_on(wanted)]] = ranks
     positions = np.flatnonzero(wanted)
     kind = positions % 3
     near, far = rank_at[positions + (kind == 0)], rank_at[positions + 2 - (kind == 1)]
@@ -132,8 +136,12 @@ def _sent(blocks: DataFrame, send: Callable[..., pa.RecordBatch]) -> DataFrame:
 
 
 def _gathered(parcels: DataFrame, widths: list[int]) -> DataFrame:
-    """The records that were sent back to each block."""
-    return receive(parcels, widths, lambda block, _, *columns: block_row(block, *columns), BLOCKS)
+    """Per block, the last field of the records sent back to it, in the order of the first."""
+
+    def gather(block: int, senders: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        return block_row(block, columns[-1][np.argsort(columns[0])])
+
+    return receive(parcels, widths, gather, BLOCKS)
 
 
 class _Level(NamedTuple):
@@ -188,10 +196,8 @@ class SuffixSort:
             triples = _triples(symbols, wanted)
             firsts, places = distinct_rows(*triples)
             distinct = [column[firsts] for column in triples]
-            flags = np.pad(wanted.astype(bool), (2, 1))
-            leaned_on = (flags[2:] | flags[1:-1] | flags[:-2])[_sampled_positions(len(symbols))]
             buckets = count_not_above(splitters, distinct)
-            return ask(block, buckets, distinct, widths, [places, leaned_on])
+            return ask(block, buckets, distinct, widths, [places, _leaned_on(wanted)])
 
         def name(bucket: int, *triples: np.ndarray) -> np.ndarray:
             return bucket * stride + distinct_rows(*triples)[1] + 1
