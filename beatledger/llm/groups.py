@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 4_096
+SALTS = 1_024
 
 
 def salt_of(*columns: str | Column) -> Column:
