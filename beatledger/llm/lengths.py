@@ -16,7 +16,7 @@ from beatledger.llm.groups import with_running_totals
 from beatledger.llm.scratch import Scratch
 from beatledger.llm.vocabulary import GENERAL_RANKS, TokenCounter, read_ranks
 
-_LENGTHS_PER_SECTION = 4_096
+_LENGTHS_PER_SECTION = 256
 
 
 def length_histogram(documents: DataFrame, ranks_file: str = GENERAL_RANKS) -> DataFrame:
