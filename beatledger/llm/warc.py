@@ -1,19 +1,30 @@
 """Web archives: a deduplicating writer, and a reader that salvages damaged files."""
 
+import codecs
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatledger import files
 from beatledger.llm.batches import stream_rows
 from beatledger.llm.groups import salt_of, with_group_values
 from beatledger.llm.scratch import Scratch
-from beatledger.llm.warc_format import BLANK_LINE, Gap, Record, gzip_member, record_bytes, salvage
+from beatledger.llm.warc_format import (
+    BLANK_LINE,
+    Gap,
+    Record,
+    gzip_member,
+    record_bytes,
+    salvage_pieces,
+)
 from beatledger.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,6 +37,9 @@ _ENTRIES = """file string, start long, end long, problem string, record_type str
 _REPORTED_FIELDS = ("warc-type", "warc-record-id", "warc-refers-to", "warc-target-uri", "page-id")
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 
+_LINE_END = b"\r\n"
+_STREAMED_SUFFIXES = (".gz", ".warc")
+
 
 def _record_id(digest: str, salt: int, number: int) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{digest}.{salt}.{number}').urn}>"
@@ -124,9 +138,39 @@ def _payload(record: Record) -> bytes:
     return record.block.partition(BLANK_LINE)[2] if is_http else record.block
 
 
-def _entries(archives: Iterator[tuple]) -> Iterator[tuple]:
-    for path, content in archives:
-        for found in salvage(content):
+def _raw_reader(spark: SparkSession, suffix: str) -> DataFrameReader:
+    """A reader that neither inflates nor splits files with this suffix, so no damage stops it."""
+    # Shaded builds of Hadoop rename the codec's setting, so the codec is asked for it.
+    codec = spark._jvm.org.apache.hadoop.io.compress.PassthroughCodec
+    options = {"io.compression.codecs": codec.CLASSNAME, codec.OPT_EXTENSION: suffix}
+    return spark.read.options(**options)
+
+
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's path and size with its stored bytes, line after line within one task."""
+    name, file = F.col("_metadata.file_name"), ["_metadata.file_path", "_metadata.file_size"]
+    others, streamed = spark.read.format("binaryFile").load(path), []
+    for suffix in _STREAMED_SUFFIXES:
+        lines = _raw_reader(spark, suffix).text(path, lineSep=_LINE_END.decode())
+        own = lines.where(name.endswith(suffix))
+        streamed.append(own.select(*file, F.col("value").cast("binary")))
+        others = others.where(~name.endswith(suffix))
+    return reduce(DataFrame.union, streamed, others.select(*file, "content"))
+
+
+def _rejoined(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """The bytes of a file from its lines. Its size tells whether the last one had an end."""
+    for number, line in enumerate(lines):
+        piece = _LINE_END + line if number else line
+        size -= len(piece)
+        yield piece
+    if size - len(_LINE_END) in (0, len(codecs.BOM_UTF8)):
+        yield _LINE_END
+
+
+def _entries(lines: Iterator[tuple]) -> Iterator[tuple]:
+    for (path, size), archive in groupby(lines, itemgetter(0, 1)):
+        for found in salvage_pieces(_rejoined(map(itemgetter(2), archive), size), size):
             if isinstance(found, Gap):
                 yield path, *found, *(None for _ in _REPORTED_FIELDS), None
             else:
@@ -139,10 +183,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     All rows have ``file`` and the byte range ``start, end``. A gap has its ``problem`` and
     nothing else. A record has ``record_type, record_id, refers_to_record, url, page_id`` and
-    ``payload``. Empty files give no rows. A task holds one archive in memory at a time.
+    ``payload``. Empty files give no rows.
+
+    Files named ``*.gz`` or ``*.warc`` stream through a task, which holds one record or gzip member
+    at a time, so they may have any size; a byte order mark at their start is not counted.
+    Files of other names are loaded whole.
     """
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    entries = stream_rows(archives, _entries, _ENTRIES)
+    entries = stream_rows(_raw_lines(spark, path), _entries, _ENTRIES)
     return entries.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 

@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from beatledger.runtime import ship_with_tasks
@@ -18,12 +18,13 @@ _GZIP_LEVEL = 3
 _GZIP_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _POSSIBLE_START = re.compile(_GZIP_START + b"|" + _VERSION_LINE.pattern)
+_LONGEST_START = len("WARC/1.1\r\n")
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.ASCII)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 16 << 20
-_INFLATE_STEP = 16 << 10
+_STEP = 16 << 10
 
 
 class Record(NamedTuple):
@@ -47,6 +48,28 @@ class _Damage(Exception):
     """A failed check."""
 
 
+class _Window:
+    """An archive's bytes, fetched as far as they are asked for and held until released."""
+
+    def __init__(self, pieces: Iterable[bytes], size: int):
+        self._pieces, self._size = iter(pieces), size
+        self._held, self._offset = bytearray(), 0
+
+    def read(self, start: int, length: int) -> bytes:
+        """The bytes from ``start`` on; fewer than ``length`` only at the archive's end."""
+        if start >= self._size:
+            return b""
+        first = start - self._offset
+        while len(self._held) < first + length and (piece := next(self._pieces, None)) is not None:
+            self._held += piece
+        return bytes(self._held[first : first + length])
+
+    def release(self, position: int) -> None:
+        """Forget what has been read before ``position``."""
+        del self._held[: position - self._offset]
+        self._offset = position
+
+
 def gzip_member(content: bytes) -> bytes:
     """One gzip member, the same for the same content."""
     packer = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_WINDOW)
@@ -61,11 +84,11 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
+def _inflate(data: _Window, start: int) -> tuple[bytes, int]:
     """The content and the end of a gzip member whose checksum and length are right."""
     inflater, parts, position = zlib.decompressobj(_GZIP_WINDOW), [], start
     while not inflater.eof:
-        step = data[position : position + _INFLATE_STEP]
+        step = data.read(position, _STEP)
         if not step:
             raise _Damage("cut-off gzip member")
         try:
@@ -104,48 +127,70 @@ def _digest_agrees(labelled: str, block: bytes) -> bool:
     return stated.rstrip("=") in (digest.hex(), base32.rstrip("="))
 
 
-def _plain_record(data: bytes, start: int) -> Record:
-    version = _VERSION_LINE.match(data, start)
+def _header(data: _Window, start: int) -> bytes:
+    """The bytes from ``start`` up to the next blank line."""
+    length = _STEP
+    while length <= _MAX_HEADER_BYTES:
+        header, ended, _ = data.read(start, length).partition(BLANK_LINE)
+        if ended:
+            return header
+        length *= 4
+    raise _Damage("cut-off header")
+
+
+def _plain_record(data: _Window, start: int) -> Record:
+    version = _VERSION_LINE.match(data.read(start, _LONGEST_START))
     if not version:
         raise _Damage("no record starts here")
-    header_end = data.find(BLANK_LINE, version.end(), start + _MAX_HEADER_BYTES)
-    if header_end < 0:
-        raise _Damage("cut-off header")
-    fields = _header_fields(data[version.end() : header_end])
+    header = _header(data, start + version.end())
+    fields = _header_fields(header)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("wrong content length")
-    block_start = header_end + len(BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
-    if not data.startswith(BLANK_LINE, block_end):
+    block_start = start + version.end() + len(header) + len(BLANK_LINE)
+    length = int(fields["content-length"])
+    if data.read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damage("wrong content length")
-    block = data[block_start:block_end]
+    block = data.read(block_start, length)
     if not _digest_agrees(fields.get("warc-block-digest", ""), block):
         raise _Damage("wrong block digest")
-    return Record(start, block_end + len(BLANK_LINE), fields, block)
+    return Record(start, block_start + length + len(BLANK_LINE), fields, block)
 
 
-def _read_at(data: bytes, start: int) -> tuple[list[Record | Gap], int]:
+def _read_at(data: _Window, start: int) -> tuple[list[Record | Gap], int]:
     """What the record or gzip member at ``start`` holds, and where it ends."""
-    if data.startswith(_GZIP_START, start):
+    if data.read(start, len(_GZIP_START)) == _GZIP_START:
         content, end = _inflate(data, start)
         return [found._replace(start=start, end=end) for found in salvage(content)], end
     record = _plain_record(data, start)
     return [record], record.end
 
 
-def salvage(data: bytes) -> Iterator[Record | Gap]:
+def _next_start(data: _Window, position: int) -> int:
+    """Skip to the next gzip signature or version line, or else to the archive's end."""
+    while True:
+        data.release(position)
+        stretch = data.read(position, _STEP + _LONGEST_START)
+        if candidate := _POSSIBLE_START.search(stretch):
+            return position + candidate.start()
+        if len(stretch) <= _STEP:
+            return position + len(stretch)
+        position += _STEP
+
+
+def salvage_pieces(pieces: Iterable[bytes], size: int) -> Iterator[Record | Gap]:
     """Every valid record of a plain or gzipped archive in order, and the gaps between them.
 
-    After a failed check, the scan goes on at the next gzip signature or version line that
-    passes all checks. False starts on the way belong to the same gap.
+    The archive has at most ``size`` bytes and may be cut into pieces anywhere. After a failed
+    check, the scan goes on at the next gzip signature or version line that passes all checks.
+    False starts on the way belong to the same gap.
     """
-    position, gap = 0, None
-    while position < len(data):
+    data, position, gap = _Window(pieces, size), 0, None
+    while data.read(position, 1):
+        data.release(position)
         try:
             found, position = _read_at(data, position)
         except _Damage as damage:
-            candidate = _POSSIBLE_START.search(data, position + 1)
-            end = candidate.start() if candidate else len(data)
+            end = _next_start(data, position + 1)
             gap = gap._replace(end=end) if gap else Gap(position, end, str(damage))
             position = end
             continue
@@ -155,3 +200,8 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
         yield from found
     if gap:
         yield gap
+
+
+def salvage(data: bytes) -> Iterator[Record | Gap]:
+    """``salvage_pieces`` for an archive in memory."""
+    return salvage_pieces([data], len(data))

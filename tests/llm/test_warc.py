@@ -3,12 +3,21 @@
 import base64
 import gzip
 import hashlib
+import random
+import tracemalloc
 from itertools import accumulate
 
 import pytest
 
 from beatledger.llm.warc import index_archives, read_archives, write_archives
-from beatledger.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage
+from beatledger.llm.warc_format import (
+    Gap,
+    Record,
+    gzip_member,
+    record_bytes,
+    salvage,
+    salvage_pieces,
+)
 from tests.llm.corpus import prose, table, with_clashes
 from tests.tables import assert_rows
 
@@ -63,6 +72,45 @@ def test_archives_of_other_writers():
     assert gap.problem == "wrong block digest"
 
 
+def test_a_start_is_found_wherever_a_long_gap_ends():
+    for length in range(16_360, 16_410):
+        data = b"x" * length + record(1) + b"x" * length + gzip_member(record(2)) + b"x" * length
+        pieces = (data[at : at + 7] for at in range(0, len(data), 7))
+        found = list(salvage_pieces(pieces, len(data)))
+        assert list(map(type, found)) == [Gap, Record, Gap, Record, Gap]
+        assert [gap.end - gap.start for gap in found[::2]] == [length] * 3
+
+
+def test_memory_follows_the_records_and_not_the_archive():
+    endless = record(0, b"body").replace(b"Length: 4", b"Length: 999999999999")
+    pieces = [endless, *[record(1, bytes(100_000))] * 200, *[bytes(100_000)] * 200]
+    tracemalloc.start()
+    kinds = list(map(type, salvage_pieces(pieces, sum(map(len, pieces)))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == [Gap, *[Record] * 200, Gap]
+    assert peak < 1_000_000
+
+
+def test_streamed_files_keep_every_byte_and_are_not_split(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "100000"})
+    line_ends = bytes(random.Random(0).choices(b"\r\r\n", k=300_000))
+    body = b"\r\n" + record(1, line_ends) + gzip_member(record(2))[:-3] + gzip_member(record(3))
+    endings = {"a.gz": b"", "b.gz": b"\r", "c.warc": record(4), "d.warc": b"\n", "e": b"\r\n"}
+    expected = []
+    for name, ending in endings.items():
+        (tmp_path / name).write_bytes(body + ending)
+        for found in salvage(body + ending):
+            expected.append((name, found.start, found.end, getattr(found, "problem", None)))
+    (tmp_path / "empty.warc").touch()
+    (tmp_path / "marked.warc").write_bytes("\ufeff".encode() + record(5))
+    expected.append(("marked.warc", 0, len(record(5)), None))
+
+    entries = read_archives(spark, str(tmp_path))
+    ranges = entries.selectExpr("substring_index(file, '/', -1)", "start", "end", "problem")
+    assert_rows(ranges, expected)
+
+
 def test_round_trip_of_odd_rows(spark, tmp_path):
     at_limit, below, huge = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\n" * 1_250_000
     pages = [
