@@ -2,22 +2,26 @@
 
 The method is from Cao and Wang, "Efficient Top-K Query Calculation in Distributed Networks"
 (2004). The dimensions are cut into slices, so that a score is the sum of one entry from
-each slice's list. A task scores a block of queries against a shard of one slice.
+each slice's list. A task holds the lists of one shard of candidates for a block of queries.
 
-1. Every list names its leading entries. The k-th best full score among them is a safe cutoff.
+1. Every list names its leading entries. The k-th best full score among those of all shards
+   is a safe cutoff.
 2. The cutoff goes to all lists, which report each entry that reaches an equal share of it.
    Whatever reaches the cutoff must do so in at least one list.
 3. Candidates whose upper bound falls short are dropped, and the rest are scored exactly.
+
+The reports can be a percent of all pairs, far too many to shuffle. So each shard collects and
+resolves its own, and passes on only the scores that reach the cutoff, at most k per query.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from beatledger.llm.scratch import Scratch
@@ -25,13 +29,9 @@ from beatledger.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ENTRY_COLUMNS = ("query_id", "vec_id", "score", "slice", "cutoff")
-_ENTRIES = pa.schema([(name, pa.int64()) for name in _ENTRY_COLUMNS])
+_SCORED = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 _EXCLUDED = np.iinfo(np.int64).min
 _SCORES_AT_ONCE = 1 << 20
-_NOMINEES_PER_RESULT = 8
-
-Selection = Callable[[np.ndarray, pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def quantized(embedding: str | Column, scale: int = 256) -> Column:
@@ -40,75 +40,146 @@ def quantized(embedding: str | Column, scale: int = 256) -> Column:
     return F.when(usable, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _leading(k: int, scores: np.ndarray, queries: pa.RecordBatch, ids: np.ndarray):
-    """The places of each query's ``k`` highest scores."""
-    k = min(k, len(ids))
-    return np.repeat(np.arange(len(queries)), k), np.argpartition(scores, -k)[:, -k:].ravel()
+class _Entries(NamedTuple):
+    """Scores with the row of their query and the column of their candidate."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    scores: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> "_Entries":
+        """The entries that a mask or a list of indexes picks."""
+        return _Entries(*(field[chosen] for field in self))
 
-def _reaching(slices: int, scores: np.ndarray, queries: pa.RecordBatch, ids: np.ndarray):
-    """The places of scores above their share of the cutoff, or at it if they would win the tie."""
-    share, remainder = np.divmod(queries["cutoff"].to_numpy()[:, None], slices)
-    wins_tie = (remainder == 0) & (ids <= queries["last_id"].to_numpy()[:, None])
-    return np.nonzero((scores > share) | ((scores == share) & wins_tie))
+    def ranks(self) -> np.ndarray:
+        """Each entry's rank within its query, from 1; ties go to the lower column."""
+        order = np.lexsort((self.columns, -self.scores, self.rows))
+        rows, ranks = self.rows[order], np.empty_like(order)
+        ranks[order] = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+        return ranks
 
 
 @dataclass(frozen=True)
 class _Lists:
+    """The score lists of some queries over one shard, whose candidates are in order of id."""
+
+    queries: pa.RecordBatch
+    query_vectors: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
+    slices: int
+    exclude_self: bool
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        """One slice's list at a time, with a row per query and a column per candidate."""
+        sides = (np.hsplit(side, self.slices) for side in (self.query_vectors, self.vectors))
+        own = np.nonzero((self.queries["id"].to_numpy()[:, None] == self.ids) & self.exclude_self)
+        for asking, stored in zip(*sides):
+            scores = (asking @ stored.T).astype(np.int64)
+            scores[own] = _EXCLUDED
+            yield scores
+
+    def collect(self, choose: Callable[[np.ndarray], np.ndarray]) -> tuple[_Entries, np.ndarray]:
+        """The sums of the entries that ``choose`` marks, and how many lists each sum lacks."""
+        places, values = [], []
+        for scores in self:
+            places.append(np.flatnonzero(choose(scores) & (scores != _EXCLUDED)))
+            values.append(scores.ravel()[places[-1]])
+        pairs, pair_of = np.unique(np.concatenate(places), return_inverse=True)
+        sums = np.zeros(len(pairs), np.int64)
+        np.add.at(sums, pair_of, np.concatenate(values))
+        return _Entries(*np.divmod(pairs, len(self.ids)), sums), self.slices - np.bincount(pair_of)
+
+    def resolve(self, entries: _Entries, k: int) -> _Entries:
+        """Each query's ``k`` best of these pairs, with their full scores."""
+        scores = np.zeros(len(entries.rows), np.int64)
+        step = max(1, _SCORES_AT_ONCE // self.vectors.shape[1])
+        for start in range(0, len(scores), step):
+            some = slice(start, start + step)
+            asking = self.query_vectors[entries.rows[some]]
+            scores[some] = np.vecdot(asking, self.vectors[entries.columns[some]])
+        exact = entries._replace(scores=scores)
+        return exact.where(exact.ranks() <= k)
+
+
+def _nominees(lists: _Lists, k: int) -> _Entries:
+    """Phase 1: the best of the pairs that are among the ``k`` leading entries of any list."""
+    n_leading = min(k, len(lists.ids))
+
+    def leading(scores: np.ndarray) -> np.ndarray:
+        chosen = np.zeros(scores.shape, bool)
+        np.put_along_axis(chosen, np.argpartition(scores, -n_leading)[:, -n_leading:], True, 1)
+        return chosen
+
+    return lists.resolve(lists.collect(leading)[0], k)
+
+
+def _contenders(lists: _Lists, k: int) -> _Entries:
+    """Phases 2 and 3: the best of the pairs that reach their query's ``cutoff``."""
+    cutoffs = lists.queries["cutoff"].to_numpy().copy()
+    share, remainder = np.divmod(cutoffs[:, None], lists.slices)
+    wins_tie = (remainder == 0) & (lists.ids <= lists.queries["last_id"].to_numpy()[:, None])
+    reported, unseen = lists.collect(lambda scores: scores + wins_tie > share)
+
+    complete = reported.where(unseen == 0)
+    last = complete.where(complete.ranks() == k)
+    np.maximum.at(cutoffs, last.rows, last.scores)
+    upper_bounds = reported.scores + unseen * share[reported.rows, 0]
+    exact = lists.resolve(reported.where(upper_bounds >= cutoffs[reported.rows]), k)
+    return exact.where(exact.scores >= cutoffs[exact.rows])
+
+
+Phase = Callable[[_Lists, int], _Entries]
+
+
+@dataclass(frozen=True)
+class _Search:
     """How the score lists are spread over tasks."""
 
+    k: int
     blocks: int
     shards: int
     slices: int
-    slice_width: int
+    width: int
     number_type: type
     exclude_self: bool
 
-    def _values(self) -> Column:
-        padded = F.concat("vector", F.array_repeat(F.lit(0), self.slices * self.slice_width))
-        return F.slice(padded, F.col("slice") * self.slice_width + 1, self.slice_width)
-
-    def _dealt(self, rows: DataFrame, own: str, other: str):
-        """The rows' slices, each in its own block or shard and sent to all of the other kind."""
+    def _dealt(self, rows: DataFrame, own: str, other: str) -> GroupedData:
+        """The rows, each in its own block or shard and sent to all of the other kind."""
         counts = {"block": self.blocks, "shard": self.shards}
+        zeros = F.array_repeat(F.lit(0), self.width - F.size("vector"))
         return (
             rows.withColumn(own, F.pmod(F.hash("id"), F.lit(counts[own])))
-            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(self.slices - 1))))
-            .withColumn("vector", self._values())
+            .withColumn("vector", F.concat("vector", zeros))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-            .groupBy("block", "shard", "slice")
+            .groupBy("block", "shard")
         )
 
     def _matrix(self, vectors: pa.ListArray) -> np.ndarray:
-        return vectors.flatten().to_numpy().reshape(-1, self.slice_width).astype(self.number_type)
-
-    def _select(
-        self, queries: pa.Table, shard: pa.Table, selection: Selection
-    ) -> Iterator[pa.RecordBatch]:
-        ids = shard["id"].to_numpy()
-        matrix = self._matrix(shard["vector"].combine_chunks()).T
-        for batch in queries.to_batches(max(1, _SCORES_AT_ONCE // len(ids))):
-            query_ids = batch["id"].to_numpy()
-            scores = (self._matrix(batch["vector"]) @ matrix).astype(np.int64)
-            if self.exclude_self:
-                scores[query_ids[:, None] == ids] = _EXCLUDED
-            rows, columns = selection(scores, batch, ids)
-            allowed = scores[rows, columns] != _EXCLUDED
-            rows, columns = rows[allowed], columns[allowed]
-            passed_on = batch.select(["slice", "cutoff"]).take(rows).columns
-            entries = [query_ids[rows], ids[columns], scores[rows, columns], *passed_on]
-            yield pa.record_batch(entries, schema=_ENTRIES)
-
-    def gather(self, queries: DataFrame, candidates: DataFrame, selection: Selection) -> DataFrame:
-        """The entries that ``selection`` picks from every list."""
+        return vectors.flatten().to_numpy().reshape(-1, self.width).astype(self.number_type)
+
+    def _scored(self, block: pa.Table, shard: pa.Table, phase: Phase) -> Iterator[pa.RecordBatch]:
+        shard = shard.sort_by("id")
+        ids, vectors = shard["id"].to_numpy(), self._matrix(shard["vector"].combine_chunks())
+        for queries in block.to_batches(max(1, _SCORES_AT_ONCE // len(ids))):
+            asking = self._matrix(queries["vector"])
+            lists = _Lists(queries, asking, ids, vectors, self.slices, self.exclude_self)
+            rows, columns, scores = phase(lists, self.k)
+            yield pa.record_batch([queries["id"].take(rows), ids[columns], scores], schema=_SCORED)
+
+    def best(self, queries: DataFrame, candidates: DataFrame, phase: Phase) -> DataFrame:
+        """Each query's ``k`` best, with their ``rank``, of what a phase finds in all shards."""
 
         def score(block: pa.Table, shard: pa.Table) -> pa.Table:
-            batches = self._select(block, shard, selection) if len(block) and len(shard) else []
-            return pa.Table.from_batches(batches, _ENTRIES)
+            batches = self._scored(block, shard, phase) if len(block) and len(shard) else []
+            return pa.Table.from_batches(batches, _SCORED)
 
         blocks = self._dealt(queries, "block", "shard")
         tasks = blocks.cogroup(self._dealt(candidates, "shard", "block"))
-        return tasks.applyInArrow(score, ", ".join(f"{name} long" for name in _ENTRY_COLUMNS))
+        scored = tasks.applyInArrow(score, ", ".join(f"{name} long" for name in _SCORED.names))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = scored.withColumn("rank", F.row_number().over(best_first))
+        return ranked.where(F.col("rank") <= self.k)
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
@@ -126,54 +197,6 @@ def _measures(vectors: DataFrame) -> tuple[int, int, float]:
     return max(count, 1), width or 1, largest or 0.0
 
 
-def _ranked(scored: DataFrame, k: int, *lists: str) -> DataFrame:
-    best_first = Window.partitionBy("query_id", *lists).orderBy(F.desc("score"), "vec_id")
-    return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-
-
-def _exact_scores(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    products = F.zip_with("query", "vector", lambda a, b: F.coalesce(a * b, F.lit(0)))
-    score = F.aggregate(products, F.lit(0).cast("long"), lambda total, x: total + x)
-    return (
-        pairs.select("query_id", "vec_id")
-        .join(queries.toDF("query_id", "query"), "query_id")
-        .join(candidates.toDF("vec_id", "vector"), "vec_id")
-        .select("query_id", "vec_id", score.alias("score"))
-    )
-
-
-def _cutoffs(lists: _Lists, queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Phase 1: each query with the score and the id of the k-th best of its nominees."""
-    unbounded = queries.withColumn("cutoff", F.lit(None).cast("long"))
-    leading = lists.gather(unbounded, candidates, partial(_leading, k))
-    nominees = _ranked(leading, _NOMINEES_PER_RESULT * k, "slice")
-    scored = _exact_scores(nominees.dropDuplicates(["query_id", "vec_id"]), queries, candidates)
-    last = _ranked(scored, k).groupBy(F.col("query_id").alias("id"))
-    cutoffs = last.agg(F.min("score").alias("cutoff"), F.max_by("vec_id", "rank").alias("last_id"))
-    return queries.join(cutoffs, "id")
-
-
-def _bounded(lists: _Lists, cutoffs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Phase 2: the pairs that may reach the cutoff; ``score`` is exact if ``complete``."""
-    reported = lists.gather(cutoffs, candidates, partial(_reaching, lists.slices))
-    share = F.expr(f"(cutoff - pmod(cutoff, {lists.slices})) div {lists.slices}")
-    unseen = lists.slices - F.count("*")
-    bounds = reported.groupBy("query_id", "vec_id", "cutoff").agg(
-        (F.sum("score") + unseen * share).alias("score"), (unseen == 0).alias("complete")
-    )
-    return bounds.where("score >= cutoff").drop("cutoff")
-
-
-def _resolved(bounds: DataFrame, queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Phase 3: exact scores of the pairs that the complete ones do not rule out."""
-    known = _ranked(bounds.where("complete"), k)
-    raised = known.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
-    open_pairs = bounds.where("not complete").join(raised, "query_id", "left")
-    contenders = open_pairs.where("cutoff is null or score >= cutoff")
-    scored = _exact_scores(contenders, queries, candidates)
-    return scored.unionByName(known.select(scored.columns))
-
-
 def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
@@ -208,11 +231,10 @@ def top_inner_products(
     # Floating-point products are much faster, and exact while every sum is below 2 ** 53.
     number_type = np.float64 if highest_score < 2**53 else np.int64
     blocks, shards = (math.ceil(count / block_rows) for count in counts)
-    slice_width = math.ceil(max(widths) / slices)
-    lists = _Lists(blocks, shards, slices, slice_width, number_type, exclude_self)
+    width = slices * math.ceil(max(widths) / slices)
+    search = _Search(k, blocks, shards, slices, width, number_type, exclude_self)
 
-    cutoffs = scratch.store(_cutoffs(lists, queries, candidates, k))
-    bounds = scratch.store(_bounded(lists, cutoffs, candidates))
-    scratch.discard(cutoffs)
-    best = _ranked(_resolved(bounds, queries, candidates, k), k)
+    nominees = search.best(queries, candidates, _nominees).groupBy(F.col("query_id").alias("id"))
+    last = nominees.agg(F.min("score").alias("cutoff"), F.max_by("vec_id", "rank").alias("last_id"))
+    best = search.best(scratch.store(queries.join(last, "id")), candidates, _contenders)
     return best.select("query_id", "rank", "vec_id", "score")

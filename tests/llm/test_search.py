@@ -31,6 +31,16 @@ def test_many_blocks_with_ties_copies_and_zero_vectors(spark, magnitude, slices)
     assert_rows(found, brute_force(rows, 4))
 
 
+@pytest.mark.parametrize("slices", [1, 5])
+def test_only_negative_scores_and_a_query_that_may_find_its_own_id(spark, slices):
+    queries = table(spark, [(1, [1, 1, 1])], VECTORS)
+    candidates = table(spark, [(n, [-n, -1, -2]) for n in range(1, 30)], VECTORS)
+    found = top_inner_products(
+        queries, candidates, 2, exclude_self=False, slices=slices, block_rows=4
+    )
+    assert_rows(found, [(1, 1, 1, -4), (1, 2, 2, -5)])
+
+
 def test_odd_rows_and_fewer_candidates_than_wanted(spark):
     usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [5, 5, 5])]
     odd = [(1, [1, 2]), (4, [0]), (None, [9, 9]), (5, None), (6, [9, None])]
