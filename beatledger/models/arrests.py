@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions import times
 from beatledger.functions.stats import added, log_odds
-from beatledger.operators.joins import lookup_side
+from beatledger.operators.joins import sized_side, table_bytes
 from beatledger.runtime import materialize
 
 # Imagined incidents at the expected arrest share, which keep rare values near that share.
@@ -68,15 +68,21 @@ def learn_arrests(training: DataFrame) -> ArrestModel:
 
 
 def with_arrest_probability(incidents: DataFrame, model: ArrestModel) -> DataFrame:
-    """Add ``probability``. A null or unseen value shifts the odds neither way."""
-    shifts = lookup_side(model.shifts)
+    """Add ``probability``. A null or unseen value shifts the odds neither way.
+
+    Each factor's shifts are measured on their own, so however many beats there are, the
+    incidents are never shuffled by their few months, weekdays or hours.
+    """
+    shifts = materialize(model.shifts)
+    n_bytes = dict(shifts.groupBy("factor").agg(table_bytes(shifts)).collect())
     factors = {"iucr": F.col("iucr"), **_circumstances()}
     joined = incidents
     for name, value in factors.items():
         own = shifts.where(F.col("factor") == name).select(
             F.col("value").alias(f"{name}_value"), F.col("shift").alias(f"{name}_shift")
         )
-        joined = joined.join(own, value == F.col(f"{name}_value"), "left")
+        lookup = sized_side(own, n_bytes.get(name, 0))
+        joined = joined.join(lookup, value == F.col(f"{name}_value"), "left")
     total = added([F.nvl(F.col(f"{name}_shift"), F.lit(0.0)) for name in factors])
     probability = 1 / (1 + F.exp(-(F.lit(model.base).cast("double") + total)))
     return joined.select(*incidents.columns, probability.alias("probability"))

@@ -14,7 +14,7 @@ from beatledger.functions.stats import added, settled
 from beatledger.operators import tiles
 from beatledger.operators.components import connected_components
 from beatledger.operators.incidents import on_numbered_beats
-from beatledger.operators.joins import lookup_side
+from beatledger.operators.joins import join_lookup
 from beatledger.operators.ranking import Order, top_k, top_k_per_group
 from beatledger.operators.series import Series, yearly_series
 from beatledger.operators.tiles import count_matrix, settled_values, unit_rows
@@ -75,8 +75,9 @@ def linked_groups(series: Series, threshold: float, tile_keys: int = tiles.TILE_
         .groupBy("key")
         .agg(F.min("lowest").alias("group_id"), F.sum("n_links").alias("n_links"))
     )
-    sizes = lookup_side(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, "group_id").select("key", "group_id", "group_size", "n_links")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sized = join_lookup(members, sizes, "group_id", "key")
+    return sized.select("key", "group_id", "group_size", "n_links")
 
 
 def neighbour_pairs(borders: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def similar_series(
     width = math.sqrt(2 * tolerance / max(series.length, 1))
     shapes = materialize(_shapes(series).withColumn("cell", _grid_cell(series.length, width)))
     member = F.struct("key", "unit")
-    cells = lookup_side(
+    cells = materialize(
         shapes.groupBy("cell").agg(F.min(member).alias("first"), F.max(member).alias("last"))
     )
     first, last = F.col("first"), F.col("last")
@@ -193,7 +194,7 @@ def similar_series(
 
     mate = F.when(F.col("key") == first["key"], last).otherwise(first)
     corr = _pearson(F.col("unit"), mate["unit"], series.length)
-    from_cell = shapes.join(cells.where(~alone), "cell").select(
+    from_cell = join_lookup(shapes, cells.where(~alone), "cell", "key").select(
         "key", "n", mate["key"].alias("partner"), corr
     )
 

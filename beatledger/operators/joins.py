@@ -72,3 +72,16 @@ def join_salted(
     salted = rows.select("*", salt(row_id))
     wanted = salted.groupBy(key).agg(salts_in_use(F.col("salt")))
     return salted.join(once_per_salt(wanted.join(lookup, key)), [key, "salt"], how).drop("salt")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """An inner join with a lookup that is broadcast if it measures small enough, or else salted.
+
+    Salting reads ``rows`` twice, so they should be stored.
+    """
+    stored = materialize(lookup)
+    if stored.agg(table_bytes(stored)).first()[0] <= max_bytes:
+        return rows.join(F.broadcast(stored), key)
+    return join_salted(rows, stored, key, row_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from beatledger.operators import ranking
 from beatledger.operators.blocks import block_history
 from beatledger.operators.columns import small_table
-from beatledger.operators.joins import lookup_side
+from beatledger.operators.joins import join_lookup, lookup_side
 from beatledger.operators.weekly import with_lags_across_beats
 from beatledger.sources.tables import read_incidents
 from tests.tables import assert_rows, incident, write_tables
@@ -81,3 +81,13 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, capsys, max_byt
     joined.explain()
     assert join in capsys.readouterr().out
     assert joined.count() == 50
+
+
+@pytest.mark.parametrize(("max_bytes", "is_salted"), [(10**6, False), (10, True)])
+def test_a_lookup_too_large_to_broadcast_is_joined_by_salt(spark, capsys, max_bytes, is_salted):
+    rows = spark.range(300).withColumn("key", F.nullif(F.least("id", F.lit(50)), F.lit(7)))
+    lookup = spark.range(1, 60).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = join_lookup(rows, lookup, "key", "id", max_bytes)
+    joined.explain()
+    assert ("salt" in capsys.readouterr().out) == is_salted
+    assert_rows(joined, [(min(n, 50), n, -min(n, 50)) for n in range(1, 300) if n != 7])
