@@ -70,6 +70,7 @@ def _sketched_items(benchmark: DataFrame, width: int, threshold: Fraction) -> Da
     return items.select(
         "item",
         "shingles",
+        "hashes",
         upper_bound.alias("partition"),
         sketch.alias("sketch"),
         (F.size(sketch) - misses).alias("min_agreeing"),
@@ -95,31 +96,52 @@ def _signatures(rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _leaks(rows: DataFrame, benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The verified pairs of a keyed document and an item."""
-    sketched = _sketched_items(benchmark, width, exact_threshold(threshold))
-    items = Scratch(rows.sparkSession).store(sketched)
+def _candidates(rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """``key, item`` wherever a signature and a sketch agree often enough."""
     index = lookup_side(items.select("item", "min_agreeing", F.explode("sketch").alias("hash")))
-    candidates = (
+    return (
         _signatures(rows, items, width)
         .join(index, "hash")
         .groupBy("key", "item", "min_agreeing")
         .agg(F.count_distinct("hash").alias("agreeing"))
         .where("agreeing >= min_agreeing")
-        .groupBy("key")
-        .agg(F.collect_list("item").alias("items"))
+        .select("key", "item")
+    )
+
+
+def _quoted_shingles(rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """``key, doc_id, shingle`` for each distinct shingle of a document whose hash an item has."""
+    known = lookup_side(items.select(F.explode("hashes").alias("hash")).distinct())
+    words = _shingle_words(F.col("start"), width)
+    return (
+        rows.select("key", "row.doc_id", _words("row.text"))
+        .withColumn("start", F.explode(_starts(width)))
+        .withColumns({"hash": F.xxhash64(*words), "shingle": F.concat_ws(" ", *words)})
+        .join(known, "hash")
+        .select("key", "doc_id", "shingle")
+        .dropDuplicates(["key", "shingle"])
     )
-    suspects = (
-        rows.join(lookup_side(candidates), "key")
-        .select("key", "row.doc_id", "row.text", "items")
-        .dropDuplicates(["key"])
-        .select("key", "doc_id", "items", _words("text"))
-        .select("key", "doc_id", "items", _shingles(width).alias("present"))
-        .withColumn("item", F.explode("items"))
+
+
+def _leaks(rows: DataFrame, benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The verified pairs of a keyed document and an item.
+
+    Pairs are verified shingle by shingle, so each costs only as much as its item. A document
+    that reprints a whole benchmark is not gone through again for every item.
+    """
+    scratch = Scratch(rows.sparkSession)
+    items = scratch.store(_sketched_items(benchmark, width, exact_threshold(threshold)))
+    candidates = scratch.store(_candidates(rows, items, width))
+    suspects = rows.join(lookup_side(candidates.select("key").distinct()), "key", "semi")
+    pairs = candidates.join(lookup_side(items.select("item", "shingles", "min_shared")), "item")
+    return (
+        pairs.withColumn("n_shingles", F.size("shingles").cast("long"))
+        .withColumn("shingle", F.explode("shingles"))
+        .join(_quoted_shingles(suspects, items, width).hint("merge"), ["key", "shingle"])
+        .groupBy("key", "doc_id", "item", "n_shingles", "min_shared")
+        .agg(F.count("*").alias("n_shared"))
+        .where("n_shared >= min_shared")
     )
-    pairs = suspects.join(lookup_side(items.select("item", "shingles", "min_shared")), "item")
-    shared = F.size(F.array_intersect("present", "shingles"))
-    return pairs.withColumn("n_shared", shared).where("n_shared >= min_shared")
 
 
 def find_leaks(
@@ -132,13 +154,9 @@ def find_leaks(
     texts of fewer words have no shingles and match nothing. Null ids are reported as null,
     repeated rows once, other columns are ignored, and an empty table gives no rows.
     """
-    return _leaks(keyed(documents), benchmark, width, threshold).select(
-        "doc_id",
-        "item.item_id",
-        F.size("shingles").cast("long").alias("n_shingles"),
-        F.col("n_shared").cast("long"),
-        (F.col("n_shared") / F.size("shingles")).alias("containment"),
-    )
+    leaks = _leaks(keyed(documents), benchmark, width, threshold)
+    containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
+    return leaks.select("doc_id", "item.item_id", "n_shingles", "n_shared", containment)
 
 
 def drop_contaminated(

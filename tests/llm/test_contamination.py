@@ -38,6 +38,13 @@ def test_no_leak_is_missed_at_any_size_or_share(spark, like_a_cluster):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_document_that_reprints_the_whole_benchmark(spark):
+    items = [(n, " ".join(f"w{n}x{place}" for place in range(24))) for n in range(10_000)]
+    rows = documents(spark, [(7, " ".join(item for _, item in items))])
+    found = find_leaks(rows, table(spark, items, BENCHMARK))
+    assert_rows(found, [(7, item_id, 20, 20, 1.0) for item_id, _ in items])
+
+
 def test_odd_rows(spark):
     item, other = prose(1, 40), prose(2, 20)
     words = item.split()
