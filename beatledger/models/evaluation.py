@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from beatledger.functions.stats import r_squared, random_bucket, rmse
 from beatledger.models.encoding import of_class
 from beatledger.models.weekly import (
+    GUESSES,
     ClassModels,
     ModelSpec,
     fit_per_class,
     training_set,
     with_prediction,
 )
-from beatledger.operators.weekly import SERIES_KEYS, WEEK_KEYS, lag_mean
+from beatledger.operators.weekly import WEEK_KEYS, lag_mean
 from beatledger.runtime import concurrently, materialize
 
 _ROWS_PER_SHUFFLE_GROUP = 10_000
@@ -44,29 +45,24 @@ def naive_accuracy(features: DataFrame, lags: int) -> DataFrame:
 def held_out_accuracy(features: DataFrame, models: ClassModels) -> DataFrame:
     """Per class, the models' accuracy on the ``test`` subset beside that of two plain guesses.
 
-    ``mean_rmse`` guesses the class's training mean, and ``beat_rmse`` that of the beat.
+    ``mean_rmse`` guesses the class's training mean, and ``beat_rmse`` that of the beat. The
+    models know both, so one aggregation gives all figures.
     """
-    is_training = F.col("subset") == "train"
-    class_means = features.groupBy("violent").agg(
-        F.count("*").alias("n_rows"), F.avg(F.when(is_training, F.col("n"))).alias("class_mean")
-    )
-    beat_means = features.where(is_training).groupBy(*SERIES_KEYS).agg(F.avg("n").alias("own_mean"))
-    n, prediction = F.col("n"), F.col("prediction")
-    metrics = (
-        with_prediction(features.where(~is_training), models)
-        .join(beat_means, list(SERIES_KEYS), "left")
-        .join(F.broadcast(class_means), "violent")
+    is_training, n = F.col("subset") == "train", F.col("n")
+    scored = with_prediction(features.where(~is_training), models, GUESSES)
+    prediction, class_mean, beat_mean = map(F.col, GUESSES)
+    return (
+        scored.unionByName(features.where(is_training), allowMissingColumns=True)
         .groupBy("violent")
         .agg(
-            F.count("*").alias("n_test"),
+            F.count("*").alias("n_rows"),
+            F.count_if(~is_training).alias("n_test"),
             rmse(n, prediction).alias("rmse"),
-            r_squared(n, prediction).alias("r2"),
-            rmse(n, F.col("class_mean")).alias("mean_rmse"),
-            rmse(n, F.coalesce("own_mean", "class_mean")).alias("beat_rmse"),
+            r_squared(F.when(~is_training, n), prediction).alias("r2"),
+            rmse(n, class_mean).alias("mean_rmse"),
+            rmse(n, beat_mean).alias("beat_rmse"),
         )
     )
-    report = class_means.join(F.broadcast(metrics), "violent", "left")
-    return report.drop("class_mean").fillna({"n_test": 0})
 
 
 def backtest(features: DataFrame, test_years: Sequence[int], spec: ModelSpec) -> DataFrame:

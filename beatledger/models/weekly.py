@@ -1,7 +1,7 @@
 """Tree ensembles that learn a beat's weekly count from the beat and its earlier counts."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,7 +20,12 @@ from beatledger.operators.weekly import WEEK_KEYS, lag_names
 from beatledger.runtime import concurrently, materialize
 from beatledger.versions import current_path, publish
 
-_ROWS_PER_TASK = 25_000
+# What a fitted model can guess for a row: its trees' answer, and two plain training means.
+GUESSES = ("prediction", "class_mean", "beat_mean")
+
+_MAX_ROWS_PER_TASK = 25_000
+_MIN_ROWS_PER_TASK = 5_000
+_TASKS_OF_A_SMALL_FIT = 6
 _SPLIT_CANDIDATES = 256
 
 
@@ -57,36 +62,40 @@ class BeatCodes:
 
     For squared error, the best division of categories is a cut in that order, so the trees need
     no room per category. The codes are a table that is joined to the rows, so the number of
-    beats has no limit. An unseen beat is given the training rows' average code.
+    beats has no limit. An unseen beat is given the training rows' average code and count.
     """
 
     table: DataFrame
     n_beats: int
     n_rows: int
     average_code: float | None
+    average_count: float | None
 
     @classmethod
     def learn(cls, rows: DataFrame) -> "BeatCodes":
         """The codes of one class's training rows."""
         means = rows.groupBy("beat").agg(F.count("*").alias("n_rows"), F.avg("n").alias("mean"))
         code = (F.col("position") - 1).alias("code")
-        return cls.of(materialize(numbered(means, ["mean", "beat"]).select("beat", code, "n_rows")))
+        return cls.of(materialize(numbered(means, ["mean", "beat"]).select(*means.columns, code)))
 
     @classmethod
     def of(cls, stored: DataFrame) -> "BeatCodes":
-        """The codes in a stored table of ``beat, code, n_rows``."""
-        n_rows = F.coalesce(F.sum("n_rows"), F.lit(0))
-        average = F.try_divide(F.sum(F.col("code").cast("double") * F.col("n_rows")), n_rows)
-        n_bytes, *summary = stored.agg(table_bytes(stored), F.count("*"), n_rows, average).first()
+        """The codes in a stored table of ``beat, n_rows, mean, code``."""
+        n_rows, weight = F.coalesce(F.sum("n_rows"), F.lit(0)), F.col("n_rows").cast("double")
+        averages = [F.try_divide(F.sum(F.col(name) * weight), n_rows) for name in ("code", "mean")]
+        n_bytes, *summary = stored.agg(table_bytes(stored), F.count("*"), n_rows, *averages).first()
         return cls(sized_side(stored, n_bytes), *summary)
 
     def applied(self, rows: DataFrame) -> DataFrame:
-        """Add the beat's ``code`` and its one-hot ``slot``; unseen beats share the last slot."""
+        """Add ``code, slot, class_mean, beat_mean``. Unseen beats share the last one-hot slot."""
+        class_mean = F.lit(self.average_count).cast("double")
         categories = {"ml_attr": {"type": "nominal", "num_vals": self.n_beats + 1}}
-        return rows.join(self.table.select("beat", "code"), "beat", "left").select(
+        return rows.join(self.table.select("beat", "code", "mean"), "beat", "left").select(
             *rows.columns,
             F.coalesce("code", F.lit(self.average_code)).alias("code"),
             F.coalesce("code", F.lit(self.n_beats)).alias("slot", metadata=categories),
+            class_mean.alias("class_mean"),
+            F.coalesce("mean", class_mean).alias("beat_mean"),
         )
 
 
@@ -102,9 +111,9 @@ class WeeklyModel:
         """The fitted trees."""
         return self.pipeline.stages[-1]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add each feature row's ``prediction``."""
-        return self.pipeline.transform(self.codes.applied(rows)).select(*rows.columns, "prediction")
+    def transform(self, rows: DataFrame, guesses: Sequence[str] = ("prediction",)) -> DataFrame:
+        """Add each feature row's ``prediction``, or other ``GUESSES``."""
+        return self.pipeline.transform(self.codes.applied(rows)).select(*rows.columns, *guesses)
 
     def save(self, path: str) -> None:
         """Write the encoding and the pipeline side by side."""
@@ -138,6 +147,12 @@ class TrainingSet:
         return WeeklyModel(self.codes, Pipeline(stages=stages).fit(self.rows))
 
 
+def _task_count(n_rows: int) -> int:
+    """Enough tasks to bound each one's rows, and to let a small fit use several cores."""
+    for_speed = min(_TASKS_OF_A_SMALL_FIT, n_rows // _MIN_ROWS_PER_TASK)
+    return max(for_speed, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+
+
 def training_set(rows: DataFrame) -> TrainingSet | None:
     """Prepare one class's feature rows for any number of fits; None if there are no rows.
 
@@ -147,7 +162,7 @@ def training_set(rows: DataFrame) -> TrainingSet | None:
     codes = BeatCodes.learn(rows)
     if not codes.n_rows:
         return None
-    spread = codes.applied(rows).repartition(math.ceil(codes.n_rows / _ROWS_PER_TASK), *WEEK_KEYS)
+    spread = codes.applied(rows).repartition(_task_count(codes.n_rows), *WEEK_KEYS)
     return TrainingSet(spread.sortWithinPartitions(*WEEK_KEYS), codes)
 
 
@@ -165,14 +180,16 @@ def fit_per_class(training: DataFrame, spec: ModelSpec) -> ClassModels:
     return {violent: model for violent, model in zip(CLASSES, fitted) if model}
 
 
-def with_prediction(rows: DataFrame, models: ClassModels) -> DataFrame:
-    """Add each row's ``prediction`` by the model of its class; null if there is none."""
+def with_prediction(
+    rows: DataFrame, models: ClassModels, guesses: Sequence[str] = ("prediction",)
+) -> DataFrame:
+    """Add each row's ``guesses`` by the model of its class; null if there is none."""
 
     def scored(violent: int) -> DataFrame:
         own = of_class(rows, violent)
         if violent not in models:
-            return own.withColumn("prediction", F.lit(None).cast("double"))
-        return models[violent].transform(own)
+            return own.withColumns(dict.fromkeys(guesses, F.lit(None).cast("double")))
+        return models[violent].transform(own, guesses)
 
     return reduce(DataFrame.unionByName, map(scored, CLASSES))
 
