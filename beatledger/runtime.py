@@ -27,13 +27,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
     The jobs rely on adaptive execution to merge small shuffle partitions and to split
     the partition of a hot join key. Streams and iterations repeat more small steps than
-    Spark keeps compiled by default.
+    Spark keeps compiled by default. No job adds classes of its own or shows its plans on a
+    page, so each step is spared a class loader and a formatted description.
     """
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
