@@ -1,6 +1,8 @@
 """The shared session and data folders."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import hypothesis
@@ -21,6 +23,9 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("spark")
 
+_CONCURRENT_TESTS = 5
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,6 +45,39 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request, spark, tmp_path_factory):
+    """Run a module's independent tests ahead, several at once, as a small job keeps one core busy.
+
+    A test is independent if its only fixtures are the session, a folder and ``*data`` folders. It
+    gets a session and a folder of its own. All other tests run afterwards, one at a time.
+    Not for modules that parametrise a fixture or change the settings of all their tests.
+    """
+    private = {"spark": spark.newSession, "tmp_path": lambda: tmp_path_factory.mktemp("ahead")}
+
+    def fixture(name):
+        return private[name]() if name in private else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(_CONCURRENT_TESTS) as pool:
+        for test in request.session.items:
+            if test.module is not request.module or hypothesis.is_hypothesis_test(test.function):
+                continue
+            case = test.callspec.params if hasattr(test, "callspec") else {}
+            needed = inspect.signature(test.function).parameters.keys() - case.keys()
+            if "spark" in needed and all(name.endswith("data") for name in needed - private.keys()):
+                arguments = {name: fixture(name) for name in needed}
+                test.stash[_OUTCOME] = pool.submit(test.function, **case, **arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has run ahead, instead of running it again."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

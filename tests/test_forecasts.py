@@ -13,6 +13,8 @@ from beatledger.plans import features, forecasts, stages
 from beatledger.versions import current_path
 from tests.tables import assert_rows, deliver, expected_rows, incident, tuples, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 KEYS = ["violent", "beat", "week_start"]
 MONDAY = date(2016, 1, 4)
 QUICK = ModelSpec(trees=3)

@@ -9,6 +9,8 @@ from beatledger.jobs import JOBS
 from beatledger.versions import current_path
 from tests.tables import HEADER, as_line, assert_rows, incident, line_rows, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 MONDAY = date(2018, 1, 1)
 
 
