@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,6 +11,8 @@ from beatledger.llm.chat_template import CONTROL_STRINGS, PartVisitor, read_turn
 from tests.llm.corpus import prose, table, with_clashes
 from tests.tables import assert_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 PLAIN = "conv_id long, turn long, role string, text string"
 TYPED = """conv_id long, turn long, role string, parts array<struct<kind: string, text: string,
     uri: string, width: int, height: int, seconds: double, pages: int>>"""

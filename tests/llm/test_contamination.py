@@ -3,10 +3,14 @@
 import random
 import re
 
+import pytest
+
 from beatledger.llm.contamination import drop_contaminated, find_leaks
 from tests.llm.corpus import assert_clashes_kept, documents, prose, table, with_clashes
 from tests.tables import assert_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 BENCHMARK = "item_id long, text string"
 
 

@@ -2,9 +2,13 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import assert_clashes_kept, prose, table, with_clashes
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int",
