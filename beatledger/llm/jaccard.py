@@ -2,7 +2,8 @@
 
 Equal sets are joined once. Two sets can only link if their prefixes, the rarest few tokens,
 meet. Each set is stored in one tree of bounded size, together with sets whose prefixes meet
-its own, and it is sent as a probe only to trees that hold such a set.
+its own. It is sent as a probe only to trees that hold such a set, and only if both have enough
+tokens left from where they meet. So texts that fill one template too differently stay apart.
 
 Classes need far fewer comparisons than pairs do. A first pass joins each tree with itself and
 its neighbour. The second looks only at sets that are still in different classes, with the
@@ -21,7 +22,7 @@ from beatledger.llm.documents import MISSING_ID, exact_threshold, keyed, unwrapp
 from beatledger.llm.groups import join_by_salt, salt_of, with_group_values
 from beatledger.llm.prefix_tree import PrefixTree
 from beatledger.llm.scratch import Scratch
-from beatledger.llm.shingles import ordered_sets
+from beatledger.llm.shingles import ordered_sets, screened_sets
 from beatledger.operators.components import connected_components
 from beatledger.runtime import ship_with_tasks
 
@@ -30,6 +31,8 @@ ship_with_tasks(__name__)
 TREE_TOKENS = 1 << 18
 
 _MAX_SETS_PER_TREE = 1_024
+_KEYS_PER_BITMAP_WORD = 4
+_MAX_BITMAP_WORDS = 1 << 20
 _TREE = ["leader", "shelf"]
 
 Matches = Iterator[tuple[int, np.ndarray]]
@@ -67,6 +70,19 @@ def _join_tree(rows: pa.Table, threshold: Fraction, links: Links) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def _texts_of(documents: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """``doc_id, text`` once per key. A bounded bitmap keeps most other texts out of the shuffle."""
+    n_words = min(n_keys // _KEYS_PER_BITMAP_WORD + 1, _MAX_BITMAP_WORDS)
+    place = {
+        "word": F.pmod(F.xxhash64("key"), F.lit(n_words)),
+        "bit": F.expr("shiftleft(1L, pmod(hash(key), 64))"),
+    }
+    bitmap = keys.withColumns(place).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    placed = keyed(documents.select("doc_id", "text")).withColumns(place)
+    likely = placed.join(F.broadcast(bitmap), "word").where("(bits & bit) != 0")
+    return unwrapped(likely.select("key", "row").dropDuplicates(["key"]).join(keys, "key"))
+
+
 class _Join:
     """The distinct sets of a corpus as numbered nodes, shelved in trees."""
 
@@ -74,22 +90,41 @@ class _Join:
         self._scratch = Scratch(documents.sparkSession)
         self._threshold = exact_threshold(threshold)
         self._tree_tokens = tree_tokens
-        self._sets = self._scratch.store(ordered_sets(documents, width, self._threshold))
-        distinct = self._sets.where("digest is not null").drop("key").dropDuplicates(["digest"])
+        self._sets = self._scratch.store(screened_sets(documents, width, self._threshold))
+        self._distinct = self._scratch.store(
+            self._sets.where("digest is not null")
+            .groupBy("digest", "size")
+            .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+        )
+        ordered = self._ordered(documents, width)
         weight = F.greatest(F.size("tokens"), F.lit(tree_tokens // _MAX_SETS_PER_TREE))
-        numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "weight": weight})
+        numbered = ordered.withColumns({"node": F.monotonically_increasing_id(), "weight": weight})
         self._nodes = self._scratch.store(numbered.withColumn("prefix", self._prefix()))
         self._homes = self._scratch.store(self._shelved())
 
+    def _ordered(self, documents: DataFrame, width: int) -> DataFrame:
+        """The tokens of each distinct set, from the text of one row that has it."""
+        n_sets, n_shingles = self._distinct.agg(F.count("*"), F.sum("size")).first()
+        texts = _texts_of(documents, self._distinct.select("key"), n_sets)
+        return ordered_sets(texts, width, self._threshold, n_shingles or 0)
+
     def _prefix(self) -> Column:
         """The tokens of which a partner's prefix must have one; private shingles come first."""
         part, whole = self._threshold.as_integer_ratio()
         least_overlap = F.expr(f"int((size * {part} + {whole - 1}) div {whole})")
-        return F.slice("tokens", 1, F.size("tokens") - least_overlap + 1)
+        return F.slice("tokens", 1, F.greatest(F.size("tokens") - least_overlap + 1, F.lit(0)))
+
+    def _reach(self) -> Column:
+        """The size of the largest partner that a posting's token can be the first one to meet."""
+        part, whole = self._threshold.as_integer_ratio()
+        most_overlap = f"((size * {part} + {whole - 1}) div {whole} + spare)"
+        most_in_both = f"{most_overlap} * {part + whole} div {part}" if part else "double('inf')"
+        return F.expr(f"{most_in_both} - size")
 
     def _postings(self, nodes: DataFrame) -> DataFrame:
-        tokens = nodes.withColumn("token", F.explode("prefix")).drop("prefix")
-        return tokens.withColumn("salt", salt_of("node"))
+        """A row per ``token`` of a prefix, with the number of ``spare`` ones that follow it."""
+        tokens = nodes.select("*", F.posexplode(F.reverse("prefix")).alias("spare", "token"))
+        return tokens.drop("prefix").withColumn("salt", salt_of("node"))
 
     def _divided(self, rows: DataFrame, group: str, name: str) -> DataFrame:
         """Deal each group's nodes into ``n_<name>`` parts that each fit a task."""
@@ -128,15 +163,30 @@ class _Join:
         return self._links(members, members.union(onward), _spanning_links)
 
     def _visits(self, ranked_homes: DataFrame) -> DataFrame:
-        """Each node with the trees in which its prefix meets a node of a higher ``rank``."""
-        prefixes = ranked_homes.join(self._nodes.select("node", "prefix"), "node")
+        """Each node with the trees in which its prefix meets a node of a higher ``rank``.
+
+        Two sets that link are within each other's reach at their first common token.
+        """
+        prefixes = ranked_homes.join(self._nodes.select("node", "size", "prefix"), "node")
         postings = with_group_values(
-            self._postings(prefixes), "token", lowest=(F.min, "rank"), highest=(F.max, "rank")
+            self._postings(prefixes).withColumn("reach", self._reach()),
+            "token",
+            lowest=(F.min, "rank"),
+            highest=(F.max, "rank"),
+            smallest=(F.min, "size"),
+            farthest=(F.max, "reach"),
+        )
+        in_reach = "smallest <= reach and size <= farthest"
+        contested = self._scratch.store(postings.where("lowest < highest").where(in_reach))
+        hosts = contested.groupBy("token", *_TREE).agg(
+            F.max("rank").alias("host"),
+            F.min("size").alias("smallest"),
+            F.max("reach").alias("farthest"),
         )
-        contested = self._scratch.store(postings.where("lowest < highest"))
-        hosts = contested.groupBy("token", *_TREE).agg(F.max("rank").alias("host"))
-        guests = contested.where("rank < highest").select("token", "node", "weight", "rank")
-        meetings = guests.join(hosts, "token").where("rank < host")
+        guests = contested.where("rank < highest").select(
+            "token", "node", "weight", "rank", "size", "reach"
+        )
+        meetings = guests.join(hosts, "token").where("rank < host").where(in_reach)
         visits = self._scratch.store(meetings.select("node", "weight", *_TREE).distinct())
         self._scratch.discard(contested)
         return visits
@@ -168,16 +218,20 @@ class _Join:
 
     def membership(self, roots: DataFrame | None = None) -> DataFrame:
         """``key, size, node, first``: each key with the lowest key of its class, or of its set."""
-        nodes = self._nodes.select("digest", "node")
+        numbers = self._nodes.select("key", "node", (F.size("prefix") > 0).alias("shares"))
+        nodes = self._distinct.join(numbers, "key").select(
+            "digest", "node", F.expr("shares or copies > 1").alias("linkable")
+        )
         if roots is not None:
             nodes = nodes.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
-        keys = self._sets.select("key", "size", "digest").distinct()
-        linkable = join_by_salt(keys.withColumn("salt", salt_of("key")), nodes, "digest")
-        led = with_group_values(linkable, "node", first=(F.min, "key"))
+        keys = self._sets.distinct()
+        numbered = join_by_salt(keys.withColumn("salt", salt_of("key")), nodes, "digest")
+        led = with_group_values(numbered, "node", first=(F.min, "key"))
+        led = led.withColumn("node", F.when(F.col("linkable"), F.col("node")))
         alone = keys.where("digest is null").withColumn("first", F.col("key"))
         both = led.unionByName(alone, allowMissingColumns=True)
         membership = self._scratch.store(both.select("key", "size", "node", "first"))
-        self._scratch.discard(self._sets, self._nodes, self._homes)
+        self._scratch.discard(self._sets, self._distinct, self._nodes, self._homes)
         return membership
 
 

@@ -1,7 +1,8 @@
 """Sets of word shingles, each in one global order from the rarest shingle to the commonest.
 
-Every shingle of the corpus is counted. One that a single document has adds to the size of that
-set but to no overlap, so only the shared ones are kept, as numbered tokens.
+A shingle that a single set has adds to the size of that set but to no overlap. Most documents
+have so many of these that counting one range of the hashes proves that they link with nothing.
+All others are counted in full, once per distinct set, and keep their shared shingles as tokens.
 """
 
 import hashlib
@@ -12,7 +13,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
 from beatledger.llm.arrays import (
@@ -22,15 +22,22 @@ from beatledger.llm.arrays import (
     run_offsets,
     scrambled,
 )
-from beatledger.llm.batches import flat_words
+from beatledger.llm.batches import raw_bytes, text_slices
 from beatledger.llm.documents import KEY_TYPE, TextBlock, key_array, map_text_blocks, text_bytes
 from beatledger.llm.parcels import PARCELS, ask, round_trip
 from beatledger.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SETS = f"key {KEY_TYPE}, size long, tokens array<long>, digest binary"
+_SCREENED = f"key {KEY_TYPE}, size long, digest binary"
+_SETS = f"key {KEY_TYPE}, size long, tokens array<long>"
 _BLOCK_BYTES = 3 << 20
+_SHINGLES_PER_OWNER = 1 << 19
+
+# The screen counts this many times the share of a set that a partner may lack. A clash of its
+# short fingerprints only sends a set on to the full count.
+_SCREEN_MARGIN = Fraction(7, 4)
+_SCREEN_WIDTH = 4
 
 # A shingle is known by its owner and 48 more bits of its hash. Owners grow in number with the
 # corpus, so the chance of mistaking a shingle for any other stays near 1 in 500 million.
@@ -40,22 +47,107 @@ _TOKEN_WIDTH = 8
 _NAME_BITS = 48
 _RARITY_STEPS_PER_DOUBLING = 512
 
+# Texts are hashed a few at a time, so that the arrays in between stay in the processor's cache.
+_CACHED_BYTES = 96 << 10
+_CHUNK_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words in each text, and the hash of every word, read eight bytes at a time."""
+    offsets, data = raw_bytes(pc.ascii_lower(texts))
+    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = inside[:-1] & inside[1:]
+    joined[offsets] = False
+    starts = np.flatnonzero(inside & ~joined[:-1])
+    lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
+
+    # No word holds a space, so with that as zero a short chunk differs from every longer one.
+    padded = np.pad(data ^ ord(" "), (0, 8))
+    chunks = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    codes = scrambled(chunks[starts] & _CHUNK_MASKS.take(lengths, mode="clip"))
+    long = np.flatnonzero(lengths > 8)
+    n_further = (lengths[long] - 1) // 8
+    words, skipped = np.repeat(long, n_further), 8 * (places_within(n_further) + 1)
+    masks = _CHUNK_MASKS.take(lengths[words] - skipped, mode="clip")
+    further = chunks[starts[words] + skipped] & masks
+    np.add.at(codes, words, scrambled(further ^ scrambled(skipped)))
+    return np.diff(np.searchsorted(starts, offsets)), codes
+
 
 def _hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every shingle. A text of fewer words is a single shingle."""
-    owners, words = flat_words(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
-    encoded = words.cast(pa.binary()).dictionary_encode()
-    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    codes = np.pad(codes[encoded.indices.to_numpy()], (0, width))
-    lengths = np.bincount(owners, minlength=len(texts))
-    places = places_within(lengths)
-    remaining = lengths[owners] - places
-    hashes = np.zeros(len(owners), np.uint64)
-    for step in range(width):
-        hashes = scrambled(hashes ^ (codes[step : step + len(owners)] * (step < remaining)))
-    starts = (remaining >= width) | (places == 0)
-    return owners[starts], hashes[starts]
+    """The text and the hash of every distinct shingle, in that order.
+
+    A text of fewer than ``width`` words is a single shingle.
+    """
+    sets = []
+    for part in text_slices(texts, _CACHED_BYTES):
+        lengths, codes = _hashed_words(texts[part])
+        blanks = width * np.arange(len(lengths))
+        spaced = np.zeros(len(codes) + width * (len(lengths) + 1), np.uint64)
+        spaced[np.arange(len(codes)) + np.repeat(blanks, lengths)] = codes
+        hashes = np.zeros(len(spaced) - width, np.uint64)
+        for step in range(width):
+            hashes = scrambled(hashes ^ spaced[step : step - width])
+        starts = offsets_of(lengths)[:-1] + blanks
+        ends = starts + np.maximum(lengths - width + 1, lengths > 0)
+        sets += [np.sort(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    hashes = np.concatenate(sets)
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), list(map(len, sets)))
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    return owners[new], hashes[new]
+
+
+def _may_link(sizes: np.ndarray, n_shared: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return (sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
+
+
+def _screening_question(
+    width: int, n_owners: int, share: Fraction, block: TextBlock
+) -> pa.RecordBatch:
+    """Ask whether other blocks have the shingles that hash into the lowest ``share`` of values."""
+    texts, hashes = _hashed_shingles(block.texts, width)
+    offsets = np.searchsorted(texts, np.arange(len(block.ids) + 1, dtype=texts.dtype))
+    digests = b"".join(
+        hashlib.blake2b(own, digest_size=16).digest() for own in np.split(hashes, offsets[1:-1])
+    )
+    counted = np.flatnonzero(hashes < np.uint64(int(share * (2**64 - 1))))
+    texts, hashes = texts[counted], hashes[counted]
+    owners = ((hashes >> 8 * _SCREEN_WIDTH) % n_owners).view(np.int64)
+    prints = (hashes & _CHUNK_MASKS[_SCREEN_WIDTH]).view(np.int64)
+    firsts, places = distinct_rows(owners, prints)
+    holders = np.where(np.bincount(places) == 1, texts[firsts], len(block.ids))
+    memo = [block.ids, block.hashes, np.diff(offsets), np.frombuffer(digests, "<i8"), holders]
+    return ask(block.number, owners[firsts], [prints[firsts]], [_SCREEN_WIDTH], memo)
+
+
+def _asked_again(owner: int, prints: np.ndarray) -> np.ndarray:
+    _, places, counts = np.unique(prints, return_inverse=True, return_counts=True)
+    return (counts > 1)[places]
+
+
+def _screened(threshold: Fraction, block: int, answers: np.ndarray, *memo) -> pa.RecordBatch:
+    ids, hashes, sizes, digests, holders = memo
+    n_private = np.bincount(holders[answers == 0], minlength=len(ids))[: len(ids)]
+    ruled_out = ~_may_link(sizes, sizes - n_private, threshold)
+    digests = pa.array(digests.view("V16").tolist(), pa.binary(), mask=ruled_out)
+    return pa.record_batch([key_array(ids, hashes), sizes, digests], ["key", "size", "digest"])
+
+
+def screened_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """``key, size, digest`` per row, of the whole set of its shingles.
+
+    Words are runs of anything but ASCII white space, with A to Z in lower case. Equal sets have
+    equal digests. A set has none if it is proven to share too little to reach ``threshold``;
+    shingles outside the counted range are taken as shared, so no link is lost.
+    """
+    share = min(Fraction(1), _SCREEN_MARGIN * (1 - threshold))
+    n_owners = max(1, math.ceil(text_bytes(documents) * share / _BLOCK_BYTES))
+    question = partial(_screening_question, width, n_owners, share)
+    questions = map_text_blocks(documents, question, PARCELS, _BLOCK_BYTES)
+    conclude = partial(_screened, threshold)
+    return round_trip(questions, [_SCREEN_WIDTH], _asked_again, 1, conclude, _SCREENED)
 
 
 def _question(width: int, n_owners: int, block: TextBlock) -> pa.RecordBatch:
@@ -85,29 +177,26 @@ def _sets(threshold: Fraction, block: int, answers: np.ndarray, *memo) -> pa.Rec
     tokens = np.repeat(answers, counts)
     sizes = np.bincount(texts, minlength=len(ids))
     n_shared = np.bincount(texts[tokens > 0], minlength=len(ids))
-    linkable = (sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
+    linkable = _may_link(sizes, n_shared, threshold)
     kept = (tokens > 0) & linkable[texts]
     tokens, texts = tokens[kept], texts[kept]
     tokens = tokens[np.argsort(texts.astype(np.uint16), kind="stable")]
-    offsets, digests = offsets_of(n_shared * linkable), [None] * len(ids)
+    offsets = offsets_of(n_shared * linkable)
     for text in np.flatnonzero(linkable):
-        own = tokens[offsets[text] : offsets[text + 1]]
-        own.sort()
-        # Sets with shingles of their own differ from all others, whatever their tokens.
-        private = [ids[text], hashes[text]] if len(own) < sizes[text] else [0, 0]
-        digests[text] = hashlib.blake2b(np.append(own, private), digest_size=16).digest()
+        tokens[offsets[text] : offsets[text + 1]].sort()
     lists = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens)
-    columns = [key_array(ids, hashes), sizes, lists, pa.array(digests, pa.binary())]
-    return pa.record_batch(columns, ["key", "size", "tokens", "digest"])
+    return pa.record_batch([key_array(ids, hashes), sizes, lists], ["key", "size", "tokens"])
 
 
-def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """``key, size, tokens, digest`` per row, with the shared shingles as rising ``tokens``.
+def ordered_sets(
+    documents: DataFrame, width: int, threshold: Fraction, n_shingles: int
+) -> DataFrame:
+    """``key, size, tokens`` per row, with the shingles that other rows have as rising ``tokens``.
 
-    Words are runs of anything but ASCII white space, with A to Z in lower case. Equal sets have
-    equal digests. A set that shares too little to reach ``threshold`` has no tokens or digest.
+    A set that shares too little to reach ``threshold`` has no tokens. ``n_shingles``, the sum of
+    the sets' sizes, decides how finely the counting is divided.
     """
-    n_owners = max(1, math.ceil(text_bytes(documents) / _BLOCK_BYTES))
+    n_owners = max(1, math.ceil(n_shingles / _SHINGLES_PER_OWNER))
     question, answer = partial(_question, width, n_owners), partial(_tokens, n_owners)
     questions = map_text_blocks(documents, question, PARCELS, _BLOCK_BYTES)
     conclude = partial(_sets, threshold)

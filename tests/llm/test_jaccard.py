@@ -5,12 +5,15 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from beatledger.llm.jaccard import drop_near_duplicates, jaccard_classes, jaccard_pairs
 from beatledger.llm.prefix_tree import PrefixTree
+from beatledger.llm.scratch import Scratch
+from beatledger.llm.shingles import _hashed_shingles
 from tests.llm.corpus import assert_clashes_kept, documents, prose, with_clashes
 from tests.tables import assert_rows
 
@@ -131,6 +134,67 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept, [(3, f"{text} end"), (5, other), (8, ""), (9, "")])
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The rows of each intermediate table that is written during the test."""
+    tables, store = [], Scratch.store
+
+    def store_and_note(scratch, rows):
+        table = store(scratch, rows)
+        tables.append(table.collect())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", store_and_note)
+    return tables
+
+
+def test_fillings_of_a_template_are_not_compared_all_with_all(spark, stored):
+    rows = [(i, prose(1, 93) + "".join(f" own{i}x{j}" for j in range(10))) for i in range(100)]
+    found = jaccard_classes(documents(spark, rows), 4, 0.85, tree_tokens=200).drop("text")
+    assert_rows(found, [(i, 100, i) for i in range(100)])
+    assert max(map(len, stored)) == len(rows)
+
+
+def test_tokens_are_made_once_per_set_and_only_if_it_may_link(spark, stored):
+    copies = [(i, prose("copied", 203) + " end" * (i % 2)) for i in range(40)]
+    others = [(i, prose(i, 503)) for i in range(40, 60)]
+    found = jaccard_classes(documents(spark, copies + others), 4, 0.85).drop("text")
+    assert_rows(found, [(i, 200 + i % 2, 0) for i, _ in copies] + [(i, 500, i) for i, _ in others])
+    assert [len(row.tokens) for table in stored for row in table if "tokens" in row] == [200, 200]
+
+
+@pytest.mark.parametrize("threshold", [1e-9, 0.5, 0.85, 1])
+def test_no_link_is_lost_between_sets_of_any_sizes(spark, threshold):
+    def text(n_shared, n_own, name):
+        return " ".join([*map(str, range(n_shared)), *(f"{name}x{i}" for i in range(n_own))])
+
+    shapes = [(n_shared, n_own) for n_shared in range(1, 41, 3) for n_own in (0, 0, 1, 3, 6, 17)]
+    rows = [(i, text(*shape, i)) for i, shape in enumerate(shapes)]
+    links, members = jaccard_pairs(documents(spark, rows), 1, threshold, tree_tokens=40)
+    listed = {frozenset(row) for row in links.collect()}
+    set_of = {row.doc_id: row.set_id for row in members.collect() if row.set_id is not None}
+    listed |= {frozenset([own]) for own in set_of.values()}
+    pairs = combinations(sorted(set_of), 2)
+    linked = {(a, b) for a, b in pairs if frozenset([set_of[a], set_of[b]]) in listed}
+    assert linked == brute_links(rows, 1, threshold)
+
+
+# Made up for the test: control characters, and pieces that add up to words of many lengths.
+pieces = st.sampled_from([*" \t\r\x00\x08\x0e!aAÉ", "abcdefg", "12345678", "87654321", " b "])
+
+
+@settings(max_examples=300)
+@given(st.lists(st.lists(pieces, max_size=12).map("".join), min_size=1), st.integers(1, 5))
+def test_hashes_are_equal_exactly_where_shingles_are(texts, width):
+    owners, hashes = _hashed_shingles(pa.array(texts), width)
+    found = [set(hashes[owners == i]) for i in range(len(texts))]
+    expected = [shingle_set(text, width) for text in texts]
+    assert len(hashes) == sum(map(len, expected))
+    assert [len(a & b) for a in found for b in found] == [
+        len(a & b) for a in expected for b in expected
+    ]
+
+
 def test_empty_table(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
 
