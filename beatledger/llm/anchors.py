repeated_bytes (op8): sort only windows that may repeat

Symptom: Finding repeated passages shuffled 6,957 MB for 0.51 GB of documents, 13.66 times the input.
Evidence: About 4,900 MB moved inside the suffix sort, which ships each ranked window at every level. It also ranked the settled windows between contested pieces, and windows that overhang a repeat.
Fix: Narrow the passages before the sort: bridge only short gaps between contested pieces, and drop windows whose long anchor occurs once. This loses no repeat and broadcasts nothing.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 864 -> 633 s, shuffle 8.99 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 4.41 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 136 MB; at 6 GB of input CPU 6249 -> 4634 s, shuffle 111.54 -> 70.36 GB, spill 0.00 -> 0.00 GB, read 48.65 -> 44.36 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 534 -> 442 s, shuffle 2.58 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.28 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -6,6 +6,10 @@ anchors and pieces over the whole corpus then shows what can stay out of the suf
 
 - all but one copy of a piece, whose windows are known to be repeated;
 - a piece whose anchor no other piece has, since none of its windows can meet a new partner.
+
+Many of the remaining windows overhang the end of a repeat, or share a string that is too short. A
+second count, of anchors nearly as long as a window, rules most of those out. It has several times
+as many pieces per byte, which pays only on the remaining passages.
 """
 
 import math
@@ -34,6 +38,11 @@ ship_with_tasks(__name__)
 COPIED = -1
 
 _PASSAGES = f"key {KEY_TYPE}, start long, end long, part long"
+_STRETCHES = "number long, skipped long, size long"
+# An anchor is shorter than its window by one part in so many.
+_COARSE, _FINE = 3, 16
+# The sort moves about as much for one window as for so many bytes that start none.
+_BYTES_PER_WINDOW = 4
 _WINDOWS_AT_ONCE = 1 << 16
 _PIECES_PER_BLOCK = 100_000
 _MAX_BLOCK_BYTES = 8 << 20
@@ -51,9 +60,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _pieces(offsets: np.ndarray, data: np.ndarray, length: int) -> Iterator[list[np.ndarray]]:
+def _pieces(
+    offsets: np.ndarray, data: np.ndarray, length: int, fineness: int
+) -> Iterator[list[np.ndarray]]:
     """The start, end, anchor and fingerprint of the pieces, a cache-sized stretch at a time."""
-    size = length - length // 3
+    size = length - length // fineness
     yield [np.zeros(0, np.int64)] * 4
     for base in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         stretch = data[base : base + _WINDOWS_AT_ONCE + length - 1]
@@ -71,18 +82,39 @@ def _pieces(offsets: np.ndarray, data: np.ndarray, length: int) -> Iterator[list
         yield [base + starts, base + ends, *(values.view(np.int64) for values in identities)]
 
 
-def _question(length: int, n_owners: int, n_parts: int, block: TextBlock) -> pa.RecordBatch:
-    """Ask how often each of the block's anchors and pieces occurs."""
+def _placed_pieces(block: TextBlock, length: int, fineness: int) -> list[np.ndarray]:
+    """Per piece: its anchor, fingerprint, text, step from the previous start, and size."""
     offsets, data = raw_bytes(block.texts)
-    starts, ends, anchors, prints = map(np.concatenate, zip(*_pieces(offsets, data, length)))
+    pieces = _pieces(offsets, data, length, fineness)
+    starts, ends, anchors, prints = map(np.concatenate, zip(*pieces))
     texts = np.searchsorted(offsets, starts, "right") - 1
+    return [anchors, prints, texts, np.diff(starts - offsets[texts], prepend=0), ends - starts]
+
+
+def _reach(ends: np.ndarray, length: int) -> np.ndarray:
+    """The last start of a piece that is cheaper to sort with the one before it than apart.
+
+    Joined pieces share their overlapping bytes, but the windows between them are sorted too.
+    """
+    return ends - length + 1 + length // _BYTES_PER_WINDOW
+
+
+def _division(n_bytes: int, length: int, fineness: int) -> tuple[int, int]:
+    """The bytes in a block and the number of owners."""
+    # The anchor changes about twice over the distance by which a window exceeds it.
+    block_bytes = min(_PIECES_PER_BLOCK * math.ceil(length / (2 * fineness)), _MAX_BLOCK_BYTES)
+    return block_bytes, math.ceil(n_bytes / block_bytes / _BLOCKS_PER_OWNER)
+
+
+def _question(length: int, n_owners: int, n_parts: int, block: TextBlock) -> pa.RecordBatch:
+    """Ask how often each of the block's anchors and pieces occurs."""
+    anchors, prints, texts, *extents = _placed_pieces(block, length, _COARSE)
     keys = np.concatenate([anchors, ~prints])
     # A piece's owner depends on its anchor too. So the chance that two pieces are confused
     # depends on the size of an owner, not on that of the corpus.
     owners = (scrambled(np.concatenate([anchors, anchors + prints])) % n_owners).view(np.int64)
     firsts, places = distinct_rows(owners, keys)
     parts = (scrambled(~anchors) % n_parts).view(np.int64)
-    extents = [np.diff(starts - offsets[texts], prepend=0), ends - starts]
     memo = [block.ids, block.hashes, places, texts, parts, *extents]
     questions = [keys[firsts], np.bincount(places)]
     return ask(block.number, owners[firsts], questions, _QUESTION_WIDTHS, memo)
@@ -96,7 +128,7 @@ def _count(owner: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return answers
 
 
-def _passages(block: int, answers: np.ndarray, *memo: np.ndarray) -> pa.RecordBatch:
+def _passages(length: int, block: int, answers: np.ndarray, *memo: np.ndarray) -> pa.RecordBatch:
     """Join the copied pieces, and those to be sorted, into passages of bounded length."""
     ids, hashes, places, texts, parts, steps, sizes = memo
     starts = np.cumsum(steps)
@@ -110,7 +142,8 @@ def _passages(block: int, answers: np.ndarray, *memo: np.ndarray) -> pa.RecordBa
     pieces = np.concatenate([copied, sortable])
     parts = np.concatenate([np.full(len(copied), COPIED), parts[sortable]])
     texts, starts, ends = texts[pieces], starts[pieces], (starts + sizes)[pieces]
-    first, last = merged_ranges(sort_key(parts, texts, starts // _WINDOWS_AT_ONCE), starts, ends)
+    reach = np.where(parts == COPIED, ends, _reach(ends, length))
+    first, last = merged_ranges(sort_key(parts, texts, starts // _WINDOWS_AT_ONCE), starts, reach)
     keys = key_array(ids[texts[first]], hashes[texts[first]])
     columns = [keys, starts[first], ends[last], parts[first]]
     return pa.record_batch(columns, ["key", "start", "end", "part"])
@@ -123,9 +156,42 @@ def candidate_passages(documents: DataFrame, length: int, part_bytes: int) -> Da
     divided by anchor into one part per ``part_bytes`` of corpus; equal windows share a part.
     """
     n_bytes = max(1, text_bytes(documents))
-    # The anchor changes about six times over the length of a window.
-    block_bytes = min(_PIECES_PER_BLOCK * math.ceil(length / 6), _MAX_BLOCK_BYTES)
-    n_owners = math.ceil(n_bytes / block_bytes / _BLOCKS_PER_OWNER)
+    block_bytes, n_owners = _division(n_bytes, length, _COARSE)
     question = partial(_question, length, n_owners, math.ceil(n_bytes / part_bytes))
     questions = map_text_blocks(documents, question, PARCELS, block_bytes)
-    return round_trip(questions, _QUESTION_WIDTHS, _count, _ANSWER_WIDTH, _passages, _PASSAGES)
+    conclude = partial(_passages, length)
+    return round_trip(questions, _QUESTION_WIDTHS, _count, _ANSWER_WIDTH, conclude, _PASSAGES)
+
+
+def _fine_question(length: int, n_owners: int, block: TextBlock) -> pa.RecordBatch:
+    """Ask how often each of the block's long anchors occurs."""
+    anchors, _, *extents = _placed_pieces(block, length, _FINE)
+    owners = (scrambled(anchors) % n_owners).view(np.int64)
+    firsts, places = distinct_rows(owners, anchors)
+    questions, memo = [anchors[firsts], np.bincount(places)], [block.ids, places, *extents]
+    return ask(block.number, owners[firsts], questions, _QUESTION_WIDTHS, memo)
+
+
+def _stretches(length: int, block: int, answers: np.ndarray, *memo: np.ndarray) -> pa.RecordBatch:
+    """Join the pieces whose anchor occurs more than once."""
+    ids, places, texts, steps, sizes = memo
+    shared = answers[places] // 2 > 1
+    texts, starts = texts[shared], np.cumsum(steps)[shared]
+    ends = starts + sizes[shared]
+    first, last = merged_ranges(texts, starts, _reach(ends, length))
+    columns = [ids[texts[first]], starts[first], ends[last] - starts[first]]
+    return pa.record_batch(columns, ["number", "skipped", "size"])
+
+
+def shared_stretches(passages: DataFrame, n_bytes: int, length: int) -> DataFrame:
+    """``number, skipped, size``: the stretches that hold every window repeated among passages.
+
+    The passages have a unique ``number`` and ``n_bytes`` of ``content`` in all. No window lies in
+    two stretches, and none is taken for repeated here; that is left to the sort.
+    """
+    block_bytes, n_owners = _division(n_bytes, length, _FINE)
+    question = partial(_fine_question, length, n_owners)
+    texts = passages.select("number", passages["content"].cast("string")).toDF("doc_id", "text")
+    questions = map_text_blocks(texts, question, PARCELS, block_bytes)
+    conclude = partial(_stretches, length)
+    return round_trip(questions, _QUESTION_WIDTHS, _count, _ANSWER_WIDTH, conclude, _STRETCHES)

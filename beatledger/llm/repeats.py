@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from beatledger.llm.anchors import COPIED, candidate_passages
+from beatledger.llm.anchors import COPIED, candidate_passages, shared_stretches
 from beatledger.llm.arrays import merged_ranges, pack, places_within, unpack
 from beatledger.llm.batches import each_row, raw_bytes
 from beatledger.llm.documents import KEY_TYPE, key_array, keyed, unwrapped
@@ -71,6 +71,15 @@ def _sorted_repeats(passages: DataFrame, n_bytes: int, length: int, block_bytes:
     return spans
 
 
+def _trimmed(passages: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The stretches of passages, as passages of their own."""
+    skipped = F.col("skipped")
+    content = F.substring("content", (skipped + 1).cast("int"), F.col("size").cast("int"))
+    return passages.join(stretches.hint("merge"), "number").select(
+        "id", "hash", (F.col("start") + skipped).alias("start"), content.alias("content")
+    )
+
+
 def _repeated_ranges(
     documents: DataFrame, length: int, block_bytes: int, part_bytes: int
 ) -> DataFrame:
@@ -84,11 +93,16 @@ def _repeated_ranges(
     content = F.substring("text", (F.col("start") + 1).cast("int"), size.cast("int"))
     located = texts.join(sortable, "key")
     excerpts = located.select("part", "key.*", "start", content.alias("content"))
-    passages = scratch.store(excerpts.sortWithinPartitions("part"))
+    in_parts = excerpts.sortWithinPartitions("part")
+    passages = scratch.store(in_parts.withColumn("number", F.monotonically_increasing_id()))
 
     def sort_part(part: Row) -> DataFrame:
         own = passages.where(F.col("part") == part.part)
-        return _sorted_repeats(own, part.n_bytes, length, block_bytes)
+        stretches = scratch.store(shared_stretches(own, part.n_bytes, length))
+        n_bytes = stretches.agg(F.sum("size")).first()[0] or 1
+        spans = _sorted_repeats(_trimmed(own, stretches), n_bytes, length, block_bytes)
+        scratch.discard(stretches)
+        return spans
 
     parts = passages.groupBy("part").agg(F.sum(F.length("content")).alias("n_bytes")).collect()
     found = concurrently(spark, sort_part, parts)

@@ -109,6 +109,29 @@ def test_many_blocks_and_parts_give_the_same_result(spark, like_a_cluster):
     assert_matches_brute_force(found.collect(), rows, 30)
 
 
+def test_windows_that_cannot_repeat_are_not_ranked(spark, monkeypatch):
+    ranked, repeated_windows = [], SuffixSort.repeated_windows
+
+    def counting(sort, blocks, length):
+        ranked.extend(unpack(row.packed)[1].sum() for row in blocks.collect())
+        return repeated_windows(sort, blocks, length)
+
+    monkeypatch.setattr(SuffixSort, "repeated_windows", counting)
+    # Pairs of texts share 170 bytes, too few for a repeat, or 400.
+    shared = [prose(pair, 100)[: 170 if pair % 2 else 400] for pair in range(40)]
+    rows = [(i, f"{prose(100 + i, 50)}{shared[i // 2]}{prose(200 + i, 50)}") for i in range(80)]
+    assert_matches_brute_force(find_repeats(documents(spark, rows)).collect(), rows, 200)
+    assert 0 < sum(ranked) < 40 * len(rows)
+
+
+def test_near_misses_among_odd_rows_leave_nothing_to_sort(spark):
+    near = prose(1, 100)[:180]
+    rows = [(None, f"{'<' * 9}{prose(2, 50)}({near})"), (None, f"[{near}]{prose(3, 50)}")]
+    rows += [(1, f"{prose(4, 50)}+{near}-{prose(5, 50)}"), (1, None), (2, "")]
+    rows += [(3, prose(6, 70))] * 3
+    assert_matches_brute_force(find_repeats(documents(spark, rows)).collect(), rows, 200)
+
+
 def test_removal_keeps_whole_characters_and_drops_emptied_documents(spark):
     shared = prose(1, 10)
     rows = [(1, f"one:{shared}é!"), (2, f"two;{shared}è?"), (3, f"\n{shared} ")]
