repair_incidents: find donors on ordinary blocks in one shuffle

Symptom: Repairing 2 million incidents, 44 MB of Parquet, shuffled 566 MB.
Evidence: 263 MB went to the search for ward donors. It cut every block into time slices, so sparse blocks passed through four shuffles that hardly reduced their rows.
Fix: Slice only blocks with over 10,000 rows and search the others with one window per block. The list of busy blocks is broadcast only while it measures small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 1090 s, shuffle 5.89 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.40 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 5484 -> 4518 s, shuffle 36.10 -> 22.18 GB, spill 10.92 -> 10.99 GB, read 7.97 -> 8.56 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 1318 -> 1168 s, shuffle 5.50 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.36 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from beatledger.functions import fields
 from beatledger.functions.times import wall_seconds
-from beatledger.operators.blocks import SLICE_SECONDS
+from beatledger.operators.blocks import BUSY_BLOCK_ROWS, SLICE_SECONDS
 from beatledger.operators.columns import evaluated_once
 from beatledger.operators.incidents import located, timed, with_types
 from beatledger.operators.joins import lookup_side, once_per_salt, salt, salts_in_use
-from beatledger.operators.ranking import top_k_per_group
+from beatledger.operators.ranking import count_by, top_k_per_group
 from beatledger.runtime import materialize
 
 REPAIRED_FIELDS = ("block", "iucr", "beat", "ward")
@@ -41,6 +41,17 @@ def _respelled(incidents: DataFrame, name: str, register: DataFrame) -> DataFram
     )
 
 
+def _nearer_donor() -> Column:
+    """Of the donors ``before`` and ``after``, the nearer one, or else that with the lower id."""
+
+    def offer(donor: Column) -> Column:
+        distance = F.abs(donor["second"] - F.col("second")).alias("distance")
+        terms = F.struct(distance, donor["id"].alias("id"), donor["ward"].alias("ward"))
+        return F.when(donor.isNotNull(), terms)
+
+    return F.least(offer(F.col("before")), offer(F.col("after")))
+
+
 def _nearest_donors(moments: DataFrame, slice_seconds: int) -> DataFrame:
     """Add to each moment the ``nearest`` donor of its block, earlier or later.
 
@@ -65,37 +76,59 @@ def _nearest_donors(moments: DataFrame, slice_seconds: int) -> DataFrame:
     earlier = F.max("donor").over(looking(F.asc("second"), "block", "slice", last=0))
     later = F.min("donor").over(looking(F.desc("second"), "block", "slice", last=0))
     sides = {"before": F.coalesce(earlier, "before"), "after": F.coalesce(later, "after")}
-
-    def offer(donor: Column) -> Column:
-        distance = F.abs(donor["second"] - F.col("second")).alias("distance")
-        terms = F.struct(distance, donor["id"].alias("id"), donor["ward"].alias("ward"))
-        return F.when(donor.isNotNull(), terms)
-
     needed = handed.where("needs > 0").select("block", "slice", *sides)
     offered = sliced.join(needed, ["block", "slice"]).withColumns(sides)
-    return offered.withColumn("nearest", F.least(offer(F.col("before")), offer(F.col("after"))))
+    return offered.withColumn("nearest", _nearer_donor())
 
 
-def borrowed_wards(incidents: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """``incident_id, donor_id, donor_ward`` for raw incidents that have no sound ward.
-
-    The donor is the incident nearest in time that has a sound ward and the same tidied block.
-    Ties go to the lowest id.
-    """
-    placed = located(evaluated_once(incidents, "block", _tidy_block()), "block")
-    second = wall_seconds(F.col("event_date"), F.col("clock")).alias("second")
-    events = timed(with_types(placed)).select(
-        "incident_id", "block", second, _sound_ward().alias("ward"), salt("incident_id")
-    )
-    needy = F.isnull("ward")
+def _served_by_slice(events: DataFrame, slice_seconds: int) -> DataFrame:
+    """The distinct events without a ward, with their ``nearest`` donor, on blocks of any size."""
+    salted, needy = events.select("*", salt("incident_id")), F.isnull("ward")
     giver = F.when(~needy, F.col("incident_id"))
     donor = F.struct("second", F.min(giver).alias("id"), F.min_by("ward", giver).alias("ward"))
-    moments = events.groupBy("block", "second").agg(
+    moments = salted.groupBy("block", "second").agg(
         F.when(F.min(giver).isNotNull(), donor).alias("donor"),
         salts_in_use(F.when(needy, F.col("salt"))),
     )
     answers = once_per_salt(_nearest_donors(materialize(moments), slice_seconds))
-    served = events.where(needy).distinct().join(answers, ["block", "second", "salt"])
+    served = salted.where(needy).distinct().join(answers, ["block", "second", "salt"])
+    return served.select(*events.columns, "nearest")
+
+
+def _served_by_block(events: DataFrame) -> DataFrame:
+    """Like ``_served_by_slice`` in one shuffle and sort, for blocks that a task can take whole."""
+    needy, own_id = F.isnull("ward"), F.col("incident_id")
+    # Of the donors in one second, the lowest id comes first in order and compares as the greatest.
+    donor = F.struct("second", F.bitwise_not(own_id).alias("priority"), own_id.alias("id"), "ward")
+    in_time = Window.partitionBy("block").orderBy("second", "needy", own_id)
+    sides = {
+        "before": F.max("donor").over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
+        "after": F.expr("lead(donor) ignore nulls").over(in_time),
+    }
+    roles = {"needy": needy, "donor": F.when(~needy & own_id.isNotNull(), donor)}
+    served = events.repartition("block").withColumns(roles).withColumns(sides).where("needy")
+    return served.select(*events.columns, _nearer_donor().alias("nearest")).distinct()
+
+
+def borrowed_wards(
+    incidents: DataFrame, slice_seconds: int = SLICE_SECONDS, busy_rows: int = BUSY_BLOCK_ROWS
+) -> DataFrame:
+    """``incident_id, donor_id, donor_ward`` for raw incidents that have no sound ward.
+
+    The donor is the incident nearest in time that has a sound ward and the same tidied block.
+    Ties go to the lowest id. A first pass over the block column finds the blocks with more than
+    ``busy_rows`` rows, which are cut into slices of time. All others need just one shuffle.
+    """
+    placed = located(evaluated_once(incidents, "block", _tidy_block()), "block")
+    busy = lookup_side(count_by(placed, "block").where(F.col("n") > busy_rows).select("block"))
+    second = wall_seconds(F.col("event_date"), F.col("clock")).alias("second")
+
+    def events(how: str) -> DataFrame:
+        chosen = timed(with_types(placed.join(busy, "block", how)))
+        return chosen.select("incident_id", "block", second, _sound_ward().alias("ward"))
+
+    crowded = _served_by_slice(materialize(events("left_semi")), slice_seconds)
+    served = _served_by_block(events("left_anti")).unionByName(crowded)
     return served.select("incident_id", "nearest.id", "nearest.ward").toDF(
         "incident_id", "donor_id", "donor_ward"
     )
