@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.functions.fields import empty_as_null, is_blank
@@ -10,7 +10,7 @@ from beatledger.layouts import STANDARD_HEADER, Layout
 from beatledger.operators import records
 from beatledger.operators.columns import evaluated_once, every_combination
 from beatledger.operators.ranking import count_by
-from beatledger.runtime import job_folder, materialize
+from beatledger.runtime import job_folder, materialize, observed
 from beatledger.schema import EXPORT_FIELDS, BadInputError
 from beatledger.sinks.exports import write_export_files
 from beatledger.sinks.tables import publish_table
@@ -45,8 +45,8 @@ def scan_titled_csv(spark: SparkSession, source: str, output: str | None = None)
 
     Headers, wherever they repeat, and lines that do not fit their file's header are left out.
     """
-    lines = read_titled_lines(spark, export_files(spark, source, output))
-    return lines.where("reason is null").select("record.*")
+    lines, record = read_titled_lines(spark, export_files(spark, source, output))
+    return lines.where("reason is null").select(record).select("record.*")
 
 
 def _quarantine(lines: DataFrame, folder: str, *columns: str) -> None:
@@ -60,12 +60,22 @@ def load_mixed_exports(spark: SparkSession, source: str, output: str | None = No
 
     Equal titles form one column, which is null for files that lack it. The columns of the
     widest header come first. Lines that are malformed or not as wide as their file's header go
-    to a quarantine beside the table.
+    to a quarantine beside the table. Only files with such lines are parsed again for it.
     """
-    lines = read_titled_lines(spark, export_files(spark, source, output))
+    lines, record = read_titled_lines(spark, export_files(spark, source, output))
     folder = job_folder(spark, output, "mixed_exports")
-    _quarantine(lines, folder)
-    return publish_table(lines.where("reason is null").select("record.*"), f"{folder}/records")
+    faulty, file = Observation(), F.col("file_name")
+    faulty_files = F.collect_set(F.when(F.isnotnull("reason"), file)).alias("files")
+    # Watching the lines costs far less before their wide records are built than after.
+    watched = observed(lines.drop("line_text"), faulty, faulty_files)
+    table = watched.where("reason is null").select(record).select("record.*")
+
+    def write(path: str) -> None:
+        table.write.parquet(path)
+        # The table becomes current only once its quarantine is.
+        _quarantine(lines.where(file.isin(faulty.get["files"])), folder)
+
+    return spark.read.schema(table.schema).parquet(publish(spark, f"{folder}/records", write))
 
 
 def extract_export_fields(

@@ -11,7 +11,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from beatledger import files
 
@@ -108,6 +108,18 @@ def with_fixed_partitions(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
 
 
+def observed(rows: DataFrame, observation: Observation, metric: Column) -> DataFrame:
+    """``rows.observe`` in a copy of the session with the same settings.
+
+    In Spark 4.1 an observation leaves its session unserializable, and with it any fitted model
+    that refers to the session.
+    """
+    spark = rows.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    moved = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, rows._jdf.logicalPlan())
+    return DataFrame(moved, spark).observe(observation, metric)
+
+
 def job_folder(spark: SparkSession, output: str | None, name: str) -> str:
     """The folder ``name`` under ``output``, or under a new shared folder if there is none."""
     root = output or f"{shared_folder(spark)}/beatledger-{uuid.uuid4().hex}"

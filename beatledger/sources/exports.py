@@ -154,10 +154,11 @@ def _column_names(titles: Sequence[str]) -> list[str]:
     return list(names.values())
 
 
-def read_titled_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_text, reason, record`` for header CSV files of any widths and titles.
+def read_titled_lines(spark: SparkSession, path: str) -> tuple[DataFrame, Column]:
+    """The parsed lines of header CSV files of any widths and titles, and their ``record`` column.
 
-    ``record`` has a text field for every title in the folder, null where a file lacks it.
+    The lines have a ``file_name``, ``line_text`` and ``reason``. ``record``, to be selected from
+    them, has a text field for every title in the folder, null where a file lacks it.
     ``reason`` is null for a record, and else ``malformed``, ``wrong_width`` or, if the file's
     header is itself malformed, ``bad_header``. Headers and blank lines are left out.
     """
@@ -184,4 +185,4 @@ def read_titled_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     record = F.struct(*map(field, columns, _column_names([title for title, _ in columns])))
     parsed = evaluated_once(body, "values", records.field_values(text))
-    return parsed.select("file_name", text, reason.alias("reason"), record.alias("record"))
+    return parsed.withColumn("reason", reason), record.alias("record")

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from beatledger.crosscheck import equivalent_sql
@@ -295,6 +296,46 @@ def test_mixed_exports_keep_every_column_and_quarantine_the_rest(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("faulty", [[], ["late 50%25 + more.csv"]])
+def test_only_faulty_files_are_parsed_twice(spark, settings, monkeypatch, tmp_path, faulty):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    files = {"a.csv": "x,y\n1,\n1,\n,", "b.csv": "y\n2", **dict.fromkeys(faulty, "x\n3,4\n3,4")}
+    for name, text in files.items():
+        (inbox / name).write_text(text)
+    # Each file gets a task of its own, so the tasks of a write count the files that it parses.
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    tasks, parquet = [], DataFrameWriter.parquet
+
+    def counting(writer, path):
+        parquet(writer, path)
+        tasks.append(writer._df.rdd.getNumPartitions())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    loaded = exports.load_mixed_exports(spark, str(inbox), str(tmp_path))
+    assert_rows(loaded, [("1", None), ("1", None), (None, None), (None, "2")])
+    quarantine = spark.read.parquet(current_path(spark, f"{tmp_path}/mixed_exports/quarantine"))
+    assert_rows(quarantine.drop("file_name"), [("wrong_width", "3,4")] * 2 * len(faulty))
+    assert sum(tasks) == len(files) + len(faulty)
+
+
+@pytest.mark.parametrize(("texts", "n_faults"), [(["x", "y\n \ny"], 0), (['"x\n1'], 1), ([" "], 0)])
+def test_exports_without_a_record_load_as_an_empty_table(spark, tmp_path, texts, n_faults):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, text in enumerate(texts):
+        (inbox / f"{number}.csv").write_text(text)
+    assert exports.load_mixed_exports(spark, str(inbox), str(tmp_path)).collect() == []
+    quarantine = spark.read.parquet(current_path(spark, f"{tmp_path}/mixed_exports/quarantine"))
+    assert quarantine.count() == n_faults
+
+
+def test_loading_leaves_the_session_serializable_for_fitted_models(spark, export_folder):
+    assert exports.load_mixed_exports(spark, export_folder).count() == 8
+    io = spark._jvm.java.io
+    io.ObjectOutputStream(io.ByteArrayOutputStream()).writeObject(spark._jsparkSession)
+
+
 def test_fields_are_picked_by_the_callers_positions(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
